@@ -1,0 +1,108 @@
+"""Synthetic source tables of any size, for sharing a study or load-testing it without customer data.
+
+Every value is drawn from the row's key and the seed, so the tables fit together and do not depend on
+partitioning. Keys can come from an existing table or from ``spark.range``.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from offerlens import presets
+from offerlens.functions import array, case, literal, named
+from offerlens.functions.draws import Draws
+from offerlens.operators.rules import calibrated_draw, with_rule_score
+from offerlens.operators.sampling import SEED, sample_exactly
+from offerlens.operators.usage import month_spine
+from offerlens.sources.schemas import ACCOUNT, BILLING_MONTH, BRAND, CUSTOMER, LABEL, SCHEMAS, TOPIC
+
+# The make-up of the synthetic customer base.
+CUSTOMERS_PER_CONTRACT = 0.85
+OFFER_SHARE = LOYALTY_SHARE = ROAMING_SHARE = 0.3
+MAX_BINDING_DAYS = 730
+ALLOWANCES = (0, 10, 20, 30, 40, 50, None)
+LOWEST_CHARGE, HIGHEST_CHARGE, N_CHARGES = 5, 70, 50
+BRAND_SHARES = {"ePlume": 0.4, "Nuvexi": 0.35, "Brevanto": 0.2, "Tessaro": 0.025, "Kelvoro": 0.025}
+USAGE_TIER_EDGES = (0, 1, 5, 15, 70)
+CONTACTED_SHARE = 0.5
+TOPIC_COUNT_SHARES = (0.6, 0.3, 0.1)
+CONTACT_COUNT_SHARES = (0.5, 0.3, 0.1, 0.05, 0.02, 0.01, 0.005, 0.005, 0.005, 0.005)
+MAX_DAYS_SINCE_CONTACT = 180
+
+
+def generate_contracts(accounts: DataFrame, seed: int = SEED) -> DataFrame:
+    """A contract for each row's account, labelled by the propensity rules at the usual base rate."""
+    draws = Draws(ACCOUNT, seed)
+    cohort = draws.uniform("cohort")
+    customer = draws.integer("customer", 0, max(int(accounts.count() * CUSTOMERS_PER_CONTRACT) - 1, 0))
+    age = case(
+        [(f"{cohort} < 0.80", draws.normal("age", 45, 7)), (f"{cohort} < 0.95", draws.integer("age", 18, 34))],
+        draws.integer("age", 75, 100),
+    )
+    lifetime = f"IF({cohort} < 0.75, {draws.integer('tenure', 7, 1095)}, {draws.integer('tenure', 1096, 1825)})"
+    binding_limit = f"least({MAX_BINDING_DAYS}, {lifetime} - 1)"
+    charge_step = literal((HIGHEST_CHARGE - LOWEST_CHARGE) / (N_CHARGES - 1))
+    attributes = {
+        CUSTOMER: f"concat(1 + {customer} % 5, '.', 100000 + {customer} DIV 5)",
+        "age": f"bigint(least(greatest({age}, 18), 100))",
+        "contract_lifetime_days": lifetime,
+        "remaining_binding_days": draws.integer("binding", f"-{binding_limit}", binding_limit),
+        "has_special_offer": draws.bernoulli("offer", OFFER_SHARE),
+        "is_loyalty_customer": draws.bernoulli("loyalty", LOYALTY_SHARE),
+        "available_gb": draws.choice("allowance", [literal(gb) for gb in ALLOWANCES]),
+        "gross_mrc": f"bround({LOWEST_CHARGE} + {charge_step} * {draws.integer('charge', 0, N_CHARGES - 1)}, 2)",
+        BRAND: draws.choice("brand", [literal(brand) for brand in BRAND_SHARES], list(BRAND_SHARES.values())),
+    }
+    scored = with_rule_score(accounts.select(ACCOUNT, *named(**attributes)), presets.PROPENSITY_RULES)
+    drawn = calibrated_draw(scored, "rule_score", ACCOUNT, presets.BASE_RATE, seed)
+    return _conform(drawn.withColumnRenamed("drawn", LABEL), "contracts")
+
+
+def generate_usage(
+    accounts: DataFrame, first: date = presets.FIRST_MONTH, last: date = presets.LAST_MONTH, seed: int = SEED
+) -> DataFrame:
+    """A usage row for each account and month, issued when the month ends.
+
+    An account stays in one of four equally common usage tiers. The tier follows from the same
+    cohort as its age and tenure, so the longest-standing contracts use the most data.
+    """
+    monthly = Draws(f"{ACCOUNT}, billing_month", seed)
+    tier = f"int({Draws(ACCOUNT, seed).uniform('cohort')} * {len(USAGE_TIER_EDGES) - 1})"
+    least, most = (f"{array(map(literal, USAGE_TIER_EDGES))}[{tier} + {step}]" for step in (0, 1))
+    columns = {
+        BILLING_MONTH: "billing_month",
+        "has_used_roaming": monthly.bernoulli("roaming", ROAMING_SHARE),
+        "used_gb": f"rint(10 * ({least} + ({most} - {least}) * {monthly.uniform('data use')})) / 10",
+        "loaded_at": "add_months(billing_month, 1)",
+    }
+    cells = month_spine(accounts.select(ACCOUNT), first, last)
+    return _conform(cells.select(ACCOUNT, *named(**columns)), "monthly_usage")
+
+
+def generate_interactions(customers: DataFrame, seed: int = SEED) -> DataFrame:
+    """Contacts on one to three different topics for exactly half of the distinct customers."""
+    per_customer, per_topic = Draws(CUSTOMER, seed), Draws(f"{CUSTOMER}, {TOPIC}", seed)
+    shuffled = array(
+        f"struct({per_customer.bits(topic)} AS lot, {literal(topic)} AS topic)" for topic in presets.TOPICS.values()
+    )
+    topics = f"slice(sort_array({shuffled}).topic, 1, {_count(per_customer, 'topics', TOPIC_COUNT_SHARES)})"
+    contacted = sample_exactly(customers.select(CUSTOMER).distinct(), CUSTOMER, CONTACTED_SHARE, seed)
+    contacts = contacted.select(CUSTOMER, *named(**{TOPIC: f"explode({topics})"})).select(
+        "*",
+        *named(
+            n=_count(per_topic, "contacts", CONTACT_COUNT_SHARES),
+            days_since_last=per_topic.integer("recency", 0, MAX_DAYS_SINCE_CONTACT),
+        ),
+    )
+    return _conform(contacts, "interactions")
+
+
+def _count(draws: Draws, purpose: str, shares: tuple[float, ...]) -> str:
+    """A number from 1 upwards, with the given odds."""
+    return draws.choice(purpose, [str(n) for n in range(1, len(shares) + 1)], shares)
+
+
+def _conform(df: DataFrame, table: str) -> DataFrame:
+    return df.select(*named(**{name: f"CAST({name} AS {kind})" for name, kind in SCHEMAS[table].items()}))
