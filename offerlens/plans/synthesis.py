@@ -1,0 +1,24 @@
+"""Jobs that make stand-ins for the raw tables: the same accounts and scale, but no real attribute."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from offerlens.operators import synthesis
+from offerlens.operators.sampling import SEED
+from offerlens.sources.tables import read_table
+
+
+def synthetic_contracts(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """An invented contract for every account, with an invented holder and a learnable upsell signal."""
+    return synthesis.generate_contracts(read_table(spark, data_dir, "contracts"), seed)
+
+
+def synthetic_usage(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Invented data use for every account and billing month of the study."""
+    return synthesis.generate_usage(read_table(spark, data_dir, "contracts"), seed=seed)
+
+
+def synthetic_interactions(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Invented service contacts for half of the holders of the synthetic contracts."""
+    return synthesis.generate_interactions(synthetic_contracts(spark, data_dir, seed), seed)
