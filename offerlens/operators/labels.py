@@ -66,7 +66,7 @@ class ClassSizes:
 
     def balanced_weight(self, label: str) -> str:
         """A weight under which each class makes up half of all rows."""
-        return f"{self.total}D / (2 * IF({quote(label)} = 1, {self.positive}D, {self.negative}D))"
+        return f"try_divide({self.total}D, 2 * IF({quote(label)} = 1, {self.positive}D, {self.negative}D))"
 
     def positive_ratio_weight(self, label: str) -> str:
         """A weight of 1 for negatives, under which the positives together weigh as much as they do."""
