@@ -1,15 +1,12 @@
-"""Rows in the form that MLlib reads, and the scores that come back from it."""
+"""Rows in the form that MLlib reads."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Model
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from offerlens.operators.labels import ClassSizes, labelled
 from offerlens.sources.workspace import materialize
@@ -39,7 +36,6 @@ def training_examples(df: DataFrame, features: Sequence[str], key: str, label: s
     return materialize(rows.repartition(n_tasks, KEY).sortWithinPartitions(KEY))
 
 
-def with_score(model: Model, vectors: DataFrame, name: str = "score") -> DataFrame:
-    """Add the model's probability of class 1 to rows that have a feature vector."""
-    probability = F.element_at(vector_to_array("probability"), 2)
-    return model.transform(vectors).select(*vectors.columns, probability.alias(name))
+def vector_size(df: DataFrame) -> int:
+    """The number of features, which :func:`with_vector` records in the schema."""
+    return df.schema[VECTOR].metadata["ml_attr"]["num_attrs"]

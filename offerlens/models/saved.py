@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from typing import get_args
 
-from pyspark.ml import Model, classification
 from pyspark.sql import DataFrame
 
 from offerlens.functions import inline, literal, named
-from offerlens.models.examples import with_score, with_vector
+from offerlens.models.classifiers import Classifier
+from offerlens.models.examples import with_vector
 from offerlens.operators.features import FeatureRecipe, join_sources
 from offerlens.operators.metrics import predicted_class
 from offerlens.operators.preprocessing import Scaler
 from offerlens.sources.schemas import ACCOUNT, CUSTOMER, LABEL
 from offerlens.sources.stages import Stage
 
+_CLASSIFIERS = {kind.__name__: kind for kind in get_args(Classifier)}
+
 
 class ModelNotFoundError(LookupError):
     """No model has been saved under the given name."""
@@ -25,7 +29,7 @@ class ModelNotFoundError(LookupError):
 class UpsellModel:
     """A classifier with its percentiles, medians, category lists, scaler, feature order and settings."""
 
-    classifier: Model
+    classifier: Classifier
     recipe: FeatureRecipe
     scaler: Scaler
     settings: dict
@@ -33,7 +37,7 @@ class UpsellModel:
     def save(self, stage: Stage) -> None:
         """Store all parts in one commit, so that a classifier is never read with another's scaler."""
         stage.save(
-            self.classifier.save,
+            partial(self.classifier.save, stage.spark),
             classifier=type(self.classifier).__name__,
             features=self.scaler.columns,
             recipe=asdict(self.recipe),
@@ -48,20 +52,20 @@ class UpsellModel:
         if head is None or "classifier" not in head.details:
             raise ModelNotFoundError(f"no model has been saved at {stage.path}")
         parts = head.details
-        classifier = getattr(classification, parts["classifier"]).load(f"{stage.path}/{head.folders[0]}")
+        classifier = _CLASSIFIERS[parts["classifier"]].load(stage.spark, f"{stage.path}/{head.folders[0]}")
         return cls(classifier, FeatureRecipe.from_record(parts["recipe"]), Scaler(**parts["scaler"]), parts["settings"])
 
     def predict(self, contracts: DataFrame, usage_rollup: DataFrame, contact_features: DataFrame) -> DataFrame:
         """Both ids, ``score`` and ``predicted`` for raw contracts. Nothing is refitted."""
         features = self.recipe.transform(join_sources(contracts, usage_rollup, contact_features))
-        scored = with_score(self.classifier, with_vector(self.scaler.transform(features), self.scaler.columns))
+        scored = self.classifier.with_score(with_vector(self.scaler.transform(features), self.scaler.columns))
         return scored.select(ACCOUNT, CUSTOMER, "score", *named(predicted=predicted_class()))
 
 
-def scored_table(classifiers: Mapping[str, Model], scaled: DataFrame, features: Sequence[str]) -> DataFrame:
+def scored_table(classifiers: Mapping[str, Classifier], scaled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Score split and scaled rows with several models in one pass, in the shape that the metrics read."""
     rows = with_vector(scaled, features).drop(*features)
     for i, classifier in enumerate(classifiers.values()):
-        rows = with_score(classifier, rows, f"score_{i}")
+        rows = classifier.with_score(rows, f"score_{i}")
     per_model = inline({"model": literal(name), "score": f"score_{i}"} for i, name in enumerate(classifiers))
     return rows.select(ACCOUNT, "split", *named(label=LABEL), per_model)

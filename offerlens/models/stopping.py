@@ -7,15 +7,13 @@ in one pass, and the horizon is extended only if the curve is still improving th
 
 from __future__ import annotations
 
-import re
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.functions import constant, named
+from offerlens.models.classifiers import TreeClassifier
 from offerlens.models.examples import KEY
 from offerlens.models.trainers import BoostedTrees
 from offerlens.operators.labels import ClassSizes
@@ -30,18 +28,16 @@ VALIDATION_SHARE = 0.2
 # The usual settings for early stopping; ``n_trees`` is the most rounds allowed.
 STOPPING_TREES = BoostedTrees(n_trees=500, max_depth=4, row_share=0.8, feature_share=0.8, min_leaf=3)
 
-# The first horizon is this many times the patience, and each later one this many times the one before.
-HORIZON_GROWTH = 3
-
-_LEAF_VALUE = re.compile(r"Predict: (\S+)")
-_TREE_HEADING = re.compile(r"Tree \d+ \(weight")
+# More rows overfit later, so the first horizon grows with their square root. It sets only the cost of
+# a run, never its result; from about 100,000 rows on, the trees are fitted just once.
+HORIZON_PER_ROOT_ROW = 1.5
 
 
 @dataclass(frozen=True)
 class StoppedFit:
     """The model as of its best round, the settings that give it, and the ROC-AUC of each round until the stop."""
 
-    model: GBTClassificationModel
+    classifier: TreeClassifier
     trainer: BoostedTrees
     history: list[float]
     max_rounds: int
@@ -72,16 +68,17 @@ def fit_with_early_stopping(
     if patience < 1:
         raise ValueError(f"patience must be at least one round, got {patience}")
     ClassSizes.count(validation, "label").require_both()
-    trainer = trainer.for_classes(ClassSizes.count(examples, "label"))
-    horizon = patience
+    sizes = ClassSizes.count(examples, "label")
+    trainer = trainer.for_classes(sizes)
+    horizon = min(patience + math.ceil(HORIZON_PER_ROOT_ROW * math.sqrt(sizes.total)), trainer.n_trees)
     while True:
-        horizon = min(HORIZON_GROWTH * horizon, trainer.n_trees)
-        model = replace(trainer, n_trees=horizon).fit(examples)
-        history = auc_by_round(model, validation)
+        classifier = replace(trainer, n_trees=horizon).fit(examples)
+        history = auc_by_round(classifier, validation)
         best = best_round(history, patience)
         if best + patience <= horizon or horizon == trainer.n_trees:
-            kept = first_trees(examples.sparkSession, model, best)
+            kept = classifier.first_trees(examples.sparkSession, best)
             return StoppedFit(kept, replace(trainer, n_trees=best), history[: best + patience], trainer.n_trees)
+        horizon = min(2 * horizon, trainer.n_trees)
 
 
 def best_round(history: Sequence[float], patience: int) -> int:
@@ -95,32 +92,8 @@ def best_round(history: Sequence[float], patience: int) -> int:
     return best
 
 
-def auc_by_round(model: GBTClassificationModel, validation: DataFrame) -> list[float]:
+def auc_by_round(classifier: TreeClassifier, validation: DataFrame) -> list[float]:
     """The exact ROC-AUC of the first tree, the first two trees, and so on."""
-    routed = model.copy().setLeafCol("leaves").transform(validation)
-    leaves = routed.select("label", vector_to_array("leaves").alias("leaves"))
-    values = constant(_weighted_leaves(model), "array<array<double>>")
-    steps = f"zip_with(leaves, {values}, (leaf, value) -> value[int(leaf)])"
-    margins = f"aggregate({steps}, array(0D), (sums, step) -> concat(sums, array(element_at(sums, -1) + step)))"
-    per_round = materialize(leaves.select("label", *named(margins=margins))).selectExpr(
-        "label", "posexplode(margins) AS (round_no, score)"
-    )
-    measured = evaluate(per_round.where("round_no > 0"), ["round_no"]).select("round_no", "roc_auc")
-    return [auc for _, auc in sorted(measured.collect())]
-
-
-def first_trees(spark: SparkSession, model: GBTClassificationModel, n_trees: int) -> GBTClassificationModel:
-    """The model made of the first trees. The Python API has no constructor for this, so the JVM's is used."""
-    whole = model._java_obj
-    build = getattr(spark._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
-    trees, weights = whole.trees()[:n_trees], whole.treeWeights()[:n_trees]
-    return GBTClassificationModel(build(model.uid, trees, weights, model.numFeatures, model.numClasses))
-
-
-def _weighted_leaves(model: GBTClassificationModel) -> list[list[float]]:
-    """What each leaf of each tree adds to the margin. The description lists leaves in ``leafCol`` order."""
-    trees = _TREE_HEADING.split(model.toDebugString)[1:]
-    return [
-        [weight * float(value) for value in _LEAF_VALUE.findall(tree)]
-        for tree, weight in zip(trees, model.treeWeights, strict=True)
-    ]
+    margins = materialize(classifier.with_margins(validation).select("label", "margins"))
+    per_round = margins.selectExpr("label", "posexplode(margins) AS (round_no, score)").where("round_no > 0")
+    return [auc for _, auc in sorted(evaluate(per_round, ["round_no"]).select("round_no", "roc_auc").collect())]

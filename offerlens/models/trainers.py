@@ -2,40 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Protocol
-
-from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-)
-from pyspark.sql import DataFrame, SparkSession
+
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import literal, named
+from offerlens.models.classifiers import LinearClassifier, TreeClassifier
+from offerlens.models.examples import VECTOR, vector_size
 from offerlens.operators.labels import ClassSizes
 from offerlens.operators.sampling import SEED
-from offerlens.sources.tables import local_table
-from offerlens.sources.workspace import shared_folder
-
-TOP_FEATURES = 15
-
-
-class Trainer(Protocol):
-    """What cross-validation and storage need of a model family. Implement it as a frozen dataclass."""
-
-    def for_classes(self, sizes: ClassSizes) -> Trainer:
-        """This trainer with whatever it takes from the whole training set fixed, ready for any subset."""
+from offerlens.sources.workspace import cached, shared_folder
 
-    def fit(self, examples: DataFrame) -> Model:
-        """Fit a model whose output has a ``probability`` vector."""
-
-    def rank_features(self, spark: SparkSession, model: Model, features: Sequence[str]) -> DataFrame:
-        """One row per feature, ranked by how much the model relies on it."""
+# The feature value of a penalty row. At this size its loss is quadratic to about one part in a million.
+_PENALTY_SCALE = 0.005
 
 
 @dataclass(frozen=True)
@@ -43,33 +27,55 @@ class Logistic:
     """Class-balanced logistic regression for standardised features.
 
     It minimises ``loss_weight`` times the summed weighted log-loss plus half the sum of squared
-    coefficients. Several features are nearly collinear, hence the tight default tolerance.
+    coefficients; the intercept is not penalised. Several features are nearly collinear, so L-BFGS
+    needs some 200 passes over the rows where Newton's method needs fewer than ten. L-BFGS takes
+    over only if ``max_newton_steps`` are not enough.
     """
 
     loss_weight: float = 1.0
+    max_newton_steps: int = 25
     max_iterations: int = 1000
-    tolerance: float = 1e-11
 
     def for_classes(self, sizes: ClassSizes) -> Logistic:
-        """Nothing is fixed: every fit balances the classes of its own rows."""
+        """The trainer for folds of a training set. Nothing is fixed: every fit balances its own rows."""
         return self
 
-    def fit(self, examples: DataFrame) -> LogisticRegressionModel:
-        """Fit by L-BFGS. MLlib averages the loss over the weights, which add up to the number of rows."""
+    def fit(self, examples: DataFrame) -> LinearClassifier:
+        """Fit the model to convergence."""
         sizes = ClassSizes.count(examples, "label").require_both()
-        estimator = LogisticRegression(
-            weightCol="weight",
-            regParam=1 / (self.loss_weight * sizes.total),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
+        weight = f"{literal(float(self.loss_weight))} * {sizes.balanced_weight('label')}"
+        weighted = examples.select(VECTOR, *named(label="double(label)", weight=weight))
+        return self._fit_by_newton(weighted) or self._fit_by_lbfgs(weighted, self.loss_weight * sizes.total)
+
+    def _fit_by_newton(self, weighted: DataFrame) -> LinearClassifier | None:
+        """Fit by MLlib's reweighted least squares, or return None if that does not converge.
+
+        That solver rescales its own penalty in every step. The penalty therefore enters as data
+        (Greenland, 2007): per coefficient one heavy, undecided row whose loss is half its square.
+        The intercept is a last feature that is 1 in the real rows only.
+        """
+        size = vector_size(weighted)
+        extended = VectorAssembler(inputCols=[VECTOR, "one"], outputCol="x").transform(weighted.withColumn("one", F.lit(1)))
+        unit_vector = f"transform(sequence(0, {size}), i -> IF(i = id, {literal(_PENALTY_SCALE)}, 0D))"
+        penalty = weighted.sparkSession.range(0, size, numPartitions=1).select(
+            array_to_vector(F.expr(unit_vector)), F.lit(0.5), F.lit(4 / _PENALTY_SCALE**2)
         )
-        return estimator.fit(examples.withColumn("weight", F.expr(sizes.balanced_weight("label"))))
+        estimator = GeneralizedLinearRegression(
+            family="binomial", featuresCol="x", weightCol="weight", fitIntercept=False, maxIter=self.max_newton_steps
+        )
+        with cached(extended.select("x", "label", "weight").union(penalty)) as rows:
+            model = estimator.fit(rows)
+        if model.summary.numIterations >= self.max_newton_steps:
+            return None
+        *coefficients, intercept = model.coefficients.toArray().tolist()
+        return LinearClassifier(coefficients, intercept)
 
-    def rank_features(self, spark: SparkSession, model: LogisticRegressionModel, features: Sequence[str]) -> DataFrame:
-        """The coefficients, ranked by magnitude."""
-        ranked = _ranked(spark, features, model.coefficients.toArray().tolist(), "coefficient")
-        return ranked.select("feature", "coefficient", *named(abs_coefficient="abs(coefficient)"), *ranked.columns[2:])
+    def _fit_by_lbfgs(self, weighted: DataFrame, total_weight: float) -> LinearClassifier:
+        """MLlib averages the loss over the weights, so the penalty is divided by their sum as well."""
+        model = LogisticRegression(
+            weightCol="weight", regParam=1 / total_weight, standardization=False, maxIter=self.max_iterations, tol=1e-11
+        ).fit(weighted)
+        return LinearClassifier(model.coefficients.toArray().tolist(), model.intercept)
 
 
 @dataclass(frozen=True)
@@ -87,16 +93,16 @@ class BoostedTrees:
     row_share: float = 0.75
     feature_share: float = 0.85
     min_leaf: int = 5
-    max_bins: int = 64
+    max_bins: int = 32
     positive_weight: float | None = None
     seed: int = SEED
 
     def for_classes(self, sizes: ClassSizes) -> BoostedTrees:
-        """Fix the positives' weight, so that all folds and candidates use the same."""
+        """The trainer for folds of a training set: all of them weigh the positives as the whole set does."""
         sizes.require_both()
         return self if self.positive_weight else replace(self, positive_weight=sizes.negative / sizes.positive)
 
-    def fit(self, examples: DataFrame) -> GBTClassificationModel:
+    def fit(self, examples: DataFrame) -> TreeClassifier:
         """Fit the trees. MLlib checkpoints the running predictions to the shared folder as it goes."""
         shared_folder(examples.sparkSession)
         weight = self.positive_weight or self.for_classes(ClassSizes.count(examples, "label")).positive_weight
@@ -111,16 +117,8 @@ class BoostedTrees:
             maxBins=self.max_bins,
             seed=self.seed,
         )
-        return estimator.fit(examples.withColumn("weight", F.expr(f"IF(label = 1, {literal(float(weight))}, 1D)")))
-
-    def rank_features(self, spark: SparkSession, model: GBTClassificationModel, features: Sequence[str]) -> DataFrame:
-        """Each feature's share of the total gain of all splits, ranked."""
-        return _ranked(spark, features, model.featureImportances.toArray().tolist(), "importance")
+        weighted = examples.withColumn("weight", F.expr(f"IF(label = 1, {literal(float(weight))}, 1D)"))
+        return TreeClassifier(estimator.fit(weighted))
 
 
-def _ranked(spark: SparkSession, features: Sequence[str], values: Sequence[float], name: str) -> DataFrame:
-    order = sorted(zip(features, values, strict=True), key=lambda pair: (-abs(pair[1]), pair[0]))
-    rows = [(feature, value, place, place <= TOP_FEATURES) for place, (feature, value) in enumerate(order, 1)]
-    return local_table(
-        spark, rows, {"feature": "string", name: "double", "place": "int", f"in_top_{TOP_FEATURES}": "boolean"}
-    )
+Trainer = Logistic | BoostedTrees

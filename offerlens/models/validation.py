@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from offerlens.concurrency import MAX_CONCURRENT_ACTIONS, run_together
 from offerlens.functions import named
-from offerlens.models.examples import KEY, with_score
+from offerlens.models.examples import KEY
 from offerlens.models.trainers import Trainer
 from offerlens.operators.labels import ClassSizes
 from offerlens.operators.metrics import evaluate
@@ -67,10 +67,10 @@ def fold_report(trainer: Trainer, examples: DataFrame, n_folds: int = 5) -> Data
 
 def _fold_scores(candidates: Mapping[int, Trainer], folded: DataFrame, n_folds: int, score_train: bool) -> DataFrame:
     def fit_and_score(candidate_id: int, fold: int) -> DataFrame:
-        model = candidates[candidate_id].fit(folded.where(f"fold != {fold}"))
+        classifier = candidates[candidate_id].fit(folded.where(f"fold != {fold}"))
         rows = folded if score_train else folded.where(f"fold = {fold}")
         fit = named(candidate_id=str(candidate_id), fold=str(fold), split=f"IF(fold = {fold}, 'validation', 'train')")
-        return with_score(model, rows).select(*fit, "label", "score")
+        return classifier.with_score(rows).select(*fit, "label", "score")
 
     fits = [partial(fit_and_score, candidate_id, fold) for candidate_id in candidates for fold in range(n_folds)]
     return reduce(DataFrame.union, run_together(folded.sparkSession, fits))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from offerlens.functions import array, inline, is_finite, literal, named, quote
 from offerlens.operators.joins import summary_join
 from offerlens.operators.ordering import running_totals
+from offerlens.session import shuffle_partitions
 from offerlens.sources.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -106,7 +107,7 @@ def approx_quantiles(
 ) -> DataFrame:
     """One row ``(fraction, n_values, estimate)`` per fraction, from a mergeable sketch of the finite values."""
     sketch = f"percentile_approx(double({quote(column)}), {array(map(literal, fractions))}, {round(1 / rank_error)})"
-    summary = df.where(is_finite(quote(column))).agg(*named(n_values="count(*)", estimates=sketch))
+    summary = for_sketching(df.where(is_finite(quote(column)))).agg(*named(n_values="count(*)", estimates=sketch))
     return summary.select(
         inline(
             {"fraction": literal(share), "n_values": "n_values", "estimate": f"estimates[{i}]"}
@@ -115,6 +116,12 @@ def approx_quantiles(
     )
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Read in a few tasks per core. Every task yields a sketch, and one task has to merge them all."""
+    spark = df.sparkSession
+    return df.coalesce(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
+
+
 def _quantile(fraction: float) -> str:
     """Aggregate a ranked distribution into the value at position ``fraction * (size - 1)``."""
     if not 0 <= fraction <= 1:

@@ -21,7 +21,7 @@ PASSENGERS = (ACCOUNT, CUSTOMER, BRAND, LABEL)
 
 def join_sources(contracts: DataFrame, usage_rollup: DataFrame, contact_features: DataFrame) -> DataFrame:
     """Every contract with its usage and contact figures, nothing filled in yet."""
-    return attach_contacts(attach_usage(contracts, usage_rollup).drop("n_readings"), contact_features)
+    return attach_usage(attach_contacts(contracts, contact_features), usage_rollup)
 
 
 @dataclass(frozen=True)
@@ -36,14 +36,14 @@ class FeatureRecipe:
     @classmethod
     def fit(
         cls,
-        joined: DataFrame,
+        contracts: DataFrame,
         topics: Mapping[str, str] = presets.TOPICS,
         brands: Mapping[str, str] = presets.BRANDS,
         never_contacted_is_recent: bool = True,
     ) -> FeatureRecipe:
-        """Take the medians and percentiles from the given rows."""
+        """Take the medians and percentiles from contracts that have their ``used_gb_avg`` attached."""
         statistics = ColumnStatistics.fit(
-            joined, [*presets.CONTRACT_ATTRIBUTES, "used_gb_avg"], presets.FIXED_FILLS, presets.QUANTILE_FLAGS
+            contracts, [*presets.CONTRACT_ATTRIBUTES, "used_gb_avg"], presets.FIXED_FILLS, presets.QUANTILE_FLAGS
         )
         return cls(statistics, dict(topics), dict(brands), never_contacted_is_recent)
 

@@ -50,7 +50,7 @@ def merge_rollup(rollup: Stage, delivery: DataFrame, delivery_id: str) -> DataFr
         rows = rows.unionByName(stored.select(ACCOUNT, *terms, *named(is_new="false")))
     action = case([("min(is_new)", "'inserted'"), ("max(is_new)", "'updated'")], "'unchanged'")
     sums = rows.groupBy(ACCOUNT).agg(*named(**{name: f"sum({name})" for name in terms}, merge_action=action))
-    return rollup.write(with_mean_use(sums), deliveries=[*merged_ids, delivery_id])
+    return rollup.write(with_mean_use(sums), lambda: {"deliveries": [*merged_ids, delivery_id]})
 
 
 def upsert_usage(target: Stage, quarantine: Stage, delivery: DataFrame, delivery_id: str) -> DataFrame:

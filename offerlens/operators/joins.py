@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import is_in, named, quote
-from offerlens.session import shuffle_partitions
+from offerlens.operators.ordering import slice_count
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_HOT_KEYS = 256
@@ -35,7 +35,7 @@ def lookup_join(
     hot = _frequent_values(facts, key_hash)
     if not hot:
         return facts.join(lookup, list(keys), how)
-    n_salts = f"IF({is_in(key_hash, hot)}, {shuffle_partitions(facts.sparkSession)}, 1)"
+    n_salts = f"IF({is_in(key_hash, hot)}, {slice_count(facts.sparkSession)}, 1)"
     salted = facts.select("*", *named(_salt=f"pmod(hash({spread}), {n_salts})"))
     repeated = lookup.select("*", *named(_salt=f"explode(sequence(0, {n_salts} - 1))"))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

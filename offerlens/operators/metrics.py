@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from offerlens.functions import constant, flag, inline, is_binary, is_finite, literal, named, quote, ratio_or_zero
+from offerlens.operators.distributions import for_sketching
 from offerlens.operators.joins import summary_join
 from offerlens.operators.ordering import balanced_slices, cuts_passed, running_totals
 from offerlens.sources.workspace import materialize
@@ -97,7 +98,7 @@ def approx_roc_auc(scores: DataFrame, by: Sequence[str] = MODEL_SPLIT, n_cuts: i
     rows = judged(scores).select(*by, "label", "score")
     fractions = constant([i / (n_cuts + 1) for i in range(1, n_cuts + 1)], "array<double>")
     sketch = f"percentile_approx(score, {fractions}, {8 * n_cuts})"
-    cuts = materialize(rows.where("label = 1").groupBy(*by).agg(*named(cuts=sketch)))
+    cuts = materialize(for_sketching(rows.where("label = 1")).groupBy(*by).agg(*named(cuts=sketch)))
     placed = summary_join(rows, cuts, by, "left").select("*", *named(passed=cuts_passed("score", "cuts", n_cuts)))
     bins = placed.groupBy(*by, *named(bin_no=f"2 * passed - {flag('score = get(cuts, passed - 1)')}")).agg(
         *named(pos="count_if(label = 1)", neg="count_if(label = 0)")

@@ -19,6 +19,9 @@ from offerlens.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 2**15
+MIN_SLICE_ROWS = 20_000
+
+_ONE_SLICE = "0"
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -41,11 +44,15 @@ def balanced_slices(df: DataFrame, order: Sequence[str], by: Sequence[str] = ())
     """Scan ``df`` once and return an expression that numbers its slices in sort order.
 
     Each hash slot contributes the key with the least hash as a cut point. That draws evenly from the
-    distinct keys, however often one repeats, and collects at most ``slice_count`` of them.
+    distinct keys, however often one repeats, and collects at most ``slice_count`` of them. A table
+    that turns out to be small gets fewer slices, down to one.
     """
     keyed = df.select(*named(key=sort_key(order), draw=f"xxhash64({', '.join([*map(quote, by), *order])})"))
-    drawn = keyed.groupBy(F.pmod("draw", F.lit(slice_count(df.sparkSession)))).agg(*named(key="min_by(key, draw)"))
-    keys = sorted({row.key for row in drawn.collect()})
+    slots = keyed.groupBy(*named(slot=f"pmod(draw, {slice_count(df.sparkSession)})"))
+    drawn = sorted(slots.agg(*named(key="min_by(key, draw)", n_rows="count(*)")).collect())
+    keys = sorted({row.key for row in drawn[: sum(row.n_rows for row in drawn) // MIN_SLICE_ROWS]})
+    if not keys:
+        return _ONE_SLICE
     cuts = [key.asDict() if isinstance(key, Row) else key for key in keys]
     return cuts_passed(sort_key(order), constant(cuts, f"array<{dict(keyed.dtypes)['key']}>"), len(cuts))
 
@@ -65,31 +72,11 @@ def running_totals(
     ``next_x``, the following row's amount. ``slices`` can be taken from a table with the same keys
     that is cheaper to scan than ``df``, such as the rows before they were collapsed.
     """
-    groups = [quote(name) for name in by]
-    rows = df.select("*", *named(_slice=slices or balanced_slices(df, order, by), _key=sort_key(order)))
-    group = f"PARTITION BY {', '.join(groups)}" if by else ""
-    one_slice = f"PARTITION BY {', '.join([*groups, '_slice'])} ORDER BY _key NULLS FIRST"
-    before = f"{group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    so_far = f"{one_slice} ROWS UNBOUNDED PRECEDING"
-
-    summary, opening, added = {}, {}, {}
-    for x in amounts:
-        summary[x] = f"sum({x})"
-        opening |= {x: f"sum({x}) OVER ({before})", f"all_{x}": f"sum({x}) OVER ({group})"}
-        added |= {f"cum_{x}": f"sum({x}) OVER ({so_far})", f"all_{x}": f"first(all_{x}) OVER ({so_far})"}
-        if with_next:
-            summary[f"first_{x}"] = f"min_by({x}, _key)"
-            opening[f"next_{x}"] = f"lead(first_{x}) OVER ({group} ORDER BY _slice)"
-            added[f"next_{x}"] = f"coalesce(lead({x}) OVER ({one_slice}), first(next_{x}) OVER ({so_far}))"
-
-    # One opening row per slice brings in what lies outside it. Having no key, it sorts first.
-    openings = rows.groupBy(*groups, "_slice").agg(*named(**summary)).select(*groups, "_slice", *named(**opening))
-    return (
-        rows.unionByName(openings, allowMissingColumns=True)
-        .select(*map(quote, df.columns), "_key", *named(**added))
-        .where("_key IS NOT NULL")
-        .drop("_key")
-    )
+    slices = slices or balanced_slices(df, order, by)
+    keyed = df.select("*", *named(_key=sort_key(order)))
+    if slices == _ONE_SLICE:
+        return _totals_in_one_window(keyed, amounts, by, with_next).drop("_key")
+    return _totals_by_slice(keyed.select("*", *named(_slice=slices)), amounts, by, with_next).drop("_key", "_slice")
 
 
 def with_place(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -109,7 +96,41 @@ def top_k(df: DataFrame, k: int, order: Sequence[str], by: Sequence[str] = ()) -
         return placed.withColumn("place", F.expr("int(place)")).drop("n_places")
     if not by:
         df = df.orderBy(*map(F.expr, order)).limit(k)
-    group = f"PARTITION BY {', '.join(map(quote, by))}" if by else ""
-    return df.select("*", *named(place=f"row_number() OVER ({group} ORDER BY {', '.join(order)})")).where(
-        f"place <= {k}"
-    )
+    return df.select("*", *named(place=f"row_number() OVER ({_window(by, *order)})")).where(f"place <= {k}")
+
+
+def _totals_in_one_window(rows: DataFrame, amounts: Sequence[str], by: Sequence[str], with_next: bool) -> DataFrame:
+    added = {}
+    for x in amounts:
+        added[f"cum_{x}"] = f"sum({x}) OVER ({_window(by, '_key')} ROWS UNBOUNDED PRECEDING)"
+        added[f"all_{x}"] = f"sum({x}) OVER ({_window(by)})"
+        if with_next:
+            added[f"next_{x}"] = f"lead({x}) OVER ({_window(by, '_key')})"
+    return rows.select("*", *named(**added))
+
+
+def _totals_by_slice(rows: DataFrame, amounts: Sequence[str], by: Sequence[str], with_next: bool) -> DataFrame:
+    """Give each slice an opening row that brings in what lies outside it. Having no key, that row sorts first."""
+    across, within = _window(by, "_slice"), _window([*by, "_slice"], "_key NULLS FIRST")
+    so_far = f"{within} ROWS UNBOUNDED PRECEDING"
+    summary, opening, added = {}, {}, {}
+    for x in amounts:
+        summary[x] = f"sum({x})"
+        opening[x] = f"sum({x}) OVER ({across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        opening[f"all_{x}"] = f"sum({x}) OVER ({_window(by)})"
+        added[f"cum_{x}"] = f"sum({x}) OVER ({so_far})"
+        added[f"all_{x}"] = f"first(all_{x}) OVER ({so_far})"
+        if with_next:
+            summary[f"first_{x}"] = f"min_by({x}, _key)"
+            opening[f"next_{x}"] = f"lead(first_{x}) OVER ({across})"
+            added[f"next_{x}"] = f"coalesce(lead({x}) OVER ({within}), first(next_{x}) OVER ({so_far}))"
+
+    slice_keys = [*map(quote, by), "_slice"]
+    openings = rows.groupBy(*slice_keys).agg(*named(**summary)).select(*slice_keys, *named(**opening))
+    opened = rows.unionByName(openings, allowMissingColumns=True)
+    return opened.select(*map(quote, rows.columns), *named(**added)).where("_key IS NOT NULL")
+
+
+def _window(by: Sequence[str], *order: str) -> str:
+    partitioning = f"PARTITION BY {', '.join(map(quote, by))}" if by else ""
+    return f"{partitioning} ORDER BY {', '.join(order)}" if order else partitioning

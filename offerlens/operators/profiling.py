@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offerlens.functions import finite, inline, literal, named, quote
 from offerlens.operators.ordering import running_totals
 from offerlens.sources.workspace import materialize
 
+_SKETCHES = 32
+_SKETCH_ERROR = 0.035
+
 
 def present_values(df: DataFrame) -> dict[str, str]:
     """An expression per column that is null where the value is missing: null, NaN or infinite."""
@@ -26,10 +30,17 @@ def column_profile(df: DataFrame) -> DataFrame:
     return _per_column(df, n_missing="count_if({} IS NULL)", n_distinct="count(DISTINCT {})")
 
 
-def approx_distinct(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """One row ``(column_name, n_values, estimate)`` per column. Repeats and row order do not move it."""
-    counted = _per_column(df, n_values="count({})", estimate=f"approx_count_distinct({{}}, {literal(relative_error)})")
-    return counted.select("column_name", "n_values", "estimate")
+def approx_distinct(df: DataFrame, column: str) -> DataFrame:
+    """One row ``(n_values, estimate)``, with a standard error of about 0.6%. Repeats and row order do not move it.
+
+    The values are hashed into disjoint groups whose estimates add up. That is as accurate as one large
+    sketch, but plans much faster, and no single task has to merge the sketches of all the others.
+    """
+    value = present_values(df)[column]
+    groups = df.groupBy(F.expr(f"pmod(hash({value}), {_SKETCHES})")).agg(
+        *named(n_values=f"count({value})", estimate=f"approx_count_distinct({value}, {literal(_SKETCH_ERROR)})")
+    )
+    return groups.agg(*named(n_values="coalesce(sum(n_values), 0)", estimate="coalesce(sum(estimate), 0)"))
 
 
 def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -44,3 +44,7 @@ PUBLISH_VERSIONED_TARGETS = " UNION ALL ".join(
         FROM {_CANDIDATES} WHERE score >= {threshold}"""
     for suffix, threshold in [("", 0.3), ("_v1", 0.2), ("_v2", 0.3), ("_v3", 0.5)]
 )
+
+EXPORTED_ROW_COUNTS = """
+    SELECT model, count(*) FILTER (isfinite(score)) AS rows_written, nullif(owner_team, '') AS owner_team
+    FROM model_catalog LEFT JOIN model_scores USING (model) GROUP BY model, owner_team"""

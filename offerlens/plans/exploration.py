@@ -52,8 +52,13 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct accounts and customers in each raw table, to about 1%, without a shuffle of keys."""
-    ids = {name: df.select(*ID_COLUMNS[name]) for name, df in read_tables(spark, data_dir).items()}
-    return stack_tables({name: profiling.approx_distinct(df) for name, df in ids.items()})
+    tables = read_tables(spark, data_dir)
+
+    def estimates(table: str) -> DataFrame:
+        per_id = {column: profiling.approx_distinct(tables[table], column) for column in ID_COLUMNS[table]}
+        return stack_tables(per_id, "column_name")
+
+    return stack_tables({table: estimates(table) for table in tables})
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.ml import Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from offerlens import presets
 from offerlens.concurrency import run_together, shared_property
+from offerlens.functions import named
+from offerlens.models.classifiers import Classifier
 from offerlens.models.examples import training_examples
 from offerlens.models.saved import UpsellModel, scored_table
 from offerlens.models.stopping import hold_out
@@ -26,13 +27,12 @@ from offerlens.operators.contacts import contact_features
 from offerlens.operators.features import FeatureRecipe, join_sources
 from offerlens.operators.labels import class_balance
 from offerlens.operators.preprocessing import Scaler
-from offerlens.operators.profiling import missing_counts
+from offerlens.operators.profiling import present_values
 from offerlens.operators.sampling import SEED, stratified_split
-from offerlens.operators.usage import usage_rollup
+from offerlens.operators.usage import attach_usage, usage_rollup
 from offerlens.sources.schemas import ACCOUNT, LABEL
 from offerlens.sources.stages import Stage, StageStore
 from offerlens.sources.tables import read_table, table_fingerprint
-from offerlens.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ class Study:
         self.data_dir = data_dir
         self.store = StageStore(spark, output_dir)
         self._fingerprints: dict[str, str] = {}
-        self._classifiers: dict[str, Model] = {}
+        self._classifiers: dict[str, Classifier] = {}
 
     def table(self, name: str) -> DataFrame:
         """A source table under its declared schema."""
@@ -87,22 +87,26 @@ class Study:
         contracts = partial(self.fingerprint, "contracts")
         return run_together(self.spark, [contracts, lambda: self.usage, lambda: self.contacts])
 
-    def joined(self) -> DataFrame:
-        """Every contract with its usage and contact figures, nothing filled in yet."""
+    def join_and_fit(self, contracts: DataFrame) -> tuple[DataFrame, FeatureRecipe]:
+        """The contracts with their usage and contact figures, and a recipe fitted on just those contracts."""
         _, usage, contacts = self.sources
-        return join_sources(self.table("contracts"), usage.read(), contacts.read())
+        rollup = usage.read()
+        join = partial(join_sources, contracts, rollup, contacts.read())
+        joined, recipe = run_together(self.spark, [join, partial(FeatureRecipe.fit, attach_usage(contracts, rollup))])
+        return joined, recipe
 
     @shared_property
     def features(self) -> Stage:
         """``model_input``: the feature table, with the feature order, the recipe and the number of fills."""
         stage = self.store.stage("model_input", *self.sources, FEATURE_DEFINITIONS)
         if not stage.is_current():
-            with cached(self.joined()) as joined:
-                missing = dict(missing_counts(joined).select("column_name", "n_missing").collect())
-                recipe = FeatureRecipe.fit(joined)
-                filled = {name: missing.get(name, 0) for name in recipe.features}
-                log.info("nulls filled per feature: %s", filled)
-                stage.write(recipe.transform(joined), features=recipe.features, recipe=asdict(recipe), n_filled=filled)
+            joined, recipe = self.join_and_fit(self.table("contracts"))
+            # The gaps are counted while the table is written, which saves running the joins again.
+            gaps, present = Observation(), present_values(joined)
+            counts = {name: f"count_if({present.get(name, '0')} IS NULL)" for name in recipe.features}
+            table = recipe.transform(joined.observe(gaps, *named(**counts)))
+            stage.write(table, lambda: {"features": recipe.features, "recipe": asdict(recipe), "n_filled": gaps.get})
+            log.info("nulls filled per feature: %s", gaps.get)
         return stage
 
     @shared_property
@@ -127,7 +131,7 @@ class Study:
             sizes = {r.split: {"n_rows": r.n_positive + r.n_negative, "positive_rate": r.base_rate} for r in balance}
             log.info("size and positive rate per split: %s", sizes)
             scaler_stage.save(**asdict(scaler))
-            stage.write(scaler.transform(rows.select(ACCOUNT, "split", LABEL, *self.feature_names)), splits=sizes)
+            stage.write(scaler.transform(rows.select(ACCOUNT, "split", LABEL, *self.feature_names)), lambda: sizes)
         return stage
 
     @shared_property
@@ -144,13 +148,12 @@ class Study:
         """``<name>_model`` and ``<name>_feature_ranking``: the trainer fitted on all train rows."""
         return self.custom_model(name, [trainer], lambda: (trainer.fit(self.examples), trainer))
 
-    def custom_model(self, name: str, inputs: list, fit: Callable[[], tuple[Model, Trainer]]) -> Stage:
+    def custom_model(self, name: str, inputs: list, fit: Callable[[], tuple[Classifier, Trainer]]) -> Stage:
         """Like :meth:`model` for any procedure that ends in a classifier and the settings that gave it."""
         stage = self.store.stage(f"{name}_model", self.split, *inputs)
         if not stage.is_current():
             classifier, trainer = fit()
-            ranking = trainer.rank_features(self.spark, classifier, self.feature_names)
-            self.store.write(f"{name}_feature_ranking", ranking)
+            self.store.write(f"{name}_feature_ranking", classifier.rank_features(self.spark, self.feature_names))
             recipe = FeatureRecipe.from_record(self.features.details()["recipe"])
             scaler = Scaler(**self.store.stage("scaler").details())
             # The model is committed last, so whatever was stored while fitting it belongs to it.

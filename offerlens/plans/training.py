@@ -13,7 +13,6 @@ from offerlens.models.examples import training_examples
 from offerlens.models.saved import UpsellModel
 from offerlens.models.trainers import BoostedTrees, Logistic, Trainer
 from offerlens.operators import comparison
-from offerlens.operators.features import FeatureRecipe
 from offerlens.operators.labels import labelled, unlabelled
 from offerlens.operators.metrics import evaluate
 from offerlens.operators.preprocessing import Scaler
@@ -108,7 +107,7 @@ def coefficient_ranking(
     study = Study(spark, data_dir, output_dir)
     known, features = labelled(study.features.read(), LABEL), study.feature_names
     examples = training_examples(Scaler.fit(known, features).transform(known), features, ACCOUNT, LABEL)
-    return trainer.rank_features(spark, trainer.fit(examples), features)
+    return trainer.fit(examples).rank_features(spark, features)
 
 
 def score_new_contracts(
@@ -128,9 +127,8 @@ def scoring_model(study: Study, trainer: Trainer = LOGISTIC) -> Stage:
     """``scoring_model``: fitted on all labelled contracts, with every statistic taken from those alone."""
     stage = study.store.stage("scoring_model", *study.sources, FEATURE_DEFINITIONS, trainer)
     if not stage.is_current():
-        with cached(labelled(study.joined(), LABEL)) as known:
-            recipe = FeatureRecipe.fit(known)
-            features = recipe.transform(known)
+        joined, recipe = study.join_and_fit(labelled(study.table("contracts"), LABEL))
+        with cached(recipe.transform(joined).select(ACCOUNT, LABEL, *recipe.features)) as features:
             scaler = Scaler.fit(features, recipe.features)
             examples = training_examples(scaler.transform(features), recipe.features, ACCOUNT, LABEL)
         UpsellModel(trainer.fit(examples), recipe, scaler, asdict(trainer)).save(stage)

@@ -91,11 +91,11 @@ class Stage:
         rows = self._scan(head)
         return (_latest(rows, head.keys) if head.keys and len(head.folders) > 1 else rows).drop(_BATCH)
 
-    def write(self, df: DataFrame, **details: object) -> DataFrame:
-        """Replace the content, and return it as read back."""
+    def write(self, df: DataFrame, details: Callable[[], dict] = dict) -> DataFrame:
+        """Replace the content, and return it as read back. ``details`` is called once the rows are written."""
         batch = self._new_batch()
         df.write.parquet(self._location(batch))
-        self._commit(batch, [_folder(batch)], df, details=details)
+        self._commit(batch, [_folder(batch)], df, details=details())
         return self.read()
 
     def ensure(self, build: Callable[[], DataFrame]) -> Stage:
@@ -199,9 +199,9 @@ class StageStore:
         built_from = hashlib.sha256(repr(versions).encode()).hexdigest() if inputs else None
         return Stage(self.spark, f"{self.root}/{name}", built_from)
 
-    def write(self, name: str, df: DataFrame, **details: object) -> DataFrame:
+    def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store a table under a name, replacing an earlier one, and return it as read back."""
-        return self.stage(name).write(df, **details)
+        return self.stage(name).write(df)
 
     def read(self, name: str) -> DataFrame | None:
         """The table stored under a name, or None if there is none."""

@@ -18,6 +18,7 @@ from offerlens.plans.training import scoring_model
 from offerlens.sources.schemas import ACCOUNT, CUSTOMER, LABEL
 from offerlens.sources.stages import StageStore
 from offerlens.sources.tables import read_stream, read_table
+from offerlens.streaming.copies import drop_copies
 from offerlens.streaming.sinks import Pace, batch_sink, file_sink, upsert_sink
 
 CATCH_UP = Pace()
@@ -73,7 +74,7 @@ def stream_score_monitor(
 
     A score that is sent again counts once, however much later it comes.
     """
-    scores = read_stream(spark, data_dir, "model_scores", pace.files_per_batch).dropDuplicates(["model", ACCOUNT])
+    scores = drop_copies(read_stream(spark, data_dir, "model_scores", pace.files_per_batch), ["model", ACCOUNT])
     daily = scores.groupBy("model", "split", *named(scored_on="date(scored_at)")).agg(
         *named(
             n_accounts="count(*)",

@@ -62,7 +62,8 @@ def batch_sink(stream: DataFrame, stage: Stage, transform: Callable[[DataFrame],
 
 def file_sink(stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
     """Append to a Parquet folder through Spark's file sink, whose log hides the files of failed batches."""
-    writer = stream.writeStream.format("parquet").option("path", path)
+    # A rebalance gives few large files per partition, and splits a hot partition over many tasks.
+    writer = stream.hint("rebalance", *partition_by).writeStream.format("parquet").option("path", path)
     return _checkpointed(writer.partitionBy(*partition_by) if partition_by else writer, path)
 
 
