@@ -33,6 +33,11 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=_sort_key)
 
 
+def failing(df: DataFrame) -> DataFrame:
+    """The same table, except that any task that reads a row of it dies."""
+    return df.where(f"raise_error(concat('lost at ', {df.columns[0]})) IS NULL")
+
+
 def add_file(data_dir: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Add one Parquet file to a source table's folder."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in SCHEMAS[table].items()])

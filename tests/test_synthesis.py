@@ -1,0 +1,69 @@
+import pytest
+
+from offerlens import presets
+from offerlens.operators import synthesis
+from offerlens.operators.quality import check_domains
+from offerlens.plans import synthesis as jobs
+from offerlens.sources.schemas import SCHEMAS
+from tests.support import rows_of
+
+
+@pytest.fixture(scope="module")
+def tables(spark, sample_dir):
+    return {
+        "contracts": jobs.synthetic_contracts(spark, sample_dir),
+        "monthly_usage": jobs.synthetic_usage(spark, sample_dir),
+        "interactions": jobs.synthetic_interactions(spark, sample_dir),
+    }
+
+
+@pytest.fixture(scope="module")
+def frames(tables):
+    return [df.toArrow().to_pandas() for df in tables.values()]
+
+
+def test_tables_have_the_declared_schemas_and_ranges(tables):
+    for name, df in tables.items():
+        assert df.dtypes == list(SCHEMAS[name].items())
+        assert not check_domains(df, presets.DOMAIN_RULES[name]).where("n_failed > 0").collect()
+
+
+def test_contracts_have_the_intended_mix_and_signal(frames):
+    contracts = frames[0]
+    assert contracts.rating_account_id.is_unique
+    assert contracts.has_done_upselling.mean() == pytest.approx(0.07, abs=0.01)
+    assert contracts.available_gb.isna().mean() == pytest.approx(1 / 7, abs=0.02)
+    assert (contracts.contract_lifetime_days > 1095).mean() == pytest.approx(0.25, abs=0.02)
+    assert (contracts.age >= 75).mean() == pytest.approx(0.05, abs=0.01)
+    assert contracts.gross_mrc.nunique() == 50
+    shares = contracts.smartphone_brand.value_counts(normalize=True).to_dict()
+    assert shares == pytest.approx(synthesis.BRAND_SHARES, abs=0.02)
+    rates = contracts.groupby(contracts.age < 45).has_done_upselling.mean()
+    assert rates[True] > 1.2 * rates[False]
+
+
+def test_every_account_has_four_months_in_one_usage_tier(frames):
+    contracts, usage, _ = frames
+    per_account = usage.groupby("rating_account_id").agg(
+        months=("billed_period_month_d", "nunique"), least=("used_gb", "min"), most=("used_gb", "max")
+    )
+    assert len(usage) == per_account.months.sum() == 4 * len(contracts)
+    for edge, share_below in [(1, 0.25), (5, 0.5), (15, 0.75)]:
+        assert not ((per_account.least < edge) & (per_account.most > edge)).any()
+        assert (per_account.least < edge).mean() == pytest.approx(share_below, abs=0.02)
+
+
+def test_half_of_the_customers_have_contacts_on_distinct_topics(frames):
+    contracts, _, contacts = frames
+    assert set(contacts.customer_id) <= set(contracts.customer_id)
+    assert contacts.customer_id.nunique() == contracts.customer_id.nunique() // 2
+    assert not contacts.duplicated(["customer_id", "type_subtype"]).any()
+    topic_counts = contacts.customer_id.value_counts().value_counts(normalize=True).to_dict()
+    assert topic_counts == pytest.approx({1: 0.6, 2: 0.3, 3: 0.1}, abs=0.03)
+    assert contacts.type_subtype.value_counts(normalize=True).tolist() == pytest.approx([0.25] * 4, abs=0.03)
+
+
+def test_generated_rows_do_not_depend_on_partitioning(spark):
+    accounts = spark.range(500).toDF("rating_account_id")
+    generated = rows_of(synthesis.generate_contracts(accounts))
+    assert generated == rows_of(synthesis.generate_contracts(accounts.repartition(3)))
