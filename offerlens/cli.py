@@ -31,7 +31,7 @@ from offerlens.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (exploration, segments, billing, features, sampling, training, tuning, evaluation, campaigns, streams, synthesis)
+_BATCH = (exploration, segments, billing, features, sampling, training, tuning, evaluation, campaigns, synthesis)
 _FULL_SEARCHES = (
     (search.QUICK_GRID_SEARCH, search.GRID_SEARCH),
     (search.QUICK_RANDOM_SEARCH, search.RANDOM_SEARCH),
@@ -43,7 +43,7 @@ def find_jobs() -> dict[str, Job]:
     """Every public function of the job modules that takes a session and a data folder, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in (*_BATCH, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -68,7 +68,8 @@ class TreeClassifier:
         outputs = constant(self._leaf_outputs(), "array<array<double>>")
         steps = f"zip_with(_leaves, {outputs}, (leaf, output) -> output[int(leaf)])"
         margins = f"aggregate({steps}, array(0D), (sums, step) -> concat(sums, array(element_at(sums, -1) + step)))"
-        return routed.withColumn("_leaves", vector_to_array("_leaves")).select(*vectors.columns, *named(margins=margins))
+        leaves = routed.withColumn("_leaves", vector_to_array("_leaves"))
+        return leaves.select(*vectors.columns, *named(margins=margins))
 
     def first_trees(self, spark: SparkSession, n_trees: int) -> TreeClassifier:
         """The model as of an earlier tree. The Python API has no constructor for this, so the JVM's is used."""

@@ -55,7 +55,8 @@ class Logistic:
         The intercept is a last feature that is 1 in the real rows only.
         """
         size = vector_size(weighted)
-        extended = VectorAssembler(inputCols=[VECTOR, "one"], outputCol="x").transform(weighted.withColumn("one", F.lit(1)))
+        with_intercept = VectorAssembler(inputCols=[VECTOR, "one"], outputCol="x")
+        extended = with_intercept.transform(weighted.withColumn("one", F.lit(1)))
         unit_vector = f"transform(sequence(0, {size}), i -> IF(i = id, {literal(_PENALTY_SCALE)}, 0D))"
         penalty = weighted.sparkSession.range(0, size, numPartitions=1).select(
             array_to_vector(F.expr(unit_vector)), F.lit(0.5), F.lit(4 / _PENALTY_SCALE**2)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +13,7 @@ from offerlens.models.examples import KEY
 from offerlens.models.trainers import Trainer
 from offerlens.operators.labels import ClassSizes
 from offerlens.operators.metrics import evaluate
+from offerlens.operators.reshaping import union_all
 from offerlens.operators.sampling import SEED, stratified_folds
 from offerlens.sources.tables import local_table
 from offerlens.sources.workspace import materialize
@@ -73,4 +74,4 @@ def _fold_scores(candidates: Mapping[int, Trainer], folded: DataFrame, n_folds:
         return classifier.with_score(rows).select(*fit, "label", "score")
 
     fits = [partial(fit_and_score, candidate_id, fold) for candidate_id in candidates for fold in range(n_folds)]
-    return reduce(DataFrame.union, run_together(folded.sparkSession, fits))
+    return union_all(run_together(folded.sparkSession, fits))

@@ -1,4 +1,4 @@
-"""Judging and ranking models. The inputs are metric tables with a row or two per model, not scores."""
+"""Grading and ranking models. The inputs are metric tables with a row or two per model, not scores."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def competitors(metrics: DataFrame, catalog: DataFrame, how: str = "inner") -> D
 
 
 def with_verdicts(models: DataFrame) -> DataFrame:
-    """Judge each of the :func:`competitors` under every overfitting policy."""
+    """Grade each of the :func:`competitors` under every overfitting policy."""
     by_family = case(
         (f"model_family = {literal(family)}", f"auc_gap > {literal(limit)} OR ap_gap > {literal(MAX_AP_GAP)}")
         for family, limit in MAX_AUC_GAP_BY_FAMILY.items()

@@ -8,14 +8,13 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from offerlens.functions import array, finite, inline, is_finite, literal, named, quote
-from offerlens.operators.distributions import melt
 from offerlens.sources.tables import local_table
 
 
 def pearson(x: str, y: str) -> str:
     """An aggregate over rows where ``x`` and ``y`` are either both present or both null.
 
-    Constancy is judged by the extremes, since merged variances can leave a trace above zero.
+    Constancy is told by the extremes, since merged variances can leave a trace above zero.
     """
     coefficient = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
     clipped = f"IF(abs({coefficient}) > 1, signum({coefficient}), {coefficient})"
@@ -53,20 +52,22 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def target_correlations(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """One row ``(column_name, n_rows, correlation)`` per column, against the label."""
-    return correlate(df, [(name, label) for name in columns]).select(*named(column_name="col_a"), "n_rows", "correlation")
+    return correlate(df, [(name, label) for name in columns]).drop("col_b").withColumnRenamed("col_a", "column_name")
 
 
 def feature_statistics(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Mean, sample deviation, missing values and label correlation of each feature, over labelled rows."""
-    cells = melt(df, features, keep=[label]).select(*named(feature="column_name", x=finite("value"), y=quote(label)))
-    every_feature = local_table(df.sparkSession, [(name,) for name in features], {"feature": "string"})
+    values = array(finite(f"double({quote(name)})") for name in features)
+    cells = df.selectExpr(f"posexplode({values}) AS (i, x)", f"{quote(label)} AS y")
+    every_feature = local_table(df.sparkSession, [(i,) for i in range(len(features))], {"i": "int"})
     measures = named(
         mean_value="avg(x)",
         std_value="stddev_samp(x)",
         n_missing="count(y) - count(x)",
         label_corr=pearson("x", "IF(x IS NULL, NULL, y)"),
     )
-    return cells.unionByName(every_feature, allowMissingColumns=True).groupBy("feature").agg(*measures)
+    measured = cells.unionByName(every_feature, allowMissingColumns=True).groupBy("i").agg(*measures)
+    return measured.select(*named(feature=f"{array(map(literal, features))}[i]"), *measured.columns[1:])
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from offerlens.functions import inline, is_in, literal, named
-from offerlens.operators.joins import lookup_join
-from offerlens.operators.metrics import evaluate, judged
+from offerlens.operators.metrics import evaluate, measurable
 from offerlens.operators.rules import Rule, with_rule_score
 from offerlens.operators.segments import Dimensions, by_segment, segment_names
 from offerlens.sources.schemas import ACCOUNT, CUSTOMER
@@ -18,9 +17,10 @@ from offerlens.sources.workspace import materialize
 def segment_quality(scores: DataFrame, contracts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Size, upsell rate, mean score and ROC-AUC of each model within each segment."""
     placed = _with_contract(scores, contracts.select(ACCOUNT, *named(**segment_names(dimensions))))
-    rows = by_segment(placed, {name: name for name in dimensions}, ["model", "label", "score"])
+    rows = by_segment(placed, {name: name for name in dimensions}, ["model", "label", "score", "copies"])
     by = ["model", "dimension", "segment"]
-    return evaluate(rows, by).select(*by, "n_rows", *named(upsell_rate="n_positive / n_rows"), "mean_score", "roc_auc")
+    measured = evaluate(rows, by, copies="copies")
+    return measured.select(*by, "n_rows", *named(upsell_rate="n_positive / n_rows"), "mean_score", "roc_auc")
 
 
 def versus_rules(scores: DataFrame, contracts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -29,7 +29,7 @@ def versus_rules(scores: DataFrame, contracts: DataFrame, rules: Sequence[Rule])
     rankers = inline([{"is_rule": "false", "score": "score"}, {"is_rule": "true", "score": "rule_score"}])
     by_model, by_rules = "max(IF(is_rule, NULL, roc_auc))", "max(IF(is_rule, roc_auc, NULL))"
     return (
-        evaluate(rows.select("model", "label", rankers), ["model", "is_rule"])
+        evaluate(rows.select("model", "label", "copies", rankers), ["model", "is_rule"], copies="copies")
         .groupBy("model")
         .agg(*named(n_rows="max(n_rows)", model_auc=by_model, rule_auc=by_rules, auc_gain=f"{by_model} - {by_rules}"))
     )
@@ -39,7 +39,7 @@ def ensemble_scores(scores: DataFrame, members: Sequence[str], name: str = "ense
     """A scored table of the members and their mean, on the accounts that all scored with one split and label."""
     columns = {f"score_{i}": member for i, member in enumerate(members)}
     side_by_side = (
-        judged(scores)
+        measurable(scores)
         .where(is_in("model", members))
         .groupBy(ACCOUNT, "split", "label")
         .agg(*named(**{column: f"max(IF(model = {literal(m)}, score, NULL))" for column, m in columns.items()}))
@@ -73,6 +73,9 @@ def split_overlap(scores: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def _with_contract(scores: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Join once and keep the narrow result, since ranking reads its input twice."""
-    rows = judged(scores).select(ACCOUNT, "model", "label", "score")
-    return materialize(lookup_join(rows, attributes, [ACCOUNT]).drop(ACCOUNT))
+    """Join once and keep the narrow result, since ranking reads its input twice.
+
+    Retried writes are collapsed into ``copies`` first, which leaves an account with one row per model.
+    """
+    rows = measurable(scores).groupBy(ACCOUNT, "model", "label", "score").agg(*named(copies="count(*)"))
+    return materialize(rows.join(attributes, ACCOUNT).drop(ACCOUNT))

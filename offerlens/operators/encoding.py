@@ -24,7 +24,9 @@ def indicators(column: str, categories: Mapping[str, str]) -> dict[str, str]:
     return {name: flag(f"{quote(column)} = {literal(category)}") for name, category in categories.items()}
 
 
-def sparse_one_hot(df: DataFrame, column: str, categories: DataFrame, prefix: str, drop_first: bool = True) -> DataFrame:
+def sparse_one_hot(
+    df: DataFrame, column: str, categories: DataFrame, prefix: str, drop_first: bool = True
+) -> DataFrame:
     """Add ``n_indicators`` and the ``indicator_no`` and ``indicator_name`` of the one that is set.
 
     ``categories`` is a stored or materialized result of :func:`distinct_values`. Number and name are

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from offerlens.functions import inline, is_finite, literal, named, quote
-from offerlens.operators.distributions import distribution, melt
+from offerlens.operators.distributions import COLUMN, distribution
 from offerlens.operators.joins import summary_join
 from offerlens.sources.workspace import materialize
 
@@ -42,6 +42,11 @@ def histogram(values: DataFrame, by: Sequence[str], bins: int = 50, weight: str
     )
 
 
+def column_histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
+    """The :func:`histogram` of one column. It is taken from the distinct values, so ``df`` is scanned once."""
+    return histogram(distribution(df, [column]), COLUMN, bins, weight="n").drop(*COLUMN)
+
+
 def edge_histogram(df: DataFrame, column: str, edges: Sequence[float]) -> DataFrame:
     """Count a column between explicit edges; values beyond the outer edges fall in no bin."""
     value, bins = quote(column), list(pairwise(edges))
@@ -57,5 +62,4 @@ def edge_histogram(df: DataFrame, column: str, edges: Sequence[float]) -> DataFr
 def entity_total_histogram(df: DataFrame, key: str, column: str, bins: int = 30) -> DataFrame:
     """Sum a column per non-null key, then count the keys by their total."""
     totals = df.dropna(subset=[key]).groupBy(key).agg(*named(total=f"sum({quote(column)})"))
-    by = ["column_name"]
-    return histogram(distribution(melt(totals, ["total"]), by), by, bins, weight="n").drop(*by)
+    return column_histogram(totals, "total", bins)

@@ -31,17 +31,17 @@ def refresh_window(
     def in_range(day: str) -> bool:
         return start <= date.fromisoformat(day) and (end is None or date.fromisoformat(day) < end)
 
-    # A rebalance gives few large files per date, and unlike a repartition splits a hot date over many tasks.
-    return target.replace_partitions(rows.hint("rebalance", column), column, clear=in_range)
+    return target.replace_partitions(rows, column, clear=in_range)
 
 
 def merge_rollup(rollup: Stage, delivery: DataFrame, delivery_id: str) -> DataFrame:
     """Add a delivery of usage rows to the stored per-account sums, unless that id was already merged.
 
     ``merge_action`` tells what the latest merged delivery did to each account. The merged ids are
-    committed together with the sums, so the two cannot disagree after a stop.
+    committed together with the sums, so the two cannot disagree after a stop. If the stage was opened
+    with other inputs than it was built from, the sums start again from nothing.
     """
-    merged_ids, stored = rollup.details().get("deliveries", []), rollup.read()
+    merged_ids, stored = (rollup.details()["deliveries"], rollup.read()) if rollup.is_current() else ([], None)
     if delivery_id in merged_ids:
         return stored
     terms = {"n_rows": "1L", "n_readings": f"bigint({READING} IS NOT NULL)", "total_gb": f"coalesce({READING}, 0D)"}

@@ -12,10 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from offerlens.functions import constant, flag, inline, is_binary, is_finite, literal, named, quote, ratio_or_zero
-from offerlens.operators.distributions import for_sketching
+from offerlens.functions import flag, inline, is_binary, is_finite, literal, named, quote, ratio_or_zero
 from offerlens.operators.joins import summary_join
-from offerlens.operators.ordering import balanced_slices, cuts_passed, running_totals
+from offerlens.operators.ordering import balanced_slices, running_totals
 from offerlens.sources.workspace import materialize
 
 MODEL_SPLIT = ("model", "split")
@@ -27,7 +26,7 @@ _ROC_AUC = "try_divide(sum(neg * (cum_pos - pos / 2)), double(sum(pos)) * sum(ne
 _AVG_PRECISION = "try_divide(sum(pos * (cum_pos / (cum_pos + cum_neg))), sum(pos))"
 
 
-def judged(scores: DataFrame) -> DataFrame:
+def measurable(scores: DataFrame) -> DataFrame:
     """The rows that a metric can use."""
     return scores.where(f"{is_binary('label')} AND {is_finite('score')}")
 
@@ -47,7 +46,7 @@ def precision_recall_f1(tp: str = "tp", fp: str = "fp", fn: str = "fn") -> dict[
 
 
 def confusion_aggregates(threshold: float = THRESHOLD, inclusive: bool = False) -> dict[str, str]:
-    """``tp``, ``fp``, ``fn`` and ``tn`` as aggregates that skip rows which cannot be judged."""
+    """``tp``, ``fp``, ``fn`` and ``tn`` as aggregates that skip rows which are not measurable."""
     predicted = predicted_class(threshold, inclusive)
     cells = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
     return {
@@ -56,19 +55,24 @@ def confusion_aggregates(threshold: float = THRESHOLD, inclusive: bool = False)
     }
 
 
-def score_steps(scores: DataFrame, by: Sequence[str] = MODEL_SPLIT, with_next: bool = False) -> DataFrame:
+def score_steps(
+    scores: DataFrame, by: Sequence[str] = MODEL_SPLIT, *, copies: str = "1", with_next: bool = False
+) -> DataFrame:
     """One row per group and distinct score, the basis of every ranking metric and curve.
 
     ``pos`` and ``neg`` count the classes at that score, ``cum_pos`` and ``cum_neg`` those scoring at
     least as high, and ``all_pos`` and ``all_neg`` the whole group. Ties collapse before the shuffle.
+    ``copies`` is an expression for the number of rows that each row stands for.
     """
-    rows = judged(scores)
-    steps = rows.groupBy(*by, "score").agg(*named(pos="count_if(label = 1)", neg="count_if(label = 0)"))
+    rows = measurable(scores)
+    steps = rows.groupBy(*by, "score").agg(*named(pos=f"sum(label * {copies})", neg=f"sum((1 - label) * {copies})"))
     slices = balanced_slices(rows, ["-score"], by)
     return running_totals(steps, ["-score"], ["pos", "neg"], by, slices=slices, with_next=with_next)
 
 
-def evaluate(scores: DataFrame, by: Sequence[str] = MODEL_SPLIT, threshold: float = THRESHOLD) -> DataFrame:
+def evaluate(
+    scores: DataFrame, by: Sequence[str] = MODEL_SPLIT, threshold: float = THRESHOLD, copies: str = "1"
+) -> DataFrame:
     """One row per group: sizes, mean score, ROC-AUC, average precision, confusion counts and their rates.
 
     ROC-AUC is null without both classes, and average precision without positives.
@@ -85,37 +89,42 @@ def evaluate(scores: DataFrame, by: Sequence[str] = MODEL_SPLIT, threshold: floa
         fn=f"sum((1 - {above}) * pos)",
         tn=f"sum((1 - {above}) * neg)",
     )
-    return score_steps(scores, by).groupBy(*by).agg(*measures).select("*", *named(**precision_recall_f1()))
+    measured = score_steps(scores, by, copies=copies).groupBy(*by).agg(*measures)
+    return measured.select("*", *named(**precision_recall_f1()))
 
 
-def approx_roc_auc(scores: DataFrame, by: Sequence[str] = MODEL_SPLIT, n_cuts: int = 255) -> DataFrame:
-    """Class sizes and an estimate of ROC-AUC per group, without shuffling the scores.
+def approx_roc_auc(
+    scores: DataFrame, by: Sequence[str] = MODEL_SPLIT, max_error: float = 0.002, bins: int = 2048
+) -> DataFrame:
+    """Class sizes and ROC-AUC per group to within ``max_error``, as a rule from one scan and no shuffle of rows.
 
-    Scores are binned at quantiles of the group's positives, and a score equal to a cut gets a bin of
-    its own. Only pairs inside a bin between two cuts are misjudged, each by a half. Such a bin holds at
-    most ``1.5 / n_cuts`` of the positives, so the error is below ``0.75 / n_cuts`` for any scores.
+    Probabilities are counted in equal bins. Only the pairs that share a bin of several scores can be
+    miscounted, each by a half, so the counts also bound the error. A group whose scores crowd too
+    closely for that bound is measured exactly.
     """
-    rows = judged(scores).select(*by, "label", "score")
-    fractions = constant([i / (n_cuts + 1) for i in range(1, n_cuts + 1)], "array<double>")
-    sketch = f"percentile_approx(score, {fractions}, {8 * n_cuts})"
-    cuts = materialize(for_sketching(rows.where("label = 1")).groupBy(*by).agg(*named(cuts=sketch)))
-    placed = summary_join(rows, cuts, by, "left").select("*", *named(passed=cuts_passed("score", "cuts", n_cuts)))
-    bins = placed.groupBy(*by, *named(bin_no=f"2 * passed - {flag('score = get(cuts, passed - 1)')}")).agg(
-        *named(pos="count_if(label = 1)", neg="count_if(label = 0)")
+    rows, groups = measurable(scores), ", ".join(map(quote, by))
+    counts = rows.groupBy(*by, *named(bin_no=f"int({bins} * least(greatest(score, 0D), 1D))")).agg(
+        *named(pos="count_if(label = 1)", neg="count_if(label = 0)", mixed="min(score) < max(score)")
     )
-    cum_pos = f"sum(pos) OVER (PARTITION BY {', '.join(map(quote, by))} ORDER BY bin_no DESC)"
-    return (
-        bins.select("*", *named(cum_pos=cum_pos))
+    doubt = ratio_or_zero("sum(IF(mixed, pos / 2 * neg, 0D))", "double(sum(pos)) * sum(neg)")
+    estimates = materialize(
+        counts.select("*", *named(cum_pos=f"sum(pos) OVER (PARTITION BY {groups} ORDER BY bin_no DESC)"))
         .groupBy(*by)
-        .agg(*named(n_positive="sum(pos)", n_negative="sum(neg)", auc_estimate=_ROC_AUC))
+        .agg(*named(n_positive="sum(pos)", n_negative="sum(neg)", auc_estimate=_ROC_AUC, doubt=doubt))
     )
+    close_enough = estimates.where(f"doubt <= {literal(max_error)}").drop("doubt")
+    crowded = estimates.where(f"doubt > {literal(max_error)}").select(*by)
+    if crowded.isEmpty():
+        return close_enough
+    exact = evaluate(summary_join(rows, crowded, by), by)
+    return close_enough.union(exact.select(*by, "n_positive", *named(n_negative="n_rows - n_positive"), "roc_auc"))
 
 
 def confusion_counts(
     scores: DataFrame, by: Sequence[str] = MODEL_SPLIT, threshold: float = THRESHOLD, inclusive: bool = False
 ) -> DataFrame:
     """One row ``(*by, tp, fp, fn, tn)`` per group."""
-    return judged(scores).groupBy(*by).agg(*named(**confusion_aggregates(threshold, inclusive)))
+    return measurable(scores).groupBy(*by).agg(*named(**confusion_aggregates(threshold, inclusive)))
 
 
 def confusion_matrix(scores: DataFrame, by: Sequence[str] = MODEL_SPLIT, threshold: float = THRESHOLD) -> DataFrame:

@@ -34,12 +34,6 @@ def sort_key(order: Sequence[str]) -> str:
     return order[0] if len(order) == 1 else struct({f"k{i}": part for i, part in enumerate(order)})
 
 
-def cuts_passed(key: str, cuts: str, max_cuts: int) -> str:
-    """How many entries of the sorted array ``cuts`` are at or below ``key``, by binary search."""
-    steps = array(str(2**power) for power in reversed(range(max(max_cuts, 1).bit_length())))
-    return f"aggregate({steps}, 0, (_n, _step) -> IF({key} >= get({cuts}, _n + _step - 1), _n + _step, _n))"
-
-
 def balanced_slices(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> str:
     """Scan ``df`` once and return an expression that numbers its slices in sort order.
 
@@ -54,7 +48,7 @@ def balanced_slices(df: DataFrame, order: Sequence[str], by: Sequence[str] = ())
     if not keys:
         return _ONE_SLICE
     cuts = [key.asDict() if isinstance(key, Row) else key for key in keys]
-    return cuts_passed(sort_key(order), constant(cuts, f"array<{dict(keyed.dtypes)['key']}>"), len(cuts))
+    return _cuts_passed(sort_key(order), constant(cuts, f"array<{dict(keyed.dtypes)['key']}>"), len(cuts))
 
 
 def running_totals(
@@ -99,6 +93,12 @@ def top_k(df: DataFrame, k: int, order: Sequence[str], by: Sequence[str] = ()) -
     return df.select("*", *named(place=f"row_number() OVER ({_window(by, *order)})")).where(f"place <= {k}")
 
 
+def _cuts_passed(key: str, cuts: str, n_cuts: int) -> str:
+    """How many entries of the sorted array ``cuts`` are at or below ``key``, by binary search."""
+    steps = array(str(2**power) for power in reversed(range(n_cuts.bit_length())))
+    return f"aggregate({steps}, 0, (_n, _step) -> IF({key} >= get({cuts}, _n + _step - 1), _n + _step, _n))"
+
+
 def _totals_in_one_window(rows: DataFrame, amounts: Sequence[str], by: Sequence[str], with_next: bool) -> DataFrame:
     added = {}
     for x in amounts:

@@ -11,7 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.functions import finite, flag, literal, named, quote
+from offerlens.functions import finite, flag, literal, quote
 from offerlens.operators.distributions import TOLERANCE, column_quantiles
 
 
@@ -64,7 +64,7 @@ class ColumnStatistics:
         return cls(record["fills"], {name: QuantileFlag(**spec) for name, spec in record["flags"].items()})
 
     def expressions(self) -> dict[str, str]:
-        """The filled columns and the flags. Flags judge the values as they were before filling."""
+        """The filled columns and the flags. Flags test the values as they were before filling."""
         filled = {name: f"coalesce({finite(quote(name))}, {literal(value)})" for name, value in self.fills.items()}
         return filled | {name: spec.flag() for name, spec in self.flags.items()}
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import finite, inline, literal, named, quote
 from offerlens.operators.ordering import running_totals
-from offerlens.sources.workspace import materialize
 
 _SKETCHES = 32
 _SKETCH_ERROR = 0.035
@@ -43,11 +42,10 @@ def approx_distinct(df: DataFrame, column: str) -> DataFrame:
     return groups.agg(*named(n_values="coalesce(sum(n_values), 0)", estimate="coalesce(sum(estimate), 0)"))
 
 
-def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row ``(*by, item, n_rows, row_share, place)`` per non-null ``value``, most frequent first."""
-    counts = values.where("value IS NOT NULL").groupBy(*by, *named(item="value")).agg(*named(n_rows="count(*)", one="1"))
-    ranked = running_totals(materialize(counts), ["-n_rows", "item"], ["n_rows", "one"], by)
-    return ranked.select(*by, "item", "n_rows", *named(row_share="n_rows / all_n_rows", place="cum_one"))
+def value_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row ``(*by, item, n_rows, row_share, place)`` per value of a distribution, most frequent first."""
+    ranked = running_totals(counts.withColumn("one", F.lit(1)), ["-n", "value"], ["n", "one"], by)
+    return ranked.select(*by, *named(item="value", n_rows="n", row_share="n / all_n", place="cum_one"))
 
 
 def _per_column(df: DataFrame, **measures: str) -> DataFrame:

@@ -56,18 +56,18 @@ def duplicate_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def key_coverage(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """One row ``(only_left, only_right, in_both)`` that counts distinct non-null keys.
+    """One row that counts the distinct non-null keys ``only_left``, ``only_right`` and ``in_both``.
 
-    Tagging and grouping the keys takes one pre-aggregated shuffle, where two anti-joins take four.
+    ``left_repeats`` counts the left rows beyond the first of each key. Tagging and grouping the keys
+    takes one pre-aggregated shuffle, where two anti-joins take four.
     """
-    tagged = left.select(*named(key=quote(key), on_left="true")).union(
-        right.select(*named(key=quote(key), on_left="false"))
-    )
-    sides = tagged.where("key IS NOT NULL").groupBy("key").agg(*named(in_left="max(on_left)", only_left="min(on_left)"))
+    tagged = left.select(*named(key=quote(key), on_left="1")).union(right.select(*named(key=quote(key), on_left="0")))
+    sides = tagged.dropna().groupBy("key").agg(*named(n_left="sum(on_left)", n_right="sum(1 - on_left)"))
     return sides.agg(
         *named(
-            only_left="count_if(only_left)",
-            only_right="count_if(NOT in_left)",
-            in_both="count_if(in_left AND NOT only_left)",
+            only_left="count_if(n_right = 0)",
+            only_right="count_if(n_left = 0)",
+            in_both="count_if(n_left > 0 AND n_right > 0)",
+            left_repeats="coalesce(sum(greatest(n_left - 1, 0)), 0)",
         )
     )

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from offerlens.functions import finite, is_binary, is_finite, literal, named, ratio_or_zero, strict_date
+from offerlens.functions import finite, is_binary, is_finite, is_in, literal, named, ratio_or_zero, strict_date
 from offerlens.sources.schemas import ACCOUNT, BILLING_MONTH
 
 READING = finite("used_gb")
@@ -65,10 +65,11 @@ def month_spine(keys: DataFrame, first: date, last: date) -> DataFrame:
 
 def month_grid(contracts: DataFrame, usage: DataFrame, first: date, last: date) -> DataFrame:
     """``n_rows`` and ``used_gb_avg`` for every contract and month, exposing gaps and repeats."""
-    in_range = usage.where(usage[BILLING_MONTH].isin([start.isoformat() for start in month_starts(first, last)]))
-    cells = usage_totals(in_range.select("*", *named(billing_month=f"try_cast({BILLING_MONTH} AS date)")), ACCOUNT, "billing_month")
-    grid = month_spine(contracts.select(ACCOUNT), first, last).join(cells, [ACCOUNT, "billing_month"], "left")
-    return grid.select(ACCOUNT, "billing_month", *named(n_rows="coalesce(n_rows, 0)"), "used_gb_avg")
+    in_range = usage.where(is_in(BILLING_MONTH, map(date.isoformat, month_starts(first, last))))
+    dated = in_range.select("*", *named(billing_month=f"try_cast({BILLING_MONTH} AS date)"))
+    cell = [ACCOUNT, "billing_month"]
+    grid = month_spine(contracts.select(ACCOUNT), first, last).join(usage_totals(dated, *cell), cell, "left")
+    return grid.select(*cell, *named(n_rows="coalesce(n_rows, 0)"), "used_gb_avg")
 
 
 def allowance_usage(contracts: DataFrame, usage: DataFrame) -> DataFrame:

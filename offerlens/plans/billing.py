@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from offerlens import presets
 from offerlens.concurrency import run_together
@@ -13,7 +13,7 @@ from offerlens.functions import literal, named, quote
 from offerlens.operators import incremental, usage
 from offerlens.sources.schemas import ACCOUNT, BILLING_MONTH, RAW_TABLES
 from offerlens.sources.stages import StageStore
-from offerlens.sources.tables import cleaned, local_table, read_table
+from offerlens.sources.tables import cleaned, local_table, read_table, table_fingerprint
 
 
 def load_source_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,10 +24,10 @@ def load_source_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     store = StageStore(spark, output_dir)
 
     def load(name: str) -> tuple:
-        source = read_table(spark, data_dir, name)
-        stored = store.write(name, cleaned(source))
-        (_, nulls_before), (n_rows, nulls) = _rows_and_null_cells(source), _rows_and_null_cells(stored)
-        return name, n_rows, len(stored.columns), nulls, nulls - nulls_before
+        source, delivered = read_table(spark, data_dir, name), Observation()
+        stored = store.write(name, cleaned(source.observe(delivered, *_rows_and_null_cells(source))))
+        n_rows, nulls = stored.agg(*_rows_and_null_cells(stored)).first()
+        return name, n_rows, len(stored.columns), nulls, nulls - delivered.get["nulls"]
 
     columns = {"table_name": "string", "n_rows": "bigint", "n_columns": "int"}
     loaded = run_together(spark, [partial(load, name) for name in RAW_TABLES])
@@ -72,7 +72,9 @@ def refresh_usage_window(
     target = StageStore(spark, output_dir).stage("dated_usage")
     if target.head() is None:
         incremental.refresh_window(target, dated.where(f"loaded_at < {literal(first_built)}"), column=date_column)
-    stored = incremental.refresh_window(target, dated, start, end, date_column)
+    # Well-formed dates sort like their text, and a filter on the text lets the scan skip other months.
+    nearby = dated.where(f"{BILLING_MONTH} >= '{start}' AND {BILLING_MONTH} < '{end}'")
+    stored = incremental.refresh_window(target, nearby, start, end, date_column)
     refreshed = f"{quote(date_column)} >= {literal(start)} AND {quote(date_column)} < {literal(end)}"
     return stored.groupBy(date_column).agg(
         *named(n_rows="count(*)", n_accounts=f"count(DISTINCT {ACCOUNT})", total_gb=usage.TOTAL_GB, refreshed=refreshed)
@@ -86,7 +88,8 @@ def merge_usage_rollup(
 
     The sums equal those of a full rebuild, and ``merge_action`` tells what the later delivery changed.
     """
-    rollup = StageStore(spark, output_dir).stage("running_usage_rollup")
+    source = table_fingerprint(spark, data_dir, "monthly_usage")
+    rollup = StageStore(spark, output_dir).stage("running_usage_rollup", source, cutoff)
     for delivery_id, delivery in _deliveries(spark, data_dir, cutoff).items():
         incremental.merge_rollup(rollup, delivery, delivery_id)
     return rollup.read().select(ACCOUNT, "n_rows", "n_readings", "used_gb_avg", "merge_action")
@@ -115,5 +118,5 @@ def _deliveries(spark: SparkSession, data_dir: str, cutoff: datetime) -> dict[st
     }
 
 
-def _rows_and_null_cells(df: DataFrame) -> tuple[int, int]:
-    return df.selectExpr("count(*)", " + ".join(f"count_if({quote(name)} IS NULL)" for name in df.columns)).first()
+def _rows_and_null_cells(df: DataFrame) -> list[Column]:
+    return named(n_rows="count(*)", nulls=" + ".join(f"count_if({quote(name)} IS NULL)" for name in df.columns))

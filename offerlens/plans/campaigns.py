@@ -11,11 +11,12 @@ from offerlens import presets
 from offerlens.concurrency import run_together
 from offerlens.functions import is_finite, literal, named
 from offerlens.operators import curves, targeting
-from offerlens.operators.distributions import stack_tables
 from offerlens.operators.metrics import THRESHOLD
+from offerlens.operators.reshaping import stack_tables
 from offerlens.sources import publishing
 from offerlens.sources.stages import StageStore
 from offerlens.sources.tables import read_scores, read_table
+from offerlens.sources.workspace import materialize
 
 
 def campaign_targeting(
@@ -82,9 +83,11 @@ def publish_versioned_targets(
     """
     if latest not in versions:
         raise ValueError(f"the latest version, {latest}, is not among those to publish: {list(versions)}")
-    scores, store = read_scores(spark, data_dir), StageStore(spark, output_dir)
+    store = StageStore(spark, output_dir)
+    scores = read_scores(spark, data_dir)
+    widest = materialize(targeting.target_list(scores, presets.CAMPAIGN_MODEL, min(versions.values())))
     for version, threshold in versions.items():
-        targets = targeting.target_list(scores, presets.CAMPAIGN_MODEL, threshold)
+        targets = widest.where(f"score >= {literal(threshold)}")
         publishing.publish_version(store, targets, name, version, latest, replace_table)
 
     def summary(relation: str) -> DataFrame:

@@ -1,17 +1,17 @@
 """The results of the campaign jobs, in DuckDB SQL."""
 
-from offerlens.plans.shared_sql import JUDGED_TEST_SCORES
+from offerlens.plans.shared_sql import TEST_SCORES
 
 CAMPAIGN_TARGETING = f"""
     SELECT model, threshold, count(*) AS n_targeted, sum(label)::BIGINT AS n_upsold, avg(label) AS conversion_rate
-    FROM (SELECT *, unnest([0.1, 0.2, 0.3, 0.5])::DOUBLE AS threshold FROM {JUDGED_TEST_SCORES})
+    FROM (SELECT *, unnest([0.1, 0.2, 0.3, 0.5])::DOUBLE AS threshold FROM {TEST_SCORES})
     WHERE score >= threshold GROUP BY model, threshold"""
 
 THRESHOLD_SWEEP = f"""
     SELECT model, threshold, count(*) AS n_targeted, avg(label) AS precision_score,
            coalesce(sum(label) / nullif(positives, 0), 0) AS recall_score, 2 * sum(label) / (count(*) + positives) AS f1
     FROM (SELECT *, unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7])::DOUBLE AS threshold
-          FROM (SELECT *, sum(label) OVER (PARTITION BY model) AS positives FROM {JUDGED_TEST_SCORES}))
+          FROM (SELECT *, sum(label) OVER (PARTITION BY model) AS positives FROM {TEST_SCORES}))
     WHERE score >= threshold GROUP BY model, threshold, positives"""
 
 TOP_TARGETS = """
@@ -26,7 +26,7 @@ GAINS_BY_DECILE = f"""
            sum(sum(label)) OVER (PARTITION BY model ORDER BY decile) / nullif(positives, 0) AS captured_share
     FROM (SELECT *, count(*) OVER whole AS n, sum(label) OVER whole AS positives,
                  (1 + 10 * (rank() OVER (PARTITION BY model ORDER BY score DESC) - 1) // n)::INT AS decile
-          FROM {JUDGED_TEST_SCORES} WINDOW whole AS (PARTITION BY model))
+          FROM {TEST_SCORES} WINDOW whole AS (PARTITION BY model))
     GROUP BY model, decile, n, positives"""
 
 _CANDIDATES = """(

@@ -1,4 +1,4 @@
-"""Jobs that judge models by their stored scores, whichever tool produced them."""
+"""Jobs that assess models by their stored scores, whichever tool produced them."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def evaluate_models(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model's ROC-AUC to within 0.003, cheap enough for frequent checks on very large tables."""
+    """Every model's ROC-AUC to within 0.002, cheap enough for frequent checks on very large tables."""
     return metrics.approx_roc_auc(read_scores(spark, data_dir))
 
 
@@ -80,8 +80,8 @@ def compare_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generalization_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better each model does on train than on test, and what each overfitting policy makes of it."""
-    judged = comparison.with_verdicts(_competitors(spark, data_dir, "left"))
-    return judged.select("model", "auc_gap", "ap_gap", "f1_gap", "overfit", "overfit_for_family", "grade", "light")
+    graded = comparison.with_verdicts(_competitors(spark, data_dir, "left"))
+    return graded.select("model", "auc_gap", "ap_gap", "f1_gap", "overfit", "overfit_for_family", "grade", "light")
 
 
 def best_models(spark: SparkSession, data_dir: str) -> DataFrame:

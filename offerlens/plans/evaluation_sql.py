@@ -1,9 +1,9 @@
 """The results of the evaluation jobs, in DuckDB SQL."""
 
 from offerlens.plans.segments_sql import RULE_SCORE
-from offerlens.plans.shared_sql import BANDED_CONTRACTS, JUDGED_SCORES, JUDGED_TEST_SCORES, equal_width_bins, measured
+from offerlens.plans.shared_sql import BANDED_CONTRACTS, TEST_SCORES, USABLE_SCORES, equal_width_bins, measured
 
-_METRICS = measured(JUDGED_SCORES, "model, split")
+_METRICS = measured(USABLE_SCORES, "model, split")
 
 EVALUATE_MODELS = f"SELECT * EXCLUDE (n_positive, mean_score) FROM {_METRICS}"
 
@@ -11,7 +11,7 @@ _POINTS = f"""(
     SELECT DISTINCT model, split, score AS threshold,
            sum(1 - label) OVER downward::BIGINT AS fp, sum(label) OVER downward::BIGINT AS tp,
            sum(1 - label) OVER whole AS negatives, sum(label) OVER whole AS positives
-    FROM {JUDGED_SCORES}
+    FROM {USABLE_SCORES}
     WINDOW whole AS (PARTITION BY model, split), downward AS (PARTITION BY model, split ORDER BY score DESC))"""
 
 ROC_CURVE = f"""
@@ -28,7 +28,7 @@ PR_CURVE = f"""
            tp / nullif(positives, 0) AS recall_score, positives / (positives + negatives) AS base_rate
     FROM {_POINTS}
     UNION ALL
-    SELECT model, split, NULL, 0, 1, 0, avg(label) FROM {JUDGED_SCORES} GROUP BY model, split"""
+    SELECT model, split, NULL, 0, 1, 0, avg(label) FROM {USABLE_SCORES} GROUP BY model, split"""
 
 CONFUSION_MATRIX = f"""
     SELECT model, split, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted,
@@ -42,7 +42,7 @@ CLASSIFICATION_REPORT = f"""
                coalesce(avg((predicted = class)::INT) FILTER (label = class), 0) AS recall_score,
                coalesce(2 * precision_score * recall_score / nullif(precision_score + recall_score, 0), 0) AS f1,
                count(*) FILTER (label = class) AS support, avg((label = predicted)::INT) AS accuracy
-        FROM (SELECT *, (score >= 0.5)::INT AS predicted, unnest([0, 1]) AS class FROM {JUDGED_SCORES})
+        FROM (SELECT *, (score >= 0.5)::INT AS predicted, unnest([0, 1]) AS class FROM {USABLE_SCORES})
         GROUP BY model, split, class)
     SELECT * FROM lines
     UNION ALL
@@ -138,18 +138,18 @@ SEGMENT_MODEL_QUALITY = f"""
     WITH placed AS (
         SELECT model, label, score, unnest(['age_group', 'contract_group', 'binding_status']) AS dimension,
                unnest([age_group, contract_group, binding_status]) AS segment
-        FROM {JUDGED_TEST_SCORES} JOIN {BANDED_CONTRACTS} USING (rating_account_id))
+        FROM {TEST_SCORES} JOIN {BANDED_CONTRACTS} USING (rating_account_id))
     SELECT model, dimension, segment, n_rows, n_positive / n_rows AS upsell_rate, mean_score, roc_auc
     FROM {measured("placed", "model, dimension, segment")} WHERE segment IS NOT NULL"""
 
 RULE_BASELINE_COMPARISON = f"""
-    WITH by_model AS (SELECT * FROM {JUDGED_TEST_SCORES} JOIN ({RULE_SCORE}) USING (rating_account_id)),
+    WITH by_model AS (SELECT * FROM {TEST_SCORES} JOIN ({RULE_SCORE}) USING (rating_account_id)),
     by_rules AS (SELECT model, label, rule_score AS score FROM by_model)
     SELECT model, m.n_rows, m.roc_auc AS model_auc, r.roc_auc AS rule_auc, m.roc_auc - r.roc_auc AS auc_gain
     FROM {measured("by_model", "model")} AS m JOIN {measured("by_rules", "model")} AS r USING (model)"""
 
 ENSEMBLE_EVALUATION = f"""
-    WITH once AS (SELECT DISTINCT rating_account_id, model, split, label, score FROM {JUDGED_SCORES}),
+    WITH once AS (SELECT DISTINCT rating_account_id, model, split, label, score FROM {USABLE_SCORES}),
     three AS (
         SELECT split, label, unnest(['logistic', 'boosted', 'ensemble']) AS model,
                unnest([l.score, b.score, (l.score + b.score) / 2]) AS score

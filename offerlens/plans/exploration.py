@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +13,9 @@ from offerlens.concurrency import run_together
 from offerlens.functions import inline, literal, named
 from offerlens.operators import correlation, distributions, histograms, labels, profiling, quality, segments, usage
 from offerlens.operators.comparison import TIE_DECIMALS
-from offerlens.operators.distributions import TABLE_COLUMN, melt, melt_tables, stack_tables
+from offerlens.operators.distributions import COLUMN, TABLE_COLUMN, table_distributions
 from offerlens.operators.ordering import top_k
+from offerlens.operators.reshaping import stack_tables, union_all
 from offerlens.sources.schemas import ACCOUNT, BILLING_MONTH, BRAND, CUSTOMER, LABEL, TOPIC
 from offerlens.sources.stages import StageStore
 from offerlens.sources.tables import local_table, read_scores, read_table, read_tables
@@ -75,7 +76,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric attribute."""
-    return _describe(spark, read_tables(spark, data_dir))
+    return _describe(table_distributions(read_tables(spark, data_dir), NUMERIC_COLUMNS))
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +94,8 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width histograms of the numeric contract attributes and of monthly data use."""
     columns = {"contracts": NUMERIC_COLUMNS["contracts"], "monthly_usage": ["used_gb"]}
-    values = melt_tables(read_tables(spark, data_dir, columns), columns)
-    return histograms.histogram(values, ["column_name"], bins).withColumnRenamed("n", "n_values")
+    counts = table_distributions(read_tables(spark, data_dir, columns), columns)
+    return histograms.histogram(counts, COLUMN, bins, weight="n").withColumnRenamed("n", "n_values")
 
 
 def contact_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +106,8 @@ def contact_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_recency_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """How long ago customers last raised a topic, as an equal-width histogram of the days."""
-    days = melt(read_table(spark, data_dir, "interactions"), ["days_since_last"])
-    return histograms.histogram(days, ["column_name"], bins).drop("column_name").withColumnRenamed("n", "n_rows")
+    days = histograms.column_histogram(read_table(spark, data_dir, "interactions"), "days_since_last", bins)
+    return days.withColumnRenamed("n", "n_rows")
 
 
 def customer_contact_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
@@ -140,7 +141,8 @@ def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and customers that have no match between contracts and the usage and contact tables."""
     tables = read_tables(spark, data_dir)
     per_key = {key: quality.key_coverage(tables["contracts"], tables[other], key) for key, other in JOINED_ON.items()}
-    return stack_tables(per_key, "key_name").toDF("key_name", "only_in_contracts", "only_in_other", "in_both")
+    sides = named(only_in_contracts="only_left", only_in_other="only_right")
+    return stack_tables(per_key, "key_name").select("key_name", *sides, "in_both")
 
 
 def domain_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,11 +173,11 @@ def exploration_summary(spark: SparkSession, data_dir: str, output_dir: str | No
         [
             partial(quality_report, tables),
             partial(_size_and_label_report, tables),
-            partial(_numeric_report, spark, tables),
+            partial(_numeric_report, tables),
             lambda: _as_report(_value_counts(tables, SHARE_COLUMNS), {"share": "row_share"}, item="item"),
         ],
     )
-    report = StageStore(spark, output_dir).write("exploration_summary", _union(sections).hint("rebalance"))
+    report = StageStore(spark, output_dir).write("exploration_summary", union_all(sections).hint("rebalance"))
     log_quality_problems(report)
     return report
 
@@ -187,11 +189,12 @@ def exploration_findings(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     tables, store = read_tables(spark, data_dir), StageStore(spark, output_dir)
     rates = segments.segment_rates(tables["contracts"], LABEL, presets.SEGMENT_DIMENSIONS)
+    numbers = table_distributions(tables, NUMERIC_COLUMNS)
     stages = {
         "exploration_findings": partial(_findings, tables["contracts"], k),
-        "numeric_distributions": partial(_describe, spark, tables),
+        "numeric_distributions": partial(_describe, numbers),
         "category_distributions": partial(_value_counts, tables, CATEGORICAL_COLUMNS),
-        "histograms": lambda: histograms.histogram(melt_tables(tables, NUMERIC_COLUMNS), TABLE_COLUMN),
+        "histograms": partial(histograms.histogram, numbers, TABLE_COLUMN, weight="n"),
         "high_rate_segments": partial(rates.where, f"lift > {literal(presets.STANDOUT_LIFT)}"),
     }
 
@@ -202,16 +205,19 @@ def exploration_findings(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def quality_report(tables: Tables) -> DataFrame:
-    """The lines of the exploration report that bear on joins: nulls, repeated keys and unmatched keys."""
+    """The lines of the exploration report that bear on joins: nulls, and distinct, repeated and unmatched keys."""
     contracts = tables["contracts"]
-    nulls = _as_report(profiling.missing_counts(contracts), {"nulls": "n_missing"}, table="'contracts'")
-    repeats = stack_tables({key: quality.duplicate_counts(contracts, [key]) for key in JOINED_ON}, "column_name")
-    sections = [nulls, _as_report(repeats, {"duplicates": "n_duplicates"}, table="'contracts'")]
+    sections = [_as_report(profiling.missing_counts(contracts), {"nulls": "n_missing"}, table="'contracts'")]
     for key, other in JOINED_ON.items():
-        sides = [{"table_name": "'contracts'", "n": "only_left"}, {"table_name": literal(other), "n": "only_right"}]
-        unmatched = quality.key_coverage(contracts, tables[other], key).select(inline(sides))
-        sections.append(_as_report(unmatched, {"unmatched": "n"}, column=literal(key)))
-    return _union(sections)
+        figures = [
+            ("contracts", "duplicates", "left_repeats"),
+            ("contracts", "unmatched", "only_left"),
+            (other, "unmatched", "only_right"),
+            (other, "distinct", "only_right + in_both"),
+        ]
+        lines = (_line(literal(table), literal(key), metric, value) for table, metric, value in figures)
+        sections.append(quality.key_coverage(contracts, tables[other], key).select(inline(lines)))
+    return union_all(sections)
 
 
 def log_quality_problems(report: DataFrame) -> None:
@@ -221,44 +227,43 @@ def log_quality_problems(report: DataFrame) -> None:
         log.warning("%s.%s: %d %s", row.table_name, row.column_name, row.metric_value, row.metric)
 
 
-def _describe(spark: SparkSession, tables: Tables) -> DataFrame:
-    counts = distributions.distribution(melt_tables(tables, NUMERIC_COLUMNS), TABLE_COLUMN)
+def _describe(counts: DataFrame) -> DataFrame:
     listed = [(table, column) for table, columns in NUMERIC_COLUMNS.items() for column in columns]
-    every_column = local_table(spark, listed, dict.fromkeys(TABLE_COLUMN, "string"))
+    every_column = local_table(counts.sparkSession, listed, dict.fromkeys(TABLE_COLUMN, "string"))
     described = every_column.join(distributions.describe(counts, TABLE_COLUMN), list(TABLE_COLUMN), "left")
     return described.fillna({"n_values": 0})
 
 
 def _value_counts(tables: Tables, columns: Mapping[str, tuple[str, ...]]) -> DataFrame:
-    return profiling.value_counts(melt_tables(tables, columns, "string"), TABLE_COLUMN)
+    return profiling.value_counts(table_distributions(tables, columns, "string"), TABLE_COLUMN)
 
 
 def _size_and_label_report(tables: Tables) -> DataFrame:
     sizes = stack_tables({name: df.selectExpr("count(*) AS n") for name, df in tables.items()})
-    counted = {"monthly_usage": [ACCOUNT, BILLING_MONTH], "interactions": [CUSTOMER]}
-    distinct = stack_tables({name: profiling.column_profile(tables[name].select(*c)) for name, c in counted.items()})
+    months = profiling.column_profile(tables["monthly_usage"].select(BILLING_MONTH))
     with_label = correlation.target_correlations(tables["contracts"], CORRELATED_COLUMNS, LABEL)
-    return _union(
+    return union_all(
         [
             _as_report(sizes, {"rows": "n"}, column="''"),
-            _as_report(distinct, {"distinct": "n_distinct"}),
+            _as_report(months, {"distinct": "n_distinct"}, table="'monthly_usage'"),
             _as_report(with_label, {"label_corr": "correlation"}, table="'contracts'"),
         ]
     )
 
 
-def _numeric_report(spark: SparkSession, tables: Tables) -> DataFrame:
+def _numeric_report(tables: Tables) -> DataFrame:
     metrics = {name: f"{name}_value" for name in ("mean", "std", "min", "max")}
-    return _as_report(_describe(spark, tables), metrics | {name: name for name in distributions.QUARTILES})
+    described = _describe(table_distributions(tables, NUMERIC_COLUMNS))
+    return _as_report(described, metrics | {name: name for name in distributions.QUARTILES})
 
 
 def _findings(contracts: DataFrame, k: int) -> DataFrame:
     base = contracts.selectExpr("count(*) AS contracts", f"count(DISTINCT {CUSTOMER}) AS customers")
     balance = labels.class_balance(contracts, LABEL).selectExpr("base_rate AS upsell_rate", "imbalance")
-    figures = _union([melt(base, base.columns), melt(balance, balance.columns)])
+    figures = union_all(row.unpivot([], None, "finding", "finding_value") for row in (base, balance))
     correlated = correlation.target_correlations(contracts, presets.CONTRACT_ATTRIBUTES, LABEL).dropna()
     strongest = top_k(correlated, k, [f"-round(correlation, {TIE_DECIMALS})", "column_name"])
-    return figures.select(*named(finding="column_name", item="''", finding_value="value", place="int(NULL)")).union(
+    return figures.selectExpr("finding", "'' AS item", "finding_value", "int(NULL) AS place").union(
         strongest.selectExpr("'top_correlation'", "column_name", "correlation", "place")
     )
 
@@ -267,9 +272,9 @@ def _as_report(
     df: DataFrame, metrics: Mapping[str, str], table: str = "table_name", column: str = "column_name", item: str = "''"
 ) -> DataFrame:
     """Turn a result into report lines, one per entry of ``metrics``. The other arguments are expressions."""
-    lines = ({"metric": literal(name), "item": item, "metric_value": f"double({v})"} for name, v in metrics.items())
-    return df.select(*named(table_name=table, column_name=column), inline(lines))
+    return df.select(inline(_line(table, column, metric, value, item) for metric, value in metrics.items()))
 
 
-def _union(sections: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, sections)
+def _line(table: str, column: str, metric: str, value: str, item: str = "''") -> dict[str, str]:
+    subject = {"table_name": table, "column_name": column}
+    return subject | {"metric": literal(metric), "item": item, "metric_value": f"double({value})"}

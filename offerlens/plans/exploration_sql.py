@@ -84,14 +84,14 @@ USAGE_BOX_STATS = """
     WITH readings AS (
         SELECT used_gb AS x, quantile_cont(used_gb, [0.25, 0.5, 0.75]) OVER () AS q
         FROM monthly_usage WHERE isfinite(used_gb)),
-    judged AS (
+    fenced AS (
         SELECT *, q[1] - 1.5 * (q[3] - q[1]) - x > 1e-9 AS low, x - (q[3] + 1.5 * (q[3] - q[1])) > 1e-9 AS high
         FROM readings)
     SELECT count(*) AS n_values, min(q[1]) AS p25, min(q[2]) AS p50, min(q[3]) AS p75,
            least(min(x) FILTER (NOT low AND NOT high), p25) AS whisker_low,
            greatest(max(x) FILTER (NOT low AND NOT high), p75) AS whisker_high,
            count(*) FILTER (low) AS n_low_outliers, count(*) FILTER (high) AS n_high_outliers
-    FROM judged"""
+    FROM fenced"""
 
 DUPLICATE_KEY_COUNTS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{name}' AS key_name, count(*) AS n_keys,

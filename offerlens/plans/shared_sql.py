@@ -40,8 +40,8 @@ RANGE_FLAGS = """
     ((contract_lifetime_days BETWEEN 365 AND 1094) IS TRUE)::INT AS contract_established,
     ((contract_lifetime_days >= 1095) IS TRUE)::INT AS contract_long_term"""
 
-JUDGED_SCORES = "(SELECT * FROM model_scores WHERE label IN (0, 1) AND isfinite(score))"
-JUDGED_TEST_SCORES = f"(SELECT * FROM {JUDGED_SCORES} WHERE split = 'test')"
+USABLE_SCORES = "(SELECT * FROM model_scores WHERE label IN (0, 1) AND isfinite(score))"
+TEST_SCORES = f"(SELECT * FROM {USABLE_SCORES} WHERE split = 'test')"
 
 
 def cells(table: str, source: str, columns: str, data_type: str) -> str:
@@ -75,7 +75,7 @@ def equal_width_bins(values: str, bins: int) -> str:
 
 
 def measured(scores: str, by: str) -> str:
-    """The metrics of each group of judged scores. ROC-AUC comes from the rank sum of the positives."""
+    """The metrics of each group of measurable scores. ROC-AUC comes from the rank sum of the positives."""
     return f"""(
         SELECT {by}, count(*) AS n_rows, count(*) FILTER (label = 1) AS n_positive, avg(score) AS mean_score,
                (sum(mid_rank * label) - n_positive * (n_positive + 1) / 2)

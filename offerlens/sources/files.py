@@ -19,7 +19,7 @@ class Files:
         """Whether the root is a single file rather than a folder."""
         return self._system.isFile(self._root)
 
-    def names(self, folder: str) -> list[str]:
+    def names(self, folder: str = ".") -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         path = self._path(folder)
         if not self._system.exists(path):

@@ -45,10 +45,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(_ddl(name))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = Files(spark, path)
+    if any(not file.startswith(("_", ".")) for file in files.names()):
+        _check_schema(spark, path, name)
     # The file source accepts folders and patterns only, so a single file is named by a pattern.
-    source = f"{data_dir}/{{{name}}}.parquet" if Files(spark, path).is_file() else path
-    _check_schema(spark, path, name)
-    return reader.parquet(source)
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet" if files.is_file() else path)
 
 
 def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -16,8 +16,8 @@ from offerlens.operators import contacts, metrics, segments, usage
 from offerlens.plans.study import Study
 from offerlens.plans.training import scoring_model
 from offerlens.sources.schemas import ACCOUNT, CUSTOMER, LABEL
-from offerlens.sources.stages import StageStore
-from offerlens.sources.tables import read_stream, read_table
+from offerlens.sources.stages import Stage, StageStore
+from offerlens.sources.tables import local_table, read_stream, read_table
 from offerlens.streaming.copies import drop_copies
 from offerlens.streaming.sinks import Pace, batch_sink, file_sink, upsert_sink
 
@@ -101,10 +101,16 @@ def stream_score_contracts(
     predictions = study.store.stage("live_predictions")
     arriving = read_stream(spark, data_dir, "contracts", pace.files_per_batch)
     pace.run(batch_sink(arriving, predictions, lambda batch: model.predict(batch, rollup, contact_features)))
-    return predictions.read().select(ACCOUNT, "score", "predicted")
+    return _stored(predictions, {ACCOUNT: "bigint", "score": "double", "predicted": "int"})
 
 
 def _keep_current(aggregates: DataFrame, keys: list[str], name: str, output_dir: str | None, pace: Pace) -> DataFrame:
     stage = StageStore(aggregates.sparkSession, output_dir).stage(name)
     pace.run(upsert_sink(aggregates, stage, keys))
-    return stage.read()
+    return _stored(stage, dict(aggregates.dtypes))
+
+
+def _stored(stage: Stage, columns: dict[str, str]) -> DataFrame:
+    """The stream's table, which is empty as long as no source file has arrived."""
+    rows = stage.read()
+    return local_table(stage.spark, [], columns) if rows is None else rows.select(*columns)

@@ -85,7 +85,8 @@ def _contact(rng: random.Random) -> tuple:
 def _scores(rng: random.Random, accounts: list[int]) -> list[tuple]:
     rows = []
     for account in accounts:
-        split, label = rng.choice(["train", "train", "test", "test", "live", "Test"]), rng.choice([0, 0, 0, 1, 1, None, 2])
+        split = rng.choice(["train", "train", "test", "test", "live", "Test"])
+        label = rng.choice([0, 0, 0, 1, 1, None, 2])
         boosted = rng.choice([*MISSING, *THRESHOLD_SCORES, *(rng.random() for _ in range(8))])
         scores = {
             "logistic": rng.choice([NAN, *(round(rng.random() / 2 + 0.3 * (label == 1), 2) for _ in range(9))]),

@@ -1,3 +1,4 @@
+import math
 from datetime import datetime
 
 import numpy as np
@@ -81,7 +82,8 @@ def test_both_splits_are_scaled_by_the_train_statistics(spark, request, store, f
     np.testing.assert_allclose(scaled[names], expected, atol=1e-9)
     assert store.stage("scaler").details()["means"] == pytest.approx(train.mean().to_dict())
     test = scaled.has_done_upselling[scaled.split == "test"]
-    assert store.stage("scaled_split").details()["test"] == {"n_rows": -(-len(scaled) // 5), "positive_rate": test.mean()}
+    reported = store.stage("scaled_split").details()["test"]
+    assert reported == {"n_rows": math.ceil(len(scaled) / 5), "positive_rate": test.mean()}
 
 
 def test_a_constant_spread_over_partitions_scales_to_zero(spark):

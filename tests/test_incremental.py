@@ -7,7 +7,8 @@ from offerlens.operators.incremental import merge_rollup, refresh_window, upsert
 from offerlens.plans import billing, billing_sql
 from offerlens.plans.shared_sql import CLEAN_USAGE
 from offerlens.sources.tables import read_table
-from tests.support import assert_same_rows, failing, frame, rows_of, run_sql
+from tests.awkward import awkward_tables
+from tests.support import add_file, assert_same_rows, failing, frame, rows_of, run_sql
 
 APRIL, MAY, JUNE, JULY = (date(2024, month, 1) for month in (4, 5, 6, 7))
 
@@ -71,6 +72,15 @@ def test_an_upsert_rewrites_only_the_dates_it_delivers(store, deliveries):
     assert files_of(target, MAY) != may
 
 
-@pytest.mark.parametrize("job", [billing.refresh_usage_window, billing.merge_usage_rollup, billing.upsert_monthly_usage])
+def test_the_rollup_job_does_not_miss_rows_added_to_its_source(spark, tmp_path, store):
+    for part in (0, 1):
+        add_file(tmp_path, "monthly_usage", awkward_tables()["monthly_usage"][part::2])
+        rollup = billing.merge_usage_rollup(spark, str(tmp_path), store.root)
+    assert sum(row.n_rows for row in rollup.collect()) == len(awkward_tables()["monthly_usage"])
+
+
+@pytest.mark.parametrize(
+    "job", [billing.refresh_usage_window, billing.merge_usage_rollup, billing.upsert_monthly_usage]
+)
 def test_running_a_job_again_changes_nothing(spark, awkward_dir, store, job):
     assert_same_rows(job(spark, awkward_dir, store.root).toArrow(), job(spark, awkward_dir, store.root).toArrow())

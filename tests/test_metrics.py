@@ -37,7 +37,7 @@ def test_approx_roc_auc_is_close_to_the_exact_value(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     exact = evaluation.evaluate_models(spark, data_dir).selectExpr("model", "split", "tp + fn", "fp + tn", "roc_auc")
     for estimated, measured in zip(rows_of(evaluation.approx_roc_auc(spark, data_dir)), rows_of(exact), strict=True):
-        assert estimated == pytest.approx(measured, abs=0.003)
+        assert estimated == pytest.approx(measured, abs=0.002)
 
 
 def test_approx_roc_auc_copes_with_crowded_and_tied_scores(spark):
@@ -51,7 +51,7 @@ def test_approx_roc_auc_copes_with_crowded_and_tied_scores(spark):
     )
     exact = rows_of(metrics.evaluate(scores, ["model"]).select("model", "roc_auc"))
     estimates = rows_of(metrics.approx_roc_auc(scores, ["model"]).select("model", "auc_estimate"))
-    assert dict(estimates) == pytest.approx(dict(exact), abs=0.003)
+    assert dict(estimates) == pytest.approx(dict(exact), abs=0.002)
 
 
 def test_a_dead_heat_is_won_by_the_incumbent_and_the_challenger_is_steadier(spark):

@@ -44,7 +44,7 @@ def scores_of(classifier, examples):
     return np.array([score for _, score in rows_of(classifier.with_score(examples).select(KEY, "score"))])
 
 
-@pytest.mark.parametrize("trainer", [Logistic(), Logistic(loss_weight=0.01), Logistic(0.5, max_newton_steps=1)], ids=repr)
+@pytest.mark.parametrize("trainer", [Logistic(), Logistic(loss_weight=0.01), Logistic(0.5, max_newton_steps=1)])
 def test_logistic_reaches_the_exact_minimum(examples, data, trainer):
     classifier, exact = trainer.fit(examples), fit_logistic(*data, trainer.loss_weight)
     assert [*classifier.coefficients, classifier.intercept] == pytest.approx(exact, abs=1e-4)

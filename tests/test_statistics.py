@@ -17,7 +17,7 @@ quarters = st.integers(-400, 400).map(lambda n: n / 4)
 @given(st.lists(quarters, min_size=2, max_size=60))
 def test_describe_agrees_with_pandas(spark, small_slices, values):
     rows = frame(spark, "x double", [(value,) for value in [*values, None, NAN]])
-    counts = distributions.distribution(distributions.melt(rows, ["x"]), ["column_name"])
+    counts = distributions.distribution(rows, ["x"])
     described = distributions.describe(counts, ["column_name"]).first()
     assert list(described[1:]) == pytest.approx(pd.Series(values).describe().tolist())
 

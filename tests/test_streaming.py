@@ -64,6 +64,15 @@ def test_streamed_scores_equal_batch_scores_of_the_same_model(spark, tmp_path, s
     assert_same_rows(result, in_batch.drop("customer_id").toArrow())
 
 
+@pytest.mark.parametrize("job", [jobs.stream_usage_features, jobs.stream_usage_landing])
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path, store, job):
+    add_file(tmp_path, "contracts", awkward_tables()["contracts"])
+    (tmp_path / "monthly_usage.parquet").mkdir()
+    assert job(spark, str(tmp_path), store.root).count() == 0
+    add_file(tmp_path, "monthly_usage", awkward_tables()["monthly_usage"])
+    assert job(spark, str(tmp_path), store.root).count() > 0
+
+
 def test_one_failing_query_stops_its_companions(spark, tmp_path):
     def writer(name, action):
         ticks = spark.readStream.format("rate").load()
