@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one from an input folder to an output folder."""
+"""The command line: list the jobs, run one, or generate tables to try them on."""
 
 from __future__ import annotations
 
@@ -39,6 +39,10 @@ _FULL_SEARCHES = (
 )
 
 
+class SettingError(ValueError):
+    """A ``--set`` names no setting of the job, or its value cannot be read."""
+
+
 def find_jobs() -> dict[str, Job]:
     """Every public function of the job modules that takes a session and a data folder, by name."""
     return {
@@ -66,21 +70,24 @@ def job_settings(job: Job, assignments: Sequence[str] = (), full_search: bool =
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and carry out the command."""
-    jobs = find_jobs()
-    parser = _parser(jobs)
+    parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    job = jobs[args.job]
-    try:
-        settings = job_settings(job, args.set, args.full_search)
-    except ValueError as error:
-        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("offerlens").setLevel(logging.INFO)
+    try:
+        args.command(args)
+    except SettingError as error:
+        parser.error(str(error))
+
+
+def _list(args: argparse.Namespace) -> None:
+    for name, job in find_jobs().items():
+        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(args: argparse.Namespace) -> None:
+    job = find_jobs()[args.job]
+    settings = job_settings(job, args.set, args.full_search)
     spark = start_session(args.local_cores)
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, args.input, args.output, **settings)
@@ -89,18 +96,30 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(args.show, truncate=40)
 
 
-def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+def _generate(args: argparse.Namespace) -> None:
+    synthesis.write_synthetic_tables(start_session(args.local_cores), args.output, args.contracts)
+
+
+def _parser() -> argparse.ArgumentParser:
+    writing = argparse.ArgumentParser(add_help=False)
+    writing.add_argument("--output", required=True, help="the folder for the stages; reuse it to resume")
+    writing.add_argument("--local-cores", type=int, metavar="N", help="run on this machine with so many cores")
+
     parser = argparse.ArgumentParser(prog="offerlens", description="Customer propensity analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=list(jobs), metavar="JOB")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+
+    run = commands.add_parser("run", parents=[writing], help="run one job")
+    run.set_defaults(command=_run)
+    run.add_argument("job", choices=list(find_jobs()), metavar="JOB")
     run.add_argument("--input", required=True, help="the folder with the source tables")
-    run.add_argument("--output", required=True, help="the folder for the stages; reuse it to resume")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting of the job")
     run.add_argument("--full-search", action="store_true", help="search all settings, not only the first-look ones")
-    run.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+
+    generate = commands.add_parser("generate", parents=[writing], help="write synthetic source tables")
+    generate.set_defaults(command=_generate)
+    generate.add_argument("--contracts", type=int, default=100_000, metavar="N", help="the size of the customer base")
     return parser
 
 
@@ -110,7 +129,7 @@ def _assign(holder: object, path: Sequence[str], text: str) -> object:
         return _parse(text, like=holder)
     values = vars(holder) if is_dataclass(holder) else holder if isinstance(holder, Mapping) else {}
     if path[0] not in values:
-        raise ValueError(f"unknown setting {path[0]!r}; there are: {', '.join(map(str, values)) or 'none'}")
+        raise SettingError(f"unknown setting {path[0]!r}; there are: {', '.join(map(str, values)) or 'none'}")
     change = {path[0]: _assign(values[path[0]], path[1:], text)}
     return replace(holder, **change) if is_dataclass(holder) else {**values, **change}
 
@@ -125,4 +144,4 @@ def _parse(text: str, like: object) -> object:
     except (SyntaxError, ValueError):
         if like is None:
             return text
-        raise ValueError(f"cannot read {text!r} as a value like {like!r}") from None
+        raise SettingError(f"cannot read {text!r} as a value like {like!r}") from None

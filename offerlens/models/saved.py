@@ -63,9 +63,9 @@ class UpsellModel:
 
 
 def scored_table(classifiers: Mapping[str, Classifier], scaled: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Score split and scaled rows with several models in one pass, in the shape that the metrics read."""
+    """Score split and scaled rows with several models in one pass, in the shape of the table ``model_scores``."""
     rows = with_vector(scaled, features).drop(*features)
     for i, classifier in enumerate(classifiers.values()):
         rows = classifier.with_score(rows, f"score_{i}")
     per_model = inline({"model": literal(name), "score": f"score_{i}"} for i, name in enumerate(classifiers))
-    return rows.select(ACCOUNT, "split", *named(label=LABEL), per_model)
+    return rows.select(ACCOUNT, "split", *named(label=LABEL, scored_at="localtimestamp()"), per_model)

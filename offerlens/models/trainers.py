@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -32,6 +33,8 @@ class Logistic:
     over only if ``max_newton_steps`` are not enough.
     """
 
+    family: ClassVar[str] = "linear"
+
     loss_weight: float = 1.0
     max_newton_steps: int = 25
     max_iterations: int = 1000
@@ -88,6 +91,8 @@ class BoostedTrees:
     MLlib's trees have no leaf penalties, so there are no settings for them.
     """
 
+    family: ClassVar[str] = "trees"
+
     n_trees: int = 400
     max_depth: int = 3
     learning_rate: float = 0.05

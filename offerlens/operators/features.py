@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from offerlens import presets
-from offerlens.functions import named
+from offerlens.functions import Interval, named
 from offerlens.operators.contacts import attach_contacts, contact_aggregates, zero_filled_contacts
 from offerlens.operators.encoding import indicators
 from offerlens.operators.preprocessing import ColumnStatistics
@@ -29,28 +29,26 @@ class FeatureRecipe:
     """All that is needed to turn the result of :func:`join_sources` into features, row by row."""
 
     statistics: ColumnStatistics
-    topics: dict[str, str]
-    brands: dict[str, str]
-    never_contacted_is_recent: bool = True
+    topics: dict[str, str] = field(default_factory=presets.TOPICS.copy)
+    brands: dict[str, str] = field(default_factory=presets.BRANDS.copy)
+    range_flags: dict[str, Interval] = field(default_factory=presets.RANGE_FLAGS.copy)
+    recent_days: int = presets.RECENT_DAYS
+    never_contacted_is_recent: bool = presets.NEVER_CONTACTED_IS_RECENT
 
     @classmethod
-    def fit(
-        cls,
-        contracts: DataFrame,
-        topics: Mapping[str, str] = presets.TOPICS,
-        brands: Mapping[str, str] = presets.BRANDS,
-        never_contacted_is_recent: bool = True,
-    ) -> FeatureRecipe:
+    def fit(cls, contracts: DataFrame) -> FeatureRecipe:
         """Take the medians and percentiles from contracts that have their ``used_gb_avg`` attached."""
-        statistics = ColumnStatistics.fit(
-            contracts, [*presets.CONTRACT_ATTRIBUTES, "used_gb_avg"], presets.FIXED_FILLS, presets.QUANTILE_FLAGS
-        )
-        return cls(statistics, dict(topics), dict(brands), never_contacted_is_recent)
+        numbers = [*presets.CONTRACT_ATTRIBUTES, "used_gb_avg"]
+        return cls(ColumnStatistics.fit(contracts, numbers, presets.FIXED_FILLS, presets.QUANTILE_FLAGS))
 
     @classmethod
     def from_record(cls, record: Mapping) -> FeatureRecipe:
         """The inverse of ``dataclasses.asdict``."""
-        return cls(**{**record, "statistics": ColumnStatistics.from_record(record["statistics"])})
+        nested = {
+            "statistics": ColumnStatistics.from_record(record["statistics"]),
+            "range_flags": {name: Interval(**interval) for name, interval in record["range_flags"].items()},
+        }
+        return cls(**{**record, **nested})
 
     @property
     def features(self) -> list[str]:
@@ -62,11 +60,9 @@ class FeatureRecipe:
         fitted = self.statistics.expressions()
         return {
             **{name: fitted[name] for name in self.statistics.fills},
-            **zero_filled_contacts(
-                contact_aggregates(self.topics), never_contacted_is_recent=self.never_contacted_is_recent
-            ),
+            **zero_filled_contacts(contact_aggregates(self.topics), self.recent_days, self.never_contacted_is_recent),
             "usage_to_available_ratio": "usage_to_available_ratio",
-            **{name: interval.flag() for name, interval in presets.RANGE_FLAGS.items()},
+            **{name: interval.flag() for name, interval in self.range_flags.items()},
             **{name: fitted[name] for name in self.statistics.flags},
             **indicators(BRAND, self.brands),
         }

@@ -13,10 +13,13 @@ from offerlens.operators.joins import summary_join
 from offerlens.sources.workspace import materialize
 
 
-def histogram(values: DataFrame, by: Sequence[str], bins: int = 50, weight: str = "1") -> DataFrame:
+def histogram(
+    values: DataFrame, by: Sequence[str], bins: int = 50, weight: str = "1", centre_single: bool = False
+) -> DataFrame:
     """Count each series' finite ``value`` in equal-width bins over its range, empty bins included.
 
-    A series with a single value spans half a unit to either side, and has it in its middle bin.
+    A series with a single value spans half a unit to either side. That puts the value on the edge
+    between the two middle bins; ``centre_single`` keeps rounding from moving it into the lower one.
     Returns ``(*by, bin_no, lower_edge, upper_edge, n)``.
     """
     values = values.where(is_finite("value"))
@@ -26,7 +29,8 @@ def histogram(values: DataFrame, by: Sequence[str], bins: int = 50, weight: str
             *named(lo=f"min(value) - {margin}", hi=f"max(value) + {margin}", single="min(value) = max(value)")
         )
     )
-    bin_no = f"int(IF(single, {bins // 2}, least(floor({bins} * (value - lo) / (hi - lo)), {bins - 1})))"
+    by_width = f"int(least(floor({bins} * (value - lo) / (hi - lo)), {bins - 1}))"
+    bin_no = f"IF(single, {bins // 2}, {by_width})" if centre_single else by_width
     filled = summary_join(values, ranges, by).select(*by, "lo", "hi", *named(bin_no=bin_no, n=weight))
     empty = ranges.select(*by, "lo", "hi", *named(bin_no=f"explode(sequence(0, {bins - 1}))", n="0"))
     return (

@@ -54,7 +54,7 @@ def classification_report(spark: SparkSession, data_dir: str, threshold: float =
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """The distribution of each model's predicted probabilities on its test contracts."""
     values = read_scores(spark, data_dir, "test").selectExpr("model", "score AS value")
-    return histograms.histogram(values, ["model"], bins).withColumnRenamed("n", "n_rows")
+    return histograms.histogram(values, ["model"], bins, centre_single=True).withColumnRenamed("n", "n_rows")
 
 
 def compare_two_models(

@@ -56,7 +56,7 @@ CLASSIFICATION_REPORT = f"""
 
 SCORE_HISTOGRAM = f"""
     SELECT series AS model, bin_no, lower_edge, upper_edge, n AS n_rows
-    FROM {equal_width_bins("SELECT model, score FROM model_scores WHERE split = 'test'", 50)}"""
+    FROM {equal_width_bins("SELECT model, score FROM model_scores WHERE split = 'test'", 50, centre_single=True)}"""
 
 _METRIC_NAMES = "['roc_auc', 'avg_precision', 'precision', 'recall', 'f1']"
 

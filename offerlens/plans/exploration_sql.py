@@ -32,6 +32,18 @@ TABLE_PROFILE = " UNION ALL ".join(
     for column, kind in SCHEMAS[table].items()
 )
 
+EXACT_ID_COUNTS = f"""
+    SELECT table_name, column_name, n_rows - n_missing AS n_values, n_distinct
+    FROM ({TABLE_PROFILE}) WHERE column_name IN ('rating_account_id', 'customer_id')"""
+
+SKETCHED_VALUES = """
+    FROM (SELECT 'gross_mrc' AS series, gross_mrc AS x FROM contracts
+          UNION ALL SELECT 'used_gb', used_gb FROM monthly_usage
+          UNION ALL SELECT 'used_gb_avg', avg(used_gb) FILTER (isfinite(used_gb)) FROM monthly_usage
+                    GROUP BY rating_account_id
+          UNION ALL SELECT 'score', score FROM model_scores)
+    WHERE isfinite(x)"""
+
 VALUE_COUNTS = f"""
     SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY table_name, column_name) AS row_share,
            row_number() OVER (PARTITION BY table_name, column_name ORDER BY n_rows DESC, item) AS place

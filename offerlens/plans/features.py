@@ -65,7 +65,9 @@ def usage_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return Study(spark, data_dir, output_dir).usage.read()
 
 
-def attach_interactions(spark: SparkSession, data_dir: str, never_contacted_is_recent: bool = True) -> DataFrame:
+def attach_interactions(
+    spark: SparkSession, data_dir: str, never_contacted_is_recent: bool = presets.NEVER_CONTACTED_IS_RECENT
+) -> DataFrame:
     """Every contract with its customer's contact total and recency flags, and zeros without contact."""
     wanted = ["total_interactions", "has_any_interaction", "days_since_last_contact", "recent_contact"]
     features = contacts.contact_features(read_table(spark, data_dir, "interactions"))

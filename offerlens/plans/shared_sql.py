@@ -58,15 +58,15 @@ def pearson(x: str, y: str) -> str:
     return f"CASE WHEN count(DISTINCT {x}) {both} > 1 AND count(DISTINCT {y}) {both} > 1 THEN corr({x}, {y}) END"
 
 
-def equal_width_bins(values: str, bins: int) -> str:
+def equal_width_bins(values: str, bins: int, centre_single: bool = False) -> str:
     """The histogram ``(series, bin_no, lower_edge, upper_edge, n)`` of a query's rows ``(series, x)``."""
     return f"""(
         WITH v AS (SELECT series, x::DOUBLE AS x FROM ({values}) AS t(series, x) WHERE isfinite(x::DOUBLE)),
         r AS (SELECT series, min(x) = max(x) AS single,
                      min(x) - 0.5 * single::INT AS lo, max(x) + 0.5 * single::INT AS hi FROM v GROUP BY series),
         c AS (SELECT series, count(*) AS n,
-                     CASE WHEN single THEN {bins // 2} ELSE least(floor({bins} * (x - lo) / (hi - lo)), {bins - 1}) END
-                         AS bin_no
+                     CASE WHEN single AND {centre_single} THEN {bins // 2}
+                          ELSE least(floor({bins} * (x - lo) / (hi - lo)), {bins - 1}) END AS bin_no
               FROM v JOIN r USING (series) GROUP BY ALL),
         b AS (SELECT *, unnest(range({bins})) AS bin_no FROM r)
         SELECT series, b.bin_no::INT AS bin_no, lo + b.bin_no * (hi - lo) / {bins} AS lower_edge,

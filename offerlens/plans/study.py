@@ -30,9 +30,9 @@ from offerlens.operators.preprocessing import Scaler
 from offerlens.operators.profiling import present_values
 from offerlens.operators.sampling import SEED, stratified_split
 from offerlens.operators.usage import attach_usage, usage_rollup
-from offerlens.sources.schemas import ACCOUNT, LABEL
+from offerlens.sources.schemas import ACCOUNT, LABEL, SCHEMAS
 from offerlens.sources.stages import Stage, StageStore
-from offerlens.sources.tables import read_table, table_fingerprint
+from offerlens.sources.tables import local_table, read_table, table_fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,7 @@ FEATURE_DEFINITIONS = (
     presets.QUANTILE_FLAGS,
     presets.FIXED_FILLS,
     presets.BRANDS,
+    presets.NEVER_CONTACTED_IS_RECENT,
 )
 
 
@@ -167,7 +168,7 @@ class Study:
         return stage.ensure(lambda: fold_report(trainer, self.examples, n_folds))
 
     def scores(self, name: str, models: Mapping[str, Stage]) -> Stage:
-        """The train and test rows as scored by several models, in the shape that the metrics read."""
+        """The train and test rows as scored by several models, in the shape of the table ``model_scores``."""
 
         def build() -> DataFrame:
             classifiers = {
@@ -177,3 +178,8 @@ class Study:
             return scored_table(classifiers, self.split.read(), self.feature_names)
 
         return self.store.stage(name, self.split, *models, *models.values()).ensure(build)
+
+    def catalog(self, families: Mapping[str, str]) -> DataFrame:
+        """Models and their families, listed in order, in the shape of the table ``model_catalog``."""
+        listed = [(model, family, position, None) for position, (model, family) in enumerate(families.items(), 1)]
+        return local_table(self.spark, listed, SCHEMAS["model_catalog"])

@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import synthesis
 from offerlens.operators.sampling import SEED
+from offerlens.session import shuffle_partitions
+from offerlens.sources.schemas import ACCOUNT
+from offerlens.sources.stages import StageStore
 from offerlens.sources.tables import read_table
 
 
+def write_synthetic_tables(spark: SparkSession, output_dir: str, n_contracts: int = 100_000, seed: int = SEED) -> None:
+    """Store all three raw tables for a new customer base, making ``output_dir`` an input folder for the batch jobs."""
+    store = StageStore(spark, output_dir)
+    accounts = spark.range(1, n_contracts + 1, numPartitions=shuffle_partitions(spark)).toDF(ACCOUNT)
+    contracts = store.write("contracts", synthesis.generate_contracts(accounts, seed))
+    store.write("monthly_usage", synthesis.generate_usage(accounts, seed=seed))
+    store.write("interactions", synthesis.generate_interactions(contracts, seed))
+
+
 def synthetic_contracts(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """An invented contract for every account, with an invented holder and a learnable upsell signal."""
     return synthesis.generate_contracts(read_table(spark, data_dir, "contracts"), seed)

@@ -40,12 +40,17 @@ def upsell_end_to_end(
     Input checks, features, split, scaler, both models, scores and metrics are stored as stages. Run
     again with the same ``output_dir``, the job resumes after the last complete stage and rebuilds
     only what lies downstream of a changed input. A tie in test ROC-AUC goes to the simpler model.
+
+    The stages ``model_scores`` and ``model_catalog`` make the output folder an input folder for the
+    evaluation and campaign jobs.
     """
     study = Study(spark, data_dir, output_dir)
     trainers = {"logistic": logistic, "boosted": boosted}
     fits = [partial(study.model, name, trainer) for name, trainer in trainers.items()]
-    _, *models = run_together(spark, [partial(_check_inputs, study), *fits])
-    scores = study.scores("scores", dict(zip(trainers, models)))
+    catalog = study.catalog({name: trainer.family for name, trainer in trainers.items()})
+    reports = [partial(_check_inputs, study), partial(study.store.write, "model_catalog", catalog)]
+    models = run_together(spark, fits + reports)[: len(fits)]
+    scores = study.scores("model_scores", dict(zip(trainers, models)))
     metrics = study.store.stage("metrics", scores).ensure(lambda: evaluate(scores.read())).read()
     warn_of_overfitting(metrics)
 

@@ -65,6 +65,9 @@ TOPICS = {
 }
 RECENT_DAYS = 30
 
+# Whether has_recent_interaction is taken after missing days have become 0, and so is 1 without any contact.
+NEVER_CONTACTED_IS_RECENT = True
+
 # The brands that get an indicator each. Brevanto, the first of the five main brands, is the baseline.
 BRANDS = {
     "brand_kelvoro": "Kelvoro",

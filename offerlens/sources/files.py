@@ -15,11 +15,23 @@ class Files:
         self._root = self._make_path(root)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is anything at the root."""
+        return self._system.exists(self._root)
+
     def is_file(self) -> bool:
         """Whether the root is a single file rather than a folder."""
         return self._system.isFile(self._root)
 
-    def names(self, folder: str = ".") -> list[str]:
+    def has_data(self) -> bool:
+        """Whether the root is, or directly holds, anything that Spark would read. Stops at the first find."""
+        entries = self._system.listStatusIterator(self._root)
+        while entries.hasNext():
+            if not entries.next().getPath().getName().startswith(("_", ".")):
+                return True
+        return False
+
+    def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         path = self._path(folder)
         if not self._system.exists(path):

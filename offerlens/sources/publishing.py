@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from offerlens.functions import is_in, named, quote
 from offerlens.sources.stages import Stage, StageStore
 from offerlens.sources.tables import local_table
 
+log = logging.getLogger(__name__)
+
 # Each exported table is a folder that is listed by name; far more than this points to a wrong column.
 MAX_EXPORTED_TABLES = 10_000
 
@@ -34,17 +38,17 @@ def publish_version(
     """Publish ``df`` as the catalog table ``<name>_v<version>``, with its files in ``store``.
 
     If this is the ``latest`` version, the view ``name`` is pointed at it; otherwise the view is left
-    alone. A plain table in the way of the view is dropped only with ``replace_table``.
+    alone. A plain table of that name makes way only with ``replace_table``, and keeps its files even then.
     """
     if not _RELATION_NAME.fullmatch(name):
         raise ValueError(f"not a plain table name: {name!r}")
     spark, table = store.spark, versioned_name(name, version)
     in_the_way = version == latest and spark.catalog.tableExists(name) and not is_view(spark, name)
     if in_the_way and not replace_table:
-        raise ValueError(f"{name} is a table; pass replace_table=True to drop it in favour of the view")
+        raise ValueError(f"{name} is a table; pass replace_table=True to let the view take its name")
     _publish_table(store.stage(table.replace(".", "_")), df, table)
     if in_the_way:
-        spark.sql(f"DROP TABLE {name}")
+        _free_name(spark, name)
     if version == latest:
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
 
@@ -77,6 +81,16 @@ def export_with_audit(stage: Stage, rows: DataFrame, column: str, owners: DataFr
     )
 
 
+def _free_name(spark: SparkSession, table: str) -> None:
+    """Drop the table. A managed one would lose its files that way, so it stays under another name."""
+    if spark.catalog.getTable(table).tableType == "MANAGED":
+        retired = f"{table}_replaced_{uuid.uuid4().hex[:8]}"
+        spark.sql(f"ALTER TABLE {table} RENAME TO {retired}")
+        log.warning("the managed table %s is now called %s; drop it once it is no longer needed", table, retired)
+    else:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def _publish_table(stage: Stage, df: DataFrame, table: str) -> None:
     """Write the files first and switch the catalog last, so that readers never find the table missing."""
     spark = stage.spark

@@ -1,4 +1,8 @@
-"""Source tables: ``<data_dir>/<name>.parquet``, a Parquet file or folder, read under a declared schema."""
+"""Source tables, read under their declared schemas.
+
+A table is the Parquet file or folder ``<data_dir>/<name>.parquet``. Where there is none, a stage of that
+name stands in for it, so that one job's output folder can be another batch job's input folder.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,7 @@ from pyspark.sql import functions as F
 from offerlens.functions import finite, is_in, literal, quote, strict_date
 from offerlens.sources.files import Files
 from offerlens.sources.schemas import BILLING_MONTH, RAW_TABLES, SCHEMAS
+from offerlens.sources.stages import Stage, StageStore
 
 
 class SchemaError(ValueError):
@@ -23,9 +28,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one source table as delivered. Columns that are not declared are left out."""
-    path = table_path(data_dir, name)
-    _check_schema(spark, path, name)
-    return spark.read.schema(_ddl(name)).parquet(path)
+    stage, path = _stand_in(spark, data_dir, name), table_path(data_dir, name)
+    if stage is None:
+        _check_schema(spark.read.parquet(path), name, path)
+        return spark.read.schema(_ddl(name)).parquet(path)
+    table = stage.read()
+    if (BILLING_MONTH, "date") in table.dtypes:
+        table = table.withColumn(BILLING_MONTH, F.expr(f"string({BILLING_MONTH})"))
+    _check_schema(table, name, stage.path)
+    return table.select(*SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
@@ -46,14 +57,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = Files(spark, path)
-    if any(not file.startswith(("_", ".")) for file in files.names()):
-        _check_schema(spark, path, name)
+    if files.has_data():
+        _check_schema(spark.read.parquet(path), name, path)
     # The file source accepts folders and patterns only, so a single file is named by a pattern.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet" if files.is_file() else path)
 
 
 def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
     """A token that changes whenever a file of the table is added, removed or rewritten. No data is read."""
+    if stage := _stand_in(spark, data_dir, name):
+        return f"{name}:{stage.head().batch}"
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
     n_files, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
     return f"{name}:{n_files}:{digest}"
@@ -79,9 +92,16 @@ def _ddl(name: str) -> str:
     return ", ".join(f"{quote(column)} {kind}" for column, kind in SCHEMAS[name].items())
 
 
-def _check_schema(spark: SparkSession, path: str, name: str) -> None:
+def _stand_in(spark: SparkSession, data_dir: str, name: str) -> Stage | None:
+    if Files(spark, table_path(data_dir, name)).exists():
+        return None
+    stage = StageStore(spark, data_dir).stage(name)
+    return stage if stage.head() else None
+
+
+def _check_schema(table: DataFrame, name: str, path: str) -> None:
     """Fail up front: under a declared schema Spark would silently read a missing column as nulls."""
-    stored = dict(spark.read.parquet(path).dtypes)
+    stored = dict(table.dtypes)
     problems = []
     for column, kind in SCHEMAS[name].items():
         if column not in stored:

@@ -35,3 +35,9 @@ def test_a_result_is_stored_under_the_name_of_its_job(tiny_dir, store, capsys):
     cli.main(["run", "top_targets", "--input", tiny_dir, "--output", store.root, "--set", "k=2"])
     assert {row.place for row in store.read("top_targets").collect()} == {1, 2}
     assert "rating_account_id" in capsys.readouterr().out
+
+
+def test_generated_tables_serve_as_input(store):
+    cli.main(["generate", "--output", store.root, "--contracts", "300"])
+    cli.main(["run", "attach_usage", "--input", store.root, "--output", store.root])
+    assert [row.n_readings for row in store.read("attach_usage").collect()] == [4] * 300

@@ -26,14 +26,20 @@ def test_only_the_latest_version_moves_the_view(spark, store, name):
     assert spark.table(name).count() == 2
 
 
-def test_a_plain_table_gives_way_to_the_view_only_on_request(spark, store, name):
-    spark.range(9).write.saveAsTable(name)
+@pytest.mark.parametrize("managed", [False, True])
+def test_a_plain_table_gives_way_only_on_request_and_keeps_its_rows(spark, store, name, tmp_path, managed):
+    path = None if managed else str(tmp_path / "plain")
+    spark.range(9).write.saveAsTable(name, **({} if managed else {"path": path}))
     with pytest.raises(ValueError, match="replace_table"):
         publish_version(store, spark.range(1), name, version=1, latest=1)
     assert spark.table(name).count() == 9
+
     publish_version(store, spark.range(1), name, version=1, latest=1, replace_table=True)
     assert is_view(spark, name)
     assert spark.table(name).count() == 1
+    retired = [spark.table(table.name) for table in spark.catalog.listTables(pattern=f"{name}_replaced_*")]
+    (old_rows,) = retired if managed else [spark.read.parquet(path), *retired]
+    assert old_rows.count() == 9
 
 
 def test_a_published_version_keeps_its_columns(spark, store, name):

@@ -5,12 +5,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from offerlens.plans import billing
+from offerlens.plans import billing, billing_sql, features, features_sql
 from offerlens.sources import stages
 from offerlens.sources.stages import StageStore
 from offerlens.sources.tables import SchemaError, read_stream, read_table, table_fingerprint
 from offerlens.sources.workspace import shared_folder
-from tests.support import add_file, failing, frame, rows_of
+from tests.support import add_file, assert_same_rows, failing, frame, rows_of, run_sql
 
 
 @pytest.mark.parametrize("read", [read_table, read_stream])
@@ -47,6 +47,13 @@ def test_loading_twice_gives_the_same_stages(spark, awkward_dir, store):
     assert rows_of(store.read("interactions")) == rows_of(read_table(spark, awkward_dir, "interactions"))
 
 
+def test_later_jobs_can_read_the_loaded_stages(spark, awkward_dir, store):
+    billing.load_source_tables(spark, awkward_dir, store.root)
+    assert_same_rows(features.model_input(spark, store.root).toArrow(), run_sql(features_sql.MODEL_INPUT, awkward_dir))
+    grid = billing.usage_month_grid(spark, store.root)
+    assert_same_rows(grid.toArrow(), run_sql(billing_sql.USAGE_MONTH_GRID, awkward_dir))
+
+
 def test_unknown_stages_are_absent_and_names_cannot_leave_the_folder(store):
     assert store.read("unknown") is None
     assert store.read("../elsewhere") is None

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from offerlens.operators import correlation, distributions, histograms, profiling
-from offerlens.plans import exploration
+from offerlens.plans import exploration, exploration_sql
 from tests.awkward import NAN
 from tests.support import frame, rows_of, run_sql
 
@@ -57,16 +57,11 @@ def test_a_constant_spread_over_partitions_has_no_correlation(spark):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_approx_quartiles_are_within_their_rank_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    series = {
-        "gross_mrc": "SELECT gross_mrc FROM contracts WHERE isfinite(gross_mrc)",
-        "used_gb": "SELECT used_gb FROM monthly_usage WHERE isfinite(used_gb)",
-        "used_gb_avg": "SELECT avg(used_gb) FROM monthly_usage WHERE isfinite(used_gb) GROUP BY rating_account_id",
-        "score": "SELECT score FROM model_scores WHERE isfinite(score)",
-    }
+    series = run_sql(exploration_sql.SKETCHED_VALUES, data_dir).to_pandas()
     result = exploration.approx_quartiles(spark, data_dir).collect()
     assert len(result) == 12
     for name, fraction, n_values, estimate in result:
-        values = run_sql(series[name], data_dir).column(0).to_numpy()
+        values = series.x[series.series == name]
         assert n_values == len(values)
         assert (estimate is None) == (n_values == 0)
         if n_values:
@@ -77,12 +72,9 @@ def test_approx_quartiles_are_within_their_rank_error(spark, request, folder):
 @pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir", "awkward_dir", "empty_dir"])
 def test_approx_distinct_counts_are_close(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    result = exploration.approx_distinct_counts(spark, data_dir).collect()
-    assert len(result) == 4
-    for table, column, n_values, estimate in result:
-        (exact,) = run_sql(f"SELECT count({column}) n, count(DISTINCT {column}) d FROM {table}", data_dir).to_pylist()
-        assert n_values == exact["n"]
-        assert estimate == pytest.approx(exact["d"], rel=0.025, abs=2)
+    exact = sorted(tuple(row.values()) for row in run_sql(exploration_sql.EXACT_ID_COUNTS, data_dir).to_pylist())
+    for row, expected in zip(rows_of(exploration.approx_distinct_counts(spark, data_dir)), exact, strict=True):
+        assert row == (*expected[:3], pytest.approx(expected[3], rel=0.025, abs=2))
 
 
 def test_repeats_and_row_order_do_not_move_a_distinct_estimate(spark):

@@ -9,7 +9,7 @@ from offerlens.models.saved import ModelNotFoundError, UpsellModel
 from offerlens.models.search import QUICK_GRID_SEARCH, QUICK_RANDOM_SEARCH, QUICK_TUNING_SEARCH
 from offerlens.models.stopping import STOPPING_TREES
 from offerlens.models.trainers import BoostedTrees
-from offerlens.plans import training, tuning
+from offerlens.plans import evaluation, training, tuning
 from offerlens.plans.features_sql import MODEL_INPUT
 from offerlens.plans.study import Study
 from offerlens.sources.stages import StageStore
@@ -111,7 +111,7 @@ def test_the_whole_job_resumes_and_rebuilds_only_what_changed(spark, tmp_path, s
         return training.upsell_end_to_end(spark, data_dir, store.root, boosted=BoostedTrees(n_trees=2)).collect()
 
     def writes():
-        return [store.stage(name).head().number for name in [*names, "boosted_model", "scores", "metrics"]]
+        return [store.stage(name).head().number for name in [*names, "boosted_model", "model_scores", "metrics"]]
 
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(BoostedTrees, "fit", lambda trainer, examples: 1 / 0)
@@ -120,7 +120,7 @@ def test_the_whole_job_resumes_and_rebuilds_only_what_changed(spark, tmp_path, s
 
     outcome = run()
     assert writes() == [1] * 9
-    scores = store.read("scores").toArrow().to_pandas()
+    scores = store.read("model_scores").toArrow().to_pandas()
     auc = {key: pairwise_auc(rows.label, rows.score) for key, rows in scores.groupby(["model", "split"])}
     winner = "boosted" if auc["boosted", "test"] > auc["logistic", "test"] else "logistic"
     assert len(outcome) == 4
@@ -128,6 +128,7 @@ def test_the_whole_job_resumes_and_rebuilds_only_what_changed(spark, tmp_path, s
         gap = auc[row.model, "train"] - auc[row.model, "test"]
         assert (row.roc_auc, row.auc_gap) == pytest.approx((auc[row.model, row.split], gap))
         assert (row.overfit, row.is_winner) == (gap > 0.05, row.model == winner)
+    assert evaluation.best_models(spark, store.root).where("criterion = 'test_auc'").first().model == winner
 
     add_file(tmp_path / "in", "interactions", [("2.55", "renewal", 4, 2)])
     run()
@@ -181,3 +182,4 @@ def test_the_study_keeps_trained_variants_and_recommends_one(spark, sample_dir,
     assert table.overall_score.is_monotonic_decreasing
     assert {row.model for row in shared.read("winner_thresholds").collect()} == {table.variant_name.iloc[0]}
     assert shared.read("variant_comparison").where("model = 'baseline'").first().improvement_pct == 0
+    assert shared.read("variant_importances").count() == 4 * 35
