@@ -55,7 +55,8 @@ class Logistic:
 
         That solver rescales its own penalty in every step. The penalty therefore enters as data
         (Greenland, 2007): per coefficient one heavy, undecided row whose loss is half its square.
-        The intercept is a last feature that is 1 in the real rows only.
+        The intercept is a last feature that is 1 in the real rows only. MLlib does not know of this
+        penalty, so its warning that there is none can be ignored.
         """
         size = vector_size(weighted)
         with_intercept = VectorAssembler(inputCols=[VECTOR, "one"], outputCol="x")

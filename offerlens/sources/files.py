@@ -15,6 +15,10 @@ class Files:
         self._root = self._make_path(root)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The root as an absolute path with its file system, which means the same to every reader."""
+        return self._system.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         """Whether there is anything at the root."""
         return self._system.exists(self._root)

@@ -79,9 +79,9 @@ class Stage:
         return head.details if head else {}
 
     def locations(self) -> list[str]:
-        """The folders that hold the current content, for tools that read Parquet directly."""
-        head = self.head()
-        return [f"{self.path}/{folder}" for folder in head.folders] if head else []
+        """The full paths of the folders with the current content, for catalogs and other tools."""
+        head, root = self.head(), self._files.qualified()
+        return [f"{root}/{folder}" for folder in head.folders] if head else []
 
     def read(self) -> DataFrame | None:
         """The current rows, or None if the stage holds no table."""

@@ -21,7 +21,7 @@ def deliveries(spark, awkward_dir):
 
 def files_of(stage, day):
     (folder,) = [location for location in stage.locations() if location.endswith(str(day))]
-    return {path: path.stat().st_mtime_ns for path in Path(folder).iterdir()}
+    return {path: path.stat().st_mtime_ns for path in Path(folder.removeprefix("file:")).iterdir()}
 
 
 def test_a_refresh_replaces_and_clears_inside_its_window_only(spark, store):

@@ -1,9 +1,11 @@
+import os
 import uuid
 
 import pytest
 
 from offerlens.plans import campaigns, campaigns_sql
 from offerlens.sources.publishing import is_view, publish_version
+from offerlens.sources.stages import StageStore
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -42,6 +44,13 @@ def test_a_plain_table_gives_way_only_on_request_and_keeps_its_rows(spark, store
     assert old_rows.count() == 9
 
 
+def test_a_relative_output_folder_is_not_taken_to_lie_in_the_warehouse(spark, tmp_path, name):
+    store = StageStore(spark, os.path.relpath(tmp_path / "with space"))
+    for size in (3, 4):
+        publish_version(store, spark.range(size), name, version=1, latest=1)
+        assert spark.table(name).count() == size
+
+
 def test_a_published_version_keeps_its_columns(spark, store, name):
     publish_version(store, spark.range(1), name, version=1, latest=1)
     with pytest.raises(ValueError, match="new version"):
