@@ -1,4 +1,4 @@
-"""Fitted classifiers. Each scores feature vectors, ranks its features, and can be saved and reloaded."""
+"""Fitted classifiers. All score rows; the two model families also rank features and can be saved."""
 
 from __future__ import annotations
 
@@ -7,13 +7,14 @@ import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions import constant, literal, named
-from offerlens.models.examples import VECTOR
+from offerlens.models.examples import INPUTS, with_vector
 from offerlens.sources.files import Files
 from offerlens.sources.tables import local_table
 
@@ -30,11 +31,11 @@ class LinearClassifier:
     coefficients: list[float]
     intercept: float
 
-    def with_score(self, vectors: DataFrame, name: str = "score") -> DataFrame:
-        """Add the probability of class 1 to rows that have a feature vector."""
-        terms = [f"{literal(weight)} * _x[{i}]" for i, weight in enumerate(self.coefficients)]
+    def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Add the probability of class 1 to rows that have their inputs."""
+        terms = [f"{literal(weight)} * {INPUTS}[{i}]" for i, weight in enumerate(self.coefficients)]
         probability = f"1 / (1 + exp(-({' + '.join([literal(self.intercept), *terms])})))"
-        return vectors.withColumn("_x", vector_to_array(VECTOR)).withColumn(name, F.expr(probability)).drop("_x")
+        return rows.withColumn(name, F.expr(probability))
 
     def rank_features(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
         """The coefficients, ranked by magnitude."""
@@ -52,24 +53,31 @@ class LinearClassifier:
 
 
 @dataclass(frozen=True)
-class TreeClassifier:
-    """Boosted trees, held and scored by MLlib."""
+class MllibClassifier:
+    """Any MLlib model that gives class probabilities."""
 
-    model: GBTClassificationModel
+    model: Model
 
-    def with_score(self, vectors: DataFrame, name: str = "score") -> DataFrame:
-        """Add the probability of class 1 to rows that have a feature vector."""
+    def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Add the probability of class 1 to rows that have their inputs."""
         probability = F.element_at(vector_to_array("probability"), 2)
-        return self.model.transform(vectors).select(*vectors.columns, probability.alias(name))
+        return self.model.transform(with_vector(rows)).select(*rows.columns, probability.alias(name))
+
+
+@dataclass(frozen=True)
+class TreeClassifier(MllibClassifier):
+    """Boosted trees."""
+
+    model: GBTClassificationModel
 
-    def with_margins(self, vectors: DataFrame) -> DataFrame:
+    def with_margins(self, rows: DataFrame) -> DataFrame:
         """Add ``margins``, an array whose entry ``n`` is the summed output of the first ``n`` trees."""
-        routed = self.model.copy().setLeafCol("_leaves").transform(vectors)
+        routed = self.model.copy().setLeafCol("_leaves").transform(with_vector(rows))
         outputs = constant(self._leaf_outputs(), "array<array<double>>")
         steps = f"zip_with(_leaves, {outputs}, (leaf, output) -> output[int(leaf)])"
         margins = f"aggregate({steps}, array(0D), (sums, step) -> concat(sums, array(element_at(sums, -1) + step)))"
         leaves = routed.withColumn("_leaves", vector_to_array("_leaves"))
-        return leaves.select(*vectors.columns, *named(margins=margins))
+        return leaves.select(*rows.columns, *named(margins=margins))
 
     def first_trees(self, spark: SparkSession, n_trees: int) -> TreeClassifier:
         """The model as of an earlier tree. The Python API has no constructor for this, so the JVM's is used."""

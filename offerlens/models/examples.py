@@ -1,41 +1,49 @@
-"""Rows in the form that MLlib reads."""
+"""Rows in the form that trainers and classifiers read: all features in one array column."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from offerlens.functions import array, quote
 from offerlens.operators.labels import ClassSizes, labelled
 from offerlens.sources.workspace import materialize
 
-KEY, VECTOR = "key", "features"
+KEY, INPUTS = "key", "inputs"
 
 # A fit makes hundreds of passes, so a task must be large enough to be worth scheduling, yet fit in memory.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_TASK = 500_000
 
 
-def with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the feature vector, in the given order."""
-    return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(df)
+def with_inputs(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the array of feature values, in the given order."""
+    values = F.expr(array(f"double({quote(name)})" for name in features))
+    return df.select("*", values.alias(INPUTS, metadata={"size": len(features)}))
+
+
+def input_size(df: DataFrame) -> int:
+    """The number of features, which :func:`with_inputs` records in the schema."""
+    return df.schema[INPUTS].metadata["size"]
+
+
+def with_vector(df: DataFrame) -> DataFrame:
+    """Add the inputs as the vector column that MLlib expects."""
+    return df.withColumn("features", array_to_vector(INPUTS))
 
 
 def training_examples(df: DataFrame, features: Sequence[str], key: str, label: str) -> DataFrame:
-    """The labelled rows as ``(key, label, features)``, stored once for all the fits that follow.
+    """The labelled rows as ``(key, label, inputs)``, stored once for all the fits that follow.
 
     Partitions and their order follow from the key. Row subsampling depends on both, so this is what
-    makes a seeded fit repeatable, including after the loss of an executor.
+    makes a seeded fit repeatable on a cluster of the same size, including after the loss of an executor.
     """
     n_rows = ClassSizes.count(df, label).require_both().total
     busy = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
     n_tasks = max(busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    rows = with_vector(labelled(df, label), features).select(key, label, VECTOR).toDF(KEY, "label", VECTOR)
+    rows = with_inputs(labelled(df, label), features).select(key, label, INPUTS).toDF(KEY, "label", INPUTS)
     return materialize(rows.repartition(n_tasks, KEY).sortWithinPartitions(KEY))
-
-
-def vector_size(df: DataFrame) -> int:
-    """The number of features, which :func:`with_vector` records in the schema."""
-    return df.schema[VECTOR].metadata["ml_attr"]["num_attrs"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from offerlens.functions import inline, literal, named
 from offerlens.models.classifiers import Classifier
-from offerlens.models.examples import with_vector
+from offerlens.models.examples import with_inputs
 from offerlens.operators.features import FeatureRecipe, join_sources
 from offerlens.operators.metrics import predicted_class
 from offerlens.operators.preprocessing import Scaler
@@ -58,13 +58,13 @@ class UpsellModel:
     def predict(self, contracts: DataFrame, usage_rollup: DataFrame, contact_features: DataFrame) -> DataFrame:
         """Both ids, ``score`` and ``predicted`` for raw contracts. Nothing is refitted."""
         features = self.recipe.transform(join_sources(contracts, usage_rollup, contact_features))
-        scored = self.classifier.with_score(with_vector(self.scaler.transform(features), self.scaler.columns))
+        scored = self.classifier.with_score(with_inputs(self.scaler.transform(features), self.scaler.columns))
         return scored.select(ACCOUNT, CUSTOMER, "score", *named(predicted=predicted_class()))
 
 
 def scored_table(classifiers: Mapping[str, Classifier], scaled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Score split and scaled rows with several models in one pass, in the shape of the table ``model_scores``."""
-    rows = with_vector(scaled, features).drop(*features)
+    rows = with_inputs(scaled, features).drop(*features)
     for i, classifier in enumerate(classifiers.values()):
         rows = classifier.with_score(rows, f"score_{i}")
     per_model = inline({"model": literal(name), "score": f"score_{i}"} for i, name in enumerate(classifiers))

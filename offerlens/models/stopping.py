@@ -34,23 +34,22 @@ HORIZON_PER_ROOT_ROW = 1.5
 
 
 @dataclass(frozen=True)
-class StoppedFit:
-    """The model as of its best round, the settings that give it, and the ROC-AUC of each round until the stop."""
+class History:
+    """The validation ROC-AUC of each round until the stop, and the round that was kept."""
 
-    classifier: TreeClassifier
-    trainer: BoostedTrees
-    history: list[float]
+    aucs: list[float]
+    best_round: int
     max_rounds: int
 
     @property
-    def best_round(self) -> int:
-        """The number of trees kept."""
-        return self.trainer.n_trees
+    def best_auc(self) -> float:
+        """The validation ROC-AUC of the trees that were kept."""
+        return self.aucs[self.best_round - 1]
 
-    def report(self, spark: SparkSession) -> DataFrame:
+    def table(self, spark: SparkSession) -> DataFrame:
         """One row per round."""
         saved = self.max_rounds - self.best_round
-        rows = [(n, auc, n == self.best_round, self.max_rounds, saved) for n, auc in enumerate(self.history, 1)]
+        rows = [(n, auc, n == self.best_round, self.max_rounds, saved) for n, auc in enumerate(self.aucs, 1)]
         columns = {"round_no": "int", "validation_auc": "double", "is_best": "boolean"}
         return local_table(spark, rows, columns | {"max_rounds": "int", "rounds_saved": "int"})
 
@@ -63,8 +62,11 @@ def hold_out(examples: DataFrame, share: float = VALIDATION_SHARE, seed: int = S
 
 def fit_with_early_stopping(
     trainer: BoostedTrees, examples: DataFrame, validation: DataFrame, patience: int = PATIENCE
-) -> StoppedFit:
-    """Boost until ``patience`` rounds in a row bring no higher validation ROC-AUC, or to ``trainer.n_trees``."""
+) -> tuple[TreeClassifier, History]:
+    """The trees as of the best round, and how it was found.
+
+    Boosting ends when ``patience`` rounds in a row bring no higher validation ROC-AUC, or at ``trainer.n_trees``.
+    """
     if patience < 1:
         raise ValueError(f"patience must be at least one round, got {patience}")
     ClassSizes.count(validation, "label").require_both()
@@ -73,21 +75,21 @@ def fit_with_early_stopping(
     horizon = min(patience + math.ceil(HORIZON_PER_ROOT_ROW * math.sqrt(sizes.total)), trainer.n_trees)
     while True:
         classifier = replace(trainer, n_trees=horizon).fit(examples)
-        history = auc_by_round(classifier, validation)
-        best = best_round(history, patience)
+        aucs = auc_by_round(classifier, validation)
+        best = best_round(aucs, patience)
         if best + patience <= horizon or horizon == trainer.n_trees:
             kept = classifier.first_trees(examples.sparkSession, best)
-            return StoppedFit(kept, replace(trainer, n_trees=best), history[: best + patience], trainer.n_trees)
+            return kept, History(aucs[: best + patience], best, trainer.n_trees)
         horizon = min(2 * horizon, trainer.n_trees)
 
 
-def best_round(history: Sequence[float], patience: int) -> int:
+def best_round(aucs: Sequence[float], patience: int) -> int:
     """The last round, from 1, that beats all earlier ones before ``patience`` rounds in a row fail to."""
     best = 1
-    for round_no, value in enumerate(history, 1):
+    for round_no, value in enumerate(aucs, 1):
         if round_no > best + patience:
             break
-        if value > history[best - 1]:
+        if value > aucs[best - 1]:
             best = round_no
     return best
 

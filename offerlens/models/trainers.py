@@ -1,20 +1,19 @@
-"""The two model families. A trainer is a set of settings that fits ``training_examples``."""
+"""The model families. A trainer is a set of settings that fits ``training_examples``."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import literal, named
-from offerlens.models.classifiers import LinearClassifier, TreeClassifier
-from offerlens.models.examples import VECTOR, vector_size
+from offerlens.models.classifiers import LinearClassifier, MllibClassifier, TreeClassifier
+from offerlens.models.examples import INPUTS, input_size, with_vector
 from offerlens.operators.labels import ClassSizes
 from offerlens.operators.sampling import SEED
 from offerlens.sources.workspace import cached, shared_folder
@@ -47,7 +46,7 @@ class Logistic:
         """Fit the model to convergence."""
         sizes = ClassSizes.count(examples, "label").require_both()
         weight = f"{literal(float(self.loss_weight))} * {sizes.balanced_weight('label')}"
-        weighted = examples.select(VECTOR, *named(label="double(label)", weight=weight))
+        weighted = examples.select(INPUTS, *named(label="double(label)", weight=weight))
         return self._fit_by_newton(weighted) or self._fit_by_lbfgs(weighted, self.loss_weight * sizes.total)
 
     def _fit_by_newton(self, weighted: DataFrame) -> LinearClassifier | None:
@@ -58,17 +57,16 @@ class Logistic:
         The intercept is a last feature that is 1 in the real rows only. MLlib does not know of this
         penalty, so its warning that there is none can be ignored.
         """
-        size = vector_size(weighted)
-        with_intercept = VectorAssembler(inputCols=[VECTOR, "one"], outputCol="x")
-        extended = with_intercept.transform(weighted.withColumn("one", F.lit(1)))
-        unit_vector = f"transform(sequence(0, {size}), i -> IF(i = id, {literal(_PENALTY_SCALE)}, 0D))"
+        size = input_size(weighted)
+        real = weighted.withColumn(INPUTS, F.expr(f"concat({INPUTS}, array(1D))"))
+        one_feature = f"transform(sequence(0, {size}), i -> IF(i = id, {literal(_PENALTY_SCALE)}, 0D))"
         penalty = weighted.sparkSession.range(0, size, numPartitions=1).select(
-            array_to_vector(F.expr(unit_vector)), F.lit(0.5), F.lit(4 / _PENALTY_SCALE**2)
+            *named(**{INPUTS: one_feature}, label="0.5D", weight=literal(4 / _PENALTY_SCALE**2))
         )
         estimator = GeneralizedLinearRegression(
-            family="binomial", featuresCol="x", weightCol="weight", fitIntercept=False, maxIter=self.max_newton_steps
+            family="binomial", weightCol="weight", fitIntercept=False, maxIter=self.max_newton_steps
         )
-        with cached(extended.select("x", "label", "weight").union(penalty)) as rows:
+        with cached(with_vector(real.unionByName(penalty))) as rows:
             model = estimator.fit(rows)
         if model.summary.numIterations >= self.max_newton_steps:
             return None
@@ -79,7 +77,7 @@ class Logistic:
         """MLlib averages the loss over the weights, so the penalty is divided by their sum as well."""
         model = LogisticRegression(
             weightCol="weight", regParam=1 / total_weight, standardization=False, maxIter=self.max_iterations, tol=1e-11
-        ).fit(weighted)
+        ).fit(with_vector(weighted))
         return LinearClassifier(model.coefficients.toArray().tolist(), model.intercept)
 
 
@@ -89,7 +87,8 @@ class BoostedTrees:
 
     ``min_leaf`` counts rows, ``row_share`` is drawn per tree and ``feature_share`` per split. A
     positive row weighs ``positive_weight``, by default the negatives per positive in the fitted rows.
-    MLlib's trees have no leaf penalties, so there are no settings for them.
+    ``min_gain`` is the least fall in a node's residual variance that a split must bring. MLlib's trees
+    have no leaf penalties, so there are no settings for them.
     """
 
     family: ClassVar[str] = "trees"
@@ -100,6 +99,7 @@ class BoostedTrees:
     row_share: float = 0.75
     feature_share: float = 0.85
     min_leaf: int = 5
+    min_gain: float = 0.0
     max_bins: int = 32
     positive_weight: float | None = None
     seed: int = SEED
@@ -121,11 +121,28 @@ class BoostedTrees:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf,
+            minInfoGain=self.min_gain,
             maxBins=self.max_bins,
             seed=self.seed,
         )
         weighted = examples.withColumn("weight", F.expr(f"IF(label = 1, {literal(float(weight))}, 1D)"))
-        return TreeClassifier(estimator.fit(weighted))
+        return TreeClassifier(estimator.fit(with_vector(weighted)))
+
+
+@dataclass(frozen=True)
+class OtherEstimator:
+    """Lets any MLlib classifier be cross-validated against the two families on the same folds."""
+
+    estimator: Estimator
+
+    def for_classes(self, sizes: ClassSizes) -> OtherEstimator:
+        """The trainer for folds of a training set; nothing is fixed."""
+        return self
+
+    def fit(self, examples: DataFrame) -> MllibClassifier:
+        """Fit the estimator. With ``weightCol="weight"`` it sees balanced classes."""
+        weight = ClassSizes.count(examples, "label").require_both().balanced_weight("label")
+        return MllibClassifier(self.estimator.copy().fit(with_vector(examples).withColumn("weight", F.expr(weight))))
 
 
 Trainer = Logistic | BoostedTrees

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from offerlens.concurrency import MAX_CONCURRENT_ACTIONS, run_together
 from offerlens.functions import named
 from offerlens.models.examples import KEY
-from offerlens.models.trainers import Trainer
+from offerlens.models.trainers import OtherEstimator, Trainer
 from offerlens.operators.labels import ClassSizes
 from offerlens.operators.metrics import evaluate
 from offerlens.operators.reshaping import union_all
@@ -18,6 +18,8 @@ from offerlens.operators.sampling import SEED, stratified_folds
 from offerlens.sources.tables import local_table
 from offerlens.sources.workspace import materialize
 
+Candidate = Trainer | OtherEstimator
+
 _FIT = {"candidate_id": "int", "fold": "int", "split": "string"}
 _MEASURES = {"n_rows": "bigint", "n_positive": "bigint", "roc_auc": "double", "avg_precision": "double"}
 
@@ -26,7 +28,7 @@ _FITS_PER_BATCH = 4 * MAX_CONCURRENT_ACTIONS
 
 
 def cross_validate(
-    candidates: Sequence[Trainer],
+    candidates: Sequence[Candidate],
     examples: DataFrame,
     n_folds: int = 5,
     *,
@@ -66,7 +68,7 @@ def fold_report(trainer: Trainer, examples: DataFrame, n_folds: int = 5) -> Data
     return folds.select("fold", *_MEASURES, *named(**spread))
 
 
-def _fold_scores(candidates: Mapping[int, Trainer], folded: DataFrame, n_folds: int, score_train: bool) -> DataFrame:
+def _fold_scores(candidates: Mapping[int, Candidate], folded: DataFrame, n_folds: int, score_train: bool) -> DataFrame:
     def fit_and_score(candidate_id: int, fold: int) -> DataFrame:
         classifier = candidates[candidate_id].fit(folded.where(f"fold != {fold}"))
         rows = folded if score_train else folded.where(f"fold = {fold}")

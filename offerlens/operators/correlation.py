@@ -8,6 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from offerlens.functions import array, finite, inline, is_finite, literal, named, quote
+from offerlens.operators.reshaping import cells, name_at
 from offerlens.sources.tables import local_table
 
 
@@ -26,9 +27,9 @@ def correlate(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
     positions = [(columns.index(a), columns.index(b)) for a, b in pairs]
     points = (
-        df.select(*named(cells=array(finite(f"double({quote(name)})") for name in columns)))
-        .select("cells", inline({"a": literal(a), "b": literal(b)} for a, b in positions))
-        .select("a", "b", *named(x="cells[a]", y="cells[b]"))
+        df.select(*named(values=array(finite(f"double({quote(name)})") for name in columns)))
+        .select("values", inline({"a": literal(a), "b": literal(b)} for a, b in positions))
+        .select("a", "b", *named(x="values[a]", y="values[b]"))
         .where("x IS NOT NULL AND y IS NOT NULL")
     )
     every_pair = local_table(df.sparkSession, positions, {"a": "int", "b": "int"})
@@ -37,10 +38,8 @@ def correlate(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         .groupBy("a", "b")
         .agg(*named(n_rows="count(x)", r=pearson("x", "y")))
     )
-    names = array(map(literal, columns))
-    return measured.select(
-        *named(col_a=f"{names}[a]", col_b=f"{names}[b]", n_rows="n_rows", correlation="IF(a = b, signum(r), r)")
-    )
+    names = named(col_a=name_at("a", columns), col_b=name_at("b", columns))
+    return measured.select(*names, "n_rows", *named(correlation="IF(a = b, signum(r), r)"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,17 +56,16 @@ def target_correlations(df: DataFrame, columns: Sequence[str], label: str) -> Da
 
 def feature_statistics(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Mean, sample deviation, missing values and label correlation of each feature, over labelled rows."""
-    values = array(finite(f"double({quote(name)})") for name in features)
-    cells = df.selectExpr(f"posexplode({values}) AS (i, x)", f"{quote(label)} AS y")
-    every_feature = local_table(df.sparkSession, [(i,) for i in range(len(features))], {"i": "int"})
+    points = cells(df, features, keep=[label]).toDF("y", "position", "x")
+    every_feature = local_table(df.sparkSession, [(i,) for i in range(len(features))], {"position": "int"})
     measures = named(
         mean_value="avg(x)",
         std_value="stddev_samp(x)",
         n_missing="count(y) - count(x)",
         label_corr=pearson("x", "IF(x IS NULL, NULL, y)"),
     )
-    measured = cells.unionByName(every_feature, allowMissingColumns=True).groupBy("i").agg(*measures)
-    return measured.select(*named(feature=f"{array(map(literal, features))}[i]"), *measured.columns[1:])
+    measured = points.unionByName(every_feature, allowMissingColumns=True).groupBy("position").agg(*measures)
+    return measured.select(*named(feature=name_at("position", features)), *measured.columns[1:])
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 
 from offerlens.functions import array, inline, is_finite, literal, named, quote
 from offerlens.operators.ordering import running_totals
-from offerlens.operators.profiling import present_values
-from offerlens.operators.reshaping import stack_tables
+from offerlens.operators.reshaping import cells, name_at, stack_tables
 from offerlens.session import shuffle_partitions
 from offerlens.sources.workspace import materialize
 
@@ -26,27 +25,16 @@ TABLE_COLUMN = ("table_name", "column_name")
 TOLERANCE = 1e-9
 
 
-def count_cells(df: DataFrame, columns: Sequence[str], data_type: str = "double") -> DataFrame:
-    """One row ``(column_name, value, n)`` per column and distinct present value, from one scan.
-
-    Cells are grouped by column position and named afterwards, which is three times as fast as hashing names.
-    """
-    present = present_values(df)
-    cells = df.selectExpr(f"posexplode({array(f'CAST({present[c]} AS {data_type})' for c in columns)}) AS (i, value)")
-    counts = cells.where("value IS NOT NULL").groupBy("i", "value").agg(*named(n="count(*)"))
-    return counts.select(*named(column_name=f"{array(map(literal, columns))}[i]"), "value", "n")
-
-
 def distribution(df: DataFrame, columns: Sequence[str], data_type: str = "double") -> DataFrame:
     """The distribution of each column, as a series per ``column_name``."""
-    return materialize(count_cells(df, columns, data_type))
+    return materialize(_count_cells(df, columns, data_type))
 
 
 def table_distributions(
     tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]], data_type: str = "double"
 ) -> DataFrame:
     """The distribution of the listed columns of several tables, as a series per table and column name."""
-    return materialize(stack_tables({name: count_cells(tables[name], columns[name], data_type) for name in columns}))
+    return materialize(stack_tables({name: _count_cells(tables[name], columns[name], data_type) for name in columns}))
 
 
 def quantiles(counts: DataFrame, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
@@ -118,6 +106,12 @@ def approx_quantiles(
     )
 
 
+def _count_cells(df: DataFrame, columns: Sequence[str], data_type: str) -> DataFrame:
+    present = cells(df, columns, data_type).where("value IS NOT NULL")
+    counts = present.groupBy("position", "value").agg(*named(n="count(*)"))
+    return counts.select(*named(column_name=name_at("position", columns)), "value", "n")
+
+
 def _quantile(fraction: float) -> str:
     """Aggregate a ranked distribution into the value at position ``fraction * (size - 1)``."""
     if not 0 <= fraction <= 1:

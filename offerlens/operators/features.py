@@ -12,6 +12,7 @@ from offerlens.functions import Interval, named
 from offerlens.operators.contacts import attach_contacts, contact_aggregates, zero_filled_contacts
 from offerlens.operators.encoding import indicators
 from offerlens.operators.preprocessing import ColumnStatistics
+from offerlens.operators.reshaping import present_values
 from offerlens.operators.usage import attach_usage
 from offerlens.sources.schemas import ACCOUNT, BRAND, CUSTOMER, LABEL
 
@@ -67,6 +68,11 @@ class FeatureRecipe:
             **indicators(BRAND, self.brands),
         }
 
+    def gap_counts(self, joined: DataFrame) -> dict[str, str]:
+        """An aggregate per feature for the number of values that get filled; derived features have none."""
+        present = present_values(joined)
+        return {name: f"count_if({present[name]} IS NULL)" if name in present else "0L" for name in self.features}
+
     def transform(self, joined: DataFrame) -> DataFrame:
         """Both ids, the raw brand, the label and the features, in one projection."""
         return joined.select(*PASSENGERS, *named(**self.expressions()))

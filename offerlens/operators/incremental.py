@@ -31,7 +31,8 @@ def refresh_window(
     def in_range(day: str) -> bool:
         return start <= date.fromisoformat(day) and (end is None or date.fromisoformat(day) < end)
 
-    return target.replace_partitions(rows, column, clear=in_range)
+    target.replace_partitions(rows, column, clear=in_range)
+    return target.read()
 
 
 def merge_rollup(rollup: Stage, delivery: DataFrame, delivery_id: str) -> DataFrame:
@@ -62,14 +63,14 @@ def upsert_usage(target: Stage, quarantine: Stage, delivery: DataFrame, delivery
     """
     usable, unusable = split_by_billing_date(delivery)
     set_aside = unusable.select("*", *named(delivery_id=literal(delivery_id))).hint("rebalance")
-    updated, _ = run_together(
+    run_together(
         delivery.sparkSession,
         [lambda: _upsert_dated(target, usable), lambda: quarantine.replace_partitions(set_aside, "delivery_id")],
     )
-    return updated
+    return target.read()
 
 
-def _upsert_dated(target: Stage, usable: DataFrame) -> DataFrame:
+def _upsert_dated(target: Stage, usable: DataFrame) -> None:
     keys = [ACCOUNT, "billing_date"]
     rows = usable.select(*keys, "loaded_at", *named(used_gb=READING), "has_used_roaming")
     stored = target.read()
@@ -77,4 +78,4 @@ def _upsert_dated(target: Stage, usable: DataFrame) -> DataFrame:
         touched = [row.billing_date for row in rows.select("billing_date").distinct().collect()]
         rows = rows.unionByName(stored.where(is_in("billing_date", touched)))
     winners = rows.groupBy(*keys).agg(*named(winner="max(struct(loaded_at, used_gb, has_used_roaming))"))
-    return target.replace_partitions(winners.select(*keys, "winner.*"), "billing_date")
+    target.replace_partitions(winners.select(*keys, "winner.*"), "billing_date")

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.functions import finite, flag, literal, quote
+from offerlens.functions import finite, flag, literal, named, quote
 from offerlens.operators.distributions import TOLERANCE, column_quantiles
+from offerlens.operators.reshaping import cells
 
 
 @dataclass(frozen=True)
@@ -86,15 +84,12 @@ class Scaler:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Scaler:
-        """Measure null-free columns in one scan. A constant column gets deviation 1, and so scales to 0."""
-        vectors = VectorAssembler(inputCols=list(columns), outputCol="_vector").transform(df)
-        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(vectors["_vector"])
+        """Measure the columns in one scan. A constant column gets deviation 1, and so scales to 0."""
+        varies = "min(value) < max(value)"
+        measures = named(mean=f"IF({varies}, avg(value), min(value))", deviation=f"IF({varies}, stddev_pop(value), 1D)")
         means, deviations = dict.fromkeys(columns, 0.0), dict.fromkeys(columns, 1.0)
-        # Grouping by a constant gives no row for an empty table, where a plain aggregate would fail.
-        for _, (n, *measures) in vectors.groupBy(F.lit("all")).agg(summary).collect():
-            for name, mean, variance, least, most in zip(columns, *(vector.toArray().tolist() for vector in measures)):
-                means[name] = mean if least < most else least
-                deviations[name] = math.sqrt(variance * (n - 1) / n) if least < most else 1.0
+        for position, mean, deviation in cells(df, columns).groupBy("position").agg(*measures).collect():
+            means[columns[position]], deviations[columns[position]] = mean or 0.0, deviation or 1.0
         return cls(means, deviations)
 
     @property

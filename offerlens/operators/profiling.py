@@ -7,18 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.functions import finite, inline, literal, named, quote
+from offerlens.functions import inline, literal, named
 from offerlens.operators.ordering import running_totals
+from offerlens.operators.reshaping import present_values
 
 _SKETCHES = 32
 _SKETCH_ERROR = 0.035
 
 
-def present_values(df: DataFrame) -> dict[str, str]:
-    """An expression per column that is null where the value is missing: null, NaN or infinite."""
-    return {name: finite(quote(name)) if kind in ("double", "float") else quote(name) for name, kind in df.dtypes}
-
-
 def missing_counts(df: DataFrame) -> DataFrame:
     """One row ``(column_name, data_type, n_rows, n_columns, n_missing)`` per column, without a shuffle of rows."""
     return _per_column(df, n_missing="count_if({} IS NULL)")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from offerlens.functions import inline, literal, named, quote
-from offerlens.operators.profiling import present_values
+from offerlens.operators.reshaping import present_values
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,33 @@
-"""Putting several results of one shape into one long table."""
+"""Long forms of wide tables and of several results, so that one small aggregate can serve them all."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from offerlens.functions import literal, named
+from offerlens.functions import array, finite, literal, named, quote
+
+
+def present_values(df: DataFrame) -> dict[str, str]:
+    """An expression per column that is null where the value is missing: null, NaN or infinite."""
+    return {name: finite(quote(name)) if kind in ("double", "float") else quote(name) for name, kind in df.dtypes}
+
+
+def cells(df: DataFrame, columns: Sequence[str], data_type: str = "double", keep: Sequence[str] = ()) -> DataFrame:
+    """One row ``(*keep, position, value)`` per cell of the listed columns, with null for a missing value.
+
+    Grouping by position and naming the groups afterwards is three times as fast as grouping by name.
+    """
+    present = present_values(df)
+    values = array(f"CAST({present[name]} AS {data_type})" for name in columns)
+    return df.selectExpr(*map(quote, keep), f"posexplode({values}) AS (position, value)")
+
+
+def name_at(position: str, columns: Sequence[str]) -> str:
+    """An expression for the name of the column at a position."""
+    return f"{array(map(literal, columns))}[{position}]"
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

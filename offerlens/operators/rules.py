@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
@@ -28,13 +30,15 @@ class Rule:
 def with_rule_score(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``rule_score``, the weights of the rules that hold kept within 0 to 1, and ``n_rules``.
 
-    Weights are added as decimals, so 0.1 + 0.2 ties exactly with 0.15 + 0.15 when scores are ranked.
+    Weights are added as whole points, so 0.1 + 0.2 ties exactly with 0.15 + 0.15 when scores are ranked.
     """
-    total = " + ".join(f"IF({rule.holds()}, {rule.weight}BD, 0BD)" for rule in rules)
+    weights = [Fraction(str(rule.weight)) for rule in rules]
+    scale = math.lcm(*(weight.denominator for weight in weights))
+    points = " + ".join(f"IF({rule.holds()}, {weight * scale}L, 0L)" for rule, weight in zip(rules, weights))
     return df.select(
         "*",
         *named(
-            rule_score=f"least(greatest(double({total}), 0D), 1D)",
+            rule_score=f"least(greatest(({points}) / {scale}L, 0D), 1D)",
             n_rules=" + ".join(flag(rule.holds()) for rule in rules),
         ),
     )

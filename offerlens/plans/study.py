@@ -27,7 +27,6 @@ from offerlens.operators.contacts import contact_features
 from offerlens.operators.features import FeatureRecipe, join_sources
 from offerlens.operators.labels import class_balance
 from offerlens.operators.preprocessing import Scaler
-from offerlens.operators.profiling import present_values
 from offerlens.operators.sampling import SEED, stratified_split
 from offerlens.operators.usage import attach_usage, usage_rollup
 from offerlens.sources.schemas import ACCOUNT, LABEL, SCHEMAS
@@ -103,11 +102,10 @@ class Study:
         if not stage.is_current():
             joined, recipe = self.join_and_fit(self.table("contracts"))
             # The gaps are counted while the table is written, which saves running the joins again.
-            gaps, present = Observation(), present_values(joined)
-            counts = {name: f"count_if({present.get(name, '0')} IS NULL)" for name in recipe.features}
-            table = recipe.transform(joined.observe(gaps, *named(**counts)))
+            gaps = Observation()
+            table = recipe.transform(joined.observe(gaps, *named(**recipe.gap_counts(joined))))
             stage.write(table, lambda: {"features": recipe.features, "recipe": asdict(recipe), "n_filled": gaps.get})
-            log.info("nulls filled per feature: %s", gaps.get)
+            log.info("nulls filled per feature: %s", {name: n for name, n in gaps.get.items() if n})
         return stage
 
     @shared_property
@@ -147,19 +145,18 @@ class Study:
 
     def model(self, name: str, trainer: Trainer) -> Stage:
         """``<name>_model`` and ``<name>_feature_ranking``: the trainer fitted on all train rows."""
-        return self.custom_model(name, [trainer], lambda: (trainer.fit(self.examples), trainer))
+        return self.custom_model(name, [trainer], lambda: (trainer.fit(self.examples), asdict(trainer)))
 
-    def custom_model(self, name: str, inputs: list, fit: Callable[[], tuple[Classifier, Trainer]]) -> Stage:
-        """Like :meth:`model` for any procedure that ends in a classifier and the settings that gave it."""
+    def custom_model(self, name: str, inputs: list, fit: Callable[[], tuple[Classifier, dict]]) -> Stage:
+        """Like :meth:`model` for any procedure that ends in a classifier and a record of how it came about."""
         stage = self.store.stage(f"{name}_model", self.split, *inputs)
         if not stage.is_current():
-            classifier, trainer = fit()
-            self.store.write(f"{name}_feature_ranking", classifier.rank_features(self.spark, self.feature_names))
+            self._classifiers[stage.path], settings = fit()
             recipe = FeatureRecipe.from_record(self.features.details()["recipe"])
             scaler = Scaler(**self.store.stage("scaler").details())
-            # The model is committed last, so whatever was stored while fitting it belongs to it.
-            UpsellModel(classifier, recipe, scaler, asdict(trainer)).save(stage)
-            self._classifiers[stage.path] = classifier
+            UpsellModel(self._classifier(stage), recipe, scaler, settings).save(stage)
+        ranking = self.store.stage(f"{name}_feature_ranking", stage)
+        ranking.ensure(lambda: self._classifier(stage).rank_features(self.spark, self.feature_names))
         return stage
 
     def folds(self, name: str, trainer: Trainer, n_folds: int = 5) -> Stage:
@@ -171,10 +168,7 @@ class Study:
         """The train and test rows as scored by several models, in the shape of the table ``model_scores``."""
 
         def build() -> DataFrame:
-            classifiers = {
-                model: self._classifiers.get(stage.path) or UpsellModel.load(stage).classifier
-                for model, stage in models.items()
-            }
+            classifiers = {model: self._classifier(stage) for model, stage in models.items()}
             return scored_table(classifiers, self.split.read(), self.feature_names)
 
         return self.store.stage(name, self.split, *models, *models.values()).ensure(build)
@@ -183,3 +177,8 @@ class Study:
         """Models and their families, listed in order, in the shape of the table ``model_catalog``."""
         listed = [(model, family, position, None) for position, (model, family) in enumerate(families.items(), 1)]
         return local_table(self.spark, listed, SCHEMAS["model_catalog"])
+
+    def _classifier(self, model: Stage) -> Classifier:
+        if model.path not in self._classifiers:
+            self._classifiers[model.path] = UpsellModel.load(model).classifier
+        return self._classifiers[model.path]

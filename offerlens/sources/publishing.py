@@ -67,13 +67,13 @@ def export_with_audit(stage: Stage, rows: DataFrame, column: str, owners: DataFr
     tables = local_table(stage.spark, listed, fields)
 
     routed = rows.where(is_in(quote(column), teams)).join(F.broadcast(tables.select(quote(column), "table")), column)
-    written = stage.replace_partitions(
+    stage.replace_partitions(
         routed.select(*map(quote, rows.columns), "table"),
         "table",
         clear=lambda name: True,
         even_if_empty=map(_table_name, teams),
     )
-    counts = written.groupBy("table").count()
+    counts = stage.read().groupBy("table").count()
     folders = [(location.rpartition("=")[2], location) for location in stage.locations()]
     audit = tables.join(local_table(stage.spark, folders, {"table": "string", "location": "string"}), "table")
     return audit.join(counts, "table", "left").select(

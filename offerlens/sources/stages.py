@@ -117,7 +117,7 @@ class Stage:
         column: str,
         clear: Callable[[str], bool] = lambda value: False,
         even_if_empty: Iterable[str] = (),
-    ) -> DataFrame:
+    ) -> None:
         """Replace, in one commit, the partitions by ``column`` for which ``df`` has rows.
 
         Partitions whose value, as text, passes ``clear`` leave the stage even if nothing replaces
@@ -139,7 +139,6 @@ class Stage:
             if name not in written and not clear(value):
                 kept.append(folder)
         self._commit(batch, kept + [f"{_folder(batch)}/{name}" for name in sorted(written)], df)
-        return self.read()
 
     def upsert(self, df: DataFrame, keys: Sequence[str]) -> None:
         """Make the rows of ``df``, one per key, the current ones. Most calls write only those rows."""
@@ -154,7 +153,7 @@ class Stage:
     def _scan(self, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add(_BATCH, "string")
         if not commit.folders:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.range(0).select().to(schema.toNullable())
         folders = [f"{self.path}/{folder}" for folder in commit.folders]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 

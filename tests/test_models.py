@@ -6,11 +6,12 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from offerlens.models import search, stopping
 from offerlens.models.classifiers import TreeClassifier
 from offerlens.models.examples import KEY, training_examples
-from offerlens.models.trainers import BoostedTrees, Logistic
+from offerlens.models.trainers import BoostedTrees, Logistic, OtherEstimator
 from offerlens.models.validation import cross_validate
 from offerlens.operators.labels import ClassSizes
 from offerlens.operators.sampling import stratified_folds
@@ -102,12 +103,12 @@ def test_the_best_round_is_the_last_strict_gain_within_patience(history, best):
 
 def test_the_horizon_does_not_change_where_training_stops(examples, monkeypatch):
     trainer, parts = BoostedTrees(n_trees=20, max_depth=1), stopping.hold_out(examples)
-    in_one_go = stopping.fit_with_early_stopping(trainer, *parts, patience=3)
+    _, in_one_go = stopping.fit_with_early_stopping(trainer, *parts, patience=3)
     monkeypatch.setattr(stopping, "HORIZON_PER_ROOT_ROW", 0)
-    in_steps = stopping.fit_with_early_stopping(trainer, *parts, patience=3)
-    assert in_steps.history == in_one_go.history
-    assert len(in_steps.history) == in_steps.best_round + 3
-    assert in_steps.classifier.model.getNumTrees == in_steps.best_round
+    classifier, in_steps = stopping.fit_with_early_stopping(trainer, *parts, patience=3)
+    assert in_steps == in_one_go
+    assert len(in_steps.aucs) == in_steps.best_round + 3
+    assert classifier.model.getNumTrees == in_steps.best_round
 
 
 def test_cross_validation_fits_on_the_other_folds_only(examples, data):
@@ -123,6 +124,11 @@ def test_cross_validation_fits_on_the_other_folds_only(examples, data):
         assert row.roc_auc == pytest.approx(pairwise_auc(y[part], probabilities(x[part], fitted)))
 
 
+def test_any_mllib_classifier_can_be_cross_validated(examples):
+    stump = OtherEstimator(DecisionTreeClassifier(maxDepth=1, weightCol="weight"))
+    assert all(row.roc_auc > 0.65 for row in cross_validate([stump], examples, n_folds=2).collect())
+
+
 def test_a_grid_has_every_combination_once():
     space = search.GRID_SEARCH.space
     listed = [tuple(getattr(candidate, name) for name in space) for candidate in search.GRID_SEARCH.candidates()]

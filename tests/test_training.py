@@ -136,12 +136,14 @@ def test_the_whole_job_resumes_and_rebuilds_only_what_changed(spark, tmp_path, s
 
 
 def test_early_stopping_keeps_the_best_round(spark, sample_dir, shared):
-    history = sorted(tuning.train_early_stopping(spark, sample_dir, shared.root, FEW_ROUNDS, patience=3).collect())
+    rounds = tuning.train_early_stopping(spark, sample_dir, shared.root, FEW_ROUNDS, patience=3, check_folds=2)
+    history = sorted(rounds.collect())
     (best,) = [row for row in history if row.is_best]
     assert best == max(history, key=lambda row: row.validation_auc)
     assert [row.round_no for row in history] == list(range(1, min(best.round_no + 3, 10) + 1))
     assert best.rounds_saved == 10 - best.round_no
     assert UpsellModel.load(shared.stage("early_stop_model")).classifier.model.getNumTrees == best.round_no
+    assert shared.read("early_stop_check_folds").count() == 2
 
 
 def test_grid_search_ranks_every_candidate_and_refits_the_best(spark, sample_dir, shared):
