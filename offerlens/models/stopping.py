@@ -7,8 +7,7 @@ in one pass, and the horizon is extended only if the curve is still improving th
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +27,8 @@ VALIDATION_SHARE = 0.2
 # The usual settings for early stopping; ``n_trees`` is the most rounds allowed.
 STOPPING_TREES = BoostedTrees(n_trees=500, max_depth=4, row_share=0.8, feature_share=0.8, min_leaf=3)
 
-# More rows overfit later, so the first horizon grows with their square root. It sets only the cost of
-# a run, never its result; from about 100,000 rows on, the trees are fitted just once.
-HORIZON_PER_ROOT_ROW = 1.5
+# The first horizon, in multiples of the patience. It sets only the cost of a run, never its result.
+FIRST_HORIZON = 4
 
 
 @dataclass(frozen=True)
@@ -70,17 +68,22 @@ def fit_with_early_stopping(
     if patience < 1:
         raise ValueError(f"patience must be at least one round, got {patience}")
     ClassSizes.count(validation, "label").require_both()
-    sizes = ClassSizes.count(examples, "label")
-    trainer = trainer.for_classes(sizes)
-    horizon = min(patience + math.ceil(HORIZON_PER_ROOT_ROW * math.sqrt(sizes.total)), trainer.n_trees)
-    while True:
+    trainer = trainer.for_classes(ClassSizes.count(examples, "label"))
+    for horizon in horizons(FIRST_HORIZON * patience, trainer.n_trees):
         classifier = replace(trainer, n_trees=horizon).fit(examples)
         aucs = auc_by_round(classifier, validation)
         best = best_round(aucs, patience)
-        if best + patience <= horizon or horizon == trainer.n_trees:
-            kept = classifier.first_trees(examples.sparkSession, best)
-            return kept, History(aucs[: best + patience], best, trainer.n_trees)
-        horizon = min(2 * horizon, trainer.n_trees)
+        if best + patience <= horizon:
+            break
+    return classifier.first_trees(examples.sparkSession, best), History(aucs[: best + patience], best, trainer.n_trees)
+
+
+def horizons(first: int, last: int) -> Iterator[int]:
+    """Doubling tree counts that end in ``last``. Together they are always fewer than twice ``last``."""
+    while 2 * first <= last:
+        yield first
+        first *= 2
+    yield last
 
 
 def best_round(aucs: Sequence[float], patience: int) -> int:

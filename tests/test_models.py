@@ -101,10 +101,15 @@ def test_the_best_round_is_the_last_strict_gain_within_patience(history, best):
     assert stopping.best_round(history, patience=2) == best
 
 
+def test_horizons_double_and_end_at_the_most_rounds_allowed():
+    assert list(stopping.horizons(120, 500)) == [120, 240, 500]
+    assert list(stopping.horizons(120, 50)) == [50]
+
+
 def test_the_horizon_does_not_change_where_training_stops(examples, monkeypatch):
     trainer, parts = BoostedTrees(n_trees=20, max_depth=1), stopping.hold_out(examples)
     _, in_one_go = stopping.fit_with_early_stopping(trainer, *parts, patience=3)
-    monkeypatch.setattr(stopping, "HORIZON_PER_ROOT_ROW", 0)
+    monkeypatch.setattr(stopping, "FIRST_HORIZON", 1)
     classifier, in_steps = stopping.fit_with_early_stopping(trainer, *parts, patience=3)
     assert in_steps == in_one_go
     assert len(in_steps.aucs) == in_steps.best_round + 3
