@@ -8,7 +8,7 @@ Pass column names through :func:`quote` and values through :func:`literal`.
 
 from offerlens.functions.bands import Bands, Interval
 from offerlens.functions.sql import array, case, constant, inline, is_in, literal, named, quote, struct
-from offerlens.functions.values import finite, flag, is_binary, is_finite, ratio_or_zero, strict_date
+from offerlens.functions.values import finite, flag, is_binary, is_finite, ratio_or_zero, strict_date, varies
 
 __all__ = [
     "Bands",
@@ -28,4 +28,5 @@ __all__ = [
     "ratio_or_zero",
     "strict_date",
     "struct",
+    "varies",
 ]

@@ -1,4 +1,4 @@
-"""Row-level conventions for missing numbers, flags, ratios and dates."""
+"""Conventions for missing and constant numbers, flags, ratios and dates."""
 
 from __future__ import annotations
 
@@ -32,6 +32,11 @@ def ratio_or_zero(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
+def varies(number: str) -> str:
+    """An aggregate: whether the values differ by more than the rounding noise that averaging equal values leaves."""
+    return f"(max({number}) - min({number}) > 1e-12 * greatest(abs(min({number})), abs(max({number}))))"
+
+
 def strict_date(text: str) -> str:
     """A real date written exactly as YYYY-MM-DD, else null. A plain cast also accepts ``2024-4``."""
     return f"IF({text} RLIKE {literal(_ISO_DATE)}, try_cast({text} AS date), NULL)"

@@ -18,8 +18,8 @@ from offerlens.operators.labels import ClassSizes
 from offerlens.operators.sampling import SEED
 from offerlens.sources.workspace import cached, shared_folder
 
-# The feature value of a penalty row. At this size its loss is quadratic to about one part in a million.
-_PENALTY_SCALE = 0.005
+# The feature value of a penalty row. Its loss is then quadratic to one part in a million for coefficients up to 50.
+_PENALTY_SCALE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class Logistic:
             *named(**{INPUTS: one_feature}, label="0.5D", weight=literal(4 / _PENALTY_SCALE**2))
         )
         estimator = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", fitIntercept=False, maxIter=self.max_newton_steps
+            family="binomial", weightCol="weight", fitIntercept=False, maxIter=self.max_newton_steps, tol=1e-4
         )
         with cached(with_vector(real.unionByName(penalty))) as rows:
             model = estimator.fit(rows)

@@ -7,7 +7,7 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
-from offerlens.functions import array, finite, inline, is_finite, literal, named, quote
+from offerlens.functions import array, finite, inline, is_finite, literal, named, quote, varies
 from offerlens.operators.reshaping import cells, name_at
 from offerlens.sources.tables import local_table
 
@@ -19,7 +19,7 @@ def pearson(x: str, y: str) -> str:
     """
     coefficient = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
     clipped = f"IF(abs({coefficient}) > 1, signum({coefficient}), {coefficient})"
-    return f"IF(min({x}) < max({x}) AND min({y}) < max({y}), {clipped}, NULL)"
+    return f"IF({varies(x)} AND {varies(y)}, {clipped}, NULL)"
 
 
 def correlate(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

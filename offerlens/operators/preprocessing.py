@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.functions import finite, flag, literal, named, quote
+from offerlens.functions import finite, flag, literal, named, quote, varies
 from offerlens.operators.distributions import TOLERANCE, column_quantiles
 from offerlens.operators.reshaping import cells
 
@@ -85,8 +85,8 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Scaler:
         """Measure the columns in one scan. A constant column gets deviation 1, and so scales to 0."""
-        varies = "min(value) < max(value)"
-        measures = named(mean=f"IF({varies}, avg(value), min(value))", deviation=f"IF({varies}, stddev_pop(value), 1D)")
+        moves = varies("value")
+        measures = named(mean=f"IF({moves}, avg(value), min(value))", deviation=f"IF({moves}, stddev_pop(value), 1D)")
         means, deviations = dict.fromkeys(columns, 0.0), dict.fromkeys(columns, 1.0)
         for position, mean, deviation in cells(df, columns).groupBy("position").agg(*measures).collect():
             means[columns[position]], deviations[columns[position]] = mean or 0.0, deviation or 1.0

@@ -55,7 +55,8 @@ def cells(table: str, source: str, columns: str, data_type: str) -> str:
 def pearson(x: str, y: str) -> str:
     """An aggregate for the correlation over rows with both values; null if either is constant there."""
     both = f"FILTER ({x} IS NOT NULL AND {y} IS NOT NULL)"
-    return f"CASE WHEN count(DISTINCT {x}) {both} > 1 AND count(DISTINCT {y}) {both} > 1 THEN corr({x}, {y}) END"
+    varied = " AND ".join(f"count(DISTINCT round({side}, 10)) {both} > 1" for side in (x, y))
+    return f"CASE WHEN {varied} THEN corr({x}, {y}) END"
 
 
 def equal_width_bins(values: str, bins: int, centre_single: bool = False) -> str:

@@ -86,9 +86,11 @@ def test_both_splits_are_scaled_by_the_train_statistics(spark, request, store, f
     assert reported == {"n_rows": math.ceil(len(scaled) / 5), "positive_rate": test.mean()}
 
 
-def test_a_constant_spread_over_partitions_scales_to_zero(spark):
-    rows = spark.range(0, 1003, numPartitions=7).selectExpr("IF(id < 0, 0D, 0.1D) AS same")
-    assert Scaler.fit(rows, ["same"]).transform(rows).distinct().collect() == [(0.0,)]
+@pytest.mark.parametrize("value", ["IF(id < 0, 0D, 0.1D)", "IF(id % 2 = 0, 0.3D, 0.1D + 0.2D)"])
+def test_rounding_noise_in_a_constant_is_not_scaled_up(spark, value):
+    rows = spark.range(0, 1003, numPartitions=7).selectExpr(f"{value} AS same")
+    scaled = Scaler.fit(rows, ["same"]).transform(rows)
+    assert scaled.selectExpr("min(same) = 0 AND max(same) < 1e-16").first()[0]
 
 
 def test_frozen_statistics_need_labelled_contracts(spark, empty_dir):

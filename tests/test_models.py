@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
+from offerlens.functions import is_in
 from offerlens.models import search, stopping
 from offerlens.models.classifiers import TreeClassifier
 from offerlens.models.examples import KEY, training_examples
@@ -53,6 +54,15 @@ def test_logistic_reaches_the_exact_minimum(examples, data, trainer):
     assert scores_of(classifier, examples) == pytest.approx(probabilities(data[0], exact), rel=1e-3)
 
 
+def test_the_penalty_holds_for_the_large_coefficients_of_separable_classes(examples, data):
+    x, y = data
+    apart = np.flatnonzero((x[:, 0] > 0) == y)
+    classifier = Logistic(loss_weight=100).fit(examples.where(is_in(KEY, apart.tolist())))
+    exact = fit_logistic(x[apart], y[apart], loss_weight=100)
+    assert exact[0] > 10
+    assert [*classifier.coefficients, classifier.intercept] == pytest.approx(exact, abs=1e-4)
+
+
 def test_logistic_copes_with_two_separable_rows(examples, data):
     x, y = data
     rows = [int(y.argmin()), int(y.argmax())]

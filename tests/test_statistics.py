@@ -49,8 +49,9 @@ def test_pairwise_correlation_agrees_with_pandas(spark, rows):
     assert [NAN if row[3] is None else row[3] for row in rows_of(matrix)] == pytest.approx(expected, nan_ok=True)
 
 
-def test_a_constant_spread_over_partitions_has_no_correlation(spark):
-    rows = spark.range(0, 1003, numPartitions=7).selectExpr("id", "IF(id < 0, 0D, 0.1D) AS same")
+@pytest.mark.parametrize("value", ["IF(id < 0, 0D, 0.1D)", "IF(id < 500, 0.3D, 0.1D + 0.2D)"])
+def test_rounding_noise_in_a_constant_gives_no_correlation(spark, value):
+    rows = spark.range(0, 1003, numPartitions=7).selectExpr("id", f"{value} AS same")
     assert correlation.correlate(rows, [("id", "same")]).first() == ("id", "same", 1003, None)
 
 
