@@ -37,10 +37,14 @@ class FeatureRecipe:
     never_contacted_is_recent: bool = presets.NEVER_CONTACTED_IS_RECENT
 
     @classmethod
-    def fit(cls, contracts: DataFrame) -> FeatureRecipe:
-        """Take the medians and percentiles from contracts that have their ``used_gb_avg`` attached."""
-        numbers = [*presets.CONTRACT_ATTRIBUTES, "used_gb_avg"]
-        return cls(ColumnStatistics.fit(contracts, numbers, presets.FIXED_FILLS, presets.QUANTILE_FLAGS))
+    def fit(cls, contracts: DataFrame, usage_rollup: DataFrame) -> FeatureRecipe:
+        """Take the medians and percentiles from the given contracts and their accounts' usage.
+
+        Each statistic looks at one column, so the two are stacked; only account ids need to be joined.
+        """
+        usage = usage_rollup.join(contracts, ACCOUNT, "left_semi").select("used_gb_avg")
+        numbers = contracts.select(*presets.CONTRACT_ATTRIBUTES).unionByName(usage, allowMissingColumns=True)
+        return cls(ColumnStatistics.fit(numbers, numbers.columns, presets.FIXED_FILLS, presets.QUANTILE_FLAGS))
 
     @classmethod
     def from_record(cls, record: Mapping) -> FeatureRecipe:

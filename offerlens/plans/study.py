@@ -28,7 +28,7 @@ from offerlens.operators.features import FeatureRecipe, join_sources
 from offerlens.operators.labels import class_balance
 from offerlens.operators.preprocessing import Scaler
 from offerlens.operators.sampling import SEED, stratified_split
-from offerlens.operators.usage import attach_usage, usage_rollup
+from offerlens.operators.usage import usage_rollup
 from offerlens.sources.schemas import ACCOUNT, LABEL, SCHEMAS
 from offerlens.sources.stages import Stage, StageStore
 from offerlens.sources.tables import local_table, read_table, table_fingerprint
@@ -92,7 +92,7 @@ class Study:
         _, usage, contacts = self.sources
         rollup = usage.read()
         join = partial(join_sources, contracts, rollup, contacts.read())
-        joined, recipe = run_together(self.spark, [join, partial(FeatureRecipe.fit, attach_usage(contracts, rollup))])
+        joined, recipe = run_together(self.spark, [join, partial(FeatureRecipe.fit, contracts, rollup)])
         return joined, recipe
 
     @shared_property
