@@ -1,10 +1,13 @@
 """Streams give the batch results whatever the batch sizes, restarts and replays."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from offerlens.models.saved import UpsellModel
 from offerlens.plans.study import Study
+from offerlens.sources import stages
 from offerlens.sources.stages import Stage
 from offerlens.streaming import jobs, jobs_sql
 from offerlens.streaming.sinks import Pace
@@ -48,6 +51,15 @@ def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, store, monkeypat
     assert_same_rows(result, run_sql(getattr(jobs_sql, job.__name__.upper()), data_dir))
 
 
+def test_a_long_stream_merges_and_frees_its_folders(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(stages, "MAX_UPSERT_FOLDERS", 2)
+    monkeypatch.setattr(stages, "KEPT_COMMITS", 2)
+    data_dir = write_tables(tmp_path / "in", awkward_tables(), n_files=6)
+    result = jobs.stream_usage_features(spark, data_dir, store.root, FILE_BY_FILE)
+    assert_same_rows(result.toArrow(), run_sql(jobs_sql.STREAM_USAGE_FEATURES, data_dir))
+    assert len(list(Path(store.root, "live_usage_features").glob("_batch=*"))) == 2
+
+
 def test_landing_puts_every_row_in_the_target_or_in_quarantine(spark, tmp_path, store, monkeypatch):
     result, data_dir = run_in_parts(spark, jobs.stream_usage_landing, "monthly_usage", tmp_path, store, monkeypatch)
     assert_same_rows(result, run_sql(jobs_sql.STREAM_USAGE_LANDING, data_dir))
