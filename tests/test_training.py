@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from offerlens.models.saved import ModelNotFoundError, UpsellModel
-from offerlens.models.search import QUICK_GRID_SEARCH, QUICK_RANDOM_SEARCH, QUICK_TUNING_SEARCH
+from offerlens.models.search import QUICK_GRID_SEARCH, QUICK_RANDOM_SEARCH, QUICK_TUNING_SEARCH, Search
 from offerlens.models.stopping import STOPPING_TREES
 from offerlens.models.trainers import BoostedTrees
 from offerlens.plans import evaluation, training, tuning
@@ -155,6 +155,26 @@ def test_grid_search_ranks_every_candidate_and_refits_the_best(spark, sample_dir
     assert (settings["max_depth"], settings["learning_rate"]) == (best.max_depth, best.learning_rate)
 
 
+def test_a_stopped_search_goes_on_with_the_remaining_candidates(spark, sample_dir, shared, monkeypatch):
+    search = Search({"max_depth": (1, 2), "n_trees": (1,)}, n_folds=2)
+    fit, depths, lost = BoostedTrees.fit, [], {2}
+
+    def unreliable_fit(trainer, examples):
+        if trainer.max_depth in lost:
+            raise OSError("lost")
+        depths.append(trainer.max_depth)
+        return fit(trainer, examples)
+
+    monkeypatch.setattr(tuning, "CANDIDATES_PER_COMMIT", 1)
+    monkeypatch.setattr(BoostedTrees, "fit", unreliable_fit)
+    with pytest.raises(OSError, match="lost"):
+        tuning.random_search(spark, sample_dir, shared.root, search)
+    lost.clear()
+    ranking = tuning.random_search(spark, sample_dir, shared.root, search)
+    assert rows_of(ranking.select("max_depth", "place")) == [(1, 2), (2, 1)]
+    assert depths == [1, 1, 2, 2, 2]
+
+
 def test_random_search_reports_the_drawn_settings(spark, sample_dir, shared):
     search = replace(QUICK_RANDOM_SEARCH.narrowed(n_trees=(1, 2)), n_folds=2)
     ranking = tuning.random_search(spark, sample_dir, shared.root, search).select(*search.space)
