@@ -44,7 +44,7 @@ class LinearClassifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new folder."""
-        Files(spark, folder).create_text("model.json", json.dumps(asdict(self)))
+        Files(spark, folder).create("model.json", json.dumps(asdict(self)).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearClassifier:

@@ -19,6 +19,10 @@ class Files:
         """The root as an absolute path with its file system, which means the same to every reader."""
         return self._system.makeQualified(self._root).toString()
 
+    def uri(self) -> str:
+        """The qualified root with special characters escaped, for libraries that take a URI."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is anything at the root."""
         return self._system.exists(self._root)
@@ -50,12 +54,12 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small text file that appears whole or not at all. It must not exist yet."""
+    def create(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
         draft, target = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):

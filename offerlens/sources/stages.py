@@ -169,7 +169,7 @@ class Stage:
     def _commit(self, batch: str, folders: list[str], df: DataFrame | None = None, **extras) -> None:
         schema = None if df is None else df.schema.jsonValue()
         commit = Commit(batch, folders, schema, built_from=self._built_from, **extras)
-        self._files.create_text(_commit_file(commit), json.dumps(asdict(commit)))
+        self._files.create(_commit_file(commit), json.dumps(asdict(commit)).encode())
         self._own_commits.append(commit)
         if len(self._own_commits) > KEPT_COMMITS:
             self._drop_own_oldest()
