@@ -53,6 +53,11 @@ def summary_join(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return lookup_join(facts, summary, keys, how)
 
 
+def rows_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a cached batch. A small batch spares the table its shuffle."""
+    return summary_join(table, batch.select(quote(key)).distinct(), [key]).select(*map(quote, table.columns))
+
+
 def _frequent_values(df: DataFrame, value: str) -> list[int]:
     """The most frequent values in a probe of the rows. A miss costs balance, never a row of the join."""
     hits = df.select(*named(value=value)).sample(_PROBE_SHARE, seed=0).groupBy("value").count()

@@ -46,6 +46,10 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(path))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or folder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._path(name))

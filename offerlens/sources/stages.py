@@ -16,7 +16,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,8 +28,8 @@ from offerlens.sources.workspace import new_run_folder
 
 # A long run drops what it wrote itself this many commits ago, leaving slow readers time to finish.
 KEPT_COMMITS = 10
-# Upserts add a folder each; at this many the stage is rewritten as one.
-MAX_UPSERT_FOLDERS = 8
+# Upserts and appends add a folder each; at this many the small ones are merged.
+MAX_FOLDERS = 8
 
 _BATCH = "_batch"
 _STAGE_NAME = re.compile(r"[A-Za-z0-9]\w*", re.ASCII)
@@ -140,15 +140,28 @@ class Stage:
                 kept.append(folder)
         self._commit(batch, kept + [f"{_folder(batch)}/{name}" for name in sorted(written)], df)
 
-    def upsert(self, df: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, df: DataFrame, keys: Sequence[str], **details: object) -> None:
         """Make the rows of ``df``, one per key, the current ones. Most calls write only those rows."""
         head, batch = self.head(), self._new_batch()
         kept = head.folders if head else []
-        if len(kept) >= MAX_UPSERT_FOLDERS:
-            merged = self._scan(head).unionByName(df.withColumn(_BATCH, F.lit(batch)))
-            df, kept = _latest(merged, keys).drop(_BATCH), []
+        if len(kept) >= MAX_FOLDERS:
+            n_merged = self._n_to_merge(kept)
+            older = self._scan(replace(head, folders=kept[-n_merged:]))
+            merged = older.unionByName(df.withColumn(_BATCH, F.lit(batch)))
+            df, kept = (_latest(merged, keys) if keys else merged.hint("rebalance")).drop(_BATCH), kept[:-n_merged]
         df.write.parquet(self._location(batch))
-        self._commit(batch, [*kept, _folder(batch)], df, keys=list(keys))
+        self._commit(batch, [*kept, _folder(batch)], df, keys=list(keys), details=details)
+
+    def append(self, df: DataFrame, **details: object) -> None:
+        """Add the rows of ``df``. Most calls write only those rows."""
+        self.upsert(df, (), **details)
+
+    def _n_to_merge(self, folders: Sequence[str]) -> int:
+        """The two newest folders are merged, and an older one only once the newer ones have reached half its size."""
+        sizes, count = [self._files.size(folder) for folder in reversed(folders)], 2
+        while count < len(sizes) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        return count
 
     def _scan(self, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add(_BATCH, "string")

@@ -16,6 +16,9 @@ from offerlens.sources.files import Files
 from offerlens.sources.schemas import BILLING_MONTH, RAW_TABLES, SCHEMAS
 from offerlens.sources.stages import Stage, StageStore
 
+# By default Spark silently skips a file that is a week older than the newest, as a restored or moved one can be.
+_ANY_FILE_AGE = "3650000d"
+
 
 class SchemaError(ValueError):
     """A source table lacks a declared column or stores it with another type."""
@@ -53,14 +56,19 @@ def read_scores(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a source table as a stream of the files that are, or later arrive, in its folder."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(_ddl(name))
+    if Files(spark, path).has_data():
+        _check_schema(spark.read.parquet(path), name, path)
+    return file_stream(spark, path, _ddl(name), files_per_batch)
+
+
+def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a Parquet file or folder. Every file is read once, however old its modification time is."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = Files(spark, path)
-    if files.has_data():
-        _check_schema(spark.read.parquet(path), name, path)
     # The file source accepts folders and patterns only, so a single file is named by a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet" if files.is_file() else path)
+    folder, slash, name = path.rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{name}}}" if Files(spark, path).is_file() else path)
 
 
 def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -7,17 +7,22 @@ writes come months late and must still count, so state is kept per key rather th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens import presets
 from offerlens.functions import finite, is_finite, named
 from offerlens.models.saved import UpsellModel
 from offerlens.operators import contacts, metrics, segments, usage
+from offerlens.operators.joins import rows_for
 from offerlens.plans.study import Study
 from offerlens.plans.training import scoring_model
 from offerlens.sources.schemas import ACCOUNT, CUSTOMER, LABEL
 from offerlens.sources.stages import Stage, StageStore
 from offerlens.sources.tables import local_table, read_stream, read_table
+from offerlens.sources.workspace import cached
 from offerlens.streaming.copies import drop_copies
 from offerlens.streaming.sinks import Pace, batch_sink, file_sink, upsert_sink
 
@@ -35,7 +40,7 @@ def stream_usage_landing(
     target, quarantine = f"{root}/landed_usage", f"{root}/landing_quarantine"
     usable, unusable = usage.split_by_billing_date(read_stream(spark, data_dir, "monthly_usage", pace.files_per_batch))
     dated = usable.select("*", *named(day_dt="date(loaded_at)"))
-    pace.run(file_sink(dated, target, ["day_dt"]), file_sink(unusable, quarantine))
+    pace.run(spark, file_sink(dated, target, ["day_dt"]), file_sink(unusable, quarantine))
     landed = spark.read.schema(dated.schema).parquet(target)
     return landed.groupBy("day_dt", "billing_date").agg(*named(n_rows="count(*)", total_gb=usage.TOTAL_GB))
 
@@ -46,8 +51,16 @@ def stream_usage_features(
     """Keep each contract's mean data use and allowance ratio current in the stage ``live_usage_features``."""
     readings = read_stream(spark, data_dir, "monthly_usage", pace.files_per_batch).where(is_finite("used_gb"))
     allowances = read_table(spark, data_dir, "contracts").select(ACCOUNT, "available_gb")
-    features = usage.attach_usage(allowances, usage.usage_rollup(readings), "inner").drop("available_gb")
-    return _keep_current(features, [ACCOUNT], "live_usage_features", output_dir, pace)
+
+    @contextmanager
+    def with_allowances(rollup: DataFrame) -> Iterator[DataFrame]:
+        with cached(rollup):
+            yield usage.attach_usage(rows_for(allowances, rollup, ACCOUNT), rollup, "inner").drop("available_gb")
+
+    stage = StageStore(spark, output_dir).stage("live_usage_features")
+    pace.run(spark, upsert_sink(usage.usage_rollup(readings), stage, [ACCOUNT], with_allowances))
+    columns = {ACCOUNT: "bigint", "n_readings": "bigint", "used_gb_avg": "double", "usage_to_available_ratio": "double"}
+    return _stored(stage, columns)
 
 
 def stream_interaction_features(
@@ -98,15 +111,20 @@ def stream_score_contracts(
     saved = study.store.stage("scoring_model")
     model = UpsellModel.load(saved if saved.head() else scoring_model(study))
     rollup, contact_features = study.usage.read(), study.contacts.read()
+
+    @contextmanager
+    def scored(batch: DataFrame) -> Iterator[DataFrame]:
+        with cached(batch):
+            yield model.predict(batch, rows_for(rollup, batch, ACCOUNT), rows_for(contact_features, batch, CUSTOMER))
+
     predictions = study.store.stage("live_predictions")
-    arriving = read_stream(spark, data_dir, "contracts", pace.files_per_batch)
-    pace.run(batch_sink(arriving, predictions, lambda batch: model.predict(batch, rollup, contact_features)))
+    pace.run(spark, batch_sink(read_stream(spark, data_dir, "contracts", pace.files_per_batch), predictions, scored))
     return _stored(predictions, {ACCOUNT: "bigint", "score": "double", "predicted": "int"})
 
 
 def _keep_current(aggregates: DataFrame, keys: list[str], name: str, output_dir: str | None, pace: Pace) -> DataFrame:
     stage = StageStore(aggregates.sparkSession, output_dir).stage(name)
-    pace.run(upsert_sink(aggregates, stage, keys))
+    pace.run(stage.spark, upsert_sink(aggregates, stage, keys))
     return _stored(stage, dict(aggregates.dtypes))
 
 

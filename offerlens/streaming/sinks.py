@@ -6,14 +6,29 @@ Spark replays the last micro-batch after a stop. Each sink makes such a replay h
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from offerlens.session import overriding
 from offerlens.sources.stages import Stage
 
+# A context manager, so that it can hold caches or scratch tables until the rows that it gives are written.
+Transform = Callable[[DataFrame], AbstractContextManager[DataFrame]]
+
+_STORE = "spark.sql.streaming.stateStore"
+# State per account, customer or text outgrows the heap-based default store. RocksDB keeps it on disk; all its
+# instances on an executor share one memory budget and reserve no disk ahead of need.
+_STATE_ON_DISK = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,13 +41,18 @@ class Pace:
     files_per_batch: int = 10_000
     every: str | None = None
 
-    def run(self, *writers: DataStreamWriter) -> None:
-        """Run queries side by side until all have ended. If one fails, the others are stopped."""
+    def run(self, spark: SparkSession, *writers: DataStreamWriter) -> None:
+        """Run queries side by side until all have ended. If one fails, the others are stopped.
+
+        They keep their state in RocksDB unless the session names another store.
+        """
+        unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         running = []
         try:
-            for writer in writers:
-                running.append(writer.trigger(**trigger).start())
+            with overriding(spark, unset):
+                for writer in writers:
+                    running.append(writer.trigger(**trigger).start())
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
@@ -40,22 +60,32 @@ class Pace:
                 query.stop()
 
 
-def upsert_sink(aggregates: DataFrame, stage: Stage, keys: Sequence[str]) -> DataStreamWriter:
-    """Keep a stage at one current row per key of a streaming aggregate.
+def upsert_sink(
+    aggregates: DataFrame, stage: Stage, keys: Sequence[str], transform: Transform = nullcontext
+) -> DataStreamWriter:
+    """Keep a stage at one current row per key of a streaming aggregate, after a batch ``transform``.
 
     A micro-batch carries the new totals of the keys it touched, not increments, so a replay only
     writes the same totals again.
     """
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda batch, _: stage.upsert(batch, keys))
-    return _checkpointed(writer, stage.path)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        with transform(batch) as rows:
+            stage.upsert(rows, keys)
+
+    return _checkpointed(aggregates.writeStream.outputMode("update").foreachBatch(upsert), stage.path)
 
 
-def batch_sink(stream: DataFrame, stage: Stage, transform: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
-    """Append each micro-batch, after a batch ``transform``, as a partition that a replay replaces."""
+def batch_sink(stream: DataFrame, stage: Stage, transform: Transform) -> DataStreamWriter:
+    """Append each micro-batch after a batch ``transform``, unless the stage shows that it is a replay."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch).withColumn("micro_batch", F.lit(batch_id).cast("bigint"))
-        stage.replace_partitions(rows, "micro_batch")
+        if batch_id <= stage.details().get("micro_batch", -1):
+            # Stateful operators commit their state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with transform(batch) as rows:
+            stage.append(rows, micro_batch=batch_id)
 
     return _checkpointed(stream.writeStream.foreachBatch(append), stage.path)
 

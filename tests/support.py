@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -38,13 +40,16 @@ def failing(df: DataFrame) -> DataFrame:
     return df.where(f"raise_error(concat('lost at ', {df.columns[0]})) IS NULL")
 
 
-def add_file(data_dir: Path, table: str, rows: Iterable[Sequence]) -> None:
-    """Add one Parquet file to a source table's folder."""
+def add_file(data_dir: Path, table: str, rows: Iterable[Sequence], age_days: int = 0) -> Path:
+    """Add one Parquet file to a source table's folder, last modified so many days ago."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in SCHEMAS[table].items()])
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    path, modified = folder / f"part-{len(list(folder.iterdir())):03d}.parquet", time.time() - age_days * 86_400
+    pq.write_table(content, path)
+    os.utime(path, (modified, modified))
+    return path
 
 
 def write_tables(data_dir: Path, tables: Mapping[str, Sequence[Sequence]], n_files: int = 1) -> str:

@@ -84,7 +84,7 @@ def test_a_stage_is_rebuilt_only_when_an_input_changes(spark, store):
 
 
 def test_upserts_keep_one_row_per_key_through_a_rewrite(spark, store, monkeypatch):
-    monkeypatch.setattr(stages, "MAX_UPSERT_FOLDERS", 2)
+    monkeypatch.setattr(stages, "MAX_FOLDERS", 2)
     stage, expected = store.stage("t"), {}
     for batch in [{"a": 1, None: 1}, {"a": 2, "b": 2}, {None: 3}, {}, {"b": 5}]:
         stage.upsert(frame(spark, "k string, v int", batch.items()), ["k"])
@@ -93,6 +93,18 @@ def test_upserts_keep_one_row_per_key_through_a_rewrite(spark, store, monkeypatc
         assert len(stage.locations()) <= 2
 
 
+@pytest.mark.parametrize("keys", [["id"], []])
+def test_small_changes_are_merged_with_each_other_and_leave_a_large_base_alone(spark, store, monkeypatch, keys):
+    monkeypatch.setattr(stages, "MAX_FOLDERS", 3)
+    stage = store.stage("t")
+    stage.upsert(spark.range(100_000), keys)
+    [base] = stage.locations()
+    for number in range(5):
+        stage.upsert(spark.range(number, number + 1, numPartitions=1), keys)
+        assert stage.locations()[0] == base and len(stage.locations()) <= 3
+    assert stage.read().count() == (100_000 if keys else 100_005)
+
+
 def test_a_long_run_frees_its_own_files_and_no_others(spark, store, monkeypatch):
     monkeypatch.setattr(stages, "KEPT_COMMITS", 2)
     store.write("t", spark.range(1))

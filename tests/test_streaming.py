@@ -18,7 +18,10 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 def run_in_parts(spark, job, source, tmp_path, store, monkeypatch, write=None):
-    """Deliver a source in three parts. With ``write``, the job dies just after that method stored the second."""
+    """Deliver a source in three parts, the last dated 30 days back as a restored file would be.
+
+    With ``write``, the job dies just after that method stored the second.
+    """
     tables = awkward_tables()
     first, second, third = (tables[source][i::3] for i in range(3))
     data_dir = write_tables(tmp_path / "in", tables | {source: first})
@@ -26,14 +29,14 @@ def run_in_parts(spark, job, source, tmp_path, store, monkeypatch, write=None):
     add_file(tmp_path / "in", source, second)
     if write is not None:
 
-        def write_and_die(stage, *args):
-            write(stage, *args)
+        def write_and_die(stage, *args, **details):
+            write(stage, *args, **details)
             raise OSError("lost")
 
         with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="lost"):
             broken.setattr(Stage, write.__name__, write_and_die)
             job(spark, data_dir, store.root)
-    add_file(tmp_path / "in", source, third)
+    add_file(tmp_path / "in", source, third, age_days=30)
     return job(spark, data_dir, store.root, FILE_BY_FILE).toArrow(), data_dir
 
 
@@ -52,7 +55,7 @@ def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, store, monkeypat
 
 
 def test_a_long_stream_merges_and_frees_its_folders(spark, tmp_path, store, monkeypatch):
-    monkeypatch.setattr(stages, "MAX_UPSERT_FOLDERS", 2)
+    monkeypatch.setattr(stages, "MAX_FOLDERS", 2)
     monkeypatch.setattr(stages, "KEPT_COMMITS", 2)
     data_dir = write_tables(tmp_path / "in", awkward_tables(), n_files=6)
     result = jobs.stream_usage_features(spark, data_dir, store.root, FILE_BY_FILE)
@@ -60,6 +63,16 @@ def test_a_long_stream_merges_and_frees_its_folders(spark, tmp_path, store, monk
     assert len(list(Path(store.root, "live_usage_features").glob("_batch=*"))) == 2
 
 
+def test_state_is_kept_in_rocksdb_unless_the_session_names_a_store(spark, awkward_dir, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    on_heap = spark.newSession()
+    on_heap.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    for session, kind in [(spark, "changelog"), (on_heap, "delta")]:
+        jobs.stream_segment_rates(session, awkward_dir, str(tmp_path / kind))
+        assert list((tmp_path / kind).rglob(f"1.{kind}"))
+    assert spark.conf.get(setting, None) is None
+
+
 def test_landing_puts_every_row_in_the_target_or_in_quarantine(spark, tmp_path, store, monkeypatch):
     result, data_dir = run_in_parts(spark, jobs.stream_usage_landing, "monthly_usage", tmp_path, store, monkeypatch)
     assert_same_rows(result, run_sql(jobs_sql.STREAM_USAGE_LANDING, data_dir))
@@ -69,7 +82,7 @@ def test_landing_puts_every_row_in_the_target_or_in_quarantine(spark, tmp_path,
 
 def test_streamed_scores_equal_batch_scores_of_the_same_model(spark, tmp_path, store, monkeypatch):
     job = jobs.stream_score_contracts
-    result, data_dir = run_in_parts(spark, job, "contracts", tmp_path, store, monkeypatch, Stage.replace_partitions)
+    result, data_dir = run_in_parts(spark, job, "contracts", tmp_path, store, monkeypatch, Stage.append)
     study, saved = Study(spark, data_dir, store.root), store.stage("scoring_model")
     in_batch = UpsellModel.load(saved).predict(study.table("contracts"), study.usage.read(), study.contacts.read())
     assert saved.head().number == 1
@@ -91,5 +104,5 @@ def test_one_failing_query_stops_its_companions(spark, tmp_path):
         return ticks.writeStream.foreachBatch(action).option("checkpointLocation", str(tmp_path / name))
 
     with pytest.raises(StreamingQueryException):
-        Pace(every="1 second").run(writer("healthy", lambda *_: None), writer("failing", lambda *_: 1 / 0))
+        Pace(every="1 second").run(spark, writer("healthy", lambda *_: None), writer("failing", lambda *_: 1 / 0))
     assert not spark.streams.active
