@@ -6,11 +6,24 @@ text) and ``pages`` (page_id, url, html), each the Parquet file or folder ``<dat
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import licenses, sentence_pieces, warc
+from offerlens.llm import (
+    decontamination,
+    exact_dedup,
+    licenses,
+    near_dedup,
+    quality,
+    repeats,
+    sentence_pieces,
+    toxicity,
+    warc,
+)
 from offerlens.llm.corpus import tokenizer_file
+from offerlens.llm.labelled import in_fold
 from offerlens.sources.tables import table_path
 from offerlens.sources.workspace import new_run_folder
 
@@ -18,11 +31,76 @@ PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_RANKS = "byte_bpe_50k.tiktoken"
 
 
+@dataclass(frozen=True)
+class LabelTask:
+    """A column of ``labels``, the fold of ids that training never sees, and the score from which label 1 is given."""
+
+    column: str
+    held_out_fold: int
+    n_folds: int
+    threshold: float
+
+    def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """``doc_id, label`` outside the held-out fold."""
+        labels = corpus_table(spark, data_dir, "labels").select("doc_id", F.col(self.column).alias("label"))
+        return labels.where(~in_fold(self.held_out_fold, self.n_folds))
+
+    def report(self, scores: DataFrame) -> DataFrame:
+        """``doc_id, held_out, score, predicted``."""
+        held_out, predicted = in_fold(self.held_out_fold, self.n_folds), F.col("score") >= self.threshold
+        return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.cast("int").alias("predicted"))
+
+
+QUALITY = LabelTask("quality", held_out_fold=1, n_folds=3, threshold=0.5)
+TOXICITY = LabelTask("toxic", held_out_fold=2, n_folds=4, threshold=0.3)
+
+
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read one of the tables."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels outside a held-out quarter of the ids."""
+    docs = corpus_table(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, TOXICITY.training_labels(spark, data_dir))
+    return TOXICITY.report(toxicity.score_toxicity(docs, model))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, learned from the labels outside a held-out third of the ids."""
+    docs = corpus_table(spark, data_dir)
+    model = quality.fit_quality(docs, QUALITY.training_labels(spark, data_dir))
+    return QUALITY.report(quality.score_quality(docs, model))
+
+
+def exact_copies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For each document the one that stays among its exact copies. With the same ``output_dir``, only new files are read."""
+    groups = exact_dedup.copy_groups(exact_dedup.track_copies(spark, table_path(data_dir, "documents"), output_dir))
+    return groups.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_dedup.near_duplicate_classes(corpus_table(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is covered by 200-byte strings that occur again, and a digest of the rest."""
+    return repeats.remove_repeats(corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that each document holds, verbatim or reworded."""
+    return decontamination.find_contamination(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences that each document consists of or carries as a line."""
     return licenses.scan_licenses(corpus_table(spark, data_dir))
@@ -30,10 +108,14 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document: its number of ids, and digests of the ids and of the decoded text."""
+    return piece_digests(corpus_table(spark, data_dir), tokenizer_dir).drop("packed_ids")
+
+
+def piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256, packed_ids`` of each document."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    decoded = sentence_pieces.decode(sentence_pieces.encode(corpus_table(spark, data_dir), model), model)
-    return decoded.select(
-        "doc_id", "n_tokens", F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    return sentence_pieces.decode(sentence_pieces.encode(docs, model), model).selectExpr(
+        "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256", "packed_ids"
     )
 
 

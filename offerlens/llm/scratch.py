@@ -32,10 +32,17 @@ def stored(df: DataFrame, path: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Store]:
-    """Give a function like :func:`stored` whose tables are removed when the block ends."""
-    root = new_run_folder(spark)
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Give a new shared folder that is removed when the block ends."""
+    folder = new_run_folder(spark)
     try:
-        yield lambda df: stored(df, f"{root}/{uuid.uuid4().hex}")
+        yield folder
     finally:
-        Files(spark, root).remove(".")
+        Files(spark, folder).remove(".")
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like :func:`stored` whose tables are removed when the block ends."""
+    with scratch_folder(spark) as folder:
+        yield lambda df: stored(df, f"{folder}/{uuid.uuid4().hex}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import threading
 import weakref
 import zipfile
@@ -25,6 +26,7 @@ SLICE_BYTES = 2**19
 
 Columns = Sequence[Sequence]
 
+_SUMS_PER_TASK = 8
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
@@ -48,6 +50,24 @@ def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema:
     return map_partitions(df, lambda batches: map(work, slices(batches, by)), schema)
 
 
+def sum_over_texts(df: DataFrame, work: Callable[[Iterator[list[str]]], np.ndarray]) -> np.ndarray:
+    """Add up the arrays, all of one shape, that ``work`` makes from the slices of ``text`` in each partition.
+
+    They meet in a tree of tasks, so that neither a task nor the caller receives more than a few of them.
+    """
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        yield [[work(batch["text"].to_pylist() for batch in slices(batches)).tobytes()]]
+
+    nothing = work(iter(()))
+    shape, dtype = nothing.shape, nothing.dtype
+    parts = map_partitions(df.select("text"), partial_sum, "total binary").rdd
+    if not parts.getNumPartitions():
+        return nothing
+    depth = max(1, math.ceil(math.log(parts.getNumPartitions(), _SUMS_PER_TASK)))
+    return parts.map(lambda row: np.frombuffer(row.total, dtype).reshape(shape)).treeReduce(np.add, depth)
+
+
 def slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``SLICE_BYTES`` in the column ``by``, plus one whole row."""
     for batch in batches:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Sequence
-from functools import cache, cached_property, lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 
@@ -80,11 +80,6 @@ class Words:
         self.bounds = np.searchsorted(self.starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
         self.counts = np.diff(self.bounds)
 
-    @cached_property
-    def owners(self) -> np.ndarray:
-        """The text of each word."""
-        return owners(self.counts)
-
     def of(self, text: int) -> np.ndarray:
         """The word hashes of one text."""
         return self.hashes[self.bounds[text] : self.bounds[text + 1]]
