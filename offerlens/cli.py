@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or generate tables to try them on."""
+"""The command line: list the jobs, or run one."""
 
 from __future__ import annotations
 
@@ -21,7 +21,6 @@ from offerlens.plans import (
     features,
     sampling,
     segments,
-    synthesis,
     training,
     tuning,
 )
@@ -31,7 +30,7 @@ from offerlens.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
 
-_BATCH = (exploration, segments, billing, features, sampling, training, tuning, evaluation, campaigns, synthesis)
+_BATCH = (exploration, segments, billing, features, sampling, training, tuning, evaluation, campaigns)
 _FULL_SEARCHES = (
     (search.QUICK_GRID_SEARCH, search.GRID_SEARCH),
     (search.QUICK_RANDOM_SEARCH, search.RANDOM_SEARCH),
@@ -96,30 +95,20 @@ def _run(args: argparse.Namespace) -> None:
     result.show(args.show, truncate=40)
 
 
-def _generate(args: argparse.Namespace) -> None:
-    synthesis.write_synthetic_tables(start_session(args.local_cores), args.output, args.contracts)
-
-
 def _parser() -> argparse.ArgumentParser:
-    writing = argparse.ArgumentParser(add_help=False)
-    writing.add_argument("--output", required=True, help="the folder for the stages; reuse it to resume")
-    writing.add_argument("--local-cores", type=int, metavar="N", help="run on this machine with so many cores")
-
     parser = argparse.ArgumentParser(prog="offerlens", description="Customer propensity analytics on Spark.")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
-    run = commands.add_parser("run", parents=[writing], help="run one job")
+    run = commands.add_parser("run", help="run one job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=list(find_jobs()), metavar="JOB")
     run.add_argument("--input", required=True, help="the folder with the source tables")
+    run.add_argument("--output", required=True, help="the folder for the stages; reuse it to resume")
+    run.add_argument("--local-cores", type=int, metavar="N", help="run on this machine with so many cores")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting of the job")
     run.add_argument("--full-search", action="store_true", help="search all settings, not only the first-look ones")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-
-    generate = commands.add_parser("generate", parents=[writing], help="write synthetic source tables")
-    generate.set_defaults(command=_generate)
-    generate.add_argument("--contracts", type=int, default=100_000, metavar="N", help="the size of the customer base")
     return parser
 
 

@@ -6,6 +6,7 @@ import pytest
 from offerlens import cli
 from offerlens.models.search import GRID_SEARCH
 from offerlens.models.trainers import BoostedTrees
+from tests.support import assert_same_rows
 
 JOBS = cli.find_jobs()
 
@@ -37,7 +38,7 @@ def test_a_result_is_stored_under_the_name_of_its_job(tiny_dir, store, capsys):
     assert "rating_account_id" in capsys.readouterr().out
 
 
-def test_generated_tables_serve_as_input(store):
-    cli.main(["generate", "--output", store.root, "--contracts", "300"])
+def test_loaded_tables_serve_as_input(spark, tiny_dir, store):
+    cli.main(["run", "load_source_tables", "--input", tiny_dir, "--output", store.root])
     cli.main(["run", "attach_usage", "--input", store.root, "--output", store.root])
-    assert [row.n_readings for row in store.read("attach_usage").collect()] == [4] * 300
+    assert_same_rows(store.read("attach_usage").toArrow(), JOBS["attach_usage"](spark, tiny_dir).toArrow())

@@ -74,14 +74,10 @@ def test_draws_follow_their_distributions_independently(spark):
         *named(
             u=draws.uniform("u"),
             other_seed=Draws("id", seed=2).uniform("u"),
-            die=draws.integer("die", 1, 6),
-            height=draws.normal("height", 170, 10),
-            pick=draws.choice("pick", ["0", "1"], [3, 1]),
+            coin=draws.bernoulli("coin", 0.25),
             never=draws.bernoulli("never", 0.0),
         )
     )
     table = drawn.toArrow().to_pandas()
-    assert table.mean().tolist() == pytest.approx([0.5, 0.5, 3.5, 170, 0.25, 0], rel=0.02)
-    assert table.height.std() == pytest.approx(10, rel=0.02)
-    assert set(table.die) == {1, 2, 3, 4, 5, 6}
+    assert table.mean().tolist() == pytest.approx([0.5, 0.5, 0.25, 0], rel=0.02)
     assert table.drop(columns="never").corr().u.drop("u").abs().max() < 0.015
