@@ -6,6 +6,7 @@ applying a change a second time leaves the content as it is.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from offerlens.operators.usage import READING, split_by_billing_date, with_mean_
 from offerlens.sources.schemas import ACCOUNT
 from offerlens.sources.stages import Stage
 
+_ROLLUP_TERMS = {"n_rows": "1L", "n_readings": f"bigint({READING} IS NOT NULL)", "total_gb": f"coalesce({READING}, 0D)"}
+
 
 def refresh_window(
     target: Stage, source: DataFrame, start: date = date.min, end: date | None = None, column: str = "day_dt"
@@ -31,27 +34,35 @@ def refresh_window(
     def in_range(day: str) -> bool:
         return start <= date.fromisoformat(day) and (end is None or date.fromisoformat(day) < end)
 
-    target.replace_partitions(rows, column, clear=in_range)
+    target.replace_partitions(rows.hint("rebalance", quote(column)), column, clear=in_range)
     return target.read()
 
 
-def merge_rollup(rollup: Stage, delivery: DataFrame, delivery_id: str) -> DataFrame:
-    """Add a delivery of usage rows to the stored per-account sums, unless that id was already merged.
+def merged_deliveries(rollup: Stage) -> set[str]:
+    """The ids of the deliveries that the stored sums consist of."""
+    return set(rollup.details().get("deliveries", ()))
+
+
+def merge_rollup(rollup: Stage, delivery: DataFrame, *delivery_ids: str) -> DataFrame:
+    """Add the usage rows of one or more deliveries to the stored per-account sums, unless they are already in.
 
-    ``merge_action`` tells what the latest merged delivery did to each account. The merged ids are
-    committed together with the sums, so the two cannot disagree after a stop. If the stage was opened
-    with other inputs than it was built from, the sums start again from nothing.
+    ``merge_action`` tells what the latest merge did to each account. The merged ids are committed
+    together with the sums, so the two cannot disagree after a stop.
     """
-    merged_ids, stored = (rollup.details()["deliveries"], rollup.read()) if rollup.is_current() else ([], None)
-    if delivery_id in merged_ids:
+    merged, stored = merged_deliveries(rollup), rollup.read()
+    if stored is not None and merged.issuperset(delivery_ids):
         return stored
-    terms = {"n_rows": "1L", "n_readings": f"bigint({READING} IS NOT NULL)", "total_gb": f"coalesce({READING}, 0D)"}
-    rows = delivery.select(ACCOUNT, *named(**terms, is_new="true"))
+    if repeated := merged.intersection(delivery_ids):
+        raise ValueError(f"some of these deliveries were merged before, such as {min(repeated)}")
+    rows = _rollup_terms(delivery, is_new="true")
     if stored is not None:
-        rows = rows.unionByName(stored.select(ACCOUNT, *terms, *named(is_new="false")))
-    action = case([("min(is_new)", "'inserted'"), ("max(is_new)", "'updated'")], "'unchanged'")
-    sums = rows.groupBy(ACCOUNT).agg(*named(**{name: f"sum({name})" for name in terms}, merge_action=action))
-    return rollup.write(with_mean_use(sums), lambda: {"deliveries": [*merged_ids, delivery_id]})
+        rows = rows.unionByName(stored.select(ACCOUNT, *_ROLLUP_TERMS, *named(is_new="false")))
+    return _write_rollup(rollup, rows, merged.union(delivery_ids))
+
+
+def rebuild_rollup(rollup: Stage, usage: DataFrame, is_new: str, delivery_ids: Iterable[str]) -> DataFrame:
+    """Replace the stored sums in one commit. The rows that pass ``is_new`` count as the latest delivery."""
+    return _write_rollup(rollup, _rollup_terms(usage, is_new), delivery_ids)
 
 
 def upsert_usage(target: Stage, quarantine: Stage, delivery: DataFrame, delivery_id: str) -> DataFrame:
@@ -70,6 +81,16 @@ def upsert_usage(target: Stage, quarantine: Stage, delivery: DataFrame, delivery
     return target.read()
 
 
+def _rollup_terms(usage: DataFrame, is_new: str) -> DataFrame:
+    return usage.select(ACCOUNT, *named(**_ROLLUP_TERMS, is_new=is_new))
+
+
+def _write_rollup(rollup: Stage, terms: DataFrame, delivery_ids: Iterable[str]) -> DataFrame:
+    action = case([("min(is_new)", "'inserted'"), ("max(is_new)", "'updated'")], "'unchanged'")
+    sums = terms.groupBy(ACCOUNT).agg(*named(**{name: f"sum({name})" for name in _ROLLUP_TERMS}, merge_action=action))
+    return rollup.write(with_mean_use(sums), lambda: {"deliveries": sorted(delivery_ids)})
+
+
 def _upsert_dated(target: Stage, usable: DataFrame) -> None:
     keys = [ACCOUNT, "billing_date"]
     rows = usable.select(*keys, "loaded_at", *named(used_gb=READING), "has_used_roaming")
@@ -78,4 +99,4 @@ def _upsert_dated(target: Stage, usable: DataFrame) -> None:
         touched = [row.billing_date for row in rows.select("billing_date").distinct().collect()]
         rows = rows.unionByName(stored.where(is_in("billing_date", touched)))
     winners = rows.groupBy(*keys).agg(*named(winner="max(struct(loaded_at, used_gb, has_used_roaming))"))
-    target.replace_partitions(winners.select(*keys, "winner.*"), "billing_date")
+    target.replace_partitions(winners.select(*keys, "winner.*").hint("rebalance", "billing_date"), "billing_date")

@@ -13,7 +13,7 @@ from offerlens.functions import literal, named, quote
 from offerlens.operators import incremental, usage
 from offerlens.sources.schemas import ACCOUNT, BILLING_MONTH, RAW_TABLES
 from offerlens.sources.stages import StageStore
-from offerlens.sources.tables import cleaned, local_table, read_table, table_fingerprint
+from offerlens.sources.tables import cleaned, local_table, read_table, table_files
 
 
 def load_source_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,12 +86,24 @@ def merge_usage_rollup(
 ) -> DataFrame:
     """Build the stage ``running_usage_rollup`` from the rows issued before ``cutoff``, then merge in the rest.
 
-    The sums equal those of a full rebuild, and ``merge_action`` tells what the later delivery changed.
+    The sums equal those of a full rebuild, and ``merge_action`` tells what the latest merge changed.
+    The stage records which files it holds, so a later run reads only the new ones. If a merged file was
+    changed or removed, the sums are rebuilt. Either way the stored table is replaced in a single commit.
     """
-    source = table_fingerprint(spark, data_dir, "monthly_usage")
-    rollup = StageStore(spark, output_dir).stage("running_usage_rollup", source, cutoff)
-    for delivery_id, delivery in _deliveries(spark, data_dir, cutoff).items():
-        incremental.merge_rollup(rollup, delivery, delivery_id)
+    rollup, files = StageStore(spark, output_dir).stage("running_usage_rollup"), table_files(spark, data_dir, "monthly_usage")
+    read, is_late = partial(read_table, spark, data_dir, "monthly_usage"), f"loaded_at >= {literal(cutoff)}"
+    # Each file counts as two deliveries: its rows from before the cutoff, and the others.
+    early, late = ({f"{token} {side} {cutoff}": path for token, path in files.items()} for side in ("before", "since"))
+    if rollup.head() is None:
+        incremental.merge_rollup(rollup, read(list(early.values())).where(f"NOT {is_late}"), *early)
+
+    merged = incremental.merged_deliveries(rollup)
+    if merged <= {*early, *late}:
+        new_early, new_late = (read([path for name, path in side.items() if name not in merged]) for side in (early, late))
+        delivery = new_early.where(f"NOT {is_late}").unionByName(new_late.where(is_late))
+        incremental.merge_rollup(rollup, delivery, *{*early, *late} - merged)
+    else:
+        incremental.rebuild_rollup(rollup, read(list(files.values())), is_late, [*early, *late])
     return rollup.read().select(ACCOUNT, "n_rows", "n_readings", "used_gb_avg", "merge_action")
 
 

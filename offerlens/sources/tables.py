@@ -29,12 +29,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one source table as delivered. Columns that are not declared are left out."""
+def read_table(spark: SparkSession, data_dir: str, name: str, files: Sequence[str] | None = None) -> DataFrame:
+    """Read a source table as delivered, or some of its :func:`table_files`. Undeclared columns are left out."""
+    if files is not None and not files:
+        return local_table(spark, [], SCHEMAS[name])
     stage, path = _stand_in(spark, data_dir, name), table_path(data_dir, name)
     if stage is None:
-        _check_schema(spark.read.parquet(path), name, path)
-        return spark.read.schema(_ddl(name)).parquet(path)
+        _check_schema(spark.read.parquet(*files or [path]), name, path)
+        return spark.read.schema(_ddl(name)).parquet(*files or [path])
     table = stage.read()
     if (BILLING_MONTH, "date") in table.dtypes:
         table = table.withColumn(BILLING_MONTH, F.expr(f"string({BILLING_MONTH})"))
@@ -75,11 +77,19 @@ def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
     """A token that changes whenever a file of the table is added, removed or rewritten. No data is read."""
     if stage := _stand_in(spark, data_dir, name):
         return f"{name}:{stage.head().batch}"
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
-    n_files, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    summary = "count(*)", "bit_xor(xxhash64(path, length, modificationTime))"
+    n_files, digest = _listing(spark, data_dir, name).selectExpr(*summary).first()
     return f"{name}:{n_files}:{digest}"
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """The path of each file of a table, under a token that changes if it is rewritten. A stage is one file."""
+    if stage := _stand_in(spark, data_dir, name):
+        return {stage.head().batch: stage.path}
+    token = "md5(concat_ws(' ', path, length, unix_millis(modificationTime)))"
+    return dict(_listing(spark, data_dir, name).selectExpr(token, "path").collect())
+
+
 def cleaned(table: DataFrame) -> DataFrame:
     """Turn NaN and infinities into null, and the billing month into a date. Nothing else changes."""
     changes = {name: finite(quote(name)) for name, kind in table.dtypes if kind in ("double", "float")}
@@ -100,6 +110,10 @@ def _ddl(name: str) -> str:
     return ", ".join(f"{quote(column)} {kind}" for column, kind in SCHEMAS[name].items())
 
 
+def _listing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+
+
 def _stand_in(spark: SparkSession, data_dir: str, name: str) -> Stage | None:
     if Files(spark, table_path(data_dir, name)).exists():
         return None

@@ -1,4 +1,6 @@
-from datetime import date
+import os
+from contextlib import suppress
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -6,6 +8,7 @@ import pytest
 from offerlens.operators.incremental import merge_rollup, refresh_window, upsert_usage
 from offerlens.plans import billing, billing_sql
 from offerlens.plans.shared_sql import CLEAN_USAGE
+from offerlens.sources.stages import Stage
 from offerlens.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.support import add_file, assert_same_rows, failing, frame, rows_of, run_sql
@@ -72,11 +75,53 @@ def test_an_upsert_rewrites_only_the_dates_it_delivers(store, deliveries):
     assert files_of(target, MAY) != may
 
 
-def test_the_rollup_job_does_not_miss_rows_added_to_its_source(spark, tmp_path, store):
-    for part in (0, 1):
-        add_file(tmp_path, "monthly_usage", awkward_tables()["monthly_usage"][part::2])
-        rollup = billing.merge_usage_rollup(spark, str(tmp_path), store.root)
-    assert sum(row.n_rows for row in rollup.collect()) == len(awkward_tables()["monthly_usage"])
+def billed(account, month, used_gb):
+    return account, "2024-05-01", 0, used_gb, datetime(2024, month, 2)
+
+
+def test_the_rollup_job_reads_only_new_files_and_rebuilds_if_one_changed(spark, tmp_path, store):
+    def run():
+        return rows_of(billing.merge_usage_rollup(spark, str(tmp_path), store.root))
+
+    old = add_file(tmp_path, "monthly_usage", [billed(1, 6, 1.0), billed(2, 8, 2.0)])
+    assert run() == [(1, 1, 1, 1.0, "unchanged"), (2, 1, 1, 2.0, "inserted")]
+
+    # The merged file is corrupted on purpose, keeping its size and time: reading it again would fail.
+    status = old.stat()
+    old.write_bytes(bytes(status.st_size))
+    os.utime(old, ns=(status.st_atime_ns, status.st_mtime_ns))
+    add_file(tmp_path, "monthly_usage", [billed(1, 9, 3.0), billed(3, 6, 4.0)])
+    assert run() == run() == [(1, 2, 2, 2.0, "updated"), (2, 1, 1, 2.0, "unchanged"), (3, 1, 1, 4.0, "inserted")]
+    assert store.stage("running_usage_rollup").head().number == 3
+
+    old.unlink()
+    assert run() == [(1, 1, 1, 3.0, "inserted"), (3, 1, 1, 4.0, "unchanged")]
+    assert store.stage("running_usage_rollup").head().number == 4
+
+
+def test_a_stop_before_any_commit_leaves_the_last_complete_rollup(spark, tmp_path, store, monkeypatch):
+    def accounts_after(n_writes):
+        write, allowed = Stage.write, iter(range(n_writes))
+        with monkeypatch.context() as broken, suppress(StopIteration):
+            broken.setattr(Stage, "write", lambda *args: (next(allowed), write(*args))[1])
+            billing.merge_usage_rollup(spark, str(tmp_path), store.root)
+        return [row[:2] for row in rows_of(store.read("running_usage_rollup"))]
+
+    first = add_file(tmp_path, "monthly_usage", [billed(1, 6, 1.0), billed(2, 8, 2.0)])
+    assert accounts_after(1) == [(1, 1)]
+    add_file(tmp_path, "monthly_usage", [billed(3, 6, 4.0)])
+    assert accounts_after(1) == [(1, 1), (2, 1), (3, 1)]
+    add_file(tmp_path, "monthly_usage", [billed(4, 9, 4.0)])
+    assert accounts_after(0) == [(1, 1), (2, 1), (3, 1)]
+    os.utime(first, (0, 0))
+    assert accounts_after(0) == [(1, 1), (2, 1), (3, 1)]
+    assert accounts_after(1) == [(1, 1), (2, 1), (3, 1), (4, 1)]
+
+
+def test_a_refresh_writes_one_file_per_small_date_however_many_tasks_read(spark, store):
+    stage = store.stage("t")
+    refresh_window(stage, spark.range(0, 2400, numPartitions=24).selectExpr("id", "date_from_unix_date(int(id % 3)) AS day_dt"))
+    assert len(list(Path(stage.path).rglob("*.parquet"))) == 3
 
 
 @pytest.mark.parametrize(
