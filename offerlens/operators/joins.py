@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.functions import is_in, named, quote
+from offerlens.functions import case, is_in, named, quote
 from offerlens.operators.ordering import slice_count
 
 MAX_BROADCAST_BYTES = 16 * 2**20
-MAX_HOT_KEYS = 256
 _PROBE_SHARE = 0.01
 _HOT_PROBE_HITS = 10
+_SALTS_PER_SLICE = 4
 
 
 def lookup_join(
@@ -25,17 +27,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` table of any size that has one row per key; inner or left.
 
-    The facts of a hot key are dealt over all shuffle partitions by the expression ``spread``, and
-    its lookup row is sent to each of them. The default also spreads exact copies of a row. Adaptive
+    The facts of a hot key are dealt over tasks, in proportion to its share, by the expression ``spread``,
+    and its lookup row is sent to each of them. The default also spreads exact copies of a row. Adaptive
     execution alone is not enough: it does not split a join whose other side was just aggregated.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup join is inner or left, got {how!r}")
     key_hash = f"xxhash64({', '.join(map(quote, keys))})"
-    hot = _frequent_values(facts, key_hash)
+    hot = _hot_values(facts, key_hash)
     if not hot:
         return facts.join(lookup, list(keys), how)
-    n_salts = f"IF({is_in(key_hash, hot)}, {slice_count(facts.sparkSession)}, 1)"
+    n_salts = case([(is_in(key_hash, values), str(count)) for count, values in hot.items()], "1")
     salted = facts.select("*", *named(_salt=f"pmod(hash({spread}), {n_salts})"))
     repeated = lookup.select("*", *named(_salt=f"explode(sequence(0, {n_salts} - 1))"))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -58,8 +60,16 @@ def rows_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return summary_join(table, batch.select(quote(key)).distinct(), [key]).select(*map(quote, table.columns))
 
 
-def _frequent_values(df: DataFrame, value: str) -> list[int]:
-    """The most frequent values in a probe of the rows. A miss costs balance, never a row of the join."""
-    hits = df.select(*named(value=value)).sample(_PROBE_SHARE, seed=0).groupBy("value").count()
-    frequent = hits.where(f"count >= {_HOT_PROBE_HITS}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.value for row in frequent.collect()]
+def _hot_values(df: DataFrame, value: str) -> dict[int, list[int]]:
+    """The values that fill a slice or more in a probe of the rows, by the power of two of salts that they need.
+
+    There cannot be more of them than slices. A miss costs balance, never a row of the join.
+    """
+    n_slices = slice_count(df.sparkSession)
+    hits = df.select(*named(value=value)).sample(_PROBE_SHARE, seed=0).rollup("value").count()
+    frequent = dict(hits.where(f"count >= {_HOT_PROBE_HITS}").orderBy(F.desc("count"), "value").take(n_slices + 1))
+    n_probed, hot = frequent.pop(None, 0), defaultdict(list)
+    for found, count in frequent.items():
+        if (slices_filled := count * n_slices / n_probed) >= 1:
+            hot[min(2 ** math.ceil(math.log2(_SALTS_PER_SLICE * slices_filled)), n_slices)].append(found)
+    return hot

@@ -35,6 +35,18 @@ def test_a_hot_key_is_dealt_over_the_tasks(shuffling, spread):
     assert max(n for _, n in per_task) < 1000
 
 
+def test_salts_follow_each_keys_share(shuffling):
+    facts = shuffling.range(400_000).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 21 = 1 THEN 1 ELSE 2 + id % 100 END AS k")
+    assert joins._hot_values(facts, "k") == {32: [0], 8: [1]}
+
+
+def test_a_small_batch_picks_its_rows_from_a_large_table_without_shuffling_it(shuffling):
+    facts, _ = skewed(shuffling)
+    picked = joins.rows_for(facts, shuffling.range(6).selectExpr("id % 3 AS id"), "id")
+    assert rows_of(picked) == [(0, 0), (1, None), (2, 2)]
+    assert "BroadcastHashJoin" in plan_of(picked)
+
+
 def test_even_keys_are_joined_without_salt(shuffling):
     assert "_salt" not in plan_of(lookup_join(shuffling.range(5000), shuffling.range(5000), ["id"]))
 
