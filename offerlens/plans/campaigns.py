@@ -98,10 +98,13 @@ def publish_versioned_targets(
     return stack_tables({relation: summary(relation) for relation in relations}, "relation_name")
 
 
-def audited_score_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def audited_score_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_tables: int = publishing.MAX_EXPORTED_TABLES
+) -> DataFrame:
     """Export each registered model's scores as a table of its own, recording rows, definition and owner.
 
     The tables lie in the stage ``score_exports``; ``score_export_audit`` also has each one's location.
+    A catalogue of more than ``max_tables`` models is taken for a mistake, and refused as a whole.
     """
     store = StageStore(spark, output_dir)
     audit = publishing.export_with_audit(
@@ -110,5 +113,6 @@ def audited_score_export(spark: SparkSession, data_dir: str, output_dir: str | N
         "model",
         owners=read_table(spark, data_dir, "model_catalog"),
         definition="All rows of model_scores with a finite score",
+        max_tables=max_tables,
     )
     return store.write("score_export_audit", audit).drop("location")

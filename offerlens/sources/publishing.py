@@ -53,15 +53,23 @@ def publish_version(
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
 
 
-def export_with_audit(stage: Stage, rows: DataFrame, column: str, owners: DataFrame, definition: str) -> DataFrame:
+def export_with_audit(
+    stage: Stage,
+    rows: DataFrame,
+    column: str,
+    owners: DataFrame,
+    definition: str,
+    max_tables: int = MAX_EXPORTED_TABLES,
+) -> DataFrame:
     """Write a Parquet table for each value of ``column`` that ``owners`` lists, in one pass over the rows.
 
     ``owners`` has that column and ``owner_team``. Returns an audit row per table, also for an empty
     one: ``rows_written`` as counted in the files, ``owner_team``, ``definition_text`` and ``location``.
+    With more than ``max_tables`` owners it fails before anything is written.
     """
-    teams = dict(owners.select(quote(column), "owner_team").limit(MAX_EXPORTED_TABLES + 1).collect())
-    if len(teams) > MAX_EXPORTED_TABLES:
-        raise ValueError(f"refusing to export more than {MAX_EXPORTED_TABLES} separate tables")
+    teams = dict(owners.select(quote(column), "owner_team").take(max_tables + 1))
+    if len(teams) > max_tables:
+        raise ValueError(f"refusing to export more than {max_tables} separate tables; raise max_tables to allow it")
     fields = {column: dict(owners.dtypes)[column]} | dict.fromkeys(["table", "owner_team", "definition_text"], "string")
     listed = [(v, _table_name(v), team or None, f"{definition}, where {column} is {v!r}") for v, team in teams.items()]
     tables = local_table(stage.spark, listed, fields)

@@ -72,3 +72,9 @@ def test_the_targeting_plan_is_stored_with_the_top_targets(spark, sample_dir, st
     plan = campaigns.campaign_targeting(spark, sample_dir, store.root)
     assert rows_of(store.read("targeting_plan")) == rows_of(plan)
     assert rows_of(store.read("top_targets")) == rows_of(campaigns.top_targets(spark, sample_dir))
+
+
+def test_an_export_beyond_its_limit_is_refused_as_a_whole(spark, tiny_dir, store):
+    with pytest.raises(ValueError, match="max_tables"):
+        campaigns.audited_score_export(spark, tiny_dir, store.root, max_tables=2)
+    assert store.stage("score_exports").head() is None
