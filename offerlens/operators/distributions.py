@@ -90,6 +90,36 @@ def box_stats(df: DataFrame, column: str, reach: float = 1.5) -> DataFrame:
     )
 
 
+def drift(df: DataFrame, columns: Sequence[str], is_known: str) -> DataFrame:
+    """Per null-free column, how the other rows differ from those that pass ``is_known``.
+
+    Gives both sizes and means, the exact Kolmogorov-Smirnov distance, and the number of new values outside the
+    known range. The last two compare values at nine decimals, and are null if either side is empty.
+    """
+    sided = cells(df.select(*map(quote, columns), *named(_known=f"({is_known}) IS TRUE")), columns, keep=["_known"])
+    amounts = {"known": "count_if(_known)", "new": "count_if(NOT _known)"}
+    sums = {"known_sum": "sum(IF(_known, value, 0))", "new_sum": "sum(IF(_known, 0, value))"}
+    # Rounding goes through decimals and is slow, so whole numbers are spared it.
+    level = "IF(value = rint(value), value, round(value, 9))"
+    counts = materialize(sided.groupBy("position", *named(level=level)).agg(*named(**amounts, **sums)))
+    outside = "known = 0 AND cum_known IN (0, all_known)"
+    measured = (
+        running_totals(counts, ["level"], list(amounts), ["position"])
+        .unionByName(df.sparkSession.range(0, len(columns), 1, 1).toDF("position"), allowMissingColumns=True)
+        .groupBy(*named(column_name=name_at("int(position)", columns)))
+    )
+    return measured.agg(
+        *named(
+            n_known="nvl(sum(known), 0)",
+            n_new="nvl(sum(new), 0)",
+            mean_known="try_divide(sum(known_sum), sum(known))",
+            mean_new="try_divide(sum(new_sum), sum(new))",
+            ks_distance="max(abs(try_divide(cum_known, all_known) - try_divide(cum_new, all_new)))",
+            n_outside=f"IF(sum(known) > 0 AND sum(new) > 0, sum(IF({outside}, new, 0)), NULL)",
+        )
+    )
+
+
 def approx_quantiles(
     df: DataFrame, column: str, fractions: Sequence[float] = tuple(QUARTILES.values()), rank_error: float = 0.00025
 ) -> DataFrame:

@@ -7,10 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens import presets
-from offerlens.functions import is_in, literal
-from offerlens.operators import comparison, curves, diagnostics, histograms, metrics
+from offerlens.functions import is_finite, is_in, literal
+from offerlens.operators import calibration, comparison, curves, diagnostics, histograms, metrics
+from offerlens.operators.joins import summary_join
+from offerlens.sources.schemas import ACCOUNT
 from offerlens.sources.stages import StageStore
 from offerlens.sources.tables import read_scores, read_table
+from offerlens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +60,24 @@ def score_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataF
     return histograms.histogram(values, ["model"], bins, centre_single=True).withColumnRenamed("n", "n_rows")
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed upsell rate per model, split and score band: how far scores overstate the chance."""
+    return calibration.calibration_table(read_scores(spark, data_dir))
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each live account's score turned into a real chance, by an isotonic correction learned on the model's test rows.
+
+    Repeated rows count once. The corrections are stored as ``score_corrections`` and applied as reloaded; the
+    result is stored as ``calibrated_scores``. A model without test rows gets nulls.
+    """
+    store = StageStore(spark, output_dir)
+    known = read_scores(spark, data_dir, "test").select("model", ACCOUNT, "label", "score").distinct()
+    corrections = store.write("score_corrections", calibration.fit_isotonic(materialize(known)))
+    live = read_scores(spark, data_dir, "live").where(is_finite("score")).select("model", ACCOUNT, "score").distinct()
+    return store.write("calibrated_scores", calibration.apply_isotonic(live, corrections))
+
+
 def compare_two_models(
     spark: SparkSession,
     data_dir: str,
@@ -80,7 +101,9 @@ def compare_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generalization_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better each model does on train than on test, and what each overfitting policy makes of it."""
-    graded = comparison.with_verdicts(_competitors(spark, data_dir, "left"))
+    measured = metrics.evaluate(read_scores(spark, data_dir, "train", "test"))
+    catalog = read_table(spark, data_dir, "model_catalog")
+    graded = comparison.with_verdicts(comparison.competitors(measured, catalog, "left"))
     return graded.select("model", "auc_gap", "ap_gap", "f1_gap", "overfit", "overfit_for_family", "grade", "light")
 
 
@@ -96,7 +119,7 @@ def rank_model_variants(
 
     Stored as ``variant_ranking``, where ``recommended_model`` names the first.
     """
-    variants = _competitors(spark, data_dir).where(f"model_family = {literal(family)}")
+    variants = _competitors(spark, data_dir, f"model_family = {literal(family)}")
     stored = StageStore(spark, output_dir).write("variant_ranking", comparison.rank_models(variants, baseline))
     return stored.drop("n_test", "train_auc", "recommended_model")
 
@@ -149,6 +172,8 @@ def warn_of_overfitting(measured: DataFrame) -> None:
         log.warning("%s may be overfitted: its train ROC-AUC exceeds its test ROC-AUC by %.4f", model, gap)
 
 
-def _competitors(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
-    measured = metrics.evaluate(read_scores(spark, data_dir, "train", "test"))
-    return comparison.competitors(measured, read_table(spark, data_dir, "model_catalog"), how)
+def _competitors(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
+    """The registered models that meet a condition. The scores of all others are dropped before they are ranked."""
+    catalog = read_table(spark, data_dir, "model_catalog").where(condition)
+    scores = summary_join(read_scores(spark, data_dir, "train", "test"), catalog.select("model"), ["model"])
+    return comparison.competitors(metrics.evaluate(scores), catalog)

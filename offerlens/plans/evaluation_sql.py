@@ -167,3 +167,10 @@ SPLIT_OVERLAP_AUDIT = """
     FROM (SELECT *, count(DISTINCT split) OVER (PARTITION BY model, customer_id) = 2 AS shared
           FROM model_scores JOIN contracts USING (rating_account_id) WHERE split IN ('train', 'test'))
     GROUP BY model"""
+
+SCORE_CALIBRATION = f"""
+    SELECT model, split,
+           len([x FOR x IN [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[] IF score >= x])::INT AS band_no,
+           count(*) AS n_rows, count(*) FILTER (label = 1) AS n_upsold, avg(score) AS predicted_rate,
+           n_upsold / n_rows AS observed_rate, predicted_rate / nullif(observed_rate, 0) AS overstatement
+    FROM {USABLE_SCORES} GROUP BY 1, 2, 3"""

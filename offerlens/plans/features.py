@@ -7,10 +7,11 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens import presets
-from offerlens.functions import is_in, literal, named
+from offerlens.functions import is_binary, is_in, literal, named
 from offerlens.operators import contacts, encoding, usage
 from offerlens.operators.comparison import TIE_DECIMALS
 from offerlens.operators.correlation import feature_statistics
+from offerlens.operators.distributions import drift
 from offerlens.operators.labels import ClassSizes, labelled, unlabelled
 from offerlens.operators.preprocessing import ColumnStatistics, Scaler
 from offerlens.plans.study import Study
@@ -55,6 +56,13 @@ def feature_analysis(spark: SparkSession, data_dir: str, output_dir: str | None
     return study.store.write("feature_analysis", analysis)
 
 
+def feature_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For every feature, how far the new contracts differ from the labelled ones that the models learn from."""
+    study = Study(spark, data_dir, output_dir)
+    names = {"column_name": "feature", "n_known": "n_labelled", "mean_known": "mean_labelled"}
+    return drift(study.features.read(), study.feature_names, is_binary(LABEL)).withColumnsRenamed(names)
+
+
 def interaction_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Eleven features per customer from their service contacts. Stored as ``interaction_features``."""
     return Study(spark, data_dir, output_dir).contacts.read()

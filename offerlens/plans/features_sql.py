@@ -128,3 +128,21 @@ FROZEN_FEATURE_TRANSFORM = f"""
                  {_filled("age, gross_mrc, used_gb_avg, available_gb", _OF_LABELLED)}
           FROM {_WITH_USAGE})
     QUALIFY (has_done_upselling IN (0, 1)) IS NOT TRUE"""
+
+_NO_FEATURES = "rating_account_id, customer_id, smartphone_brand, has_done_upselling"
+
+FEATURE_DRIFT = f"""
+    WITH wide AS (
+        SELECT (has_done_upselling IN (0, 1)) IS TRUE AS known, COLUMNS(* EXCLUDE ({_NO_FEATURES}))::DOUBLE
+        FROM ({MODEL_INPUT}) UNION ALL BY NAME SELECT NULL AS known),
+    long AS (FROM wide UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (known))))),
+    shares AS (
+        SELECT *, count_if(known) OVER upward / nullif(count_if(known) OVER whole, 0)
+                      - count_if(NOT known) OVER upward / nullif(count_if(NOT known) OVER whole, 0) AS gap,
+               round(x, 9) NOT BETWEEN round(min(x) FILTER (known) OVER whole, 9)
+                                   AND round(max(x) FILTER (known) OVER whole, 9) AS outside
+        FROM long WINDOW whole AS (PARTITION BY feature), upward AS (PARTITION BY feature ORDER BY round(x, 9)))
+    SELECT feature, count(*) FILTER (known) AS n_labelled, count(*) FILTER (NOT known) AS n_new,
+           avg(x) FILTER (known) AS mean_labelled, avg(x) FILTER (NOT known) AS mean_new, max(abs(gap)) AS ks_distance,
+           CASE WHEN n_labelled > 0 AND n_new > 0 THEN count(*) FILTER (outside) END AS n_outside
+    FROM shares GROUP BY feature"""

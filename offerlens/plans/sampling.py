@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlens import presets
 from offerlens.functions import named
 from offerlens.operators import labels, rules, sampling
+from offerlens.operators.grouped_split import grouped_split
 from offerlens.operators.sampling import SEED
 from offerlens.sources.schemas import ACCOUNT, CUSTOMER, LABEL
 from offerlens.sources.tables import read_table
+from offerlens.sources.workspace import materialize
 
 
 def stratified_split(
@@ -23,6 +25,12 @@ def stratified_split(
     return sampling.stratified_split(_outcomes(spark, data_dir), ACCOUNT, LABEL, held_out, seed)
 
 
+def customer_grouped_split(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
+    """Train and test sets that keep the class mix and each customer's contracts together, so that none is in both."""
+    contracts = read_table(spark, data_dir, "contracts").select(ACCOUNT, CUSTOMER, LABEL)
+    return grouped_split(contracts, CUSTOMER, LABEL, test_share, seed)
+
+
 def stratified_folds(spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = SEED) -> DataFrame:
     """Shuffled cross-validation folds of the labelled contracts, each with the same class mix."""
     return sampling.stratified_folds(_outcomes(spark, data_dir), ACCOUNT, LABEL, n_folds, seed=seed)
@@ -41,7 +49,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_customers(spark: SparkSession, data_dir: str, share: float = 0.5, seed: int = SEED) -> DataFrame:
     """An exact share of the customers, each equally likely however many contracts they hold."""
     customers = read_table(spark, data_dir, "contracts").groupBy(CUSTOMER).agg(*named(n_contracts="count(*)"))
-    return sampling.sample_exactly(customers, CUSTOMER, share, seed)
+    return sampling.sample_exactly(materialize(customers), CUSTOMER, share, seed)
 
 
 def calibrated_draw(

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 from hypothesis import HealthCheck, settings
 
@@ -12,7 +9,7 @@ from offerlens.operators import ordering
 from offerlens.session import start_session
 from offerlens.sources.stages import StageStore
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import plan_of, sample_folder, write_tables
 
 settings.register_profile(
     "spark", max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -43,6 +40,16 @@ def small_slices(monkeypatch):
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 3)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The physical plans of all tables that are written or checkpointed, which a job's result no longer shows."""
+    plans, frames = [], type(spark.range(0))
+    write, checkpoint = frames.write.fget, frames.checkpoint
+    monkeypatch.setattr(frames, "write", property(lambda df: plans.append(plan_of(df)) or write(df)))
+    monkeypatch.setattr(frames, "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
+    return plans
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return StageStore(spark, str(tmp_path / "out"))
@@ -50,12 +57,12 @@ def store(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -25,6 +25,13 @@ _ARROW_TYPES = {
 }
 
 
+def sample_folder(name: str) -> str:
+    """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A small DataFrame; ``schema`` is written as ``"name type, name type"``."""
     return local_table(spark, rows, dict(field.split() for field in schema.split(", ")))
@@ -63,9 +70,8 @@ def write_tables(data_dir: Path, tables: Mapping[str, Sequence[Sequence]], n_fil
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the source tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from offerlens.cli import find_jobs
 from offerlens.concurrency import run_together
+from offerlens.operators import metrics
 from tests.support import assert_same_rows, plan_of, run_sql
 
 # Publishing goes through one shared catalog name, so it cannot run on three folders at once.
@@ -24,12 +25,30 @@ def defined_jobs():
 
 
 @pytest.mark.parametrize(("job", "sql"), list(defined_jobs()))
-def test_job_matches_its_sql(spark, small_slices, sample_dir, awkward_dir, empty_dir, job, sql):
+def test_job_matches_its_sql(spark, small_slices, stored_plans, sample_dir, awkward_dir, empty_dir, job, sql):
     def compare(data_dir):
         result = job(spark, data_dir)
         assert_same_rows(result.toArrow(), run_sql(sql, data_dir))
-        for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-            assert slow_step not in plan_of(result)
+        stored_plans.append(plan_of(result))
 
     folders = [sample_dir, awkward_dir] if job.__name__ in NEED_LABELLED_ROWS else [sample_dir, awkward_dir, empty_dir]
     run_together(spark, [partial(compare, folder) for folder in folders])
+    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert not any(slow_step in plan for plan in stored_plans)
+
+
+def test_the_plan_check_sees_the_joins_behind_a_stored_result(spark, stored_plans, tiny_dir):
+    assert "Join" not in plan_of(find_jobs()["model_input"](spark, tiny_dir))
+    assert "Join" in stored_plans[-1]
+
+
+def test_customers_are_aggregated_once_before_they_are_sampled(spark, stored_plans, tiny_dir):
+    assert "Exchange" not in plan_of(find_jobs()["sample_customers"](spark, tiny_dir))
+    assert len(stored_plans) == 1
+
+
+def test_other_families_are_dropped_before_scores_are_ranked(spark, tiny_dir, monkeypatch):
+    ranked, evaluate = [], metrics.evaluate
+    monkeypatch.setattr(metrics, "evaluate", lambda scores: ranked.append(scores) or evaluate(scores))
+    find_jobs()["rank_model_variants"](spark, tiny_dir, family="linear", baseline="logistic")
+    assert [scores.select("model").distinct().collect() for scores in ranked] == [[("logistic",)]]
