@@ -12,17 +12,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from offerlens.models import search
 from offerlens.plans import (
     billing,
     campaigns,
     evaluation,
     exploration,
     features,
+    first_look,
     sampling,
     segments,
     training,
     tuning,
+    variants,
 )
 from offerlens.session import start_session
 from offerlens.sources.stages import StageStore
@@ -30,12 +31,7 @@ from offerlens.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
 
-_BATCH = (exploration, segments, billing, features, sampling, training, tuning, evaluation, campaigns)
-_FULL_SEARCHES = (
-    (search.QUICK_GRID_SEARCH, search.GRID_SEARCH),
-    (search.QUICK_RANDOM_SEARCH, search.RANDOM_SEARCH),
-    (search.QUICK_TUNING_SEARCH, search.TUNING_SEARCH),
-)
+_BATCH = (exploration, segments, billing, features, sampling, training, tuning, variants, evaluation, campaigns)
 
 
 class SettingError(ValueError):
@@ -55,12 +51,10 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def job_settings(job: Job, assignments: Sequence[str] = (), full_search: bool = False) -> dict[str, object]:
+def job_settings(job: Job, assignments: Sequence[str] = ()) -> dict[str, object]:
     """A job's default settings, changed by assignments such as ``k=20`` or ``trainer.n_trees=100``."""
     parameters = list(inspect.signature(job).parameters.values())[2:]
     settings = {parameter.name: parameter.default for parameter in parameters if parameter.name != "output_dir"}
-    if full_search:
-        settings |= {name: full for name, value in settings.items() for quick, full in _FULL_SEARCHES if value is quick}
     for assignment in assignments:
         path, _, text = assignment.partition("=")
         settings = _assign(settings, path.split("."), text)
@@ -86,7 +80,9 @@ def _list(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     job = find_jobs()[args.job]
-    settings = job_settings(job, args.set, args.full_search)
+    if args.first_look:
+        job = getattr(first_look, args.job, job)
+    settings = job_settings(job, args.set)
     spark = start_session(args.local_cores)
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, args.input, args.output, **settings)
@@ -107,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="the folder for the stages; reuse it to resume")
     run.add_argument("--local-cores", type=int, metavar="N", help="run on this machine with so many cores")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting of the job")
-    run.add_argument("--full-search", action="store_true", help="search all settings, not only the first-look ones")
+    run.add_argument("--first-look", action="store_true", help="narrow a search to four candidates on three folds")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     return parser
 

@@ -1,28 +1,31 @@
-"""Fitted classifiers. All score rows; the two model families also rank features and can be saved."""
+"""Fitted classifiers. All score rows; those of the library's own models can also be saved."""
 
 from __future__ import annotations
 
 import json
-import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions import constant, literal, named
+from offerlens.functions import array, literal, named
 from offerlens.models.examples import INPUTS, with_vector
 from offerlens.sources.files import Files
+from offerlens.sources.shipping import ship_library
 from offerlens.sources.tables import local_table
 
 TOP_FEATURES = 15
 
-_TREE_HEADING = re.compile(r"Tree \d+ \(weight")
-_LEAF_VALUE = re.compile(r"Predict: (\S+)")
-
 
 @dataclass(frozen=True)
 class LinearClassifier:
@@ -33,9 +36,12 @@ class LinearClassifier:
 
     def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the probability of class 1 to rows that have their inputs."""
-        terms = [f"{literal(weight)} * {INPUTS}[{i}]" for i, weight in enumerate(self.coefficients)]
-        probability = f"1 / (1 + exp(-({' + '.join([literal(self.intercept), *terms])})))"
-        return rows.withColumn(name, F.expr(probability))
+        return rows.withColumn(name, F.expr(self.probability([f"{INPUTS}[{i}]" for i in range(len(self.coefficients))])))
+
+    def probability(self, inputs: Sequence[str]) -> str:
+        """An expression for the probability of class 1, given one for each input."""
+        terms = [f"{literal(weight)} * ({value})" for weight, value in zip(self.coefficients, inputs, strict=True)]
+        return f"1 / (1 + exp(-({' + '.join([literal(self.intercept), *terms])})))"
 
     def rank_features(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
         """The coefficients, ranked by magnitude."""
@@ -70,14 +76,17 @@ class TreeClassifier(MllibClassifier):
 
     model: GBTClassificationModel
 
-    def with_margins(self, rows: DataFrame) -> DataFrame:
-        """Add ``margins``, an array whose entry ``n`` is the summed output of the first ``n`` trees."""
-        routed = self.model.copy().setLeafCol("_leaves").transform(with_vector(rows))
-        outputs = constant(self._leaf_outputs(), "array<array<double>>")
-        steps = f"zip_with(_leaves, {outputs}, (leaf, output) -> output[int(leaf)])"
-        margins = f"aggregate({steps}, array(0D), (sums, step) -> concat(sums, array(element_at(sums, -1) + step)))"
-        leaves = routed.withColumn("_leaves", vector_to_array("_leaves"))
-        return leaves.select(*rows.columns, *named(margins=margins))
+    def with_margins(self, rows: DataFrame, start: int, end: int) -> DataFrame:
+        """Add ``margins``, an array of the summed output of the first ``start + 1``, and so on to ``end``, trees."""
+        scored, whole = with_vector(rows).withColumn("_margin_0", F.lit(0.0)), self.model._java_obj
+        if start:
+            earlier = self.first_trees(rows.sparkSession, start).model.transform(scored)
+            scored = earlier.withColumn("_margin_0", F.element_at(vector_to_array("rawPrediction"), 2))
+        sums = {}
+        for n, (tree, weight) in enumerate(zip(whole.trees()[start:end], whole.treeWeights()[start:end]), 1):
+            scored = DecisionTreeRegressionModel(tree).setPredictionCol(f"_output_{n}").transform(scored)
+            sums[f"_margin_{n}"] = f"_margin_{n - 1} + {literal(weight)} * _output_{n}"
+        return scored.select(*rows.columns, *named(**sums)).select(*rows.columns, *named(margins=array(sums)))
 
     def first_trees(self, spark: SparkSession, n_trees: int) -> TreeClassifier:
         """The model as of an earlier tree. The Python API has no constructor for this, so the JVM's is used."""
@@ -100,16 +109,122 @@ class TreeClassifier(MllibClassifier):
         """Read a saved model."""
         return cls(GBTClassificationModel.read().session(spark).load(folder))
 
-    def _leaf_outputs(self) -> list[list[float]]:
-        """What each leaf of each tree adds to the margin. The description lists leaves in ``leafCol`` order."""
-        trees = _TREE_HEADING.split(self.model.toDebugString)[1:]
-        return [
-            [weight * float(value) for value in _LEAF_VALUE.findall(tree)]
-            for tree, weight in zip(trees, self.model.treeWeights, strict=True)
-        ]
+
+@dataclass(frozen=True)
+class Tree:
+    """A tree as arrays by node. Node k sends a row to 2k if its feature is at most the cut, else to 2k + 1."""
+
+    features: np.ndarray
+    cuts: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def stump(cls, max_depth: int) -> Tree:
+        """A single leaf, with room to grow. A leaf's feature is -1."""
+        size = 2 ** (max_depth + 1)
+        return cls(np.full(size, -1), np.zeros(size), np.zeros(size))
+
+    def leaves(self) -> list[int]:
+        """The leaves in ascending order."""
+        reached = [1]
+        for node in reached:
+            reached += [2 * node, 2 * node + 1] if self.features[node] >= 0 else []
+        return [node for node in reached if self.features[node] < 0]
+
+    def route(self, rows: np.ndarray) -> np.ndarray:
+        """The leaf of each row."""
+        nodes, every = np.ones(len(rows), np.int64), np.arange(len(rows))
+        while (goes_on := (features := self.features[nodes]) >= 0).any():
+            nodes = np.where(goes_on, 2 * nodes + (rows[every, features] > self.cuts[nodes]), nodes)
+        return nodes
+
+
+@dataclass(frozen=True)
+class NodeTableClassifier:
+    """Boosted trees as a table of their nodes, which shows an auditor why each split and value is what it is."""
+
+    COLUMNS: ClassVar[dict[str, str]] = {"tree_no": "int", "node_no": "int", "feature": "string"} | dict.fromkeys(
+        ["cut", "grad_sum", "hess_sum", "gain", "leaf_value"], "double"
+    )
+
+    nodes: list[Sequence]
+
+    def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Add the probability of class 1 to rows that have their inputs."""
+        ship_library(rows.sparkSession)
+        trees = defaultdict(partial(Tree.stump, max(node[1] for node in self.nodes).bit_length() - 1))
+        for tree_no, node, feature, cut, *_, value in self.nodes:
+            if feature is None:
+                trees[tree_no].values[node] = value
+            else:
+                trees[tree_no].features[node], trees[tree_no].cuts[node] = feature, cut
+
+        @F.arrow_udf("double")
+        def margin(inputs: pa.Array) -> pa.Array:
+            values = inputs.flatten().to_numpy().reshape(len(inputs), -1)
+            return pa.array(sum(tree.values[tree.route(values)] for tree in trees.values()))
+
+        return rows.withColumn(name, 1 / (1 + F.exp(-margin(INPUTS))))
+
+    def table(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
+        """One row per node, with the features by name."""
+        rows = [(*node[:2], None if node[2] is None else features[node[2]], *node[3:]) for node in self.nodes]
+        content = pa.table(dict(zip(self.COLUMNS, zip(*rows))))
+        return spark.createDataFrame(content, ", ".join(map(" ".join, self.COLUMNS.items())))
+
+    def rank_features(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
+        """Each feature's share of the total gain of all splits, ranked."""
+        gains = np.zeros(len(features))
+        for _, _, feature, *_, gain, _ in self.nodes:
+            if feature is not None:
+                gains[feature] += gain
+        return _ranked(spark, features, (gains / (gains.sum() or 1)).tolist(), "importance")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder."""
+        Files(spark, folder).create("model.json", json.dumps(asdict(self)).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> NodeTableClassifier:
+        """Read a saved model."""
+        return cls(**json.loads(Files(spark, folder).read_text("model.json")))
+
+
+@dataclass(frozen=True)
+class StackedClassifier:
+    """A logistic and a boosted model, and a logistic combiner whose two inputs are their scores."""
+
+    MEMBER_SCORES: ClassVar[tuple[str, str]] = ("logistic_score", "boosted_score")
+
+    logistic: LinearClassifier
+    boosted: TreeClassifier
+    combiner: LinearClassifier
+
+    def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Add the probability of class 1 to rows that have their inputs."""
+        return self.combine(self.with_member_scores(rows), name).drop(*self.MEMBER_SCORES)
+
+    def with_member_scores(self, rows: DataFrame) -> DataFrame:
+        """Add the ``MEMBER_SCORES`` to rows that have their inputs."""
+        return self.boosted.with_score(self.logistic.with_score(rows, self.MEMBER_SCORES[0]), self.MEMBER_SCORES[1])
+
+    def combine(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Add the combiner's probability to rows that have the ``MEMBER_SCORES``."""
+        return rows.withColumn(name, F.expr(self.combiner.probability(self.MEMBER_SCORES)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the three models into a new folder."""
+        for name, part in vars(self).items():
+            part.save(spark, f"{folder}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> StackedClassifier:
+        """Read a saved stack."""
+        kinds = {"logistic": LinearClassifier, "boosted": TreeClassifier, "combiner": LinearClassifier}
+        return cls(**{name: kind.load(spark, f"{folder}/{name}") for name, kind in kinds.items()})
 
 
-Classifier = LinearClassifier | TreeClassifier
+Classifier = LinearClassifier | TreeClassifier | NodeTableClassifier | StackedClassifier
 
 
 def _ranked(spark: SparkSession, features: Sequence[str], values: Sequence[float], name: str) -> DataFrame:

@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import array, quote
 from offerlens.operators.labels import ClassSizes, labelled
+from offerlens.operators.sampling import stratified_split
+from offerlens.session import shuffle_partitions
 from offerlens.sources.workspace import materialize
 
 KEY, INPUTS = "key", "inputs"
 
-# A fit makes hundreds of passes, so a task must be large enough to be worth scheduling, yet fit in memory.
+# A task should be worth scheduling, yet fit in memory. No fitted model depends on how these rows are divided.
 MIN_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_TASK = 500_000
 
+# A few hundred shallow trees over some dozens of features gain next to nothing from more rows than this.
+MAX_FIT_ROWS = 5_000_000
+
 
 def with_inputs(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the array of feature values, in the given order."""
@@ -37,13 +42,19 @@ def with_vector(df: DataFrame) -> DataFrame:
 
 
 def training_examples(df: DataFrame, features: Sequence[str], key: str, label: str) -> DataFrame:
-    """The labelled rows as ``(key, label, inputs)``, stored once for all the fits that follow.
-
-    Partitions and their order follow from the key. Row subsampling depends on both, so this is what
-    makes a seeded fit repeatable on a cluster of the same size, including after the loss of an executor.
-    """
+    """The labelled rows as ``(key, label, inputs)``, stored once for all the fits that follow."""
     n_rows = ClassSizes.count(df, label).require_both().total
-    busy = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
+    busy = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), shuffle_partitions(df.sparkSession))
     n_tasks = max(busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
     rows = with_inputs(labelled(df, label), features).select(key, label, INPUTS).toDF(KEY, "label", INPUTS)
-    return materialize(rows.repartition(n_tasks, KEY).sortWithinPartitions(KEY))
+    return materialize(rows.repartition(n_tasks, KEY))
+
+
+def fit_rows(examples: DataFrame, n_rows: int, max_rows: int | None, rows_per_task: int, seed: int) -> DataFrame:
+    """At most ``max_rows`` of the ``n_rows`` examples, in the same class mix, partitioned and ordered by key alone."""
+    if max_rows is not None and n_rows > max_rows:
+        # A split rounds its share up to whole rows, hence the half row less.
+        examples = stratified_split(examples, KEY, "label", {"fit": (max_rows - 0.5) / n_rows}, seed)
+        examples, n_rows = examples.where("split = 'fit'"), max_rows
+    rows = examples.select(KEY, "label", INPUTS).repartition(math.ceil(n_rows / rows_per_task), KEY)
+    return rows.sortWithinPartitions(KEY)

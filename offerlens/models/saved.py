@@ -9,12 +9,13 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from offerlens.functions import inline, literal, named
-from offerlens.models.classifiers import Classifier
-from offerlens.models.examples import with_inputs
+from offerlens.functions import array, inline, literal, named, quote
+from offerlens.models.classifiers import Classifier, LinearClassifier
+from offerlens.models.examples import INPUTS, with_inputs
 from offerlens.operators.features import FeatureRecipe, join_sources
 from offerlens.operators.metrics import predicted_class
 from offerlens.operators.preprocessing import Scaler
+from offerlens.operators.reshaping import name_at
 from offerlens.sources.schemas import ACCOUNT, CUSTOMER, LABEL
 from offerlens.sources.stages import Stage
 
@@ -61,6 +62,29 @@ class UpsellModel:
         scored = self.classifier.with_score(with_inputs(self.scaler.transform(features), self.scaler.columns))
         return scored.select(ACCOUNT, CUSTOMER, "score", *named(predicted=predicted_class()))
 
+    def reasons(self, contracts: DataFrame, usage_rollup: DataFrame, contact_features: DataFrame, k: int = 3) -> DataFrame:
+        """For a logistic model, the ``k`` features that add most to each raw contract's log-odds; ties go by name."""
+        if not isinstance(self.classifier, LinearClassifier):
+            raise TypeError("only the score of a logistic model is a sum of feature contributions")
+        features = self.recipe.transform(join_sources(contracts, usage_rollup, contact_features))
+        names, weights = self.scaler.columns, array(map(literal, self.classifier.coefficients))
+        rows = features.select(ACCOUNT, *names, *named(unscaled=array(f"double({quote(name)})" for name in names)))
+        scored = self.classifier.with_score(with_inputs(self.scaler.transform(rows), names))
+        order = f"struct(-({weights}[i] * z) AS cost, {name_at('i', names)} AS feature, i AS i)"
+        best = f"slice(sort_array(transform({INPUTS}, (z, i) -> {order})), 1, {k})"
+        return scored.selectExpr(ACCOUNT, "unscaled", INPUTS, "score", f"posexplode({best}) AS (rank, best)").select(
+            ACCOUNT,
+            *named(
+                place="rank + 1",
+                feature="best.feature",
+                feature_value="unscaled[best.i]",
+                z_value=f"{INPUTS}[best.i]",
+                coefficient=f"{weights}[best.i]",
+                contribution="-best.cost",
+            ),
+            "score",
+        )
+
 
 def scored_table(classifiers: Mapping[str, Classifier], scaled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Score split and scaled rows with several models in one pass, in the shape of the table ``model_scores``."""

@@ -1,8 +1,8 @@
 """Early stopping of boosted trees on hold-out ROC-AUC.
 
 MLlib can stop only on the first round in which the loss fails to fall, and it cannot add trees to a
-fitted model. So the trees are fitted up to a horizon, every prefix of them is scored on the hold-out
-in one pass, and the horizon is extended only if the curve is still improving there.
+fitted model. So the trees are fitted up to a horizon, which is extended only if the curve is still
+improving there. Rounds are measured on the hold-out once each, in blocks, up to the block with the stop.
 """
 
 from __future__ import annotations
@@ -69,12 +69,13 @@ def fit_with_early_stopping(
         raise ValueError(f"patience must be at least one round, got {patience}")
     ClassSizes.count(validation, "label").require_both()
     trainer = trainer.for_classes(ClassSizes.count(examples, "label"))
-    for horizon in horizons(FIRST_HORIZON * patience, trainer.n_trees):
-        classifier = replace(trainer, n_trees=horizon).fit(examples)
-        aucs = auc_by_round(classifier, validation)
-        best = best_round(aucs, patience)
-        if best + patience <= horizon:
-            break
+    limits, horizon, aucs = horizons(FIRST_HORIZON * patience, trainer.n_trees), 0, []
+    while len(aucs) < min(best_round(aucs, patience) + patience, trainer.n_trees):
+        if len(aucs) == horizon:
+            horizon = next(limits)
+            classifier = replace(trainer, n_trees=horizon).fit(examples)
+        aucs += auc_by_round(classifier, validation, len(aucs), min(len(aucs) + patience, horizon))
+    best = best_round(aucs, patience)
     return classifier.first_trees(examples.sparkSession, best), History(aucs[: best + patience], best, trainer.n_trees)
 
 
@@ -97,8 +98,8 @@ def best_round(aucs: Sequence[float], patience: int) -> int:
     return best
 
 
-def auc_by_round(classifier: TreeClassifier, validation: DataFrame) -> list[float]:
-    """The exact ROC-AUC of the first tree, the first two trees, and so on."""
-    margins = materialize(classifier.with_margins(validation).select("label", "margins"))
-    per_round = margins.selectExpr("label", "posexplode(margins) AS (round_no, score)").where("round_no > 0")
+def auc_by_round(classifier: TreeClassifier, validation: DataFrame, start: int, end: int) -> list[float]:
+    """The exact ROC-AUC of the first ``start + 1`` trees, and so on to the first ``end``."""
+    margins = materialize(classifier.with_margins(validation, start, end).select("label", "margins"))
+    per_round = margins.selectExpr("label", "posexplode(margins) AS (round_no, score)")
     return [auc for _, auc in sorted(evaluate(per_round, ["round_no"]).select("round_no", "roc_auc").collect())]

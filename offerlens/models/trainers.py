@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import literal, named
 from offerlens.models.classifiers import LinearClassifier, MllibClassifier, TreeClassifier
-from offerlens.models.examples import INPUTS, input_size, with_vector
+from offerlens.models.examples import INPUTS, MAX_FIT_ROWS, fit_rows, input_size, with_vector
+from offerlens.models.regularized import RegularizedTrees
 from offerlens.operators.labels import ClassSizes
 from offerlens.operators.sampling import SEED
 from offerlens.sources.workspace import cached, shared_folder
@@ -66,7 +67,7 @@ class Logistic:
         estimator = GeneralizedLinearRegression(
             family="binomial", weightCol="weight", fitIntercept=False, maxIter=self.max_newton_steps, tol=1e-4
         )
-        with cached(with_vector(real.unionByName(penalty))) as rows:
+        with cached(with_vector(real.unionByName(penalty)).drop(INPUTS)) as rows:
             model = estimator.fit(rows)
         if model.summary.numIterations >= self.max_newton_steps:
             return None
@@ -88,7 +89,12 @@ class BoostedTrees:
     ``min_leaf`` counts rows, ``row_share`` is drawn per tree and ``feature_share`` per split. A
     positive row weighs ``positive_weight``, by default the negatives per positive in the fitted rows.
     ``min_gain`` is the least fall in a node's residual variance that a split must bring. MLlib's trees
-    have no leaf penalties, so there are no settings for them.
+    have no leaf penalties; :mod:`offerlens.models.regularized` has them.
+
+    A fit makes a pass per tree level. It therefore sees at most ``max_fit_rows`` rows, a stratified
+    sample by hash of the key, while scores and metrics always cover all rows; None lifts the bound.
+    MLlib draws its rows per partition, so they are dealt by key to one partition per ``rows_per_task``.
+    The same rows and settings thus give the same trees on any cluster, also after losing an executor.
     """
 
     family: ClassVar[str] = "trees"
@@ -103,6 +109,8 @@ class BoostedTrees:
     max_bins: int = 32
     positive_weight: float | None = None
     seed: int = SEED
+    max_fit_rows: int | None = MAX_FIT_ROWS
+    rows_per_task: int = 10_000
 
     def for_classes(self, sizes: ClassSizes) -> BoostedTrees:
         """The trainer for folds of a training set: all of them weigh the positives as the whole set does."""
@@ -112,7 +120,9 @@ class BoostedTrees:
     def fit(self, examples: DataFrame) -> TreeClassifier:
         """Fit the trees. MLlib checkpoints the running predictions to the shared folder as it goes."""
         shared_folder(examples.sparkSession)
-        weight = self.positive_weight or self.for_classes(ClassSizes.count(examples, "label")).positive_weight
+        sizes = ClassSizes.count(examples, "label")
+        weight = self.for_classes(sizes).positive_weight
+        rows = fit_rows(examples, sizes.total, self.max_fit_rows, self.rows_per_task, self.seed)
         estimator = GBTClassifier(
             weightCol="weight",
             maxIter=self.n_trees,
@@ -125,7 +135,7 @@ class BoostedTrees:
             maxBins=self.max_bins,
             seed=self.seed,
         )
-        weighted = examples.withColumn("weight", F.expr(f"IF(label = 1, {literal(float(weight))}, 1D)"))
+        weighted = rows.withColumn("weight", F.expr(f"IF(label = 1, {literal(float(weight))}, 1D)"))
         return TreeClassifier(estimator.fit(with_vector(weighted)))
 
 
@@ -145,4 +155,4 @@ class OtherEstimator:
         return MllibClassifier(self.estimator.copy().fit(with_vector(examples).withColumn("weight", F.expr(weight))))
 
 
-Trainer = Logistic | BoostedTrees
+Trainer = Logistic | BoostedTrees | RegularizedTrees

@@ -68,12 +68,32 @@ def fold_report(trainer: Trainer, examples: DataFrame, n_folds: int = 5) -> Data
     return folds.select("fold", *_MEASURES, *named(**spread))
 
 
+def score_fold(candidate: Candidate, folded: DataFrame, fold: int, score_train: bool = False) -> DataFrame:
+    """Fit on the other folds, and score the held-out one or all rows: ``key, fold, split, label, score``."""
+    classifier = candidate.fit(folded.where(f"fold != {fold}"))
+    rows = folded if score_train else folded.where(f"fold = {fold}")
+    roles = named(fold=str(fold), split=f"IF(fold = {fold}, 'validation', 'train')")
+    return classifier.with_score(rows).select(KEY, *roles, "label", "score")
+
+
+def out_of_fold_scores(trainers: Mapping[str, Trainer], examples: DataFrame, n_folds: int = 5) -> DataFrame:
+    """``key, label, fold`` and, under each trainer's name, the row's score from a fit on the other folds."""
+    sizes, folded = ClassSizes.count(examples, "label"), stratified_folds(examples, KEY, "label", n_folds)
+    fits = {
+        (name, fold): partial(trainer.for_classes(sizes).fit, folded.where(f"fold != {fold}"))
+        for fold in range(n_folds)
+        for name, trainer in trainers.items()
+    }
+    parts = [folded.where(f"fold = {fold}") for fold in range(n_folds)]
+    for (name, fold), classifier in zip(fits, run_together(examples.sparkSession, fits.values())):
+        parts[fold] = classifier.with_score(parts[fold], name)
+    return materialize(union_all(parts).select(KEY, "label", "fold", *trainers))
+
+
 def _fold_scores(candidates: Mapping[int, Candidate], folded: DataFrame, n_folds: int, score_train: bool) -> DataFrame:
     def fit_and_score(candidate_id: int, fold: int) -> DataFrame:
-        classifier = candidates[candidate_id].fit(folded.where(f"fold != {fold}"))
-        rows = folded if score_train else folded.where(f"fold = {fold}")
-        fit = named(candidate_id=str(candidate_id), fold=str(fold), split=f"IF(fold = {fold}, 'validation', 'train')")
-        return classifier.with_score(rows).select(*fit, "label", "score")
+        scores = score_fold(candidates[candidate_id], folded, fold, score_train)
+        return scores.drop(KEY).select("*", *named(candidate_id=str(candidate_id)))
 
     fits = [partial(fit_and_score, candidate_id, fold) for candidate_id in candidates for fold in range(n_folds)]
     return union_all(run_together(folded.sparkSession, fits))

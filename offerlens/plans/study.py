@@ -113,13 +113,23 @@ class Study:
         """The order in which every model sees the features."""
         return self.features.details()["features"]
 
+    @shared_property
+    def recipe(self) -> FeatureRecipe:
+        """The fitted statistics and definitions behind the features."""
+        return FeatureRecipe.from_record(self.features.details()["recipe"])
+
+    @shared_property
+    def unscaled_split(self) -> DataFrame:
+        """The labelled rows of the model input with their ``split``."""
+        return stratified_split(self.features.read(), ACCOUNT, LABEL, {"test": TEST_SHARE}, SEED)
+
     @shared_property
     def split(self) -> Stage:
         """``scaled_split``: the labelled rows, split and standardised by the train statistics in ``scaler``."""
         inputs = self.features, TEST_SHARE, SEED
         stage, scaler_stage = self.store.stage("scaled_split", *inputs), self.store.stage("scaler", *inputs)
         if not (stage.is_current() and scaler_stage.is_current()):
-            rows = stratified_split(self.features.read(), ACCOUNT, LABEL, {"test": TEST_SHARE}, SEED)
+            rows = self.unscaled_split
             scaler, balance = run_together(
                 self.spark,
                 [
@@ -133,6 +143,11 @@ class Study:
             stage.write(scaler.transform(rows.select(ACCOUNT, "split", LABEL, *self.feature_names)), lambda: sizes)
         return stage
 
+    @property
+    def scaler(self) -> Scaler:
+        """The train statistics as last stored with :attr:`split`."""
+        return Scaler(**self.store.stage("scaler").details())
+
     @shared_property
     def examples(self) -> DataFrame:
         """The train rows, ready for MLlib. Test rows never reach a fit."""
@@ -152,11 +167,9 @@ class Study:
         stage = self.store.stage(f"{name}_model", self.split, *inputs)
         if not stage.is_current():
             self._classifiers[stage.path], settings = fit()
-            recipe = FeatureRecipe.from_record(self.features.details()["recipe"])
-            scaler = Scaler(**self.store.stage("scaler").details())
-            UpsellModel(self._classifier(stage), recipe, scaler, settings).save(stage)
+            UpsellModel(self.classifier(stage), self.recipe, self.scaler, settings).save(stage)
         ranking = self.store.stage(f"{name}_feature_ranking", stage)
-        ranking.ensure(lambda: self._classifier(stage).rank_features(self.spark, self.feature_names))
+        ranking.ensure(lambda: self.classifier(stage).rank_features(self.spark, self.feature_names))
         return stage
 
     def folds(self, name: str, trainer: Trainer, n_folds: int = 5) -> Stage:
@@ -168,7 +181,7 @@ class Study:
         """The train and test rows as scored by several models, in the shape of the table ``model_scores``."""
 
         def build() -> DataFrame:
-            classifiers = {model: self._classifier(stage) for model, stage in models.items()}
+            classifiers = {model: self.classifier(stage) for model, stage in models.items()}
             return scored_table(classifiers, self.split.read(), self.feature_names)
 
         return self.store.stage(name, self.split, *models, *models.values()).ensure(build)
@@ -178,7 +191,8 @@ class Study:
         listed = [(model, family, position, None) for position, (model, family) in enumerate(families.items(), 1)]
         return local_table(self.spark, listed, SCHEMAS["model_catalog"])
 
-    def _classifier(self, model: Stage) -> Classifier:
+    def classifier(self, model: Stage) -> Classifier:
+        """The classifier of a saved model, which is read only if this study did not just fit it."""
         if model.path not in self._classifiers:
             self._classifiers[model.path] = UpsellModel.load(model).classifier
         return self._classifiers[model.path]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict
 from functools import partial
 
@@ -9,21 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.concurrency import run_together
 from offerlens.functions import literal, named
-from offerlens.models.examples import training_examples
-from offerlens.models.saved import UpsellModel
+from offerlens.models.classifiers import StackedClassifier
+from offerlens.models.examples import KEY, training_examples, with_inputs
+from offerlens.models.regularized import RegularizedTrees
+from offerlens.models.saved import UpsellModel, scored_table
 from offerlens.models.trainers import BoostedTrees, Logistic, Trainer
+from offerlens.models.validation import out_of_fold_scores
 from offerlens.operators import comparison
 from offerlens.operators.labels import labelled, unlabelled
 from offerlens.operators.metrics import evaluate
 from offerlens.operators.preprocessing import Scaler
 from offerlens.plans.evaluation import warn_of_overfitting
 from offerlens.plans.exploration import log_quality_problems, quality_report
-from offerlens.plans.study import FEATURE_DEFINITIONS, Study
+from offerlens.plans.study import FEATURE_DEFINITIONS, TEST_SHARE, Study
 from offerlens.sources.schemas import ACCOUNT, LABEL, RAW_TABLES
 from offerlens.sources.stages import Stage
 from offerlens.sources.tables import read_tables
 from offerlens.sources.workspace import cached
 
+log = logging.getLogger(__name__)
+
 LOGISTIC = Logistic()
 BOOSTED = BoostedTrees()
 
@@ -34,6 +40,7 @@ def upsell_end_to_end(
     output_dir: str | None = None,
     logistic: Logistic = LOGISTIC,
     boosted: BoostedTrees = BOOSTED,
+    n_folds: int = 0,
 ) -> DataFrame:
     """From the three raw tables to two trained and evaluated models and a winner.
 
@@ -42,13 +49,16 @@ def upsell_end_to_end(
     only what lies downstream of a changed input. A tie in test ROC-AUC goes to the simpler model.
 
     The stages ``model_scores`` and ``model_catalog`` make the output folder an input folder for the
-    evaluation and campaign jobs.
+    evaluation and campaign jobs. With ``n_folds``, both models are also cross-validated into
+    ``logistic_folds`` and ``boosted_folds``.
     """
     study = Study(spark, data_dir, output_dir)
     trainers = {"logistic": logistic, "boosted": boosted}
     fits = [partial(study.model, name, trainer) for name, trainer in trainers.items()]
     catalog = study.catalog({name: trainer.family for name, trainer in trainers.items()})
     reports = [partial(_check_inputs, study), partial(study.store.write, "model_catalog", catalog)]
+    if n_folds:
+        reports += [partial(study.folds, name, trainer, n_folds) for name, trainer in trainers.items()]
     models = run_together(spark, fits + reports)[: len(fits)]
     scores = study.scores("model_scores", dict(zip(trainers, models)))
     metrics = study.store.stage("metrics", scores).ensure(lambda: evaluate(scores.read())).read()
@@ -81,6 +91,68 @@ def train_boosted_trees(
     return _train_and_score(Study(spark, data_dir, output_dir), "boosted", trainer)
 
 
+def train_regularized_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trainer: RegularizedTrees = RegularizedTrees()
+) -> DataFrame:
+    """Train boosted trees under leaf penalties, a least gain and a least leaf weight, and list their nodes for audit.
+
+    The trees see the features unscaled, so that their cuts read in the units of ``model_input``. Stores
+    ``regularized_model``, ``regularized_feature_ranking``, ``regularized_scores`` and ``regularized_metrics``,
+    and logs a warning if train ROC-AUC is clearly above test ROC-AUC.
+    """
+    study = Study(spark, data_dir, output_dir)
+    rows, features = study.unscaled_split, study.feature_names
+    stage = study.store.stage("regularized_model", study.features, TEST_SHARE, trainer)
+    if not stage.is_current():
+        fitted = trainer.fit(training_examples(rows.where("split = 'train'"), features, ACCOUNT, LABEL))
+        unchanged = Scaler(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0))
+        UpsellModel(fitted, study.recipe, unchanged, asdict(trainer)).save(stage)
+
+    classifier = UpsellModel.load(stage).classifier
+    study.store.write("regularized_feature_ranking", classifier.rank_features(spark, features))
+    scores = study.store.write("regularized_scores", scored_table({"regularized": classifier}, rows, features))
+    measured = study.store.write("regularized_metrics", evaluate(scores))
+    log.info("ROC-AUC of the regularized trees: %s", dict(measured.select("split", "roc_auc").collect()))
+    warn_of_overfitting(measured)
+    return classifier.table(spark, features)
+
+
+def stacked_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    logistic: Logistic = LOGISTIC,
+    boosted: BoostedTrees = BOOSTED,
+    n_folds: int = 5,
+) -> DataFrame:
+    """Every contract scored by a stack that has learned from out-of-fold scores how to combine the two models.
+
+    Train rows show the out-of-fold scores on which the combiner was fitted. Test and live contracts are scored
+    by the stack as reloaded from ``stacked_model``. The result is stored as ``stacked_predictions``.
+    """
+    study, members = Study(spark, data_dir, output_dir), StackedClassifier.MEMBER_SCORES
+    held_out = study.store.stage("out_of_fold_scores", study.split, logistic, boosted, n_folds)
+    trainers = dict(zip(members, (logistic, boosted)))
+    fits = [partial(study.model, "logistic", logistic), partial(study.model, "boosted", boosted)]
+    folds = partial(held_out.ensure, lambda: out_of_fold_scores(trainers, study.examples, n_folds))
+    *models, _ = run_together(spark, [*fits, folds])
+
+    stage = study.store.stage("stacked_model", held_out, *models)
+    if not stage.is_current():
+        combiner = logistic.fit(training_examples(held_out.read(), members, KEY, "label"))
+        settings = {"logistic": asdict(logistic), "boosted": asdict(boosted), "n_folds": n_folds}
+        stack = StackedClassifier(*map(study.classifier, models), combiner)
+        UpsellModel(stack, study.recipe, study.scaler, settings).save(stage)
+
+    saved = UpsellModel.load(stage)
+    test = study.split.read().where("split = 'test'")
+    live = saved.scaler.transform(unlabelled(study.features.read(), LABEL)).select("*", *named(split="'live'"))
+    unseen = with_inputs(test.unionByName(live.select(*test.columns)), saved.scaler.columns)
+    scored = saved.classifier.with_member_scores(unseen).select(ACCOUNT, "split", *named(fold="int(NULL)"), LABEL, *members)
+    train = held_out.read().select(*named(**{ACCOUNT: KEY, LABEL: "label"}, split="'train'"), "fold", *members)
+    return study.store.write("stacked_predictions", saved.classifier.combine(scored.unionByName(train)))
+
+
 def cross_validate_logistic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trainer: Logistic = LOGISTIC, n_folds: int = 5
 ) -> DataFrame:
@@ -128,6 +200,15 @@ def score_new_contracts(
     return study.store.write("predictions", model.predict(new, study.usage.read(), study.contacts.read()))
 
 
+def score_reasons(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trainer: Logistic = LOGISTIC, k: int = 3
+) -> DataFrame:
+    """For the campaign team, the features that raise each new contract's score under ``scoring_model`` the most."""
+    study = Study(spark, data_dir, output_dir)
+    model = UpsellModel.load(scoring_model(study, trainer))
+    return model.reasons(unlabelled(study.table("contracts"), LABEL), study.usage.read(), study.contacts.read(), k)
+
+
 def scoring_model(study: Study, trainer: Trainer = LOGISTIC) -> Stage:
     """``scoring_model``: fitted on all labelled contracts, with every statistic taken from those alone."""
     stage = study.store.stage("scoring_model", *study.sources, FEATURE_DEFINITIONS, trainer)

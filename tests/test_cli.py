@@ -6,6 +6,7 @@ import pytest
 from offerlens import cli
 from offerlens.models.search import GRID_SEARCH
 from offerlens.models.trainers import BoostedTrees
+from offerlens.plans import first_look
 from tests.support import assert_same_rows
 
 JOBS = cli.find_jobs()
@@ -22,10 +23,26 @@ def test_settings_can_be_changed_at_any_depth():
     assert cli.job_settings(JOBS["tree_importance"], ["trainer.n_trees=7"]) == {"trainer": BoostedTrees(n_trees=7)}
     assert cli.job_settings(JOBS["refresh_usage_window"], ["start=2024-06-01"])["start"] == date(2024, 6, 1)
     assert cli.job_settings(JOBS["stream_segment_rates"], ["pace.every=5 minutes"])["pace"].every == "5 minutes"
-    narrowed = cli.job_settings(JOBS["grid_search"], ["search.space.max_depth=3,4"], full_search=True)
+    narrowed = cli.job_settings(JOBS["grid_search"], ["search.space.max_depth=3,4"])
     assert narrowed == {"search": GRID_SEARCH.narrowed(max_depth=(3, 4))}
 
 
+def test_searches_default_to_their_full_size():
+    def size(search):
+        return len(search.candidates()), search.n_folds, search.space["n_trees"]
+
+    sizes = {name: size(cli.job_settings(JOBS[name])["search"]) for name in JOBS if "search" in cli.job_settings(JOBS[name])}
+    assert sizes == {
+        "grid_search": (243, 5, (150,)),
+        "random_search": (50, 5, (100, 150, 200, 300)),
+        "tune_then_stop": (72, 3, (100,)),
+        "search_to_leaderboard": (243, 5, (150,)),
+    }
+    variants = cli.job_settings(JOBS["tuned_variants_study"])["variants"]
+    assert (size(variants.grid), size(variants.tuning)) == (sizes["grid_search"], sizes["tune_then_stop"])
+    assert first_look.VARIANTS.grid.refit(0).n_trees == 150
+
+
 @pytest.mark.parametrize("assignment", ["nope=1", "k.deeper=1", "k=many"])
 def test_a_bad_setting_is_a_usage_error(assignment):
     with pytest.raises(SystemExit):

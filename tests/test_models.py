@@ -11,7 +11,8 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from offerlens.functions import is_in
 from offerlens.models import search, stopping
 from offerlens.models.classifiers import TreeClassifier
-from offerlens.models.examples import KEY, training_examples
+from offerlens.models.examples import KEY, fit_rows, training_examples
+from offerlens.models.regularized import RegularizedTrees
 from offerlens.models.trainers import BoostedTrees, Logistic, OtherEstimator
 from offerlens.models.validation import cross_validate
 from offerlens.operators.labels import ClassSizes
@@ -70,7 +71,7 @@ def test_logistic_copes_with_two_separable_rows(examples, data):
     assert [*classifier.coefficients, classifier.intercept] == pytest.approx(fit_logistic(x[rows], y[rows]), abs=1e-4)
 
 
-@pytest.mark.parametrize("trainer", [Logistic(), BoostedTrees()], ids=["logistic", "trees"])
+@pytest.mark.parametrize("trainer", [Logistic(), BoostedTrees(), RegularizedTrees()], ids=lambda one: type(one).__name__)
 def test_training_on_one_class_fails_clearly(examples, trainer):
     with pytest.raises(ValueError, match="needs both classes"):
         trainer.fit(examples.where("label = 0"))
@@ -86,6 +87,56 @@ def test_trees_find_the_signal_and_are_repeatable(spark, examples, data, trees):
     assert ranking["constant"] == 0
 
 
+def test_seeded_trees_do_not_depend_on_parallelism(spark, data):
+    table = pa.table({"id": np.arange(400), "y": data[1], **dict(zip(NAMES, data[0].T))})
+    trainer, scores = BoostedTrees(n_trees=5, rows_per_task=100, max_fit_rows=300), []
+    for width in (2, 7):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", width)
+        rows = training_examples(session.createDataFrame(table), NAMES[:2], "id", "y").repartition(width)
+        scores.append(scores_of(trainer.fit(rows), rows))
+    assert scores[0] == pytest.approx(scores[1], abs=1e-12)
+
+
+def test_a_bounded_fit_keeps_the_class_mix_and_still_scores_every_row(examples, data):
+    sizes = ClassSizes.count(fit_rows(examples, 400, 100, rows_per_task=40, seed=1), "label")
+    assert sizes.total == 100 and abs(sizes.positive - data[1].sum() / 4) <= 1
+    scores = scores_of(BoostedTrees(n_trees=4, max_fit_rows=100).fit(examples), examples)
+    assert len(scores) == 400 and pairwise_auc(data[1], scores) > 0.75
+
+
+@pytest.mark.parametrize("changes", [{}, {"min_gain": 8.0, "learning_rate": 0.5, "n_trees": 8}])
+def test_regularized_nodes_hold_the_sums_of_their_rows(examples, data, changes):
+    x, y = data
+    trainer = replace(RegularizedTrees(n_trees=28, rows_per_task=150), **changes)
+    classifier = trainer.fit(examples)
+    hashes = np.array([value for _, value in rows_of(examples.selectExpr(KEY, f"xxhash64({KEY})"))]).view(np.uint64)
+    weights, margins, reaching = np.where(y, (1 - y).sum() / y.sum(), 1), np.zeros(len(y)), {}
+
+    def sums(rows):
+        gradient, curvature = terms[:, rows & drawn].sum(axis=1)
+        return gradient, curvature, np.sign(gradient) * max(abs(gradient) - 1.5, 0)
+
+    for tree_no, node, feature, cut, gradient, curvature, gain, value in classifier.nodes:
+        if node == 1:
+            p, drawn, reaching = 1 / (1 + np.exp(-margins)), trainer.draws_row(tree_no, hashes), {1: y >= 0}
+            terms = weights * np.array([p - y, p * (1 - p)])
+            assert 0.65 < drawn.mean() < 0.85
+        rows = reaching.pop(node)
+        assert node < 16 and (gradient, curvature) == pytest.approx(sums(rows)[:2])
+        if feature is None:
+            assert value == pytest.approx(-trainer.learning_rate * sums(rows)[2] / (curvature + 1))
+            margins[rows] += value
+        else:
+            reaching |= {2 * node: rows & (x[:, feature] <= cut), 2 * node + 1: rows & (x[:, feature] > cut)}
+            left, right, whole = (sums(part) for part in (reaching[2 * node], reaching[2 * node + 1], rows))
+            worth = [shrunk**2 / (weight + 1) for _, weight, shrunk in (left, right, whole)]
+            assert gain == pytest.approx(worth[0] + worth[1] - worth[2])
+            assert gain >= trainer.min_gain and min(left[1], right[1]) >= 5
+    assert tree_no == trainer.n_trees and not reaching
+    assert scores_of(classifier, examples) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_the_positives_weight_is_fixed_once():
     fixed = BoostedTrees().for_classes(ClassSizes(negative=90, positive=10))
     assert fixed.positive_weight == fixed.for_classes(ClassSizes(negative=1, positive=1)).positive_weight == 9
@@ -93,7 +144,8 @@ def test_the_positives_weight_is_fixed_once():
 
 def test_auc_by_round_is_that_of_each_shortened_model(spark, examples, data, trees):
     expected = [pairwise_auc(data[1], scores_of(trees.first_trees(spark, n), examples)) for n in range(1, 7)]
-    assert stopping.auc_by_round(trees, examples) == pytest.approx(expected)
+    in_blocks = stopping.auc_by_round(trees, examples, 0, 4) + stopping.auc_by_round(trees, examples, 4, 6)
+    assert in_blocks == pytest.approx(expected)
 
 
 def test_shortened_trees_survive_saving(spark, examples, trees, tmp_path):
@@ -119,9 +171,12 @@ def test_horizons_double_and_end_at_the_most_rounds_allowed():
 def test_the_horizon_does_not_change_where_training_stops(examples, monkeypatch):
     trainer, parts = BoostedTrees(n_trees=20, max_depth=1), stopping.hold_out(examples)
     _, in_one_go = stopping.fit_with_early_stopping(trainer, *parts, patience=3)
+    blocks, measure = [], stopping.auc_by_round
     monkeypatch.setattr(stopping, "FIRST_HORIZON", 1)
+    monkeypatch.setattr(stopping, "auc_by_round", lambda *args: blocks.append(args[2:]) or measure(*args))
     classifier, in_steps = stopping.fit_with_early_stopping(trainer, *parts, patience=3)
     assert in_steps == in_one_go
+    assert blocks == [(start, start + 3) for start in range(0, len(in_steps.aucs), 3)]
     assert len(in_steps.aucs) == in_steps.best_round + 3
     assert classifier.model.getNumTrees == in_steps.best_round
 

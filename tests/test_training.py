@@ -5,11 +5,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from offerlens.models.regularized import RegularizedTrees
 from offerlens.models.saved import ModelNotFoundError, UpsellModel
-from offerlens.models.search import QUICK_GRID_SEARCH, QUICK_RANDOM_SEARCH, QUICK_TUNING_SEARCH, Search
+from offerlens.models.search import Search
 from offerlens.models.stopping import STOPPING_TREES
 from offerlens.models.trainers import BoostedTrees
-from offerlens.plans import evaluation, training, tuning
+from offerlens.plans import evaluation, first_look, training, tuning, variants
 from offerlens.plans.features_sql import MODEL_INPUT
 from offerlens.plans.study import Study
 from offerlens.sources.stages import StageStore
@@ -19,8 +20,9 @@ from tests.support import add_file, rows_of, run_sql, write_tables
 
 FEW_TREES = BoostedTrees(n_trees=8, learning_rate=0.2)
 FEW_ROUNDS = replace(STOPPING_TREES, n_trees=10, max_depth=2)
-GRID = replace(QUICK_GRID_SEARCH.narrowed(n_trees=(4,), max_depth=(2, 3)), n_folds=2)
-TUNING = QUICK_TUNING_SEARCH.narrowed(n_trees=(3,), max_depth=(2,))
+GRID = replace(first_look.GRID.narrowed(n_trees=(4,), max_depth=(2, 3)), n_folds=2)
+TUNING = first_look.TUNING.narrowed(n_trees=(3,), max_depth=(2,))
+VARIANTS = variants.Variants(FEW_TREES, FEW_ROUNDS, GRID, TUNING, patience=3)
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +34,11 @@ def by_account(table):
     return table.to_pandas().set_index("rating_account_id").sort_index()
 
 
+def assert_plausible(*aucs):
+    """The sample tables hold a real but weak signal; a higher value would point to leakage."""
+    assert all(0.62 < auc < 0.86 for auc in aucs), aucs
+
+
 def test_logistic_scores_are_those_of_the_exact_minimiser(spark, sample_dir, shared):
     scored = by_account(training.train_logistic(spark, sample_dir, shared.root).toArrow())
     scaled = by_account(shared.read("scaled_split").toArrow())
@@ -75,6 +82,21 @@ def test_new_contracts_are_scored_by_statistics_of_labelled_ones_only(spark, tmp
     assert (scored.predicted == (scored.score > 0.5)).all()
 
 
+def test_reasons_are_the_largest_terms_of_the_log_odds(spark, tiny_dir, store):
+    reasons = training.score_reasons(spark, tiny_dir, store.root, k=35).toArrow().to_pandas()
+    model = UpsellModel.load(store.stage("scoring_model"))
+    scores = by_account(training.score_new_contracts(spark, tiny_dir, store.root).toArrow()).score
+    means, deviations = reasons.feature.map(model.scaler.means), reasons.feature.map(model.scaler.deviations)
+    np.testing.assert_allclose(reasons.z_value, (reasons.feature_value - means) / deviations)
+    np.testing.assert_allclose(reasons.contribution, reasons.coefficient * reasons.z_value)
+    assert len(reasons) == 35 * len(scores)
+    for account, own in reasons.groupby("rating_account_id"):
+        assert list(own.sort_values(["contribution", "feature"], ascending=[False, True]).place) == list(range(1, 36))
+        chance = 1 / (1 + np.exp(-own.contribution.sum() - model.classifier.intercept))
+        assert [chance, own.score.max()] == pytest.approx([scores[account]] * 2)
+    assert training.score_reasons(spark, tiny_dir, store.root).count() == 3 * len(scores)
+
+
 def test_a_missing_model_is_reported(store):
     with pytest.raises(ModelNotFoundError, match="scoring_model"):
         UpsellModel.load(store.stage("scoring_model"))
@@ -98,6 +120,7 @@ def test_saved_trees_score_raw_contracts_as_training_did(spark, sample_dir, shar
 
     folds = training.cross_validate_boosted_trees(spark, sample_dir, shared.root, FEW_TREES).toArrow().to_pandas()
     assert sorted(folds.fold) == [0, 1, 2, 3, 4]
+    assert_plausible(folds.mean_auc[0])
     assert folds.mean_ap[0] == pytest.approx(folds.avg_precision.mean())
     importance = training.tree_importance(spark, sample_dir, shared.root, FEW_TREES).collect()
     assert {"interactions_change", "usage_to_available_ratio"} <= {row.feature for row in importance if row.in_top_15}
@@ -142,6 +165,7 @@ def test_early_stopping_keeps_the_best_round(spark, sample_dir, shared):
     assert best == max(history, key=lambda row: row.validation_auc)
     assert [row.round_no for row in history] == list(range(1, min(best.round_no + 3, 10) + 1))
     assert best.rounds_saved == 10 - best.round_no
+    assert_plausible(best.validation_auc)
     assert UpsellModel.load(shared.stage("early_stop_model")).classifier.model.getNumTrees == best.round_no
     assert shared.read("early_stop_check_folds").count() == 2
 
@@ -153,6 +177,7 @@ def test_grid_search_ranks_every_candidate_and_refits_the_best(spark, sample_dir
     assert shared.read("grid_folds").count() == 4 * 2 * 2
     best, settings = min(ranking, key=lambda row: row.place), shared.stage("grid_model").details()["settings"]
     assert (settings["max_depth"], settings["learning_rate"]) == (best.max_depth, best.learning_rate)
+    assert_plausible(best.mean_auc)
 
 
 def test_a_stopped_search_goes_on_with_the_remaining_candidates(spark, sample_dir, shared, monkeypatch):
@@ -176,15 +201,18 @@ def test_a_stopped_search_goes_on_with_the_remaining_candidates(spark, sample_di
 
 
 def test_random_search_reports_the_drawn_settings(spark, sample_dir, shared):
-    search = replace(QUICK_RANDOM_SEARCH.narrowed(n_trees=(1, 2)), n_folds=2)
-    ranking = tuning.random_search(spark, sample_dir, shared.root, search).select(*search.space)
-    assert set(rows_of(ranking)) == {tuple(getattr(one, name) for name in search.space) for one in search.candidates()}
+    search = replace(first_look.RANDOM.narrowed(n_trees=(4, 6)), n_folds=2)
+    ranking = tuning.random_search(spark, sample_dir, shared.root, search)
+    drawn = {tuple(getattr(one, name) for name in search.space) for one in search.candidates()}
+    assert set(rows_of(ranking.select(*search.space))) == drawn
+    assert_plausible(ranking.where("place = 1").first().mean_auc)
 
 
 def test_tuning_never_sees_the_hold_out(spark, sample_dir, shared):
     rows = tuning.tune_then_stop(spark, sample_dir, shared.root, TUNING, max_rounds=10, patience=3).collect()
     (best,) = [row for row in rows if row.is_best]
     assert best.mean_auc == max(row.mean_auc for row in rows)
+    assert_plausible(best.validation_auc)
     assert all((row.best_round is None) == (row.validation_auc is None) != row.is_best for row in rows)
     n_train = shared.stage("scaled_split").details()["train"]["n_rows"]
     searched = shared.read("tuned_folds").where("candidate_id = 0 AND split = 'validation'").collect()
@@ -194,7 +222,7 @@ def test_tuning_never_sees_the_hold_out(spark, sample_dir, shared):
 def test_the_study_keeps_trained_variants_and_recommends_one(spark, sample_dir, shared):
     tuning.grid_search(spark, sample_dir, shared.root, GRID)
     trained = shared.stage("grid_model").head()
-    study = tuning.tuned_variants_study(spark, sample_dir, shared.root, FEW_TREES, FEW_ROUNDS, GRID, TUNING, patience=3)
+    study = variants.tuned_variants_study(spark, sample_dir, shared.root, VARIANTS)
     assert shared.stage("grid_model").head() == trained
 
     table = study.toArrow().to_pandas().sort_values("place")
@@ -205,3 +233,88 @@ def test_the_study_keeps_trained_variants_and_recommends_one(spark, sample_dir,
     assert {row.model for row in shared.read("winner_thresholds").collect()} == {table.variant_name.iloc[0]}
     assert shared.read("variant_comparison").where("model = 'baseline'").first().improvement_pct == 0
     assert shared.read("variant_importances").count() == 4 * 35
+    assert_plausible(*table.test_auc)
+    assert shared.read("variant_comparison").where("model = 'grid'").first().n_trees == 4
+    for report in (evaluation.roc_curve, evaluation.pr_curve, evaluation.classification_report):
+        assert {row.model for row in report(spark, shared.root).collect()} == set(table.variant_name)
+
+
+def test_saved_variants_are_reported_without_a_fit_even_if_one_is_missing(spark, sample_dir, shared, monkeypatch, caplog):
+    studied = variants.tuned_variants_study(spark, sample_dir, shared.root, VARIANTS).toArrow().to_pandas()
+    monkeypatch.setattr(BoostedTrees, "fit", None)
+    monkeypatch.setattr(variants, "VARIANT_NAMES", ("never_trained", *variants.VARIANT_NAMES))
+    report = variants.saved_variants_report(spark, sample_dir, shared.root).toArrow().to_pandas()
+    assert "never_trained is left out" in caplog.text and len(report) == 16
+    np.testing.assert_allclose(report.roc_auc, report.variant_name.map(studied.set_index("variant_name").test_auc))
+
+    classes, averages = report[report.report_line.str.endswith("Upsell")], report[report.report_line.str.endswith("avg")]
+    np.testing.assert_allclose(classes.precision_score * classes.n_predicted, classes.n_correct)
+    np.testing.assert_allclose(classes.recall_score * classes.support, classes.n_correct)
+    np.testing.assert_allclose(averages.accuracy * averages.n_predicted, averages.n_correct)
+    stored = {name: shared.read(f"variant_{name}").count() for name in ("confusion", "top_features", "settings")}
+    assert stored == {"confusion": 4 * 2 * 4, "top_features": 4 * 15, "settings": 4}
+    assert shared.read("variant_roc_curves").select("model", "split").distinct().count() == 8
+
+
+def test_all_four_models_are_validated_on_the_same_folds(spark, sample_dir, shared):
+    table = variants.cross_validated_study(spark, sample_dir, shared.root, VARIANTS, n_folds=2).toArrow().to_pandas()
+    assert len(table) == 8 and len(table[["fold", "n_rows", "n_positive"]].drop_duplicates()) == 2
+    assert set(table.model[table.is_winner]) == {table.model[table.test_auc.idxmax()]}
+    trees, best = table.groupby("model").n_trees.max(), shared.stage("tuned_model").details()["settings"]["history"]
+    assert np.isnan(trees.logistic) and (trees.boosted, trees.tuned) == (8, best["best_round"])
+    assert_plausible(*table.mean_auc, *table.test_auc)
+
+
+def test_a_stopped_search_keeps_each_finished_fit_and_feeds_the_leaderboard(spark, sample_dir, shared, monkeypatch):
+    score_fold, fitted, lost = tuning.score_fold, [], {(3, 0.1, 1)}
+
+    def unreliable(candidate, folded, fold, score_train):
+        if (fit := (candidate.max_depth, candidate.learning_rate, fold)) in lost:
+            raise OSError("lost")
+        fitted.append(fit)
+        return score_fold(candidate, folded, fold, score_train)
+
+    monkeypatch.setattr(tuning, "score_fold", unreliable)
+    with pytest.raises(OSError, match="lost"):
+        tuning.search_to_leaderboard(spark, sample_dir, shared.root, GRID)
+    lost.clear()
+    table = tuning.search_to_leaderboard(spark, sample_dir, shared.root, GRID).toArrow().to_pandas()
+    assert len(table) == len(fitted) == len(set(fitted)) == 8
+    assert set(table.n_fitted + table.n_held_out) == {shared.stage("scaled_split").details()["train"]["n_rows"]}
+
+    board = {row.candidate_id: row.mean_auc for row in evaluation.search_leaderboard(spark, shared.root).collect()}
+    assert table.groupby("candidate_id").validation_auc.mean().to_dict() == pytest.approx(board)
+    in_one_go = [row.mean_auc for row in tuning.grid_search(spark, sample_dir, shared.root, GRID).collect()]
+    assert sorted(board.values()) == pytest.approx(sorted(in_one_go))
+    assert shared.stage("leader_model").details()["settings"] == shared.stage("grid_model").details()["settings"]
+
+
+def test_the_stack_is_the_exact_combiner_of_its_out_of_fold_scores(spark, sample_dir, shared):
+    table = by_account(training.stacked_model(spark, sample_dir, shared.root, boosted=FEW_TREES, n_folds=3).toArrow())
+    members, train = ["logistic_score", "boosted_score"], table[table.split == "train"]
+    assert table.index.is_unique and len(table) == run_sql("FROM contracts", sample_dir).num_rows
+    assert (table.fold.notna() == (table.split == "train")).all()
+    combiner = fit_logistic(train[members], train.has_done_upselling)
+    np.testing.assert_allclose(table.score, probabilities(table[members], combiner), atol=1e-4)
+
+    x, others = by_account(shared.read("scaled_split").toArrow()).loc[train.index].iloc[:, 2:], train.fold != 0
+    without_fold = fit_logistic(x[others], train.has_done_upselling[others])
+    np.testing.assert_allclose(train.logistic_score[~others], probabilities(x[~others], without_fold), atol=1e-4)
+    for rows in (train, table[table.split == "test"]):
+        assert_plausible(*(pairwise_auc(rows.has_done_upselling, rows[name]) for name in [*members, "score"]))
+
+
+def test_regularized_trees_can_be_audited_from_the_model_input(spark, sample_dir, shared):
+    nodes = training.train_regularized_trees(spark, sample_dir, shared.root, RegularizedTrees(n_trees=12)).collect()
+    scores = by_account(shared.read("regularized_scores").toArrow())
+    features, margins, reaching = by_account(shared.read("model_input").toArrow()).loc[scores.index], 0, {}
+    for node in sorted(nodes, key=lambda node: node[:2]):
+        rows = reaching.get((node.tree_no, node.node_no), True)
+        if node.feature is None:
+            margins = margins + rows * node.leaf_value
+        else:
+            reaching[node.tree_no, 2 * node.node_no] = rows & (features[node.feature] <= node.cut)
+            reaching[node.tree_no, 2 * node.node_no + 1] = rows & (features[node.feature] > node.cut)
+    np.testing.assert_allclose(scores.score, 1 / (1 + np.exp(-margins)))
+    assert_plausible(shared.read("regularized_metrics").where("split = 'test'").first().roc_auc)
+    assert shared.read("regularized_feature_ranking").count() == 35
