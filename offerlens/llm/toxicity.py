@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from offerlens.llm import recurrent
 from offerlens.llm.corpus import texts, whole_text
 from offerlens.llm.labelled import Sample, draw_sample
-from offerlens.llm.tasks import map_slices, ship_library, slices
+from offerlens.llm.tasks import map_slices, slices
 from offerlens.llm.words import Words, numbers_in, ranges
+from offerlens.sources.shipping import ship_library
 
 _UNLABELLED = 2
 # Length lowers a score only up to this many windows, so that no amount of clean text can hide a toxic passage.
