@@ -39,7 +39,7 @@ class ToxicitySettings:
     window_words: int = 20
     window_stride: int = 16
     pooled_windows: int = 4
-    ngram_chars: int = 6
+    ngram_chars: int = 5
     ngrams_per_word: int = 6
     embedding_size: int = 6
     hidden_size: int = 12
@@ -49,7 +49,7 @@ class ToxicitySettings:
     steps_per_round: int = 80
     batch_documents: int = 32
     learning_rate: float = 0.03
-    embedding_rate: float = 0.05
+    embedding_rate: float = 0.01
     word_dropout: float = 0.25
     max_documents: int = 3000
     max_bytes: int = 8 * 2**20
@@ -132,6 +132,8 @@ class Embedding:
     """
 
     _SMOOTHING = 2
+    # Weaker evidence is mostly noise, and its slight shift between the columns would give a training label away.
+    _NOISE_LEVEL = 0.3
 
     def __init__(
         self,
@@ -152,7 +154,7 @@ class Embedding:
         frequent = frequent[np.argsort(distinct.dictionary.to_numpy()[frequent])]
         clean, toxic = np.maximum(counts[:, frequent, None] - np.eye(2, 3)[:, None], 0)
         ratios = (toxic + self._SMOOTHING) / (clean * totals[1] / totals[0] + self._SMOOTHING)
-        evidence = np.where(clean + toxic >= settings.min_documents, np.log(ratios), 0)
+        evidence = np.maximum(np.log(ratios) - self._NOISE_LEVEL, 0) * (clean + toxic >= settings.min_documents)
         self.vocabulary = distinct.dictionary.to_numpy()[frequent]
         self.evidence = np.vstack([np.zeros(3), evidence]).astype(np.float32)
         self.vectors = random.normal(0, 0.01, (len(frequent) + 1, settings.embedding_size)).astype(np.float32)
@@ -289,7 +291,7 @@ def _descend(model: ToxicityModel, optimiser: recurrent.Adam, batch: _Examples,
 
 def _strongest_evidence(windows: np.ndarray, features: np.ndarray) -> np.ndarray:
     """A rating of windows for as long as the network is untrained and the vectors are near zero."""
-    return np.append(features.sum(axis=1), 0)[windows].max(axis=1)
+    return np.append(features.max(axis=1), 0)[windows].max(axis=1)
 
 
 def _worst_windows(ratings: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
