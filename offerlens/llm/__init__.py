@@ -2,7 +2,7 @@
 
 The operators take a DataFrame with ``doc_id`` and ``text`` and, unless they say otherwise, share these rules:
 
-* A null text counts as an empty one, and texts of any length are processed whole.
+* A null text counts as an empty one, broken UTF-8 is read as U+FFFD, and texts of any length are processed whole.
 * Each row is a document, even if its id is null or another row has the same id or content.
 * Other columns are ignored whatever their names, and filters hand them on unchanged.
 * An empty table gives an empty result with the usual columns.

@@ -11,8 +11,8 @@ _KEY_BYTES = 16
 
 
 def whole_text() -> Column:
-    """The ``text`` column with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The ``text`` column with null read as empty, and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def texts(docs: DataFrame) -> DataFrame:
@@ -25,16 +25,18 @@ def content_key(content: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(content, 256)), 1, _KEY_BYTES)
 
 
-def row_key() -> Column:
-    """A key of id and text together. It is never null and tells apart rows that share only their id."""
-    return content_key(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), whole_text()))
-
-
 def id_order(column: str = "doc_id") -> Column:
     """A sort key for ids that puts null after every number."""
     return F.struct(F.isnull(column).alias("is_missing"), F.col(column).alias("id"))
 
 
+def keep_texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each text whose :func:`content_key` is listed as ``key``, one whole row: that with the smallest id."""
+    rows = docs.select(content_key(whole_text()).alias("key"), id_order().alias("order"), F.struct("*").alias("row"))
+    distinct = rows.groupBy("key").agg(F.min_by("row", "order").alias("row"))
+    return distinct.join(keys.select("key").hint("shuffle_hash"), "key", "left_semi").select("row.*")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """The content of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:

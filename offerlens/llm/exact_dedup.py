@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions import is_in
-from offerlens.llm.corpus import id_order, whole_text
+from offerlens.llm.corpus import content_key, id_order, keep_texts, texts, whole_text
 from offerlens.llm.scratch import Store, scratch, scratch_folder, stored
 from offerlens.sources.stages import StageStore
 from offerlens.sources.tables import file_stream, local_table
@@ -81,21 +81,22 @@ def copy_groups(ledger: DataFrame) -> DataFrame:
     keeper = F.min(F.struct(id_order().alias("order"), *_LOCATOR))
     groups = stored(rows.groupBy("digest", "variant").agg(keeper.alias("keeper"), F.count("*").alias("group_size")))
     return rows.join(groups, ["digest", "variant"]).select(
-        "doc_id", F.col("keeper.order.id").alias("keep_id"), "group_size", _is("keeper").alias("kept"), "digest", *_LOCATOR
+        "doc_id",
+        F.col("keeper.order.id").alias("keep_id"),
+        "group_size",
+        _is("keeper").alias("kept"),
+        "digest",
+        *_LOCATOR,
     )
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows, with all their columns, that :func:`copy_groups` keeps. The table is landed in files to be streamed."""
-    names = [f"column_{number}" for number in range(len(docs.columns))]
-    doc_id, text = (F.col(names[docs.columns.index(name)]) for name in ("doc_id", "text"))
-    rows = docs.toDF(*names).select(doc_id.cast("long").alias("doc_id"), text.cast("string").alias("text"), "*")
-    names[docs.columns.index("text")] = "text"
+    """The whole rows that :func:`copy_groups` keeps. The texts are first landed in files, to be streamed from there."""
     with scratch_folder(docs.sparkSession) as folder:
-        landed = stored(rows.select("doc_id", *names), f"{folder}/landed").select(*names, *_locator())
-        dropped = copy_groups(track_copies(docs.sparkSession, f"{folder}/landed", folder)).where("NOT kept")
-        kept = landed.join(dropped.select(*_LOCATOR).hint("shuffle_hash"), _LOCATOR, "left_anti")
-        return stored(kept.select(*names)).toDF(*docs.columns)
+        landed = stored(texts(docs).withColumn("key", content_key("text")), f"{folder}/landed")
+        kept = copy_groups(track_copies(docs.sparkSession, f"{folder}/landed", folder)).where("kept")
+        keys = stored(landed.select("key", *_locator()).join(kept, _LOCATOR).select("key"))
+    return keep_texts(docs, keys)
 
 
 @contextmanager

@@ -75,7 +75,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """For each document the one that stays among its exact copies. With the same ``output_dir``, only new files are read."""
+    """For each document the one that stays among its exact copies. A rerun in ``output_dir`` reads only new files."""
     groups = exact_dedup.copy_groups(exact_dedup.track_copies(spark, table_path(data_dir, "documents"), output_dir))
     return groups.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
 

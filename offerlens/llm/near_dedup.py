@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from offerlens.functions import array, named
 from offerlens.llm import probminhash
 from offerlens.llm.components import connected_components
-from offerlens.llm.corpus import content_key, id_order, texts, whole_text
+from offerlens.llm.corpus import content_key, id_order, keep_texts, texts
 from offerlens.llm.probminhash import REGISTER_TYPE, Shingles
 from offerlens.llm.scratch import Store, scratch, stored
 from offerlens.llm.tasks import map_partitions, map_slices, slices, whole_groups
@@ -64,10 +64,7 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDedupSettings = NearDe
 
 def drop_near_copies(docs: DataFrame, settings: NearDedupSettings = NearDedupSettings()) -> DataFrame:
     """Exactly one row, with all its columns, of each class of :func:`near_duplicate_classes`: the kept one."""
-    firsts = _classes(docs, settings).where("is_first").select("key").hint("shuffle_hash")
-    rows = docs.select(content_key(whole_text()).alias("key"), id_order().alias("order"), F.struct("*").alias("row"))
-    distinct = rows.groupBy("key").agg(F.min_by("row", "order").alias("row"))
-    return distinct.join(firsts, "key").select("row.*")
+    return keep_texts(docs, _classes(docs, settings).where("is_first"))
 
 
 def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
@@ -102,11 +99,12 @@ def _nodes(keyed: DataFrame, settings: NearDedupSettings) -> DataFrame:
 def _groups_of_nodes(nodes: DataFrame, settings: NearDedupSettings, store: Store) -> DataFrame:
     """``node, groups`` for the nodes that share enough bands. A group's id is a hash of the set of its members."""
     width = settings.band_registers * REGISTER_TYPE.itemsize
-    bands = array(f"xxhash64({band}, substr(signature, {band * width + 1}, {width}))" for band in range(settings.n_bands))
+    bands = array(f"xxhash64({i}, substr(signature, {i * width + 1}, {width}))" for i in range(settings.n_bands))
     entries = nodes.selectExpr("node", f"explode({bands}) AS bucket")
     buckets = entries.groupBy("bucket").agg(*named(n_nodes="count(*)", group="bit_xor(xxhash64(node))"))
     shared = store(buckets.where("n_nodes > 1").drop("n_nodes")).hint("shuffle_hash")
-    by_node = entries.join(shared, "bucket").groupBy("node").agg(*named(n_bands="count(*)", groups="collect_set(group)"))
+    memberships = entries.join(shared, "bucket")
+    by_node = memberships.groupBy("node").agg(*named(n_bands="count(*)", groups="collect_set(group)"))
     return by_node.where(F.col("n_bands") >= settings.min_shared_bands).drop("n_bands")
 
 
@@ -144,14 +142,14 @@ def _link_tiles(seats: DataFrame, suspects: DataFrame, settings: NearDedupSettin
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for rows in whole_groups(batches, "tile"):
-            tiles = rows["tile"].to_numpy()
-            found = [_link_tile(rows[start:end], settings) for start, end in pairwise(_run_bounds(tiles))]
-            yield np.concatenate(found, axis=1)
+            bounds = pairwise(_run_bounds(rows["tile"].to_numpy()))
+            yield np.concatenate([_link_tile(rows[start:end], settings) for start, end in bounds], axis=1)
 
     seat = "named_struct('tile', xxhash64(group, side, block), 'group', group)"
     by_node = seats.groupBy("node").agg(*named(seats=f"collect_set({seat})"))
     seated = suspects.join(by_node, "node").selectExpr("inline(seats)", "node", "signature", "text")
-    return map_partitions(seated.repartition("tile").sortWithinPartitions("tile", "node"), link, "group long, a long, b long")
+    tiles = seated.repartition("tile").sortWithinPartitions("tile", "node")
+    return map_partitions(tiles, link, "group long, a long, b long")
 
 
 def _link_tile(tile: pa.Table, settings: NearDedupSettings) -> np.ndarray:

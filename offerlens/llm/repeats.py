@@ -138,9 +138,9 @@ def _repeats_in(
         any_crowded = not shared.where("tag = 1").isEmpty()
         cuts = store(_cut(pieces, anchors.join(shared.hint("shuffle_hash"), "anchor")))
 
-    buckets = _distinct(cuts.where("tag = 0"), "anchor").drop("piece").repartition("anchor").sortWithinPartitions("anchor")
+    contexts = _distinct(cuts.where("tag = 0"), "anchor").drop("piece")
     found = map_partitions(
-        buckets,
+        contexts.repartition("anchor").sortWithinPartitions("anchor"),
         lambda batches: (_scan_buckets(rows, settings.min_bytes, merge) for rows in whole_groups(batches, "anchor")),
         "key binary, start int, end int",
     )
@@ -204,7 +204,8 @@ def _describe_starts(pieces: DataFrame, settings: RepeatSettings) -> DataFrame:
 
     def describe(batch: pa.RecordBatch) -> list:
         described = []
-        for piece, content, spans in zip(*batch.select(["piece", "content"]).to_pydict().values(), _span_lists(batch["spans"])):
+        columns = batch["piece"].to_pylist(), batch["content"].to_pylist(), _span_lists(batch["spans"])
+        for piece, content, spans in zip(*columns):
             run_starts, run_ends = _merged(*spans)
             for start, end in zip(spans[0].tolist(), run_ends[run_starts.searchsorted(spans[0], "right") - 1].tolist()):
                 anchor = xxhash.xxh3_64_intdigest(content[start : start + settings.min_bytes]) >> 1

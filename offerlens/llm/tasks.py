@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,12 +18,14 @@ from offerlens.sources.shipping import ship_library
 # Working arrays take some tens of bytes per byte of text, so texts are handled this many bytes at a time.
 SLICE_BYTES = 2**19
 
-Columns = Sequence[Sequence]
-
 _SUMS_PER_TASK = 8
 
+Columns = Sequence[Sequence]
+
 
-def map_partitions(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
+def map_partitions(
+    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
     """Run ``work`` on the batches of each partition. It yields lists of columns in the order of ``schema``."""
     ship_library(df.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))

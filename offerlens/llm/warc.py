@@ -71,7 +71,7 @@ def write_archives(
     root = Files(spark, folder).uri()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.select(
-        F.struct(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url")).alias("page"),
+        F.expr("struct(CAST(page_id AS long) AS page_id, CAST(url AS string) AS url) AS page"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
 

@@ -35,7 +35,8 @@ def quality_model():
 
 def test_back_propagation_matches_finite_differences():
     random = np.random.default_rng(0)
-    weights = {name: random.normal(size=value.shape) for name, value in recurrent.initial_weights(3, 4, 2, random).items()}
+    weights = recurrent.initial_weights(3, 4, 2, random)
+    weights = {name: random.normal(size=value.shape) for name, value in weights.items()}
     inputs, d_logits = random.normal(size=(5, 3, 2)), random.normal(size=2)
     gradients, d_inputs = recurrent.run(weights, inputs)[1](d_logits)
     for values, gradient in [(inputs, d_inputs), *((weights[name], gradients[name]) for name in weights)]:
@@ -79,7 +80,8 @@ def test_the_filter_drops_only_toxic_rows(spark, toxicity_model):
 @pytest.mark.parametrize(("labels", "expected"), [([], 0), ([(906, 0), (907, None)], 0), ([(906, 1), (1, 0)], 1)])
 def test_without_both_labels_every_text_gets_the_base_rate(spark, labels, expected):
     sample = draw_sample(documents(spark, odd_documents()), table(spark, LABELS, labels), 100, 10**6, seed=0)
-    for model in (toxicity.train(sample, toxicity.ToxicitySettings()), quality.train(sample, quality.QualitySettings())):
+    models = toxicity.train(sample, toxicity.ToxicitySettings()), quality.train(sample, quality.QualitySettings())
+    for model in models:
         assert model.score(["", "text"]).tolist() == [expected, expected]
 
 
@@ -100,7 +102,8 @@ def test_held_out_accuracy(spark, sample_dir, job, task, least_accuracy):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % task.n_folds == task.held_out_fold) for row in rows)
     assert all(row.predicted == (row.score >= task.threshold) for row in rows)
     held_out = [row for row in rows if row.held_out]
-    assert {row.doc_id for row in held_out}.isdisjoint(row.doc_id for row in task.training_labels(spark, sample_dir).collect())
+    learned_from = {row.doc_id for row in task.training_labels(spark, sample_dir).collect()}
+    assert learned_from.isdisjoint(row.doc_id for row in held_out)
     zeros, ones = (np.array([row.score for row in held_out if row[task.column] == label]) for label in (0, 1))
     assert (ones[:, None] > zeros).mean() >= 0.9
     assert np.mean([row.predicted == row[task.column] for row in held_out]) >= least_accuracy

@@ -21,14 +21,17 @@ repetitive_text = st.lists(st.sampled_from("abc"), min_size=1, max_size=30).map(
 
 def weights_of(text, n_words=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    shingles = [tuple(words[i : i + n_words]) for i in range(max(len(words) - n_words + 1, 1))] if words else [text or ""]
+    starts = range(max(len(words) - n_words + 1, 1))
+    shingles = [tuple(words[i : i + n_words]) for i in starts] if words else [text or ""]
     return {shingle: 1 + math.log(count) for shingle, count in Counter(shingles).items()}
 
 
 def probability_jaccard(x, y):
     kinds = Counter((x.get(shingle, 0), y.get(shingle, 0)) for shingle in x | y)
     return sum(
-        n / sum(m * max(xj / xi, yj / yi) for (xj, yj), m in kinds.items()) for (xi, yi), n in kinds.items() if xi and yi
+        n / sum(m * max(xj / xi, yj / yi) for (xj, yj), m in kinds.items())
+        for (xi, yi), n in kinds.items()
+        if xi and yi
     )
 
 
@@ -58,7 +61,8 @@ def families():
 @settings(max_examples=200)
 @given(repetitive_text, repetitive_text)
 def test_verification_follows_the_definition(first, second):
-    shingles, expected = Shingles.of([first, second], 2), probability_jaccard(weights_of(first, 2), weights_of(second, 2))
+    shingles = Shingles.of([first, second], 2)
+    expected = probability_jaccard(weights_of(first, 2), weights_of(second, 2))
     assert similarity(shingles, 0, 1) == pytest.approx(expected)
     assert link(shingles, signatures(shingles, 160), 0.6).tolist() == [0, 0 if expected >= 0.6 - 1e-9 else 1]
 
