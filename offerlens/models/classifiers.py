@@ -36,7 +36,8 @@ class LinearClassifier:
 
     def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the probability of class 1 to rows that have their inputs."""
-        return rows.withColumn(name, F.expr(self.probability([f"{INPUTS}[{i}]" for i in range(len(self.coefficients))])))
+        inputs = [f"{INPUTS}[{i}]" for i in range(len(self.coefficients))]
+        return rows.withColumn(name, F.expr(self.probability(inputs)))
 
     def probability(self, inputs: Sequence[str]) -> str:
         """An expression for the probability of class 1, given one for each input."""

@@ -74,13 +74,15 @@ class RegularizedTrees:
         trainer = self.for_classes(sizes)
         rows = fit_rows(examples, sizes.total, self.max_fit_rows, self.rows_per_task, self.seed)
         edges = _bin_edges(rows, self.max_bins)
-        blocks = materialize(rows.selectExpr(f"xxhash64({KEY})", "label", INPUTS).mapInArrow(partial(_pack, edges), _BLOCK_SCHEMA))
+        hashed = rows.selectExpr(f"xxhash64({KEY})", "label", INPUTS)
+        blocks = materialize(hashed.mapInArrow(partial(_pack, edges), _BLOCK_SCHEMA))
 
         nodes, recent, growing = [], [], {}
         for turn in range(1, self.n_trees + self.max_depth):
             if turn <= self.n_trees:
                 growing[turn] = Tree.stump(self.max_depth)
-            parts = blocks.mapInArrow(partial(trainer._histograms, recent, growing, len(edges)), "sums binary").collect()
+            add_up = partial(trainer._histograms, recent, growing, len(edges))
+            parts = blocks.mapInArrow(add_up, "sums binary").collect()
             histograms = sum(np.frombuffer(part.sums) for part in parts).reshape(2, -1, len(edges), self.max_bins)
             for number, tree in list(growing.items()):
                 own, histograms = np.split(histograms, [len(tree.leaves())], axis=1)
@@ -141,7 +143,8 @@ class RegularizedTrees:
             feature = int(tree.features[node])
             gain = float(self._gain(sums[:, 2 * node], sums[:, 2 * node + 1])) if feature >= 0 else -np.inf
             if gain >= self.min_gain:
-                nodes.append((tree_no, node, feature, edges[feature, int(tree.cuts[node])], gradient, curvature, gain, None))
+                cut = edges[feature, int(tree.cuts[node])]
+                nodes.append((tree_no, node, feature, cut, gradient, curvature, gain, None))
                 reached += [2 * node, 2 * node + 1]
             else:
                 value = -self.learning_rate * float(self._shrunk(gradient) / self._damped(curvature))
@@ -151,7 +154,8 @@ class RegularizedTrees:
 
     def _gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The gain of splits from both sums of either side; minus infinity where a side is too light."""
-        worth = [self._shrunk(gradient) ** 2 / self._damped(curvature) for gradient, curvature in (left, right, left + right)]
+        sides = left, right, left + right
+        worth = [self._shrunk(gradient) ** 2 / self._damped(curvature) for gradient, curvature in sides]
         lighter = np.minimum(left[1], right[1])
         return np.where((lighter >= self.min_leaf_weight) & (lighter > 0), worth[0] + worth[1] - worth[2], -np.inf)
 
@@ -182,7 +186,8 @@ def _advance(trees: Sequence[Tree], batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _block(*columns: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: [column.astype(kind).tobytes()] for (name, kind), column in zip(_BLOCK.items(), columns)})
+    packed = [[column.astype(kind).tobytes()] for column, kind in zip(columns, _BLOCK.values())]
+    return pa.record_batch(packed, list(_BLOCK))
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], trees: Sequence[Tree]) -> Iterator[tuple[np.ndarray, ...]]:

@@ -62,7 +62,7 @@ class UpsellModel:
         scored = self.classifier.with_score(with_inputs(self.scaler.transform(features), self.scaler.columns))
         return scored.select(ACCOUNT, CUSTOMER, "score", *named(predicted=predicted_class()))
 
-    def reasons(self, contracts: DataFrame, usage_rollup: DataFrame, contact_features: DataFrame, k: int = 3) -> DataFrame:
+    def reasons(self, contracts: DataFrame, usage_rollup: DataFrame, contact_features: DataFrame, k: int) -> DataFrame:
         """For a logistic model, the ``k`` features that add most to each raw contract's log-odds; ties go by name."""
         if not isinstance(self.classifier, LinearClassifier):
             raise TypeError("only the score of a logistic model is a sum of feature contributions")

@@ -49,7 +49,8 @@ def fit_isotonic(scores: DataFrame) -> DataFrame:
     ship_library(scores.sparkSession)
     rows, width = measurable(scores), slice_count(scores.sparkSession)
     steps = rows.groupBy("model", "score").agg(*named(n_upsold="count_if(label = 1)", n_rows="count(*)"))
-    blocks = steps.select("model", *named(part=balanced_slices(rows, ["score"], ["model"]), low="score", high="score"), "n_upsold", "n_rows")
+    extent = named(part=balanced_slices(rows, ["score"], ["model"]), low="score", high="score")
+    blocks = steps.select("model", *extent, "n_upsold", "n_rows")
     while True:
         blocks = blocks.groupBy("model", "part").applyInPandas(_pool_violators, blocks.schema)
         if not width:
@@ -76,7 +77,8 @@ def apply_isotonic(scores: DataFrame, blocks: DataFrame) -> DataFrame:
         ),
     )
     cells = segments.select("*", *named(_cell=f"explode(sequence({_cell('_from')}, {_cell('_to')}))"))
-    placed = summary_join(scores.select("*", *named(_cell=_cell("score"))), materialize(cells), ["model", "_cell"], "left")
+    rows = scores.select("*", *named(_cell=_cell("score")))
+    placed = summary_join(rows, materialize(cells), ["model", "_cell"], "left")
     between = "_left + (_right - _left) * ((score - _from) / (_to - _from))"
     return placed.where("_from IS NULL OR (_from <= score AND score < _to)").select(
         *scores.columns, *named(calibrated_score=f"IF(_left = _right, _left, least({between}, _right))")

@@ -31,12 +31,13 @@ def grouped_split(df: DataFrame, group: str, label: str, test_share: float = 0.2
     quotas = local_table(df.sparkSession, kinds.tolist(), dict.fromkeys([*_KIND, "quota"], "bigint"))
 
     placed = with_place(groups, [Draws(quote(group), seed).bits("grouped split"), quote(group)], _KIND)
-    sides = summary_join(placed, quotas, _KIND).select(quote(group), *named(split="IF(place <= quota, 'test', 'train')"))
+    side = named(split="IF(place <= quota, 'test', 'train')")
+    sides = summary_join(placed, quotas, _KIND).select(quote(group), *side)
     return lookup_join(rows, sides, [group]).select(*map(quote, df.columns), "split")
 
 
 def balanced_quotas(sizes: np.ndarray, counts: np.ndarray, share: float, seed: int = SEED) -> np.ndarray:
-    """How many of the ``counts`` groups of each kind, with their two class ``sizes``, make up the share of both classes.
+    """How many of the ``counts`` groups of each kind, given its class ``sizes``, make up a share of both classes.
 
     Fractions are rounded at random in directions that change neither class total, until at most two are left (the
     cube method of Deville and Tillé 2004). Groups of one row then make the totals exact if there are enough of

@@ -90,7 +90,8 @@ def merge_usage_rollup(
     The stage records which files it holds, so a later run reads only the new ones. If a merged file was
     changed or removed, the sums are rebuilt. Either way the stored table is replaced in a single commit.
     """
-    rollup, files = StageStore(spark, output_dir).stage("running_usage_rollup"), table_files(spark, data_dir, "monthly_usage")
+    rollup = StageStore(spark, output_dir).stage("running_usage_rollup")
+    files = table_files(spark, data_dir, "monthly_usage")
     read, is_late = partial(read_table, spark, data_dir, "monthly_usage"), f"loaded_at >= {literal(cutoff)}"
     # Each file counts as two deliveries: its rows from before the cutoff, and the others.
     early, late = ({f"{token} {side} {cutoff}": path for token, path in files.items()} for side in ("before", "since"))
@@ -99,7 +100,7 @@ def merge_usage_rollup(
 
     merged = incremental.merged_deliveries(rollup)
     if merged <= {*early, *late}:
-        new_early, new_late = (read([path for name, path in side.items() if name not in merged]) for side in (early, late))
+        new_early, new_late = (read([side[name] for name in side.keys() - merged]) for side in (early, late))
         delivery = new_early.where(f"NOT {is_late}").unionByName(new_late.where(is_late))
         incremental.merge_rollup(rollup, delivery, *{*early, *late} - merged)
     else:

@@ -148,7 +148,8 @@ def stacked_model(
     test = study.split.read().where("split = 'test'")
     live = saved.scaler.transform(unlabelled(study.features.read(), LABEL)).select("*", *named(split="'live'"))
     unseen = with_inputs(test.unionByName(live.select(*test.columns)), saved.scaler.columns)
-    scored = saved.classifier.with_member_scores(unseen).select(ACCOUNT, "split", *named(fold="int(NULL)"), LABEL, *members)
+    scored = saved.classifier.with_member_scores(unseen)
+    scored = scored.select(ACCOUNT, "split", *named(fold="int(NULL)"), LABEL, *members)
     train = held_out.read().select(*named(**{ACCOUNT: KEY, LABEL: "label"}, split="'train'"), "fold", *members)
     return study.store.write("stacked_predictions", saved.classifier.combine(scored.unionByName(train)))
 

@@ -31,7 +31,8 @@ def test_searches_default_to_their_full_size():
     def size(search):
         return len(search.candidates()), search.n_folds, search.space["n_trees"]
 
-    sizes = {name: size(cli.job_settings(JOBS[name])["search"]) for name in JOBS if "search" in cli.job_settings(JOBS[name])}
+    defaults = {name: cli.job_settings(job) for name, job in JOBS.items()}
+    sizes = {name: size(settings["search"]) for name, settings in defaults.items() if "search" in settings}
     assert sizes == {
         "grid_search": (243, 5, (150,)),
         "random_search": (50, 5, (100, 150, 200, 300)),

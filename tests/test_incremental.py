@@ -10,7 +10,6 @@ from offerlens.plans import billing, billing_sql
 from offerlens.plans.shared_sql import CLEAN_USAGE
 from offerlens.sources.stages import Stage
 from offerlens.sources.tables import read_table
-from tests.awkward import awkward_tables
 from tests.support import add_file, assert_same_rows, failing, frame, rows_of, run_sql
 
 APRIL, MAY, JUNE, JULY = (date(2024, month, 1) for month in (4, 5, 6, 7))
@@ -120,7 +119,8 @@ def test_a_stop_before_any_commit_leaves_the_last_complete_rollup(spark, tmp_pat
 
 def test_a_refresh_writes_one_file_per_small_date_however_many_tasks_read(spark, store):
     stage = store.stage("t")
-    refresh_window(stage, spark.range(0, 2400, numPartitions=24).selectExpr("id", "date_from_unix_date(int(id % 3)) AS day_dt"))
+    rows = spark.range(0, 2400, numPartitions=24).selectExpr("id", "date_from_unix_date(int(id % 3)) AS day_dt")
+    refresh_window(stage, rows)
     assert len(list(Path(stage.path).rglob("*.parquet"))) == 3
 
 

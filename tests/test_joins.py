@@ -36,7 +36,7 @@ def test_a_hot_key_is_dealt_over_the_tasks(shuffling, spread):
 
 
 def test_salts_follow_each_keys_share(shuffling):
-    facts = shuffling.range(400_000).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 21 = 1 THEN 1 ELSE 2 + id % 100 END AS k")
+    facts = shuffling.range(400_000).selectExpr("IF(id % 3 = 0, 0, IF(id % 21 = 1, 1, 2 + id % 100)) AS k")
     assert joins._hot_values(facts, "k") == {32: [0], 8: [1]}
 
 

@@ -71,7 +71,7 @@ def test_logistic_copes_with_two_separable_rows(examples, data):
     assert [*classifier.coefficients, classifier.intercept] == pytest.approx(fit_logistic(x[rows], y[rows]), abs=1e-4)
 
 
-@pytest.mark.parametrize("trainer", [Logistic(), BoostedTrees(), RegularizedTrees()], ids=lambda one: type(one).__name__)
+@pytest.mark.parametrize("trainer", [Logistic(), BoostedTrees(), RegularizedTrees()])
 def test_training_on_one_class_fails_clearly(examples, trainer):
     with pytest.raises(ValueError, match="needs both classes"):
         trainer.fit(examples.where("label = 0"))

@@ -239,7 +239,7 @@ def test_the_study_keeps_trained_variants_and_recommends_one(spark, sample_dir,
         assert {row.model for row in report(spark, shared.root).collect()} == set(table.variant_name)
 
 
-def test_saved_variants_are_reported_without_a_fit_even_if_one_is_missing(spark, sample_dir, shared, monkeypatch, caplog):
+def test_saved_variants_are_reported_unfitted_even_if_one_is_missing(spark, sample_dir, shared, monkeypatch, caplog):
     studied = variants.tuned_variants_study(spark, sample_dir, shared.root, VARIANTS).toArrow().to_pandas()
     monkeypatch.setattr(BoostedTrees, "fit", None)
     monkeypatch.setattr(variants, "VARIANT_NAMES", ("never_trained", *variants.VARIANT_NAMES))
@@ -247,7 +247,7 @@ def test_saved_variants_are_reported_without_a_fit_even_if_one_is_missing(spark,
     assert "never_trained is left out" in caplog.text and len(report) == 16
     np.testing.assert_allclose(report.roc_auc, report.variant_name.map(studied.set_index("variant_name").test_auc))
 
-    classes, averages = report[report.report_line.str.endswith("Upsell")], report[report.report_line.str.endswith("avg")]
+    classes, averages = (report[report.report_line.str.endswith(ending)] for ending in ("Upsell", "avg"))
     np.testing.assert_allclose(classes.precision_score * classes.n_predicted, classes.n_correct)
     np.testing.assert_allclose(classes.recall_score * classes.support, classes.n_correct)
     np.testing.assert_allclose(averages.accuracy * averages.n_predicted, averages.n_correct)
