@@ -244,6 +244,8 @@ def train(sample: Sample, settings: ToxicitySettings) -> ToxicityModel:
         batch = _Examples(*(column[chosen] for column in examples))
         # Some documents are read as if all their words were unknown, so that characters alone come to suffice.
         batch.word_rows[random.random(len(chosen)) < settings.word_dropout] = 0
+        # One is read as wholly unknown and counted clean, so that a foreign language is not taken for abuse.
+        batch.word_rows[0] = batch.ngram_rows[0] = batch.labels[0] = 0
         _descend(model, optimiser, batch, 1 - step / n_steps, sample.log_odds_shift)
     return model
 

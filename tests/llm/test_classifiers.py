@@ -63,6 +63,10 @@ def test_insults_are_found_anywhere_in_a_long_text_and_in_unseen_forms(toxicity_
     assert (scores >= jobs.TOXICITY.threshold).tolist() == [True, True, True, False, False, False]
 
 
+def test_text_in_an_unknown_language_is_not_toxic(toxicity_model):
+    assert toxicity_model.score(["ξένη γλώσσα " * n for n in (1, 10, 1000)]).max() < 0.1
+
+
 def test_odd_rows_get_the_score_that_each_text_has_alone(spark, toxicity_model, quality_model):
     for score, model in [(toxicity.score_toxicity, toxicity_model), (quality.score_quality, quality_model)]:
         found = sorted(score(documents(spark, odd_documents()), model).collect(), key=lambda row: (str(row[0]), row[1]))
