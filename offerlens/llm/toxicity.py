@@ -117,17 +117,17 @@ class Reading:
         return cls(words.hashes[example, None], ngrams, np.append(numbers, -1)[places], bounds)
 
     def words_by_text(self) -> Iterator[np.ndarray]:
-        """The word numbers that occur in each text."""
+        """The distinct word numbers of each text."""
         for start, end in pairwise(self.bounds):
-            numbers = self.windows[start:end].ravel()
-            yield numbers[numbers >= 0]
+            numbers = np.sort(self.windows[start:end], axis=None)
+            yield numbers[np.diff(numbers, prepend=-1) > 0]
 
 
 class Embedding:
     """Learned vectors for the words, or the n-grams, of enough training documents. Row 0 serves all others.
 
-    Beside its vector each entry has its evidence: the smoothed log-ratio of the toxic to the clean documents that
-    hold it. That points a network which learns from few documents to the few words that matter. There is one
+    Beside its vector each entry has its evidence: the smoothed log-ratio of its frequencies in toxic and in clean
+    documents. That points a network which learns from few documents to the few words that matter. There is one
     column of evidence per label, which leaves out the training document being read, and one for unlabelled text.
     """
 
@@ -144,17 +144,20 @@ class Embedding:
     ) -> None:
         distinct = pa.chunked_array([pa.array(part.ravel()) for part in hashes]).combine_chunks().dictionary_encode()
         numbers = np.split(distinct.indices.to_numpy(), np.cumsum([part.size for part in hashes]))
-        counts, totals = np.zeros((2, len(distinct.dictionary))), np.zeros(2)
+        n_documents, n_words = np.zeros((2, 2, len(distinct.dictionary)), np.float32)
         for (label, reading), entries in zip(parts, numbers):
             for words in reading.words_by_text():
-                counts[label][entries.reshape(-1, hashes[0].shape[1]).take(words, axis=0)] += 1
-                totals[label] += 1
+                held = entries.reshape(-1, hashes[0].shape[1]).take(words, axis=0).ravel()
+                n_documents[label][held] += 1
+                np.add.at(n_words[label], held, np.float32(1))
 
-        frequent = np.flatnonzero(counts.sum(axis=0) >= settings.min_documents)
+        frequent = np.flatnonzero(n_documents.sum(axis=0) >= settings.min_documents)
         frequent = frequent[np.argsort(distinct.dictionary.to_numpy()[frequent])]
-        clean, toxic = np.maximum(counts[:, frequent, None] - np.eye(2, 3)[:, None], 0)
-        ratios = (toxic + self._SMOOTHING) / (clean * totals[1] / totals[0] + self._SMOOTHING)
-        evidence = np.maximum(np.log(ratios) - self._NOISE_LEVEL, 0) * (clean + toxic >= settings.min_documents)
+        others = np.maximum(n_documents[:, frequent, None] - np.eye(2, 3)[:, None], 0)
+        clean, toxic = others * (n_words[:, frequent] / np.maximum(n_documents[:, frequent], 1))[..., None]
+        expected = clean * n_words[1].sum() / max(n_words[0].sum(), 1)
+        ratios = (toxic + self._SMOOTHING) / (expected + self._SMOOTHING)
+        evidence = np.maximum(np.log(ratios) - self._NOISE_LEVEL, 0) * (others.sum(axis=0) >= settings.min_documents)
         self.vocabulary = distinct.dictionary.to_numpy()[frequent]
         self.evidence = np.vstack([np.zeros(3), evidence]).astype(np.float32)
         self.vectors = random.normal(0, 0.01, (len(frequent) + 1, settings.embedding_size)).astype(np.float32)
