@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,10 @@ from pyspark.sql import DataFrame
 from offerlens.llm.corpus import texts
 from offerlens.llm.tasks import map_partitions, map_slices, slices
 
-ID_TYPE = np.dtype("<u4")
+ID_TYPE = np.dtype("<i4")
 
 _SPACE_MARK = "▁"
-_CACHE_BYTES = 96 * 2**20
+_CACHE_BYTES = 128 * 2**20
 _CACHE_ENTRY_BYTES = 120
 _UNDECODABLE = re.compile("[\udc80-\udcff]")
 
@@ -56,9 +58,9 @@ def encode(docs: DataFrame, model_file: bytes, add_ends: bool = True, verify: bo
         model, strings = load_model(shared.value), batch["text"].to_pylist()
         encoded = model.encode(strings, add_ends)
         if verify:
-            expected = model.library.encode(strings, add_bos=add_ends, add_eos=add_ends, num_threads=1)
-            _compare(batch["doc_id"], [ids.tolist() for ids in encoded], expected)
-        return [batch["doc_id"], [ids.view(np.int32) for ids in encoded]]
+            expected = model.library.encode_as_numpy(strings, add_bos=add_ends, add_eos=add_ends, num_threads=1)
+            _require_agreement(batch["doc_id"], map(np.array_equal, encoded, expected))
+        return [batch["doc_id"], encoded]
 
     return map_slices(texts(docs), work, "doc_id long, ids array<int>")
 
@@ -78,7 +80,7 @@ def decode(encoded: DataFrame, model_file: bytes, verify: bool = True) -> DataFr
             rows = [np.frombuffer(packed, ID_TYPE) for packed in batch["packed_ids"].to_pylist()]
             decoded = [model.decode(ids) for ids in rows]
             if verify:
-                _compare(batch["doc_id"], decoded, [model.library.decode(ids.tolist()) for ids in rows])
+                _require_agreement(batch["doc_id"], map(eq, decoded, map(model.library.decode, rows)))
             yield [batch["doc_id"], [len(ids) for ids in rows], batch["packed_ids"], decoded]
 
     lists = encoded.selectExpr("CAST(doc_id AS long) AS doc_id", "coalesce(CAST(ids AS array<int>), array()) AS ids")
@@ -98,25 +100,26 @@ class PieceModel:
         fields = list(_fields(model_file))
         trainer, normalizer = (dict(_fields(dict(fields).get(spec, b""))) for spec in (_TRAINER, _NORMALIZER))
         pieces = [dict(_fields(value)) for number, value in fields if number == _PIECES]
-        kinds = np.array([piece.get(_PIECE_KIND, _NORMAL) for piece in pieces])
+        kinds = np.array([piece.get(_PIECE_KIND, _NORMAL) for piece in pieces], np.uint8)
         _check_supported(trainer, normalizer, kinds)
 
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model_file)
-        self._ends = np.array([[trainer.get(_BEGIN_ID, 1)], [trainer.get(_END_ID, 2)]], ID_TYPE)
+        self._ends = [struct.pack("<I", number) for number in (trainer.get(_BEGIN_ID, 1), trainer.get(_END_ID, 2))]
         self._prefix = _SPACE_MARK if normalizer.get(_DUMMY_PREFIX, True) else ""
         self._kinds = kinds
         self._ids, self._costs, self._byte_ids = {}, {}, {}
-        self._surfaces = np.full(len(pieces), b"", object)
-        self._surfaces[kinds == _UNKNOWN] = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
+        surfaces = np.full(len(pieces), b"", object)
+        surfaces[kinds == _UNKNOWN] = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
         for number, piece in enumerate(pieces):
             name, packed = piece[_PIECE_TEXT].decode(), struct.pack("<I", number)
             if kinds[number] == _NORMAL:
                 self._ids[name] = packed
                 self._costs[name] = -struct.unpack("<f", piece.get(_PIECE_SCORE, bytes(4)))[0]
-                self._surfaces[number] = name.replace(_SPACE_MARK, " ").encode()
+                surfaces[number] = name.replace(_SPACE_MARK, " ").encode()
             elif kinds[number] == _BYTE:
                 self._byte_ids[int(name[1:-1], 16)] = packed
-                self._surfaces[number] = bytes([int(name[1:-1], 16)])
+                surfaces[number] = bytes([int(name[1:-1], 16)])
+        self._surfaces = pa.array(surfaces, pa.large_binary())
         self._may_cut = _cut_table(self._ids)
         self._cache, self._cached_bytes = {}, 0
 
@@ -133,16 +136,15 @@ class PieceModel:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         known = self._cache.get
-        distinct = np.array([known(chunk) or self._learn(chunk) for chunk in chunks.dictionary.to_numpy(False)], object)
-        packed = np.split(distinct[chunks.indices.to_numpy()], np.searchsorted(cuts, text_bounds))[1:-1]
-        encoded = [np.frombuffer(b"".join(parts.tolist()), ID_TYPE) for parts in packed]
-        return [np.concatenate([self._ends[0], ids, self._ends[1]]) for ids in encoded] if add_ends else encoded
+        distinct = [known(chunk) or self._learn(chunk) for chunk in chunks.dictionary.to_numpy(False)]
+        packed = _joined(pa.array(distinct, pa.large_binary()).take(chunks.indices), np.searchsorted(cuts, text_bounds))
+        return [np.frombuffer(ids.join(self._ends) if add_ends else ids, ID_TYPE) for ids in packed]
 
     def decode(self, ids: np.ndarray) -> str:
-        """The text of one row of ids."""
-        is_control = self._kinds[ids] == _CONTROL
-        runs = np.split(self._surfaces[ids], np.flatnonzero(is_control))
-        text = "".join(_characters(b"".join(run.tolist())) for run in runs)
+        """The text of one row of ids. A character's bytes cannot reach across a control id."""
+        is_control = self._kinds.take(ids) == _CONTROL
+        runs = _joined(self._surfaces.take(ids), [0, *np.flatnonzero(is_control), len(ids)])
+        text = "".join(map(_characters, runs))
         has_prefix = self._prefix and text and self._kinds[ids[is_control.argmin()]] == _NORMAL
         return text.removeprefix(" ") if has_prefix else text
 
@@ -188,12 +190,19 @@ def _share(df: DataFrame, model_file: bytes):
     return df.sparkSession.sparkContext.broadcast(model_file)
 
 
-def _compare(doc_ids: pa.Array, ours: Sequence, expected: Sequence) -> None:
-    for doc_id, got, wanted in zip(doc_ids.to_pylist(), ours, expected, strict=True):
-        if got != wanted:
+def _require_agreement(doc_ids: pa.Array, verdicts: Iterable[bool]) -> None:
+    for doc_id, agrees in zip(doc_ids.to_pylist(), verdicts, strict=True):
+        if not agrees:
             raise LibraryMismatch(f"document {doc_id}: the sentencepiece library gives another result")
 
 
+def _joined(parts: pa.LargeBinaryArray, bounds: Sequence[int]) -> list[bytes]:
+    """The parts between each two neighbouring bounds, end to end."""
+    _, offsets, content = parts.buffers()
+    places = np.frombuffer(offsets, np.int64)[bounds].tolist()
+    return [content[start:end].to_pybytes() for start, end in pairwise(places)]
+
+
 def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
     packed = [ids.values.drop_null().to_numpy().astype(ID_TYPE).tobytes() for ids in batch["ids"]]
     return pa.record_batch({"doc_id": batch["doc_id"], "packed_ids": pa.array(packed, pa.binary())})
