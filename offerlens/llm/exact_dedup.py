@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from offerlens.functions import is_in
 from offerlens.llm.corpus import content_key, id_order, keep_texts, texts, whole_text
 from offerlens.llm.scratch import Store, scratch, scratch_folder, stored
+from offerlens.session import overriding
 from offerlens.sources.stages import StageStore
 from offerlens.sources.tables import file_stream, local_table
 from offerlens.streaming.sinks import Pace, batch_sink
@@ -38,6 +39,8 @@ _SOURCE = "doc_id long, text string"
 _LOCATOR = ["file", "row"]
 # Any run of white space but a lone space, which needs no replacing.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# State that no later run takes up is closed at once, instead of holding native memory for a while on each executor.
+_ONE_OFF_STATE = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def sha256(text: Column) -> Column:
@@ -92,7 +95,7 @@ def copy_groups(ledger: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The whole rows that :func:`copy_groups` keeps. The texts are first landed in files, to be streamed from there."""
-    with scratch_folder(docs.sparkSession) as folder:
+    with scratch_folder(docs.sparkSession) as folder, overriding(docs.sparkSession, _ONE_OFF_STATE):
         landed = stored(texts(docs).withColumn("key", content_key("text")), f"{folder}/landed")
         kept = copy_groups(track_copies(docs.sparkSession, f"{folder}/landed", folder)).where("kept")
         keys = stored(landed.select("key", *_locator()).join(kept, _LOCATOR).select("key"))

@@ -113,8 +113,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256, packed_ids`` of each document."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return sentence_pieces.decode(sentence_pieces.encode(docs, model), model).selectExpr(
+    return sentence_pieces.round_trip(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir)).selectExpr(
         "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256", "packed_ids"
     )
 

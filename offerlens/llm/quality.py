@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from offerlens.llm.corpus import texts
 from offerlens.llm.labelled import Sample, draw_sample
-from offerlens.llm.tasks import map_slices
+from offerlens.llm.tasks import map_slices, release_memory
 from offerlens.llm.words import SpanHasher, code_points, mix, owners
 
 _TEXT_START, _TEXT_END = "\x02", "\x03"
@@ -55,7 +55,9 @@ class QualityModel:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
     """Fit the classifier on a bounded sample of the documents that ``labels`` (``doc_id, label``) marks."""
-    return train(draw_sample(docs, labels, settings.max_documents, settings.max_bytes, settings.seed), settings)
+    model = train(draw_sample(docs, labels, settings.max_documents, settings.max_bytes, settings.seed), settings)
+    release_memory()
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

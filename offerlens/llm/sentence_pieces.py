@@ -4,15 +4,15 @@ A text starts as single characters. An agenda holds every pair of adjacent symbo
 best score first and leftmost among equals; the best pair is merged until none is left. No merge can cross two
 bytes that are adjacent in no piece, so texts are cut at such places and each distinct chunk is merged once.
 
-Both operators map rows where they are read and shuffle nothing.
+The operators map rows where they are read and shuffle nothing.
 """
 
 from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from operator import eq
@@ -23,13 +23,14 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from offerlens.llm.corpus import texts
-from offerlens.llm.tasks import map_partitions, map_slices, slices
+from offerlens.llm.tasks import map_partitions, slices
 
 ID_TYPE = np.dtype("<i4")
 
 _SPACE_MARK = "▁"
-_CACHE_BYTES = 128 * 2**20
-_CACHE_ENTRY_BYTES = 120
+_DECODED = "doc_id long, n_tokens long, packed_ids binary, text string"
+# How much a worker remembers of merged chunks while it runs a task and between tasks, and what an entry adds.
+_CACHE_BYTES, _IDLE_CACHE_BYTES, _CACHE_ENTRY_BYTES = 64 * 2**20, 24 * 2**20, 120
 _UNDECODABLE = re.compile("[\udc80-\udcff]")
 
 # Numbers from the model file's protocol-buffer schema: piece kinds, then fields of the model and its two specs.
@@ -52,17 +53,7 @@ def encode(docs: DataFrame, model_file: bytes, add_ends: bool = True, verify: bo
     end ids, which are then all that a null or empty text gives. With ``verify`` each batch is also encoded
     by the sentencepiece library, and any difference fails the job; that about doubles the time.
     """
-    shared = _share(docs, model_file)
-
-    def work(batch: pa.RecordBatch) -> list:
-        model, strings = load_model(shared.value), batch["text"].to_pylist()
-        encoded = model.encode(strings, add_ends)
-        if verify:
-            expected = model.library.encode_as_numpy(strings, add_bos=add_ends, add_eos=add_ends, num_threads=1)
-            _require_agreement(batch["doc_id"], map(np.array_equal, encoded, expected))
-        return [batch["doc_id"], encoded]
-
-    return map_slices(texts(docs), work, "doc_id long, ids array<int>")
+    return _map_with_model(texts(docs), model_file, partial(_encoded, add_ends, verify), "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, model_file: bytes, verify: bool = True) -> DataFrame:
@@ -72,19 +63,23 @@ def decode(encoded: DataFrame, model_file: bytes, verify: bool = True) -> DataFr
     and null ids count as nothing, bytes that form no character become U+FFFD, and an id outside the vocabulary
     is an error. ``verify`` checks each batch against the sentencepiece library.
     """
-    shared = _share(encoded, model_file)
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        model = load_model(shared.value)
-        for batch in slices(map(_packed, batches), "packed_ids"):
-            rows = [np.frombuffer(packed, ID_TYPE) for packed in batch["packed_ids"].to_pylist()]
-            decoded = [model.decode(ids) for ids in rows]
-            if verify:
-                _require_agreement(batch["doc_id"], map(eq, decoded, map(model.library.decode, rows)))
-            yield [batch["doc_id"], [len(ids) for ids in rows], batch["packed_ids"], decoded]
+    def work(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            rows = [ids.values.drop_null().to_numpy() for ids in batch["ids"]]
+            yield _decoded(verify, model, batch["doc_id"], rows)
 
     lists = encoded.selectExpr("CAST(doc_id AS long) AS doc_id", "coalesce(CAST(ids AS array<int>), array()) AS ids")
-    return map_partitions(lists, work, "doc_id long, n_tokens long, packed_ids binary, text string")
+    return _map_with_model(lists, model_file, work, _DECODED)
+
+
+def round_trip(docs: DataFrame, model_file: bytes, add_ends: bool = True, verify: bool = True) -> DataFrame:
+    """:func:`decode` of :func:`encode` in one Python worker per task, where chaining the two would take two."""
+
+    def work(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        return (_decoded(verify, model, *columns) for columns in _encoded(add_ends, verify, model, batches))
+
+    return _map_with_model(texts(docs), model_file, work, _DECODED)
 
 
 @lru_cache(maxsize=1)
@@ -148,10 +143,14 @@ class PieceModel:
         has_prefix = self._prefix and text and self._kinds[ids[is_control.argmin()]] == _NORMAL
         return text.removeprefix(" ") if has_prefix else text
 
+    def shrink_cache(self) -> None:
+        """Forget all merged chunks but the earliest, among which are the frequent ones."""
+        while self._cached_bytes > _IDLE_CACHE_BYTES:
+            self._cached_bytes -= sum(map(len, self._cache.popitem())) + _CACHE_ENTRY_BYTES
+
     def _learn(self, chunk: bytes) -> bytes:
         if self._cached_bytes > _CACHE_BYTES:
-            self._cache.clear()
-            self._cached_bytes = 0
+            self.shrink_cache()
         packed = self._cache[chunk] = self._merge(chunk.decode())
         self._cached_bytes += len(chunk) + len(packed) + _CACHE_ENTRY_BYTES
         return packed
@@ -184,10 +183,34 @@ class PieceModel:
         return b"".join(packed)
 
 
-def _share(df: DataFrame, model_file: bytes):
-    """Send the model to the executors, after loading it here so that an unsupported one fails at once."""
+def _map_with_model(df: DataFrame, model_file: bytes, work: Callable[..., Iterator[list]], schema: str) -> DataFrame:
+    """The model is loaded here first, so that an unsupported one fails before any task starts."""
     load_model(model_file)
-    return df.sparkSession.sparkContext.broadcast(model_file)
+    shared = df.sparkSession.sparkContext.broadcast(model_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        model = load_model(shared.value)
+        yield from work(model, batches)
+        model.shrink_cache()
+
+    return map_partitions(df, run, schema)
+
+
+def _encoded(add_ends: bool, verify: bool, model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in slices(batches):
+        strings = batch["text"].to_pylist()
+        encoded = model.encode(strings, add_ends)
+        if verify:
+            expected = model.library.encode_as_numpy(strings, add_bos=add_ends, add_eos=add_ends, num_threads=1)
+            _require_agreement(batch["doc_id"], map(np.array_equal, encoded, expected))
+        yield [batch["doc_id"], encoded]
+
+
+def _decoded(verify: bool, model: PieceModel, doc_ids: pa.Array, rows: Sequence[np.ndarray]) -> list:
+    decoded = [model.decode(ids) for ids in rows]
+    if verify:
+        _require_agreement(doc_ids, map(eq, decoded, map(model.library.decode, rows)))
+    return [doc_ids, list(map(len, rows)), [ids.astype(ID_TYPE, copy=False).tobytes() for ids in rows], decoded]
 
 
 def _require_agreement(doc_ids: pa.Array, verdicts: Iterable[bool]) -> None:
@@ -203,11 +226,6 @@ def _joined(parts: pa.LargeBinaryArray, bounds: Sequence[int]) -> list[bytes]:
     return [content[start:end].to_pybytes() for start, end in pairwise(places)]
 
 
-def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
-    packed = [ids.values.drop_null().to_numpy().astype(ID_TYPE).tobytes() for ids in batch["ids"]]
-    return pa.record_batch({"doc_id": batch["doc_id"], "packed_ids": pa.array(packed, pa.binary())})
-
-
 def _characters(content: bytes) -> str:
     """Read UTF-8, with one replacement character for each byte that is no part of a character."""
     try:

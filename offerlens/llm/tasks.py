@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from offerlens.session import shuffle_partitions
 from offerlens.sources.shipping import ship_library
 
 # Working arrays take some tens of bytes per byte of text, so texts are handled this many bytes at a time.
 SLICE_BYTES = 2**19
 
-_SUMS_PER_TASK = 8
+# Spark's default of 64 MB per batch is held several times over, off the heap and in Python.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * 2**20)
+_SUM_BLOCKS = 256
 
 Columns = Sequence[Sequence]
 
@@ -27,7 +30,7 @@ def map_partitions(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run ``work`` on the batches of each partition. It yields lists of columns in the order of ``schema``."""
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,6 +38,7 @@ def map_partitions(
             if len(columns) and len(columns[0]):
                 arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -47,19 +51,26 @@ def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema:
 def sum_over_texts(df: DataFrame, work: Callable[[Iterator[list[str]]], np.ndarray]) -> np.ndarray:
     """Add up the arrays, all of one shape, that ``work`` makes from the slices of ``text`` in each partition.
 
-    They meet in a tree of tasks, so that neither a task nor the caller receives more than a few of them.
+    The arrays are added block by block on the executors, so that the caller receives a single one.
     """
+    spark, total = df.sparkSession, work(iter(()))
+    dtype, n_blocks, schema = total.dtype, min(_SUM_BLOCKS, total.size), "block int, values binary"
 
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        yield [[work(batch["text"].to_pylist() for batch in slices(batches)).tobytes()]]
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        values = work(batch["text"].to_pylist() for batch in slices(batches)).ravel()
+        yield [range(n_blocks), [block.tobytes() for block in np.array_split(values, n_blocks)]]
 
-    nothing = work(iter(()))
-    shape, dtype = nothing.shape, nothing.dtype
-    parts = map_partitions(df.select("text"), partial_sum, "total binary").rdd
-    if not parts.getNumPartitions():
-        return nothing
-    depth = max(1, math.ceil(math.log(parts.getNumPartitions(), _SUMS_PER_TASK)))
-    return parts.map(lambda row: np.frombuffer(row.total, dtype).reshape(shape)).treeReduce(np.add, depth)
+    def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums = defaultdict(int)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sums[row["block"]] += np.frombuffer(row["values"], dtype)
+        yield [list(sums), [values.tobytes() for values in sums.values()]]
+
+    # Every task yields a whole array, so the scan runs in a few tasks per core.
+    scanned = df.select("text").coalesce(max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism))
+    blocks = map_partitions(scanned, partial_sums, schema).repartition("block")
+    summed = b"".join(values for _, values in sorted(map_partitions(blocks, block_sums, schema).collect()))
+    return np.frombuffer(summed, dtype).reshape(total.shape) if summed else total
 
 
 def slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
@@ -84,3 +95,16 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         waiting.append(batch)
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has its own limit, have Spark send Python small batches."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*_BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each stay as large as they ever were."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

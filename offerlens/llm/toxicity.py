@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from offerlens.llm import recurrent
 from offerlens.llm.corpus import texts, whole_text
 from offerlens.llm.labelled import Sample, draw_sample
-from offerlens.llm.tasks import map_slices, slices
+from offerlens.llm.tasks import map_slices, prepare_workers, release_memory, slices
 from offerlens.llm.words import Words, numbers_in, ranges
-from offerlens.sources.shipping import ship_library
 
 _UNLABELLED = 2
 # Length lowers a score only up to this many windows, so that no amount of clean text can hide a toxic passage.
@@ -58,7 +57,9 @@ class ToxicitySettings:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Fit the network on a bounded sample of the documents that ``labels`` (``doc_id, label``) marks."""
-    return train(draw_sample(docs, labels, settings.max_documents, settings.max_bytes, settings.seed), settings)
+    model = train(draw_sample(docs, labels, settings.max_documents, settings.max_bytes, settings.seed), settings)
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -77,13 +78,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows, with all their columns, that :func:`score_toxicity` puts below the threshold."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in slices(pa.record_batch({"text": column}) for column in columns):
             yield pa.array(shared.value.score(batch["text"].to_pylist()))
+        release_memory()
 
     return docs.where(score(whole_text()) < threshold)
 

@@ -53,7 +53,8 @@ def test_null_ids_and_empty_tables_decode_to_nothing(spark):
     assert sentence_pieces.decode(sentence_pieces.encode(documents(spark, []), MODEL_FILE), MODEL_FILE).count() == 0
 
 
-def test_a_full_cache_starts_again(monkeypatch):
+def test_a_full_cache_makes_room(monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "_IDLE_CACHE_BYTES", 150)
     monkeypatch.setattr(sentence_pieces, "_CACHE_BYTES", 300)
     text = "one two three four five six one two"
     assert sentence_pieces.PieceModel(MODEL_FILE).encode([text], add_ends=False)[0].tolist() == LIBRARY.encode(text)
