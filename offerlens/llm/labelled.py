@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import constant
 from offerlens.llm.corpus import texts
 from offerlens.llm.scratch import scratch
+from offerlens.llm.tasks import map_partitions
 
 
 @dataclass(frozen=True)
@@ -44,12 +48,15 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def draw_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int, seed: int) -> Sample:
-    """Draw labelled documents by hash, giving each label half of ``max_documents`` and of ``max_bytes``.
+def fit_on_sample[Model](
+    docs: DataFrame, labels: DataFrame, train: Callable[[Sample], Model], max_documents: int, max_bytes: int, seed: int
+) -> Model:
+    """Train on documents drawn by hash, giving each label half of ``max_documents`` and of ``max_bytes``.
 
     ``labels`` has ``doc_id, label``. Labels that are not 0 or 1 or have no document are ignored, and 1 wins where
     an id has both. An id with several rows counts once, with its greatest text. A text that no longer fits is
-    passed over, never cut. The draw does not depend on how the tables are partitioned.
+    passed over, never cut. The draw does not depend on how the tables are partitioned. Training runs in a task,
+    so that only the model comes back.
     """
     known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
     sizes = texts(docs).groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("n_bytes"))
@@ -65,7 +72,16 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_byte
                     chosen[row.doc_id] = label
                     room -= row.n_bytes
 
+    def fit(rows: Iterable[tuple[int, str]]) -> Model:
+        by_id = dict(sorted(rows))
+        return train(Sample(list(by_id.values()), np.array([chosen[doc_id] for doc_id in by_id], np.int64), totals))
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        yield [[pickle.dumps(fit(tuple(row.values()) for batch in batches for row in batch.to_pylist()))]]
+
+    if not chosen:
+        return fit([])
     ids = docs.sparkSession.sql(f"SELECT explode({constant(list(chosen), 'array<long>')}) AS doc_id")
     drawn = texts(docs).join(F.broadcast(ids), "doc_id").groupBy("doc_id").agg(F.max("text"))
-    rows = sorted(drawn.collect())
-    return Sample([text for _, text in rows], np.array([chosen[doc_id] for doc_id, _ in rows], np.int64), totals)
+    [fitted] = map_partitions(drawn.repartition(1), fit_in_task, "model binary").collect()
+    return pickle.loads(fitted.model)

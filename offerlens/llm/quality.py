@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from offerlens.llm.corpus import texts
-from offerlens.llm.labelled import Sample, draw_sample
-from offerlens.llm.tasks import map_slices, release_memory
+from offerlens.llm.labelled import Sample, fit_on_sample
+from offerlens.llm.tasks import map_slices
 from offerlens.llm.words import SpanHasher, code_points, mix, owners
 
 _TEXT_START, _TEXT_END = "\x02", "\x03"
@@ -55,9 +56,8 @@ class QualityModel:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
     """Fit the classifier on a bounded sample of the documents that ``labels`` (``doc_id, label``) marks."""
-    model = train(draw_sample(docs, labels, settings.max_documents, settings.max_bytes, settings.seed), settings)
-    release_memory()
-    return model
+    fit = partial(train, settings=settings)
+    return fit_on_sample(docs, labels, fit, settings.max_documents, settings.max_bytes, settings.seed)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -185,7 +185,7 @@ class PieceModel:
 
 def _map_with_model(df: DataFrame, model_file: bytes, work: Callable[..., Iterator[list]], schema: str) -> DataFrame:
     """The model is loaded here first, so that an unsupported one fails before any task starts."""
-    load_model(model_file)
+    PieceModel(model_file)
     shared = df.sparkSession.sparkContext.broadcast(model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, pairwise
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from offerlens.llm import recurrent
 from offerlens.llm.corpus import texts, whole_text
-from offerlens.llm.labelled import Sample, draw_sample
+from offerlens.llm.labelled import Sample, fit_on_sample
 from offerlens.llm.tasks import map_slices, prepare_workers, release_memory, slices
 from offerlens.llm.words import Words, numbers_in, ranges
 
@@ -57,9 +58,8 @@ class ToxicitySettings:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Fit the network on a bounded sample of the documents that ``labels`` (``doc_id, label``) marks."""
-    model = train(draw_sample(docs, labels, settings.max_documents, settings.max_bytes, settings.seed), settings)
-    release_memory()
-    return model
+    fit = partial(train, settings=settings)
+    return fit_on_sample(docs, labels, fit, settings.max_documents, settings.max_bytes, settings.seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

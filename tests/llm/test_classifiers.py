@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from offerlens.llm import jobs, quality, recurrent, toxicity
-from offerlens.llm.labelled import Sample, draw_sample
+from offerlens.llm.labelled import Sample, fit_on_sample
 from offerlens.llm.words import Words
 from tests.llm.support import documents, in_order, odd_documents, prose, table
 
@@ -14,6 +14,10 @@ LABELS = "doc_id long, label int"
 INSULTS = ["grobnik", "zarthug", "plimwad"]
 
 
+def draw_sample(docs, labels, *bounds, seed):
+    return fit_on_sample(docs, labels, lambda sample: sample, *bounds, seed)
+
+
 def insulting(seed, n_words):
     words = prose(seed, n_words).split()
     for turn in range(1 + seed % 3):
