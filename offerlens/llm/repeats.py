@@ -15,6 +15,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
@@ -33,6 +34,7 @@ from offerlens.llm.words import SpanHasher, mix
 
 _PLACE_BITS = 2**32 - 1
 _SPANS = "sort_array(collect_list(struct(start, end)))"
+_SUFFIX = ("piece", "tag", "n_copies", "content")
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,8 @@ def repeat_groups(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     list them. Odd rows are treated as there.
 
     The buckets show where such repeats can start. The whole suffixes from those places, up to the end of the
-    repeated run, are sorted by Spark and streamed through the same stack scan.
+    repeated run, are sorted by Spark and streamed through the same stack scan. The interval tree of a string with
+    many different continuations is first split into subtrees, so that no task scans more than a bucket of them.
     """
     keyed = _keyed(docs)
     with scratch(docs.sparkSession) as store:
@@ -97,9 +100,7 @@ def repeat_groups(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
         cuts = _cut(pieces, starts.join(diverse, "anchor"))
         cuts = store(cuts.withColumn("key", F.concat("key", F.col("tag").cast("string").cast("binary"))))
         suffixes = store(_distinct(cuts, "anchor", "tag"))
-        in_order = suffixes.repartition("anchor").sortWithinPartitions("anchor", "content")
-        schema = "piece long, repeat_id string, length int, n_occurrences long"
-        groups = map_partitions(in_order, lambda batches: _scan_suffixes(batches, settings.min_bytes), schema)
+        groups = reduce(DataFrame.unionByName, _members(suffixes, settings, store))
         placed = store(groups).join(suffixes.select("piece", "key"), "piece").join(cuts, "key")
         placed = stored(placed.selectExpr("parent AS key", "repeat_id", "length", "n_occurrences", "offset AS start"))
     return placed.join(keyed, "key").select("repeat_id", "length", "n_occurrences", "doc_id", "start")
@@ -215,10 +216,60 @@ def _describe_starts(pieces: DataFrame, settings: RepeatSettings) -> DataFrame:
     return map_slices(pieces, describe, "piece long, start int, end int, anchor long, tag int", by="content")
 
 
+def _members(suffixes: DataFrame, settings: RepeatSettings, store: Store) -> Iterator[DataFrame]:
+    """Tables of ``piece, repeat_id, length, n_occurrences`` that together list the suffixes of each maximal repeat.
+
+    A crowded subtree is split along the path to one of its suffixes, the pivot. The intervals on that path follow
+    from counts, and all others lie in the subtrees that branch off it. As the pivot is drawn by hash, those are
+    on average at most half as large, however deep or lopsided the tree is.
+    """
+    schema = "piece long, repeat_id string, length int, n_occurrences long"
+    suffixes = suffixes.selectExpr("string(anchor) AS subtree", *_SUFFIX)
+    while True:
+        drawn = named(n_suffixes="count(*)", pivot="min_by(content, xxhash64(piece, subtree))")
+        pivots = store(suffixes.groupBy("subtree").agg(*drawn).where(F.col("n_suffixes") > settings.bucket_contexts))
+        any_crowded = not pivots.isEmpty()
+        small = store(suffixes.join(pivots, "subtree", "left_anti")) if any_crowded else suffixes
+        in_order = small.repartition("subtree").sortWithinPartitions("subtree", "content")
+        yield map_partitions(in_order, lambda batches: _scan_suffixes(batches, settings.min_bytes), schema)
+        if not any_crowded:
+            return
+        parted = store(_part_from_pivots(suffixes.join(pivots, "subtree")))
+        yield _members_on_paths(parted, settings.min_bytes, store)
+        suffixes = parted.where("common < length(content)").selectExpr("branch AS subtree", *_SUFFIX)
+
+
+def _part_from_pivots(suffixes: DataFrame) -> DataFrame:
+    """Add how many bytes each suffix has in ``common`` with its pivot, their id, and the ``branch`` that it takes."""
+
+    def part(batch: pa.RecordBatch) -> list:
+        partings = []
+        for content, pivot in zip(batch["content"].to_pylist(), batch["pivot"].to_pylist()):
+            common = common_prefix(content, pivot)
+            partings.append((common, *(xxhash.xxh3_128_hexdigest(content[:end]) for end in (common, common + 1))))
+        return [*batch.drop_columns("pivot").columns, *zip(*partings)]
+
+    rows = suffixes.selectExpr("subtree", *_SUFFIX, "substring(pivot, 1, length(content)) AS pivot")
+    given = "subtree string, piece long, tag int, n_copies long, content binary"
+    return map_slices(rows, part, f"{given}, common int, repeat_id string, branch string", by="content")
+
+
+def _members_on_paths(parted: DataFrame, min_bytes: int, store: Store) -> DataFrame:
+    """The members of the maximal repeats that a pivot starts with. A path has at most one fork per byte of it."""
+    at_fork = named(n_copies="sum(n_copies)", least="min(tag)", most="max(tag)")
+    forks = parted.where(F.col("common") >= min_bytes).groupBy("subtree", "common", "repeat_id").agg(*at_fork)
+    below = "OVER (PARTITION BY subtree ORDER BY common DESC)"
+    totals = named(n_occurrences=f"sum(n_copies) {below}", least=f"min(least) {below}", most=f"max(most) {below}")
+    intervals = forks.select("subtree", "repeat_id", F.col("common").alias("length"), *totals)
+    maximal = store(intervals.where(f"n_occurrences > 1 AND (least < most OR least = {DIVERSE})"))
+    members = parted.select("subtree", "piece", "common").join(maximal, "subtree").where("common >= length")
+    return members.select("piece", "repeat_id", "length", "n_occurrences")
+
+
 def _scan_suffixes(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[list]:
     """The members of each maximal repeat. Of a bucket's suffixes, only a number and a count each are held."""
     rows = (row for batch in slices(batches, "content") for row in batch.to_pylist())
-    for _, bucket in groupby(rows, itemgetter("anchor")):
+    for _, bucket in groupby(rows, itemgetter("subtree")):
         pieces, totals, current = array("q"), array("q", [0]), {}
 
         def entries() -> Iterator[tuple[int, int]]:

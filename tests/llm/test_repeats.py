@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from offerlens.llm import jobs, suffix_array
+from offerlens.llm import jobs, repeats, suffix_array
 from offerlens.llm.repeats import RepeatSettings, remove_repeats, repeat_groups
 from tests.llm.support import documents, in_order, odd_documents, prose
 
@@ -48,6 +48,12 @@ def tangled(n_texts, n_chars):
     return [*enumerate([*texts, "a" * 40, "ab" * 25, texts[0]]), (1, texts[1]), (None, texts[2][3:]), (None, None)]
 
 
+def one_string_with_many_endings(n_texts):
+    draw = random.Random(7)
+    endings = ("".join(draw.choices("xy", [5, 1], k=draw.randint(0, 14))) for _ in range(n_texts))
+    return [(number, f"{draw.choice(['', '<', '<', '('])}hot string{ending}") for number, ending in enumerate(endings)]
+
+
 def removed(docs, chosen):
     rows = remove_repeats(docs, chosen).collect()
     return in_order((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in rows)
@@ -86,8 +92,16 @@ def test_odd_rows_and_the_exact_length(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("rows", [tangled(12, 60), []])
-def test_groups_list_every_occurrence_of_every_maximal_repeat(spark, rows):
+@pytest.mark.parametrize("rows", [tangled(12, 60), one_string_with_many_endings(120), []])
+def test_groups_list_every_occurrence_of_every_maximal_repeat_from_small_scans(spark, monkeypatch, rows):
+    scan_sizes, run = [], repeats.map_partitions
+
+    def measured(df, *arguments):
+        if "subtree" in df.columns:
+            scan_sizes.extend(size for _, size in df.groupBy("subtree").count().collect())
+        return run(df, *arguments)
+
+    monkeypatch.setattr(repeats, "map_partitions", measured)
     expected = [
         (len(repeat), len(found), in_order((rows[number][0], start) for number, start in found))
         for repeat, found in maximal_repeats([(text or "").encode() for _, text in rows], 8).items()
@@ -96,6 +110,7 @@ def test_groups_list_every_occurrence_of_every_maximal_repeat(spark, rows):
     for row in repeat_groups(documents(spark, rows), RepeatSettings(8, 20)).collect():
         groups[row.repeat_id, row.length, row.n_occurrences].append((row.doc_id, row.start))
     assert in_order((*facts[1:], in_order(found)) for facts, found in groups.items()) == in_order(expected)
+    assert bool(scan_sizes) == bool(rows) and max(scan_sizes, default=0) <= 20
 
 
 def test_the_job_digests_what_is_left(spark, tiny_dir):
