@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -38,11 +39,11 @@ class SettingError(ValueError):
     """A ``--set`` names no setting of the job, or its value cannot be read."""
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(modules: Sequence[ModuleType] = (*_BATCH, streams)) -> dict[str, Job]:
     """Every public function of the job modules that takes a session and a data folder, by name."""
     return {
         name: function
-        for module in (*_BATCH, streams)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -61,9 +62,9 @@ def job_settings(job: Job, assignments: Sequence[str] = ()) -> dict[str, object]
     return settings
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the arguments and carry out the command."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None, program: str = "offerlens") -> None:
+    """Parse the arguments and carry out the command. Another ``program`` can offer its own ``jobs`` this way."""
+    parser = _parser(jobs or find_jobs(), program)
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("offerlens").setLevel(logging.INFO)
@@ -74,12 +75,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _list(args: argparse.Namespace) -> None:
-    for name, job in find_jobs().items():
+    for name, job in args.jobs.items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(args: argparse.Namespace) -> None:
-    job = find_jobs()[args.job]
+    job = args.jobs[args.job]
     if args.first_look:
         job = getattr(first_look, args.job, job)
     settings = job_settings(job, args.set)
@@ -91,14 +92,15 @@ def _run(args: argparse.Namespace) -> None:
     result.show(args.show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="offerlens", description="Customer propensity analytics on Spark.")
+def _parser(jobs: Mapping[str, Job], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="List the Spark jobs, or run one on a data folder.")
+    parser.set_defaults(jobs=jobs)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job")
     run.set_defaults(command=_run)
-    run.add_argument("job", choices=list(find_jobs()), metavar="JOB")
+    run.add_argument("job", choices=list(jobs), metavar="JOB")
     run.add_argument("--input", required=True, help="the folder with the source tables")
     run.add_argument("--output", required=True, help="the folder for the stages; reuse it to resume")
     run.add_argument("--local-cores", type=int, metavar="N", help="run on this machine with so many cores")
