@@ -19,6 +19,7 @@ from offerlens.llm import (
     quality,
     repeats,
     sentence_pieces,
+    token_counts,
     toxicity,
     warc,
 )
@@ -96,6 +97,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every maximal repeat of 200 bytes or more, with the document and place of each of its occurrences."""
+    return repeats.repeat_groups(corpus_table(spark, data_dir))
+
+
+def token_trees(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token count, with the tree that keeps it right under later edits."""
+    return token_counts.build_trees(corpus_table(spark, data_dir), tokenizer_file(TOKEN_RANKS, tokenizer_dir))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that each document holds, verbatim or reworded."""
     return decontamination.find_contamination(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
