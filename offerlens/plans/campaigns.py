@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlens import presets
 from offerlens.concurrency import run_together
 from offerlens.functions import is_finite, literal, named
-from offerlens.operators import curves, targeting
+from offerlens.operators import calibration, curves, drift, targeting
 from offerlens.operators.metrics import THRESHOLD
 from offerlens.operators.reshaping import stack_tables
 from offerlens.sources import publishing
+from offerlens.sources.schemas import ACCOUNT
 from offerlens.sources.stages import StageStore
 from offerlens.sources.tables import read_scores, read_table
 from offerlens.sources.workspace import materialize
@@ -54,6 +55,36 @@ def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.gains_by_decile(read_scores(spark, data_dir, "test"), ["model"])
 
 
+def score_drift(
+    spark: SparkSession,
+    data_dir: str,
+    significance: float = drift.SIGNIFICANCE,
+    min_distance: float = drift.MIN_DISTANCE,
+) -> DataFrame:
+    """Whether thresholds planned on each model's test contracts select the same share of its live accounts."""
+    return drift.score_drift(read_scores(spark, data_dir), significance, min_distance)
+
+
+def campaign_profit_curve(
+    spark: SparkSession,
+    data_dir: str,
+    model: str = presets.CAMPAIGN_MODEL,
+    economics: targeting.CampaignEconomics = targeting.CampaignEconomics(),
+    n_steps: int = 20,
+) -> DataFrame:
+    """How far down the live accounts an offer pays, from calibrated chances, monthly charges and the contact cost.
+
+    Class-weighted scores overstate the chance of an upsell, so they are first calibrated on the model's test rows.
+    """
+
+    def scored(split: str) -> DataFrame:
+        rows = read_scores(spark, data_dir, split).where(f"model = {literal(model)} AND {is_finite('score')}")
+        return rows.select("model", ACCOUNT, "label", "score").distinct()
+
+    chances = calibration.apply_isotonic(scored("live"), calibration.fit_isotonic(scored("test")))
+    return targeting.profit_curve(chances, read_table(spark, data_dir, "contracts"), economics, n_steps)
+
+
 def campaign_customer_list(
     spark: SparkSession,
     data_dir: str,

@@ -29,6 +29,21 @@ GAINS_BY_DECILE = f"""
           FROM {TEST_SCORES} WINDOW whole AS (PARTITION BY model))
     GROUP BY model, decile, n, positives"""
 
+SCORE_DRIFT = """
+    WITH shares AS (
+        SELECT *, count(*) FILTER (split = 'test') OVER so_far / nullif(count(*) FILTER (split = 'test') OVER whole, 0)
+                - count(*) FILTER (split = 'live') OVER so_far / nullif(count(*) FILTER (split = 'live') OVER whole, 0)
+                  AS difference
+        FROM (SELECT DISTINCT model, rating_account_id, split, score FROM model_scores
+              WHERE split IN ('test', 'live') AND isfinite(score))
+        WINDOW whole AS (PARTITION BY model), so_far AS (PARTITION BY model ORDER BY score))
+    SELECT model, count(*) FILTER (split = 'test') AS n_test, count(*) FILTER (split = 'live') AS n_live,
+           avg(score) FILTER (split = 'test') AS mean_test, avg(score) FILTER (split = 'live') AS mean_live,
+           max(abs(difference)) AS distance,
+           sqrt(ln(200) / 2 * (n_test + n_live) / nullif(n_test * n_live, 0)) AS chance_distance,
+           distance > chance_distance AND distance > 0.02 AS drifted
+    FROM shares GROUP BY model"""
+
 _CANDIDATES = """(
     SELECT DISTINCT rating_account_id, score FROM model_scores WHERE model = 'boosted' AND isfinite(score))"""
 
