@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -107,6 +108,12 @@ class LatentIndex:
             yield from zip((passage[close] + start).tolist(), query[close].tolist(), cosines[close].tolist())
             start += len(vectors)
 
+    def best_cosines(self, passages: Passages, chosen: list[int], queries: Sequence[slice]) -> Iterator[float]:
+        """For each chosen passage its highest cosine, as in :meth:`search`, to its own slice of the queries."""
+        picked = Passages(passages.words, passages.text[chosen], passages.first_word[chosen], passages.terms[chosen])
+        for vector, own in zip(chain.from_iterable(self.space.project(picked, self.basis)), queries):
+            yield float((self.directions[own] @ vector / np.maximum(np.linalg.norm(vector), self.lengths[own])).max())
+
 
 def inverse_frequencies(corpus: DataFrame, size: int, stride: int) -> tuple[np.ndarray, int]:
     """The IDF of each hashed term over all passages of the column ``text``, and the number of passages."""
