@@ -1,6 +1,6 @@
 """Toxicity scores from a bidirectional recurrent network that reads every overlapping window of a text.
 
-Each word enters as a learned word vector and as the mean of learned vectors of its character n-grams, so that
+Each word enters as a learned word vector and as the mean of learned vectors of all its character n-grams, so that
 unseen spellings of known insults still count. The network rates every window, and a document's score pools its
 worst windows. Labels mark documents, not places, so training alternates between finding the worst windows of
 each labelled document and descending the gradient through them.
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched, pairwise
 from typing import NamedTuple
 
@@ -40,7 +40,6 @@ class ToxicitySettings:
     window_stride: int = 16
     pooled_windows: int = 4
     ngram_chars: int = 5
-    ngrams_per_word: int = 6
     embedding_size: int = 6
     hidden_size: int = 12
     attention_size: int = 6
@@ -90,6 +89,33 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return docs.where(score(whole_text()) < threshold)
 
 
+@dataclass(frozen=True)
+class Bags:
+    """The values of some words, end to end. Word ``i`` has ``sizes[i]`` of them, and one at least."""
+
+    values: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Sequence[Bags]) -> Bags:
+        """The words of all parts, in order."""
+        return cls(np.concatenate([part.values for part in parts]), np.concatenate([part.sizes for part in parts]))
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """Where each word's values begin."""
+        return self.sizes.cumsum() - self.sizes
+
+    def take(self, words: np.ndarray) -> Bags:
+        """A copy of the values of the given words."""
+        sizes = self.sizes[words]
+        return Bags(self.values[ranges(self.starts[words], sizes)], sizes)
+
+    def mean(self, numbers: np.ndarray) -> np.ndarray:
+        """Each word's mean of ``numbers``, which has a row per value."""
+        return np.add.reduceat(numbers, self.starts) / self.sizes[:, None].astype(numbers.dtype)
+
+
 @dataclass(frozen=True)
 class Reading:
     """Texts as windows of numbers, each of which stands for a distinct word; -1 is the blank.
@@ -98,25 +124,25 @@ class Reading:
     text ``i`` are ``bounds[i]:bounds[i + 1]``.
     """
 
-    words: np.ndarray
-    ngrams: np.ndarray
+    words: Bags
+    ngrams: Bags
     windows: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def of(cls, strings: Sequence[str], settings: ToxicitySettings) -> Reading:
-        """Read whole texts. A word's n-grams are spread evenly from the space before it to the one after it."""
+        """Read whole texts. A word has every n-gram from the space before it to the one after it."""
         words = Words(strings)
         distinct = pa.array(words.hashes).dictionary_encode()
         numbers, example = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.int64)
         example[numbers] = np.arange(len(numbers))
-        starts, ends = words.starts[example, None] - 1, words.ends[example, None] + 1
-        spare = np.maximum(ends - starts - settings.ngram_chars, 0)
-        starts = starts + np.rint(spare * np.linspace(0, 1, settings.ngrams_per_word)).astype(np.int64)
-        ngrams = words.hasher.spans(starts, np.minimum(starts + settings.ngram_chars, ends))
+        starts, ends = words.starts[example] - 1, words.ends[example] + 1
+        sizes = np.maximum(ends - starts - settings.ngram_chars, 0) + 1
+        starts, ends = ranges(starts, sizes), np.repeat(ends, sizes)
+        ngrams = Bags(words.hasher.spans(starts, np.minimum(starts + settings.ngram_chars, ends)), sizes)
         text, places = words.windows(settings.window_words, settings.window_stride)
         bounds = np.searchsorted(text, np.arange(len(strings) + 1))
-        return cls(words.hashes[example, None], ngrams, np.append(numbers, -1)[places], bounds)
+        return cls(Bags(words.hashes[example], np.ones_like(sizes)), ngrams, np.append(numbers, -1)[places], bounds)
 
     def words_by_text(self) -> Iterator[np.ndarray]:
         """The distinct word numbers of each text."""
@@ -139,17 +165,18 @@ class Embedding:
 
     def __init__(
         self,
-        hashes: Sequence[np.ndarray],
+        hashes: Sequence[Bags],
         parts: Sequence[tuple[int, Reading]],
         settings: ToxicitySettings,
         random: np.random.Generator,
     ) -> None:
-        distinct = pa.chunked_array([pa.array(part.ravel()) for part in hashes]).combine_chunks().dictionary_encode()
-        numbers = np.split(distinct.indices.to_numpy(), np.cumsum([part.size for part in hashes]))
+        distinct = pa.chunked_array([pa.array(part.values) for part in hashes]).combine_chunks().dictionary_encode()
+        numbers = np.split(distinct.indices.to_numpy(), np.cumsum([len(part.values) for part in hashes]))
         n_documents, n_words = np.zeros((2, 2, len(distinct.dictionary)), np.float32)
-        for (label, reading), entries in zip(parts, numbers):
+        for (label, reading), part, own in zip(parts, hashes, numbers):
+            entries = Bags(own, part.sizes)
             for words in reading.words_by_text():
-                held = entries.reshape(-1, hashes[0].shape[1]).take(words, axis=0).ravel()
+                held = entries.take(words).values
                 n_documents[label][held] += 1
                 np.add.at(n_words[label], held, np.float32(1))
 
@@ -164,22 +191,23 @@ class Embedding:
         self.evidence = np.vstack([np.zeros(3), evidence]).astype(np.float32)
         self.vectors = random.normal(0, 0.01, (len(frequent) + 1, settings.embedding_size)).astype(np.float32)
 
-    def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """The rows for a table of hashes, which has one line per word; transposed, so that pooling is fast."""
-        distinct = pa.array(hashes.T.ravel()).dictionary_encode()
+    def look_up(self, hashes: Bags) -> Bags:
+        """The rows for the hashes of each word."""
+        distinct = pa.array(hashes.values).dictionary_encode()
         rows = numbers_in(self.vocabulary, distinct.dictionary.to_numpy())
-        return rows[distinct.indices.to_numpy()].reshape(hashes.T.shape)
+        return Bags(rows[distinct.indices.to_numpy()], hashes.sizes)
 
-    def features(self, rows: np.ndarray, label: np.ndarray | int) -> np.ndarray:
+    def features(self, rows: Bags, label: np.ndarray | int) -> np.ndarray:
         """For each word the mean of its vectors, and the mean and the strongest of its evidence."""
-        evidence = self.evidence[rows, label]
-        vectors = self.vectors.take(rows, axis=0).mean(axis=0)
-        return np.column_stack([vectors, evidence.mean(axis=0), evidence.max(axis=0)])
+        evidence = self.evidence[rows.values, np.repeat(label, rows.sizes) if np.ndim(label) else label]
+        means = rows.mean(np.column_stack([self.vectors.take(rows.values, axis=0), evidence]))
+        return np.column_stack([means, np.maximum.reduceat(evidence, rows.starts)])
 
-    def descend(self, rows: np.ndarray, d_features: np.ndarray, rate: float) -> None:
+    def descend(self, rows: Bags, d_features: np.ndarray, rate: float) -> None:
         """Take a gradient step on the vectors behind :meth:`features`."""
-        for dimension, vector_part in enumerate(self.vectors.T):
-            np.add.at(vector_part, rows.ravel(), np.tile(-rate / len(rows) * d_features[:, dimension], len(rows)))
+        steps = (-rate * d_features / rows.sizes[:, None]).astype(np.float32)
+        for vector_part, step in zip(self.vectors.T, steps.T):
+            np.add.at(vector_part, rows.values, np.repeat(step, rows.sizes))
 
 
 @dataclass(frozen=True)
@@ -200,11 +228,11 @@ class ToxicityModel:
         worst = _worst_windows(logits, reading.bounds, self.settings.pooled_windows)
         return recurrent.sigmoid(self.pool(logits[worst], worst >= 0, np.diff(reading.bounds)).astype(np.float64))
 
-    def look_up(self, reading: Reading) -> list[np.ndarray]:
+    def look_up(self, reading: Reading) -> list[Bags]:
         """The rows of each distinct word in the word embedding and in the n-gram embedding."""
         return [table.look_up(hashes) for table, hashes in zip(self.embeddings, (reading.words, reading.ngrams))]
 
-    def features(self, rows: Sequence[np.ndarray], label: np.ndarray | int) -> np.ndarray:
+    def features(self, rows: Sequence[Bags], label: np.ndarray | int) -> np.ndarray:
         """The network's input for each word."""
         return np.hstack([table.features(own, label) for table, own in zip(self.embeddings, rows)])
 
@@ -238,49 +266,58 @@ def train(sample: Sample, settings: ToxicitySettings) -> ToxicityModel:
     weights = recurrent.initial_weights(n_inputs, settings.hidden_size, settings.attention_size, random)
     model = ToxicityModel(settings, sample.base_rate, embeddings, weights | {"document": np.float32([-4, -1])})
 
-    looked_up = [(label, reading, model.look_up(reading)) for label, reading in parts]
+    looked_up = [model.look_up(reading) for _, reading in parts]
+    all_rows = [Bags.joined(own) for own in zip(*looked_up)]
+    first_words = np.cumsum([0, *(len(reading.words.sizes) for _, reading in parts)])
     optimiser, n_steps = recurrent.Adam(model.weights), settings.rounds * settings.steps_per_round
     for step in range(n_steps):
         if step % settings.steps_per_round == 0:
             rate_windows = model.window_logits if step else _strongest_evidence
-            found = (_examples(model, *part, rate_windows) for part in looked_up)
+            found = (
+                _examples(model, *part, rows, first_word, rate_windows)
+                for part, rows, first_word in zip(parts, looked_up, first_words)
+            )
             examples = _Examples(*map(np.concatenate, zip(*found)))
         chosen = random.integers(len(sample.texts), size=settings.batch_documents)
         batch = _Examples(*(column[chosen] for column in examples))
+        is_word = batch.words >= 0
+        document = np.nonzero(is_word)[0]
+        word_rows, ngram_rows = (own.take(batch.words[is_word]) for own in all_rows)
         # Some documents are read as if all their words were unknown, so that characters alone come to suffice.
-        batch.word_rows[random.random(len(chosen)) < settings.word_dropout] = 0
+        word_rows.values[random.random(len(chosen))[document] < settings.word_dropout] = 0
         # One is read as wholly unknown and counted clean, so that a foreign language is not taken for abuse.
-        batch.word_rows[0] = batch.ngram_rows[0] = batch.labels[0] = 0
-        _descend(model, optimiser, batch, 1 - step / n_steps, sample.log_odds_shift)
+        word_rows.values[document == 0] = ngram_rows.values[np.repeat(document == 0, ngram_rows.sizes)] = 0
+        batch.labels[0] = 0
+        _descend(model, optimiser, batch, (word_rows, ngram_rows), 1 - step / n_steps, sample.log_odds_shift)
     return model
 
 
 class _Examples(NamedTuple):
-    """Labelled documents, reduced to their worst windows. The axes are document, window, word and embedding row."""
+    """Labelled documents, reduced to their worst windows. The axes are document, window and word; -1 is the blank."""
 
     labels: np.ndarray
     n_windows: np.ndarray
     is_window: np.ndarray
-    is_word: np.ndarray
-    word_rows: np.ndarray
-    ngram_rows: np.ndarray
+    words: np.ndarray
 
 
 def _examples(
-    model: ToxicityModel, label: int, reading: Reading, rows: Sequence[np.ndarray], rate_windows: Callable
+    model: ToxicityModel, label: int, reading: Reading, rows: Sequence[Bags], first_word: int, rate_windows: Callable
 ) -> _Examples:
     ratings = rate_windows(reading.windows, model.features(rows, label))
     worst = _worst_windows(ratings, reading.bounds, model.settings.pooled_windows)
     words = reading.windows[worst]
-    padded = [np.pad(own.T, [(0, 1), (0, 0)])[words] for own in rows]
-    return _Examples(np.full(len(worst), label), np.diff(reading.bounds), worst >= 0, words >= 0, *padded)
+    words = np.where(words >= 0, first_word + words, -1)
+    return _Examples(np.full(len(worst), label), np.diff(reading.bounds), worst >= 0, words)
 
 
-def _descend(model: ToxicityModel, optimiser: recurrent.Adam, batch: _Examples, pace: float, shift: float) -> None:
-    """One gradient step, at ``pace`` times the full learning rates."""
-    settings, rows = model.settings, [own[batch.is_word].T for own in (batch.word_rows, batch.ngram_rows)]
-    features = model.features(rows, np.repeat(batch.labels, batch.is_word.sum(axis=(1, 2))))
-    is_word = batch.is_word.reshape(-1, settings.window_words)
+def _descend(
+    model: ToxicityModel, optimiser: recurrent.Adam, batch: _Examples, rows: Sequence[Bags], pace: float, shift: float
+) -> None:
+    """One gradient step, at ``pace`` times the full learning rates. ``rows`` are those of the batch's words."""
+    settings, is_word = model.settings, batch.words >= 0
+    features = model.features(rows, np.repeat(batch.labels, is_word.sum(axis=(1, 2))))
+    is_word = is_word.reshape(-1, settings.window_words)
     inputs = np.zeros((*is_word.shape, features.shape[1]), np.float32)
     inputs[is_word] = features
     logits, backward = recurrent.run(model.weights, inputs.transpose(1, 2, 0))

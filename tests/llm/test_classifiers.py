@@ -67,6 +67,19 @@ def test_insults_are_found_anywhere_in_a_long_text_and_in_unseen_forms(toxicity_
     assert (scores >= jobs.TOXICITY.threshold).tolist() == [True, True, True, False, False, False]
 
 
+def test_an_insult_is_read_at_every_place_of_a_run_together_string(toxicity_model):
+    strings = ["q" * place + INSULTS[0] + "q" * (100 - place) for place in range(1, 100)]
+    reading = toxicity.Reading.of([*strings, "q" * 107], toxicity_model.settings)
+    *strongest, clean = toxicity_model.features(toxicity_model.look_up(reading), 0)[:, -1]
+    assert min(strongest) == max(strongest) > 1 and clean == 0
+
+
+def test_a_word_has_each_of_its_ngrams_once():
+    reading = toxicity.Reading.of(["a abc abcd abcdefghijklmnopqrstuvwxyz0123456789"], toxicity.ToxicitySettings())
+    assert reading.ngrams.sizes.tolist() == [1, 1, 2, 34]
+    assert len(set(reading.ngrams.values[-34:])) == 34
+
+
 def test_text_in_an_unknown_language_is_not_toxic(toxicity_model):
     assert toxicity_model.score(["ξένη γλώσσα " * n for n in (1, 10, 1000)]).max() < 0.1
 
