@@ -112,9 +112,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_contamination(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
 
 
-def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known licences that each document consists of or carries as a line."""
-    return licenses.scan_licenses(corpus_table(spark, data_dir))
+def license_scan(spark: SparkSession, data_dir: str, catalogue_table: str | None = None) -> DataFrame:
+    """The known licences that each document consists of or carries as a line.
+
+    ``catalogue_table`` names a table (license_id, text) of the data folder that replaces the built-in catalogue.
+    """
+    catalogue = None if catalogue_table is None else corpus_table(spark, data_dir, catalogue_table)
+    return licenses.scan_licenses(corpus_table(spark, data_dir), catalogue)
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

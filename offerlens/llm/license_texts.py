@@ -1,4 +1,4 @@
-"""The built-in catalogue: the published wording of short licences, standard headers and one-line notices."""
+"""The built-in catalogue: short licences, standard headers and one-line notices, and digests of long licences."""
 
 from __future__ import annotations
 
@@ -86,6 +86,36 @@ _WORDINGS = {
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
 }
 
+# The canonical digests of entire long licences as Debian ships them; they change with the canonical form. Where an
+# appendix follows "END OF TERMS AND CONDITIONS", the second is that of the text without it. CC-BY-SA-4.0 is there in
+# two editions.
+LONG_TEXT_DIGESTS = [
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC-BY-3.0", "9715908187b554026515e4fb0a75cf1287bea66426816e149399550b80c429ac"),
+    ("CC-BY-SA-3.0", "aba3e60a82163346eed60f8cc5a03031211fba961ca1d0e46d50affe794d59d7"),
+    ("CC-BY-SA-4.0", "ef2f236072c006a3df999fbda955065f6f2c046493471904c01b64636245bca5"),
+    ("CC-BY-SA-4.0", "4dfe2d25ec58c1b80e6acf7b39439c414bdf2a85c16b0ebffc5d4450b6837a67"),
+    ("CC0-1.0", "6732d34039e50913eef13669b48f1056c8ed6b225729fe13c773598b482b55ea"),
+    ("EPL-1.0", "f5ffa042c4d6896b910bab17460d2413f0861561d2ae1635bccfc9ad868be3f1"),
+    ("GFDL-1.2", "addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663"),
+    ("GFDL-1.3", "1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47"),
+    ("GPL-1.0", "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8"),
+    ("GPL-1.0", "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b"),
+    ("GPL-2.0", "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-2.0", "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-3.0", "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6"),
+    ("GPL-3.0", "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0"),
+    ("LGPL-2.0", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "e674dc41ee9954c0ed158db59e09bf76e571077f12ba472c9f24ff0bda4ef152"),
+    ("MPL-2.0", "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+]
+
 # What notices call each licence besides its identifier, and the sentences in which they do so.
 _NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3"),

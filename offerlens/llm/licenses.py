@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import constant
 from offerlens.llm.corpus import texts, whole_text
-from offerlens.llm.license_texts import known_texts
+from offerlens.llm.license_texts import LONG_TEXT_DIGESTS, known_texts
 
 MAX_BROADCAST_DIGESTS = 100_000
 
@@ -61,10 +61,10 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     most documents, and always for null, empty or wordless ones. Rows with the same id and canonical text give
     one result row.
 
-    ``catalogue`` has ``license_id, text`` and replaces :func:`built_in_catalogue`. Entries without an id or
+    ``catalogue`` has ``license_id, text`` and replaces all built-in licences. Entries without an id or
     without words are skipped, and of two ids for one text the smaller counts. Only digests are ever shuffled.
     """
-    known = _digests(built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue)
+    known = _usable(_built_in_digests(docs.sparkSession) if catalogue is None else _digests(catalogue))
     if known.count() <= MAX_BROADCAST_DIGESTS:
         known = F.broadcast(known)
     lined = texts(docs).select("doc_id", _canonical_lines(F.col("text")).alias("lines"))
@@ -93,12 +93,23 @@ def canonical_digest(text: Column) -> Column:
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
     """Short licences, standard headers and one-line notices as ``license_id, text``."""
-    entries = F.explode(F.expr(constant(known_texts(), "array<array<string>>"))).alias("entry")
-    return spark.range(0, 1, numPartitions=1).select(entries).selectExpr("entry[0] AS license_id", "entry[1] AS text")
+    return _pairs(spark, known_texts()).toDF("license_id", "text")
+
+
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    return _digests(built_in_catalogue(spark)).union(_pairs(spark, LONG_TEXT_DIGESTS))
+
+
+def _pairs(spark: SparkSession, pairs: list[tuple[str, str]]) -> DataFrame:
+    entries = F.explode(F.expr(constant(pairs, "array<array<string>>"))).alias("entry")
+    return spark.range(0, 1, numPartitions=1).select(entries).selectExpr("entry[0]", "entry[1]")
 
 
 def _digests(catalogue: DataFrame) -> DataFrame:
-    entries = catalogue.select("license_id", canonical_digest(whole_text()).alias("digest"))
+    return catalogue.select("license_id", canonical_digest(whole_text()).alias("digest"))
+
+
+def _usable(entries: DataFrame) -> DataFrame:
     usable = entries.where("license_id IS NOT NULL AND digest != sha2('', 256)")
     return usable.groupBy("digest").agg(F.min("license_id").alias("license_id"))
 

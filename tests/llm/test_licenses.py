@@ -1,10 +1,15 @@
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from offerlens.llm import jobs, license_texts
 from offerlens.llm.licenses import scan_licenses
 from tests.llm.support import documents, in_order, odd_documents, prose, table
 from tests.support import plan_of
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark):
     # The copyright holders are made up for the test.
@@ -32,6 +37,28 @@ def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark):
     assert in_order(found.select("doc_id", "text_license", "licenses").collect()) == in_order(expected)
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of a Debian system")
+def test_entire_long_licences_are_named(spark):
+    files = {name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")}
+    files |= {f"{name}.0": name for name in ("GPL-2", "GPL-3", "LGPL-3")}
+    whole = {license_id: (SYSTEM_LICENSES / name).read_text() for license_id, name in files.items()}
+    cases = [
+        *whole.items(),
+        ("Apache-2.0", whole["Apache-2.0"].partition("APPENDIX")[0].upper()),
+        (None, whole["Apache-2.0"].replace("irrevocable", "revocable")),
+    ]
+    found = scan_licenses(documents(spark, enumerate(text for _, text in cases))).orderBy("doc_id")
+    assert [row.text_license for row in found.collect()] == [license_id for license_id, _ in cases]
+
+
+def test_the_job_takes_a_catalogue_table(spark, tmp_path):
+    # This licence is made up for the test.
+    table(spark, "license_id string, text string", [("Own", "Use it freely.")]).write.parquet(f"{tmp_path}/own.parquet")
+    documents(spark, [(1, "USE IT, FREELY"), (2, license_texts.MIT)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.license_scan(spark, str(tmp_path), catalogue_table="own")
+    assert in_order(found.select("doc_id", "text_license").collect()) == [(1, "Own"), (2, None)]
+
+
 def test_odd_rows_have_no_licence(spark):
     found = scan_licenses(documents(spark, odd_documents())).select("doc_id", "text_license", "licenses")
     assert in_order(found.collect()) == in_order((doc_id, None, []) for doc_id, _ in set(odd_documents()))
