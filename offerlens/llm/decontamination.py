@@ -55,8 +55,8 @@ class DecontaminationSettings:
     ``answer_reach`` words. For an item without an answer, half of its rarest third of words take that role.
     ``min_cosine`` only says which candidates come from the latent search; matches below it are found by their clues.
 
-    Term frequencies come from all passages and all passages are searched. The latent space is fitted on the
-    benchmark and on documents drawn by hash that have about ``fit_passages`` passages, or on all with None. A
+    Term frequencies and the latent space come from all passages, and all passages are searched. Only a caller who
+    sets ``fit_passages`` has the space fitted on documents drawn by hash that have about so many passages. A
     benchmark is taken in shards of at most ``shard_bytes`` plus one item, which bounds what is broadcast.
     """
 
@@ -70,7 +70,7 @@ class DecontaminationSettings:
     copy_run: int = 13
     paraphrase_share: float = 0.5
     answer_reach: int = 16
-    fit_passages: int | None = 50_000
+    fit_passages: int | None = None
     shard_bytes: int = 2**19
     seed: int = 0
 

@@ -17,6 +17,8 @@ _BLANK = 2**TERM_BITS
 _PASSAGES_AT_ONCE = 256
 # The basis rows of this many passages stay in a processor's cache, which halves the time of a projection.
 _PASSAGES_IN_CACHE = 16
+# A dense block has a column for each term of any of its passages, so few passages keep the work per passage small.
+_PASSAGES_PER_PRODUCT = 32
 
 
 @dataclass(frozen=True)
@@ -63,12 +65,12 @@ class TermSpace:
         is_used[queries.terms], is_used[_BLANK] = True, False
         return cls(idf, is_used.cumsum(dtype=np.int32) * is_used)
 
-    def blocks(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def blocks(self, passages: Passages, size: int = _PASSAGES_AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The column and weight of each word, for a few passages at a time."""
         columns, weights = self.columns.take(passages.terms), passages.weights(self.idf)
         weights *= columns > 0
-        for start in range(0, len(columns), _PASSAGES_AT_ONCE):
-            yield columns[start : start + _PASSAGES_AT_ONCE], weights[start : start + _PASSAGES_AT_ONCE]
+        for start in range(0, len(columns), size):
+            yield columns[start : start + size], weights[start : start + size]
 
     def project(self, passages: Passages, basis: np.ndarray) -> Iterator[np.ndarray]:
         """The TF-IDF vectors times a matrix with a row per column, block by block."""
@@ -166,14 +168,21 @@ def _gram_product(part: PassageRows, space: TermSpace, frame: np.ndarray) -> np.
 
     def multiply(slices: Iterator[list[str]]) -> np.ndarray:
         terms, thin = shared.value
-        total = np.zeros(thin.shape, thin.dtype)
+        total, place = np.zeros(thin.shape), np.zeros(len(thin), np.intp)
         for strings in slices:
-            for columns, weights in terms.blocks(Passages.of(strings, size, stride)):
-                used, places = np.unique(columns, return_inverse=True)
+            # Single precision is enough for a slice, but would lose the later passages of a long partition.
+            subtotal = np.zeros_like(thin)
+            for columns, weights in terms.blocks(Passages.of(strings, size, stride), _PASSAGES_PER_PRODUCT):
+                is_used = np.zeros(len(thin), bool)
+                is_used.put(columns, True)
+                used = np.flatnonzero(is_used)
+                place[used] = np.arange(len(used))
                 block = np.zeros((len(columns), len(used)), thin.dtype)
-                np.add.at(block, (np.arange(len(columns))[:, None], places), weights)
-                total[used] += block.T @ (block @ thin[used])
-        return total
+                cells = place.take(columns) + np.arange(0, block.size, len(used))[:, None]
+                np.add.at(block.ravel(), cells.ravel(), weights.ravel())
+                subtotal[used] += block.T @ (block @ thin.take(used, axis=0))
+            total += subtotal
+        return total.astype(thin.dtype)
 
     try:
         return sum_over_texts(part.texts, multiply)

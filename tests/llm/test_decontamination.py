@@ -68,6 +68,16 @@ def test_the_distributed_svd_agrees_with_numpy(spark):
     assert np.linalg.norm(exact_vectors[:5] @ vectors, axis=0) == pytest.approx(1, abs=1e-3)
 
 
+def test_the_latent_space_is_fitted_on_every_passage_of_a_large_corpus(spark):
+    common, rare = prose("common", 8), prose("rare", 8)
+    docs = documents(spark, [(0, common)]).crossJoin(spark.range(60_000)).selectExpr("id AS doc_id", "text")
+    benchmark = table(spark, ITEMS, [(1, common, None), (2, rare, None), (3, rare, None)])
+    [index] = benchmark_indexes(docs, benchmark, DecontaminationSettings(rank=1), stored)
+    rows = tf_idf(index.latent.space, Passages.of([common, rare], 32, 32))
+    _, _, exact = np.linalg.svd(np.sqrt([[1 + 1 / 3], [2 / 3]]) * rows)
+    assert abs(exact[0] @ index.latent.basis[:, 0]) == pytest.approx(1, abs=1e-4)
+
+
 def test_retrieval_recalls_what_a_brute_force_cosine_search_finds(spark, sample_dir):
     docs, benchmark = (jobs.corpus_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
     items = [row.text for row in benchmark.orderBy("item_id").collect()]
