@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
+from offerlens.functions import named
 from offerlens.models import binned, boosted, stopping
 from offerlens.models.boosted import BoostedTrees
 from offerlens.models.classifiers import MllibTreeClassifier, TreeClassifier
@@ -153,3 +154,32 @@ def test_early_stopping_grows_each_tree_once_and_ranks_exactly_in_slices(spark,
     assert grown == [1, 2, 3, 4]
     expected = [pairwise_auc(data[1], scores_of(trees.first_trees(spark, n), examples)) for n in grown]
     assert history.aucs == pytest.approx(expected, abs=1e-12)
+
+
+def test_only_the_smaller_side_of_a_new_split_is_summed(examples, monkeypatch):
+    summed, histograms = {}, binned.BinnedRows.histograms
+
+    def counting(rows, trees, *leaves):
+        found = histograms(rows, trees, *leaves)
+        summed.setdefault(min(trees), []).append(found[min(trees)][1:, :, 0].sum())
+        return found
+
+    monkeypatch.setattr(binned.BinnedRows, "histograms", counting)
+    BoostedTrees(n_trees=3, max_depth=4, row_share=1).fit(examples)
+    assert len(summed[1]) == 4
+    assert all(first == 900 and max(further, default=0) <= 450 for first, *further in summed.values())
+
+
+def test_features_that_mirror_each_other_need_no_more_than_a_pass_per_level(examples, monkeypatch):
+    allowed, histograms = iter(range(3 * 12)), binned.BinnedRows.histograms
+
+    def limited(*args):
+        assert next(allowed, None) is not None, "two equally good splits keep replacing each other"
+        return histograms(*args)
+
+    columns = {f"x{i}": f"{'+-'[i // 7]}inputs[{i % 7}]" for i in range(14)}
+    mirrored = with_inputs(examples.select(KEY, "label", *named(**columns)), list(columns))
+    trainer = BoostedTrees(n_trees=12, row_share=1, feature_share=1, positive_weight=1.3)
+    expected = scores_of(trainer.fit(examples), examples)
+    monkeypatch.setattr(binned.BinnedRows, "histograms", limited)
+    assert scores_of(trainer.fit(mirrored), mirrored) == pytest.approx(expected, abs=1e-9)
