@@ -183,3 +183,22 @@ def test_features_that_mirror_each_other_need_no_more_than_a_pass_per_level(exam
     expected = scores_of(trainer.fit(examples), examples)
     monkeypatch.setattr(binned.BinnedRows, "histograms", limited)
     assert scores_of(trainer.fit(mirrored), mirrored) == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_tree_prepares_its_row_draw_once_for_all_blocks(monkeypatch):
+    made, tree_random = [], binned.tree_random
+    monkeypatch.setattr(binned, "tree_random", lambda *args: made.append(args) or tree_random(*args))
+    trainer, hashes = RegularizedTrees(seed=-77), np.random.default_rng(0).integers(2**64, size=9000, dtype=np.uint64)
+    by_block = np.concatenate([trainer.draws_row(1, block) for block in np.split(hashes, 3)])
+    np.testing.assert_array_equal(by_block, trainer.draws_row(1, hashes))
+    assert by_block.mean() == pytest.approx(0.75, abs=0.02) and len(made) == 1
+
+
+def test_a_pass_keeps_apart_more_cells_than_two_bytes_can_number(spark):
+    rows = spark.range(1024).selectExpr(f"id AS {KEY}", "int(id % 2) AS label", "id AS a")
+    tree, trainer = Tree.stump(7), RegularizedTrees(positive_weight=1, row_share=1)
+    tree.features[1:128] = 0
+    tree.cuts[1:128] = [(2 * node + 1) * 2 ** (10 - node.bit_length()) - 1025 for node in range(1, 128)]
+    with closing(binned.BinnedRows(with_inputs(rows, ["a"]), 1024, [np.arange(1023.0)], trainer)) as packed:
+        curvatures = packed.histograms({1: tree})[1][1, :, 0]
+    np.testing.assert_array_equal(curvatures, np.eye(128).repeat(8, axis=1) / 4)
