@@ -17,6 +17,8 @@ from offerlens.models.classifiers import MllibTreeClassifier, TreeClassifier
 from offerlens.models.examples import KEY, training_examples, with_inputs, with_vector
 from offerlens.models.regularized import RegularizedTrees
 from offerlens.models.trees import Tree
+from offerlens.models.validation import cross_validate
+from offerlens.operators.sampling import stratified_folds
 from tests.brute_force import pairwise_auc
 from tests.support import rows_of
 
@@ -202,3 +204,18 @@ def test_a_pass_keeps_apart_more_cells_than_two_bytes_can_number(spark):
     with closing(binned.BinnedRows(with_inputs(rows, ["a"]), 1024, [np.arange(1023.0)], trainer)) as packed:
         curvatures = packed.histograms({1: tree})[1][1, :, 0]
     np.testing.assert_array_equal(curvatures, np.eye(128).repeat(8, axis=1) / 4)
+
+
+def test_the_candidates_of_a_search_bin_each_fold_once_and_score_as_they_do_alone(examples, data, monkeypatch):
+    candidates = [BoostedTrees(n_trees=2), BoostedTrees(n_trees=2, max_depth=2), BoostedTrees(n_trees=2, max_bins=3)]
+    cut, packed, bin_edges, pieces = [], [], boosted._bin_edges, binned._pieces
+    monkeypatch.setattr(boosted, "_bin_edges", lambda *args: cut.append(args[2]) or bin_edges(*args))
+    monkeypatch.setattr(binned, "_pieces", lambda *args: packed.append(1) or pieces(*args))
+    found = rows_of(cross_validate(candidates, examples, 2).where("fold = 0").select("candidate_id", "roc_auc"))
+    assert sorted(cut) == [3, 3, 32, 32] and len(packed) == 4
+
+    folded = stratified_folds(examples, KEY, "label", 2)
+    held_out = folded.where("fold = 0")
+    labels = data[1][[key for (key,) in rows_of(held_out.select(KEY))]]
+    alone = [pairwise_auc(labels, scores_of(one.fit(folded.where("fold = 1")), held_out)) for one in candidates]
+    assert [auc for _, auc in found] == pytest.approx(alone, abs=1e-12)
