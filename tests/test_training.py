@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from offerlens.models import boosted
 from offerlens.models.regularized import RegularizedTrees
 from offerlens.models.saved import ModelNotFoundError, UpsellModel
 from offerlens.models.search import Search
@@ -289,6 +290,15 @@ def test_a_stopped_search_keeps_each_finished_fit_and_feeds_the_leaderboard(spar
     assert shared.stage("leader_model").details()["settings"] == shared.stage("grid_model").details()["settings"]
 
 
+def test_a_stored_search_bins_each_fold_once_and_the_train_rows_once(spark, sample_dir, shared, monkeypatch):
+    sizes, bin_edges = [], boosted._bin_edges
+    monkeypatch.setattr(boosted, "_bin_edges", lambda *args: sizes.append(args[1]) or bin_edges(*args))
+    tuning.search_to_leaderboard(spark, sample_dir, shared.root, GRID.narrowed(n_trees=(1,), max_depth=(1,)))
+    n_train = shared.stage("scaled_split").details()["train"]["n_rows"]
+    assert len(sizes) == 3 and sizes[0] + sizes[1] == sizes[2] == n_train
+    assert shared.read("fold_scores").count() == 4 * n_train
+
+
 def test_the_stack_is_the_exact_combiner_of_its_out_of_fold_scores(spark, sample_dir, shared):
     table = by_account(training.stacked_model(spark, sample_dir, shared.root, boosted=FEW_TREES, n_folds=3).toArrow())
     members, train = ["logistic_score", "boosted_score"], table[table.split == "train"]
