@@ -78,6 +78,19 @@ def test_the_latent_space_is_fitted_on_every_passage_of_a_large_corpus(spark):
     assert abs(exact[0] @ index.latent.basis[:, 0]) == pytest.approx(1, abs=1e-4)
 
 
+def test_the_filter_fits_its_latent_space_on_every_document(spark, monkeypatch):
+    fitted = []
+
+    def counting(parts, *rest):
+        fitted.append([part.texts.count() for part in parts])
+        return randomized_svd(parts, *rest)
+
+    monkeypatch.setattr("offerlens.llm.decontamination.randomized_svd", counting)
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "concat('note ', id) AS text")
+    assert drop_contaminated(docs, table(spark, ITEMS, [(1, prose("item", 20), None)])).count() == 60_000
+    assert fitted == [[1, 60_000]]
+
+
 def test_retrieval_recalls_what_a_brute_force_cosine_search_finds(spark, sample_dir):
     docs, benchmark = (jobs.corpus_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
     items = [row.text for row in benchmark.orderBy("item_id").collect()]
