@@ -219,3 +219,21 @@ def test_the_candidates_of_a_search_bin_each_fold_once_and_score_as_they_do_alon
     labels = data[1][[key for (key,) in rows_of(held_out.select(KEY))]]
     alone = [pairwise_auc(labels, scores_of(one.fit(folded.where("fold = 1")), held_out)) for one in candidates]
     assert [auc for _, auc in found] == pytest.approx(alone, abs=1e-12)
+
+
+@pytest.mark.parametrize(("n_crowded", "sums_per_class"), [(0, 2), (1, 2), (2, 3)])
+def test_one_sum_per_code_is_exact_unless_several_cells_are_crowded(n_crowded, sums_per_class, monkeypatch):
+    rng, trainer, rounder = np.random.default_rng(2), BoostedTrees(row_share=1, positive_weight=2.7), 3.0 * 2**15
+    bins, margins = rng.integers(1024, size=(2, 5000)), rng.normal(scale=9, size=(2, 5000))
+    bins[1, : 2000 * n_crowded] = np.arange(n_crowded).repeat(2000)
+    packing, keys = binned.Packing.of([np.arange(1023.0)] * 2), np.arange(5000, dtype=np.uint64)
+    blocks = [binned.Block(label, keys, packing.pack(bins), margins[label]) for label in (0, 1)]
+    residuals = ([[0], [1]] - 1 / (1 + np.exp(-margins))) * [[1], [2.7]] + rounder - rounder
+    expected = [[np.bincount(own, term, 1024) for own in bins] for term in (residuals.sum(axis=0), None, None)]
+
+    calls, leaf_sums = [], binned._leaf_sums
+    monkeypatch.setattr(binned, "_leaf_sums", lambda *args: calls.append(1) or leaf_sums(*args))
+    monkeypatch.setattr(binned, "_settle_worker", lambda: None)
+    [found] = binned._add_up(trainer, packing, rounder, [], {1: Tree.stump(0)}, (), 0, blocks)
+    np.testing.assert_array_equal(found.reshape(3, 2, 1024), expected)
+    assert len(calls) == 2 * sums_per_class
