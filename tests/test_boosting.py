@@ -237,3 +237,14 @@ def test_one_sum_per_code_is_exact_unless_several_cells_are_crowded(n_crowded, s
     [found] = binned._add_up(trainer, packing, rounder, [], {1: Tree.stump(0)}, (), 0, blocks)
     np.testing.assert_array_equal(found.reshape(3, 2, 1024), expected)
     assert len(calls) == 2 * sums_per_class
+
+
+def test_finished_trees_reach_the_cached_margins_without_a_job_of_their_own(spark, examples):
+    tree, trainer = Tree.stump(0), RegularizedTrees(positive_weight=1, row_share=1)
+    tree.values[1] = 1 / 16
+    with closing(binned.BinnedRows(examples, 900, [np.array([0.0])] * 7, trainer)) as packed:
+        with counted_tasks(spark) as tasks:
+            for _ in range(16):
+                packed.add(tree)
+        assert not tasks
+        assert packed.histograms({1: tree})[1][1, 0, 0].sum() == pytest.approx(900 * np.e / (1 + np.e) ** 2)
