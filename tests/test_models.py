@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from offerlens.functions import is_in
-from offerlens.models import search, stopping
+from offerlens.models import newton, search, stopping
 from offerlens.models.classifiers import TreeClassifier
 from offerlens.models.examples import KEY, fit_rows, training_examples
 from offerlens.models.regularized import RegularizedTrees
@@ -211,3 +211,13 @@ def test_random_candidates_are_distinct_and_follow_the_seed():
     assert len(set(drawn)) == 50
     assert drawn == search.RANDOM_SEARCH.candidates() != replace(search.RANDOM_SEARCH, seed=1).candidates()
     assert len(search.Search({"max_depth": (2, 3)}, n_drawn=9).candidates()) == 2
+
+
+def test_newton_steps_add_up_blocks_of_any_size_and_leave_no_cache(spark, examples, data, monkeypatch):
+    monkeypatch.setattr(Logistic, "_fit_by_lbfgs", None)
+    monkeypatch.setattr(newton, "_MAX_COLLECTED", 2)
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    repeated = examples.crossJoin(spark.range(6)).drop("id").coalesce(1)
+    classifier = Logistic().fit(repeated.union(examples.repartition(5, "label")))
+    assert [*classifier.coefficients, classifier.intercept] == pytest.approx(fit_logistic(*data, 7), abs=1e-6)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
