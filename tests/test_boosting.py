@@ -248,3 +248,17 @@ def test_finished_trees_reach_the_cached_margins_without_a_job_of_their_own(spar
                 packed.add(tree)
         assert not tasks
         assert packed.histograms({1: tree})[1][1, 0, 0].sum() == pytest.approx(900 * np.e / (1 + np.e) ** 2)
+
+
+@pytest.mark.parametrize(("depth", "share_of_leaves"), [(0, 0), (3, 0), (5, 0.3), (7, 0), (9, 0.05)])
+def test_a_tree_of_any_shape_adds_its_leaf_values_in_place(depth, share_of_leaves):
+    rng, tree, n_rows = np.random.default_rng(3), Tree.stump(depth), 20_000
+    tree.features[1 : 2**depth] = rng.integers(40, size=2**depth - 1)
+    tree.features[2:][rng.random(len(tree.features) - 2) < share_of_leaves] = -1
+    tree.cuts[:], tree.values[:] = rng.normal(scale=0.3, size=(2, len(tree.cuts)))
+    columns, nodes, margins = rng.normal(size=(40, n_rows)), np.ones(n_rows, int), np.ones(n_rows)
+    for _ in range(depth):
+        above = columns[tree.features[nodes], np.arange(n_rows)] > tree.cuts[nodes]
+        nodes = np.where(tree.features[nodes] < 0, nodes, 2 * nodes + above)
+    tree.add_outputs(margins, lambda feature, cut: columns[feature] > cut)
+    np.testing.assert_array_equal(margins, 1 + tree.values[nodes])
