@@ -262,3 +262,11 @@ def test_a_tree_of_any_shape_adds_its_leaf_values_in_place(depth, share_of_leave
         nodes = np.where(tree.features[nodes] < 0, nodes, 2 * nodes + above)
     tree.add_outputs(margins, lambda feature, cut: columns[feature] > cut)
     np.testing.assert_array_equal(margins, 1 + tree.values[nodes])
+
+
+def test_no_tree_is_grown_beyond_the_block_with_the_stop(examples, monkeypatch):
+    grown, complete = [], BoostedTrees._complete
+    monkeypatch.setattr(BoostedTrees, "_complete", lambda *args: grown.append(args[1]) or complete(*args))
+    monkeypatch.setattr(stopping, "auc_by_round", lambda *args: [min(n, 6) / 10 for n in range(*args[2:])])
+    _, history = stopping.fit_with_early_stopping(BoostedTrees(n_trees=30, max_depth=1), examples, examples, patience=2)
+    assert (history.best_round, len(history.aucs), len(grown)) == (7, 9, 10)
