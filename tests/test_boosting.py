@@ -1,5 +1,6 @@
 """The passes behind boosted trees: what they sum, which rows they read and what they cost."""
 
+import re
 from contextlib import closing, contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
@@ -270,3 +271,8 @@ def test_no_tree_is_grown_beyond_the_block_with_the_stop(examples, monkeypatch):
     monkeypatch.setattr(stopping, "auc_by_round", lambda *args: [min(n, 6) / 10 for n in range(*args[2:])])
     _, history = stopping.fit_with_early_stopping(BoostedTrees(n_trees=30, max_depth=1), examples, examples, patience=2)
     assert (history.best_round, len(history.aucs), len(grown)) == (7, 9, 10)
+
+
+def test_the_fits_of_a_search_score_the_rows_in_one_scan(examples, stored_plans):
+    cross_validate([BoostedTrees(n_trees=1), BoostedTrees(n_trees=1, max_depth=1)], examples, 2, score_train=True)
+    assert sum(len(re.findall(r"ArrowEvalPython [\[(]", plan)) for plan in stored_plans) == 1
