@@ -14,7 +14,7 @@ from offerlens.models.classifiers import TreeClassifier
 from offerlens.models.examples import KEY, fit_rows, training_examples
 from offerlens.models.regularized import RegularizedTrees
 from offerlens.models.trainers import BoostedTrees, Logistic, OtherEstimator
-from offerlens.models.validation import cross_validate
+from offerlens.models.validation import cross_validate, out_of_fold_scores
 from offerlens.operators.labels import ClassSizes
 from offerlens.operators.sampling import stratified_folds
 from tests.brute_force import fit_logistic, pairwise_auc, probabilities
@@ -221,3 +221,10 @@ def test_newton_steps_add_up_blocks_of_any_size_and_leave_no_cache(spark, exampl
     classifier = Logistic().fit(repeated.union(examples.repartition(5, "label")))
     assert [*classifier.coefficients, classifier.intercept] == pytest.approx(fit_logistic(*data, 7), abs=1e-6)
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
+def test_the_members_of_a_stack_count_each_fold_once(examples, monkeypatch):
+    counted, count = [], ClassSizes.count
+    monkeypatch.setattr(ClassSizes, "count", lambda *args: counted.append(1) or count(*args))
+    scores = out_of_fold_scores({"linear": Logistic(), "trees": BoostedTrees(n_trees=1)}, examples, n_folds=2)
+    assert len(counted) == 1 + 2 and scores.dropna().count() == 400
