@@ -328,3 +328,12 @@ def test_regularized_trees_can_be_audited_from_the_model_input(spark, sample_dir
     np.testing.assert_allclose(scores.score, 1 / (1 + np.exp(-margins)))
     assert_plausible(shared.read("regularized_metrics").where("split = 'test'").first().roc_auc)
     assert shared.read("regularized_feature_ranking").count() == 35
+
+
+def test_the_models_of_a_study_bin_the_same_rows_once(spark, sample_dir, shared, monkeypatch):
+    sizes, bin_edges, study = [], boosted._bin_edges, Study(spark, sample_dir, shared.root)
+    monkeypatch.setattr(boosted, "_bin_edges", lambda *args: sizes.append(args[1]) or bin_edges(*args))
+    for rows in (study.examples, study.hold_out[0]):
+        for depth in (1, 2):
+            BoostedTrees(n_trees=1, max_depth=depth).fit(rows)
+    assert sizes == [study.examples.count(), study.hold_out[0].count()]
