@@ -15,7 +15,7 @@ from offerlens.functions import named
 from offerlens.models import binned, boosted, stopping
 from offerlens.models.boosted import BoostedTrees
 from offerlens.models.classifiers import MllibTreeClassifier, TreeClassifier
-from offerlens.models.examples import KEY, training_examples, with_inputs, with_vector
+from offerlens.models.examples import KEY, shared_by_fits, training_examples, with_inputs, with_vector
 from offerlens.models.regularized import RegularizedTrees
 from offerlens.models.trees import Tree
 from offerlens.models.validation import cross_validate
@@ -276,3 +276,11 @@ def test_no_tree_is_grown_beyond_the_block_with_the_stop(examples, monkeypatch):
 def test_the_fits_of_a_search_score_the_rows_in_one_scan(examples, stored_plans):
     cross_validate([BoostedTrees(n_trees=1), BoostedTrees(n_trees=1, max_depth=1)], examples, 2, score_train=True)
     assert sum(len(re.findall(r"ArrowEvalPython [\[(]", plan)) for plan in stored_plans) == 1
+
+
+def test_validations_of_shared_examples_bin_the_same_folds_once(examples, monkeypatch):
+    cut, bin_edges, rows = [], boosted._bin_edges, shared_by_fits(examples.select("*"))
+    monkeypatch.setattr(boosted, "_bin_edges", lambda *args: cut.append(1) or bin_edges(*args))
+    first, again, other = (rows_of(cross_validate([BoostedTrees(n_trees=1)], rows, 2, seed=n)) for n in (1, 1, 2))
+    assert len(cut) == 2 + 2
+    assert [row[:-1] for row in first] == [row[:-1] for row in again] != [row[:-1] for row in other]
